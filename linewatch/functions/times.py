@@ -19,13 +19,13 @@ def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
-def _exact_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:
+def exact_seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (as_column(end) - as_column(start)).cast("decimal(18,6)")
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Whole seconds from `start` to `end`, rounded down."""
-    return F.floor(_exact_seconds(start, end)).cast("bigint")
+    return F.floor(exact_seconds_between(start, end)).cast("bigint")
 
 
 def epoch_seconds(timestamp: ColumnOrName) -> Column:
@@ -33,7 +33,7 @@ def epoch_seconds(timestamp: ColumnOrName) -> Column:
 
 
 def epoch_micros(timestamp: ColumnOrName) -> Column:
-    return (_exact_seconds(_epoch(), timestamp) * MICROS).cast("bigint")
+    return (exact_seconds_between(_epoch(), timestamp) * MICROS).cast("bigint")
 
 
 def add_seconds(timestamp: ColumnOrName, seconds: ColumnOrName) -> Column:

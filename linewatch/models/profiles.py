@@ -35,36 +35,40 @@ def daily_profiles(downloads: DataFrame) -> DataFrame:
 
 
 def learn_centres(profiles: DataFrame, clusters: int, restarts: int) -> DataFrame:
-    """The mean profile of each cluster, from the best of several k-means runs.
+    """The mean profile of each cluster. With no more distinct profiles than `clusters`, each is its own."""
+    centres = [row.profile for row in profiles.select("profile").distinct().take(clusters + 1)]
+    if len(centres) > clusters:
+        centres = _best_k_means(profiles, clusters, restarts)
+    return _mean_profiles(_with_nearest(profiles, dict(enumerate(sorted(centres)))))
+
+
+def assign_clusters(profiles: DataFrame, centres: DataFrame) -> DataFrame:
+    """Add each profile's nearest `cluster` of a learned model and the Euclidean `distance` to its centre."""
+    return _with_nearest(profiles, dict(centres.select("cluster", "centre").collect()))
+
+
+def _best_k_means(profiles: DataFrame, clusters: int, restarts: int) -> list[list[float]]:
+    """The centres of the best of several k-means runs, which share the cluster as parallel jobs.
 
     Seeding depends on the layout of the rows, so they are laid out by their number and keys alone.
     """
-    count = profiles.count()
-    if count == 0:
-        return _mean_profiles(profiles.withColumn("cluster", F.lit(0)))
-    layout = profiles.repartition(count // PROFILES_PER_TASK + 1, *SUBSCRIBER).sortWithinPartitions(*SUBSCRIBER)
-    points = checkpointed(layout.select("profile", array_to_vector("profile").alias("features")))
+    layout = profiles.repartition(profiles.count() // PROFILES_PER_TASK + 1, *SUBSCRIBER)
+    points = checkpointed(layout.sortWithinPartitions(*SUBSCRIBER).select(array_to_vector("profile").alias("features")))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-6).fit(points)
+        return KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=100, tol=1e-6).fit(points)
 
     with ThreadPoolExecutor(restarts) as pool:
         runs = [pool.submit(inheritable_thread_target(profiles.sparkSession)(fit), seed) for seed in range(restarts)]
     best = min((run.result() for run in runs), key=lambda model: float(f"{model.summary.trainingCost:.9e}"))
-    return _mean_profiles(_with_nearest(points, sorted(centre.tolist() for centre in best.clusterCenters())))
-
-
-def assign_clusters(profiles: DataFrame, centres: DataFrame) -> DataFrame:
-    """Add each profile's nearest `cluster` of a learned model and the Euclidean `distance` to its centre."""
-    rows = centres.orderBy("cluster").collect()
-    return _with_nearest(profiles, [row.centre for row in rows], [row.cluster for row in rows])
+    return [centre.tolist() for centre in best.clusterCenters()]
 
 
-def _with_nearest(profiles: DataFrame, centres: list[list[float]], numbers: list[int] | None = None) -> DataFrame:
+def _with_nearest(profiles: DataFrame, centres: dict[int, list[float]]) -> DataFrame:
     def distance(centre: list[float]) -> Column:
         return F.sqrt(_array_sum(F.zip_with("profile", F.lit(centre), lambda a, b: (a - b) * (a - b))))
 
-    options = [F.struct(distance(centre), F.lit(n)) for n, centre in zip(numbers or range(len(centres)), centres)]
+    options = [F.struct(distance(centre), F.lit(n)) for n, centre in centres.items()]
     nearest = F.array_min(F.array(*options).cast("array<struct<distance: double, cluster: int>>"))
     return profiles.withColumn("nearest", nearest).select(*profiles.columns, "nearest.cluster", "nearest.distance")
 

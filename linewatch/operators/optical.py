@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from linewatch.functions.columns import newest_known
 from linewatch.functions.text import number_if
-from linewatch.functions.times import DAY, seconds_between
+from linewatch.functions.times import DAY, exact_seconds_between
 from linewatch.network import POLL, Oid
 from linewatch.operators.keyed import join_lookup
 from linewatch.operators.snmp import snmp_column
@@ -121,7 +121,7 @@ def fade_trends(received: DataFrame, least_readings: int) -> DataFrame:
     slope = F.when(F.min("power") == F.max("power"), 0.0).otherwise(F.regr_slope("power", "days"))
     return (
         received.where(F.col("power") > NO_LIGHT_DBM)
-        .withColumn("days", seconds_between(newest, "poll_ts") / DAY)
+        .withColumn("days", exact_seconds_between(newest, "poll_ts").cast("double") / DAY)
         .groupBy(*ENTITY)
         .agg(
             F.count("*").alias("readings"),

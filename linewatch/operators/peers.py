@@ -86,10 +86,11 @@ def peer_states(peers: DataFrame, varbinds: DataFrame) -> DataFrame:
     """
     peer = ["device", "peer_ip"]
     code = null_if_empty(F.regexp_extract("value", r"\A(?:[a-z]+\()?([1-6])\)?\z", 1)).cast("int")
+    state = F.try_element_at(F.lit(list(PEER_STATES)), code)
     polls = Window.partitionBy(*peer).orderBy("poll_ts")
     states = (
         snmp_column(varbinds)
-        .select("device", F.col("index").alias("peer_ip"), "poll_ts", F.lit(list(PEER_STATES))[code - 1].alias("state"))
+        .select("device", F.col("index").alias("peer_ip"), "poll_ts", state.alias("state"))
         .where("state is not null")
         .withColumn("previous", F.lag("state").over(polls))
         .groupBy(*peer)

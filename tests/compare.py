@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from linewatch.plain_sql import plain_sql
 from linewatch.sources.telemetry import SCHEMAS
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
@@ -23,6 +24,12 @@ def connect(source: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def stated_rows(name: str, source: str) -> list[dict]:
+    """The rows of one of the plain SQL statements."""
+    with connect(source) as connection:
+        return connection.sql(plain_sql(name)).to_arrow_table().to_pylist()
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """A result's rows, or some of their columns, as sorted tuples."""
     return in_order((result.select(*columns) if columns else result).collect())
