@@ -1,46 +1,32 @@
 """The command line: `python -m linewatch <job> --source <folder> [options]`."""
 
 import argparse
+import importlib
 import inspect
 import logging
+import pkgutil
 import typing
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linewatch.plans import (
-    alerts,
-    history,
-    ingest,
-    interfaces,
-    learning,
-    optical,
-    peers,
-    presence,
-    services,
-    sessions,
-    state,
-    topology,
-    traffic,
-    vlans,
-)
+from linewatch import plans, streaming
 from linewatch.session import build_session
-from linewatch.streaming import alerts as alert_streams
-from linewatch.streaming import counters as counter_streams
-from linewatch.streaming import sessions as session_streams
-from linewatch.streaming import traffic as traffic_streams
-
-JOB_MODULES = (
-    ingest, traffic, history, sessions, state, presence, interfaces, vlans, services, optical, peers, alerts,
-    topology, learning, session_streams, traffic_streams, alert_streams, counter_streams,
-)
+from linewatch.sources.jdbc import Connection, append_rows
 
 
+@cache
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name: the public functions of the job modules whose first parameter is the session."""
+    """Every job by name: the public functions in `plans` and `streaming` whose first parameter is the session."""
+    modules = [
+        importlib.import_module(module.name)
+        for package in (plans, streaming)
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    ]
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -58,18 +44,24 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
-        command.add_argument("--output", help="a new folder for the result as Parquet (default: print its first rows)")
+        result = command.add_argument_group("result", "Without one of these, its first rows are printed.")
+        sinks = result.add_mutually_exclusive_group()
+        sinks.add_argument("--output", metavar="FOLDER", help="write it as Parquet to a new folder")
+        sinks.add_argument("--append-to", nargs=2, metavar=("URL", "TABLE"), help="append it to a table over JDBC")
     return parser
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
-    job, output = jobs()[options.pop("job")], options.pop("output")
+    job, output, append_to = jobs()[options.pop("job")], options.pop("output"), options.pop("append_to")
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("linewatch").setLevel(logging.INFO)
     result = job(spark or build_session(), **options)
     if output:
         result.write.parquet(output)
+    elif append_to:
+        url, table = append_to
+        append_rows(result, Connection.from_environment(url), table)
     else:
         result.show(truncate=60)
 

@@ -30,9 +30,9 @@ def newest_known(value: ColumnOrName, time: ColumnOrName) -> Column:
     return F.max_by(value, F.when(as_column(value).isNotNull(), as_column(time)))
 
 
-def computed_once(value: Column) -> Column:
-    """A costly expression that later filters must reuse.
+def opaque(value: Column) -> Column:
+    """The same value as a new column that the optimizer doesn't look into.
 
-    Filter pushdown would otherwise copy it into the filter and evaluate it twice per row.
+    Filter pushdown would otherwise copy a costly expression into every filter on its result.
     """
     return F.explode(F.array(value))

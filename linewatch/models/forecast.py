@@ -31,7 +31,8 @@ def fit_forecast(rates: DataFrame, least_hours: int) -> DataFrame:
 
     The window holds one row per hour and fixes their order, so reruns add the same numbers the same way.
     """
-    history = Window.partitionBy(*SUBSCRIBER).orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    subscriber = Window.partitionBy(*SUBSCRIBER)
+    history = subscriber.orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     residual = F.greatest(F.least(F.log1p("rate") - F.col("level"), F.lit(RESIDUAL_LIMIT)), F.lit(-RESIDUAL_LIMIT))
     weight = f"greatest(0D, 1 - least(abs(h - seen.hour_of_day), 24 - abs(h - seen.hour_of_day)) / {KERNEL_HOURS})"
     effects = f"""
@@ -40,7 +41,7 @@ def fit_forecast(rates: DataFrame, least_hours: int) -> DataFrame:
             / aggregate(by_hour, {PRIOR_WEIGHT}D, (total, seen) -> total + {weight} * seen.hours))
     """
     return (
-        rates.withColumn("level", F.median(F.log1p("rate")).over(Window.partitionBy(*SUBSCRIBER)))
+        rates.withColumn("level", F.median(F.log1p("rate")).over(subscriber))
         .withColumn("baseline_bps", F.avg("rate").over(history))
         .groupBy(*SUBSCRIBER, "baseline_bps", "level", F.expr(f"hour % {DAY} div {HOUR}").alias("hour_of_day"))
         .agg(F.count("*").alias("hours"), F.sum(residual).alias("residuals"))

@@ -118,7 +118,11 @@ def last_hour_summary(fired: DataFrame, history: DataFrame) -> DataFrame:
     hours = (
         last_hour_seconds(fired, history)
         .groupBy("item_id", "fired_at")
-        .agg(*_count_and_extremes(), F.max("clock").alias("last_clock"), F.max_by("max_value", "clock").alias("last_value"))
+        .agg(
+            *_count_and_extremes(),
+            F.max("clock").alias("last_clock"),
+            F.max_by("max_value", "clock").alias("last_value"),
+        )
     )
     return join_lookup(fired, hours, ["item_id", "fired_at"], "left").withColumn("samples", or_zero("samples"))
 
@@ -231,4 +235,5 @@ def subscriber_states(alerts: DataFrame, labels: DataFrame, presence: DataFrame,
 
 
 def _count_and_extremes() -> list[Column]:
-    return [F.sum("samples").alias("samples"), F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value")]
+    folds = {"samples": F.sum, "min_value": F.min, "max_value": F.max}
+    return [fold(name).alias(name) for name, fold in folds.items()]

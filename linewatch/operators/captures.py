@@ -24,7 +24,8 @@ def good_polls(captures: DataFrame, kind: str, *targets: str) -> DataFrame:
     good = good_captures(captures, kind, *targets)
     if len(targets) < 2:
         return good.select(*POLL).distinct()
-    return good.groupBy(*POLL).agg(has_all_targets(targets, F.col("target")).alias("whole")).where("whole").drop("whole")
+    polls = good.groupBy(*POLL).agg(has_all_targets(targets, F.col("target")).alias("whole"))
+    return polls.where("whole").drop("whole")
 
 
 def has_all_targets(targets: Sequence[str], target: Column) -> Column:
@@ -55,8 +56,8 @@ def good_lines(captures: DataFrame, lines: DataFrame, kind: str, *targets: str)
 
 
 def good_varbinds(captures: DataFrame, varbinds: DataFrame, *targets: str) -> DataFrame:
-    """The decoded answers of good captures of `targets`. Repeats stay."""
-    wanted = varbinds.where(F.col("target").isin(*targets))
+    """The decoded answers of good captures, of any target unless some are given. Repeats stay."""
+    wanted = varbinds.where(F.col("target").isin(*targets)) if targets else varbinds
     return wanted.join(good_captures(captures, Kind.SNMP_VALUES, *targets), [*POLL, "target"], "left_semi")
 
 

@@ -38,6 +38,15 @@ def description_entries(lines: DataFrame, file_keys: Sequence[str]) -> DataFrame
     return last_per_key(entries, [*file_keys, "if_index"], "line_no").drop("line_no")
 
 
+def compare_descriptions(entries: DataFrame, descriptions: DataFrame) -> DataFrame:
+    """The interfaces whose file entry is `stale`, `missing` or `orphaned` beside the router's description."""
+    in_file = entries.select(*INTERFACE, F.col("description").alias("in_file"))
+    current = last_per_key(descriptions, INTERFACE, "line_no")
+    on_router = current.select(*INTERFACE, strip_space("description").alias("on_router"))
+    finding = F.when(F.isnull("in_file"), "missing").when(F.isnull("on_router"), "orphaned").otherwise("stale")
+    return in_file.join(on_router, INTERFACE, "full").where("not in_file <=> on_router").withColumn("finding", finding)
+
+
 def extend_alias_history(history: DataFrame, aliases: DataFrame, polls: DataFrame) -> DataFrame:
     """Add alias walks, all newer than those behind `history`, to the versions of every interface's alias.
 

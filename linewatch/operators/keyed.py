@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linewatch.functions.columns import opaque
+from linewatch.scratch import checkpointed
+
 
 def union_all(*tables: DataFrame) -> DataFrame:
     """Union by column name; a column that a table lacks is null there."""
@@ -38,16 +41,25 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
+def with_ids(rows: DataFrame, name: str) -> DataFrame:
+    """Give each row a unique integer. The rows are checkpointed, so a retried task can't change the ids."""
+    return checkpointed(rows.withColumn(name, F.monotonically_increasing_id()))
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows`, where one key may be hot, to a `lookup` that was just grouped by the same keys.
+    """Join `rows`, where one key may be hot, such that adaptive execution can split that key over many tasks.
 
-    Adaptive execution splits a hot key over many tasks only if both sides come straight from a
-    shuffle. Left alone, Spark would reuse the lookup's partitioning and so rule that out; passing
-    the lookup through a generator makes it forget that partitioning.
+    It declines to if the join inherits its partitioning from a grouped `lookup`, or hands it on to a
+    later grouping. So the partitioning is hidden on both sides of the join.
     """
-    return rows.join(lookup.select(F.inline(F.array(F.struct("*")))), list(keys), how)
+    joined = rows.join(_without_partitioning(lookup, keys), list(keys), how)
+    return _without_partitioning(joined, keys)
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """Add whole-group aggregates to every row, without bringing a group into one task as a window would."""
     return join_lookup(rows, rows.groupBy(*keys).agg(*totals), keys)
+
+
+def _without_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.withColumn(keys[0], opaque(F.col(keys[0])))

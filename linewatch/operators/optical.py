@@ -11,7 +11,7 @@ from linewatch.functions.text import number_if
 from linewatch.functions.times import DAY, exact_seconds_between
 from linewatch.network import POLL, Oid
 from linewatch.operators.keyed import join_lookup
-from linewatch.operators.snmp import snmp_column
+from linewatch.operators.snmp import last_answers
 from linewatch.scratch import checkpointed
 
 INVENTORY_WALKS = (Oid.IF_NAME, Oid.IF_ALIAS, Oid.ENTITY_NAME)
@@ -28,7 +28,7 @@ def power_readings(varbinds: DataFrame) -> DataFrame:
     is_known_type = F.col("value_type").isin(*POWER_TYPES)
     hundredths = F.bround(number_if("value", r"[+-]?\d{1,20}(?:\.\d{1,9})?", "decimal(29,9)"), 0)
     return (
-        snmp_column(varbinds)
+        last_answers(varbinds)
         .withColumn("power", F.when(is_known_type, (hundredths * F.expr("0.01")).cast("double")))
         .select(
             *POLL,
@@ -98,6 +98,17 @@ def inventory_by_name(answers: DataFrame, pattern: str = PHYSICAL_PORT) -> DataF
     return matched.select(*POLL, "if_index", "if_name", "if_alias", "ent_index")
 
 
+def pairing_faults(by_name: DataFrame, by_position: DataFrame) -> DataFrame:
+    """The ports that pairing by position has `missed`, or has `mispaired` with an entity of another name."""
+    paired = by_position.groupBy(*POLL, "if_name").agg(F.min_by("ent_name", "ordinal").alias("paired_with"))
+    return (
+        join_lookup(by_name, paired, [*POLL, "if_name"], "left")
+        .where("not paired_with <=> if_name")
+        .withColumn("finding", F.when(F.isnull("paired_with"), "missed").otherwise("mispaired"))
+        .select("device", "if_index", "if_name", "ent_index", "paired_with", "finding")
+    )
+
+
 def port_levels(ports: DataFrame, readings: DataFrame) -> DataFrame:
     """Add each port's newest usable RX and TX power and its worst RX power."""
     rx, tx = (F.when(F.col("direction") == direction, F.col("power")) for direction in ("RX", "TX"))

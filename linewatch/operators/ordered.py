@@ -32,18 +32,6 @@ def running_max(rows: DataFrame, keys: Sequence[str], order: str, block: Column,
     return scanned.select(*rows.columns, F.greatest("_within", "_earlier").alias(name))
 
 
-def with_next(rows: DataFrame, keys: Sequence[str], order: str, block: Column, name: str) -> DataFrame:
-    """Add `name`: the value of `order` in the key's next row, or null in its last."""
-    blocked = rows.withColumn("_block", block)
-    openings = (
-        blocked.groupBy(*keys, "_block")
-        .agg(F.min(order).alias("_first"))
-        .select(*keys, "_block", F.lead("_first").over(Window.partitionBy(*keys).orderBy("_block")).alias("_later"))
-    )
-    within = blocked.withColumn("_within", F.lead(order).over(Window.partitionBy(*keys, "_block").orderBy(order)))
-    return within.join(openings, [*keys, "_block"]).select(*rows.columns, F.coalesce("_within", "_later").alias(name))
-
-
 def number_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `ordinal`: each row's place among those of its key, from 1, in `line_no` order."""
     numbered = running_total(rows, keys, "line_no", F.floor(F.col("line_no") / LINES_PER_BLOCK), F.lit(1), "ordinal")
@@ -75,7 +63,9 @@ def as_of_join(
 
 def span_edges(spans: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
     """Turn spans into (keys, at, change): +1 at each start and -1 at each end."""
-    edges = [F.struct(F.col(time).alias("at"), F.lit(change).alias("change")) for time, change in ((start, 1), (end, -1))]
+    edges = [
+        F.struct(F.col(time).alias("at"), F.lit(change).alias("change")) for time, change in ((start, 1), (end, -1))
+    ]
     return spans.select(*keys, F.inline(F.array(*edges)))
 
 
@@ -87,7 +77,8 @@ def crowding_changes(edges: DataFrame, keys: Sequence[str], crowd: int) -> DataF
     net = edges.groupBy(*keys, "at").agg(F.sum("change").alias("change"))
     swept = running_total(net, keys, "at", day_of("at"), F.col("change"), "open")
     is_crowded, was_crowded = F.col("open") >= crowd, F.col("open") - F.col("change") >= crowd
-    return swept.where(is_crowded != was_crowded).select(*keys, "at", F.when(is_crowded, 1).otherwise(-1).alias("change"))
+    turns = swept.where(is_crowded != was_crowded)
+    return turns.select(*keys, "at", F.when(is_crowded, 1).otherwise(-1).alias("change"))
 
 
 def _scan(

@@ -1,12 +1,13 @@
-"""Finding which sets share at least k elements, exactly, without pairing up the sets of a crowded element.
+"""Finding which sets share at least k elements, exactly, without listing the pairs of a crowded element.
 
 The size-aware method of Deng, Tao and Li, "Overlap Set Similarity Joins with Theoretical Guarantees"
 (2018), extended to count partners:
 
 * A small set is listed under each of its subsets of k or more elements. Grouping by subset links such
-  sets to a common anchor and counts their partners by inclusion and exclusion. No pair is formed.
+  sets to a common anchor and counts their partners by inclusion and exclusion. The work is linear.
 * A large set has too many subsets. It looks its partners up through its rarest elements, leaving out
-  the k - 1 most crowded ones, as every partner must share one of the others.
+  the k - 1 most crowded ones, as every partner must share one of the others. The lookups cost time for
+  every candidate, but their matches are summed up where they are found and never stored or shuffled.
 """
 
 from math import comb
@@ -14,11 +15,13 @@ from math import comb
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linewatch.operators.keyed import union_all, with_group_totals
+from linewatch.operators.keyed import join_lookup, union_all, with_group_totals, with_ids
 from linewatch.scratch import checkpointed
 
 ALWAYS_SMALL = 8
 SMALL_IF_CHEAPER = 16
+# Shuffling one subset costs about as much as testing this many candidates.
+CANDIDATES_PER_SUBSET = 16
 SETS_PER_TASK = 2_000
 
 
@@ -31,18 +34,18 @@ def overlap_contacts(
     `least_shared` elements. As edges, the contacts connect the same components as those overlaps do.
     The two size limits only choose between equally exact methods.
     """
-    members = sets.select("set_id", "weight", F.explode("elements").alias("element"))
+    members = sets.select("set_id", "weight", F.explode("elements").alias("value"))
+    crowds = with_ids(members.groupBy("value").agg(F.count("*").alias("crowd")).where("crowd > 1"), "element")
     size = F.size("shared")
-    lookups = F.aggregate("rarest", F.lit(0).cast("bigint"), lambda total, entry: total + entry["crowd"])
+    candidates = F.aggregate("rarest", F.lit(0).cast("bigint"), lambda total, entry: total + entry["crowd"])
+    has_fewer_subsets = (size <= small_if_cheaper) & (F.pow(2, size) * CANDIDATES_PER_SUBSET <= candidates)
     ranked = checkpointed(
-        with_group_totals(members, ["element"], F.count("*").alias("crowd"))
-        .where("crowd > 1")
+        join_lookup(members, crowds, ["value"])
         .groupBy("set_id", "weight")
         .agg(F.sort_array(F.collect_list(F.struct("crowd", "element"))).alias("shared"))
         .where(size >= least_shared)
-        .withColumn("rarest", F.slice("shared", 1, size - least_shared + 1))
-        .withColumn("is_small", (size <= always_small) | ((size <= small_if_cheaper) & (F.pow(2, size) <= lookups)))
-        .select("set_id", "weight", F.col("shared.element").alias("elements"), "rarest", "is_small", "shared")
+        .withColumns({"elements": F.col("shared.element"), "rarest": F.slice("shared", 1, size - least_shared + 1)})
+        .withColumn("is_small", (size <= always_small) | has_fewer_subsets)
     )
     return union_all(
         _contacts_by_subset(ranked.where("is_small"), least_shared, max(always_small, small_if_cheaper)),
@@ -67,25 +70,43 @@ def _contacts_by_subset(small: DataFrame, k: int, largest: int) -> DataFrame:
 
 
 def _contacts_by_lookup(ranked: DataFrame, k: int) -> DataFrame:
-    """Each overlap that involves a large set, found once: at the rarest element that the two share.
+    """Sum each set's partners and tie it to the least one, its anchor; then bridge the anchors that meet.
 
-    The sets of a crowded element are salted over several tasks, and lookups go to each of them.
+    In a dense cluster nearly all sets have the same few anchors, so few bridges are needed.
     """
-    salts = F.ceil(F.col("crowd") / SETS_PER_TASK)
-    lookups = (
-        ranked.where("not is_small")
-        .select("set_id", "weight", "elements", F.inline("rarest"))
-        .select("set_id", "weight", "elements", "element", F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"))
+    both_ways = """
+        inline(array(
+            struct(own.set_id, other.set_id as partner, other.weight),
+            struct(other.set_id, own.set_id as partner, own.weight)))
+    """
+    tied = checkpointed(
+        _matches_across_anchors(ranked.withColumn("anchor", F.col("set_id")), k)
+        .selectExpr(both_ways)
+        .groupBy("set_id")
+        .agg(F.min(F.least("set_id", "partner")).alias("partner"), F.sum("weight").alias("weight"))
     )
-    holders = ranked.select(F.struct("set_id", "weight", "elements", "is_small").alias("other"), F.inline("shared"))
+    anchored = ranked.join(tied.selectExpr("set_id", "partner as anchor"), "set_id")
+    bridges = _matches_across_anchors(anchored, k).selectExpr("own.anchor as set_id", "other.anchor as partner")
+    return union_all(tied, bridges.distinct().withColumn("weight", F.lit(0)))
+
+
+def _matches_across_anchors(ranked: DataFrame, k: int) -> DataFrame:
+    """(own, other) for each overlap of a large set with a set of another anchor, met at their rarest element.
+
+    The holders of a crowded element are salted over several tasks, and lookups go to each of them.
+    """
+    whole_set = F.struct("set_id", "anchor", "weight", "elements", "is_small")
+    salts = F.ceil(F.col("crowd") / SETS_PER_TASK)
+    lookups = ranked.where("not is_small").select(whole_set.alias("own"), F.inline("rarest"))
+    lookups = lookups.select("own", "element", F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"))
+    holders = ranked.select(whole_set.alias("other"), F.inline("shared"))
     holders = holders.select("other", "element", F.pmod(F.xxhash64("other.set_id"), salts).alias("salt"))
-    common = F.array_intersect("elements", "other.elements")
-    both_ways = F.expr(
-        "array(struct(set_id, other.set_id as partner, other.weight), struct(other.set_id, set_id as partner, weight))"
-    )
+    # The work is far greater than the bytes suggest, so its partitions must not be merged by size.
+    tasks = int(ranked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    common = F.array_intersect("own.elements", "other.elements")
     return (
-        lookups.join(holders, ["element", "salt"])
-        .where("other.is_small or other.set_id > set_id")
-        .where((F.size(common) >= k) & (F.get(common, 0) == F.col("element")))
-        .select(F.inline(both_ways))
+        lookups.repartition(tasks, "element", "salt")
+        .join(holders.repartition(tasks, "element", "salt"), ["element", "salt"])
+        .where("own.anchor != other.anchor and (other.is_small or other.set_id > own.set_id)")
+        .where((F.get(common, 0) == F.col("element")) & (F.size(common) >= k))
     )

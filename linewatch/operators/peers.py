@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linewatch.functions.text import field, null_if_empty, squeeze_space
 from linewatch.operators.keyed import join_lookup
-from linewatch.operators.snmp import snmp_column
+from linewatch.operators.snmp import last_answers
 
 NO_NAME = "NO_NAME"
 AS_REPLY_HEADER = "AS Name"
@@ -15,7 +15,7 @@ ADDRESS_ATTRIBUTES = {"owner": ("owner:", 2), "org_name": ("network:Org-Name:",
 PEER_STATES = ("idle", "connect", "active", "opensent", "openconfirm", "established")
 
 
-def whois_attributes(whois_lines: DataFrame) -> DataFrame:
+def reply_attributes(whois_lines: DataFrame) -> DataFrame:
     """(lookup_key, attribute, value): every non-empty name that a reply offers.
 
     The attribute `as` is the body of an AS reply. Lines of one attribute are joined in their order.
@@ -89,7 +89,7 @@ def peer_states(peers: DataFrame, varbinds: DataFrame) -> DataFrame:
     state = F.try_element_at(F.lit(list(PEER_STATES)), code)
     polls = Window.partitionBy(*peer).orderBy("poll_ts")
     states = (
-        snmp_column(varbinds)
+        last_answers(varbinds)
         .select("device", F.col("index").alias("peer_ip"), "poll_ts", state.alias("state"))
         .where("state is not null")
         .withColumn("previous", F.lag("state").over(polls))

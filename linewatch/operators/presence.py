@@ -114,7 +114,8 @@ def daily_availability(timeline: DataFrame, polls: DataFrame) -> DataFrame:
 
 def worst_flappers(drops: DataFrame, window_s: int, least_drops: int, count: int) -> DataFrame:
     """Each router's `count` logins with the most drops within any `window_s` seconds."""
-    recent = Window.partitionBy(*ROUTER_LOGIN).orderBy(epoch_micros("dropped_at")).rangeBetween(1 - window_s * MICROS, 0)
+    in_time = Window.partitionBy(*ROUTER_LOGIN).orderBy(epoch_micros("dropped_at"))
+    recent = in_time.rangeBetween(1 - window_s * MICROS, 0)
     peaks = (
         drops.withColumn("recent", F.count("*").over(recent))
         .groupBy(*ROUTER_LOGIN)

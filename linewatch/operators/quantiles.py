@@ -1,6 +1,8 @@
 """Exact order statistics of groups that may be too large to sort in one task."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,15 +13,22 @@ BANDS_PER_E_FOLD = 32
 def exact_percentile(rows: DataFrame, keys: Sequence[str], value: str, percent: int) -> DataFrame:
     """Per key, its row count `n` and the non-negative `value` at position ceil(percent * n / 100).
 
-    A histogram with at most 1,400 logarithmic bands per key finds the band that holds the position.
-    Only the distinct values of that one band, which spans 3% of their size, are then sorted.
+    Rows with a null are left out. A key's distinct values are spread over logarithmic bands, each of
+    which spans 3% of their size. The at most 1,400 band counts tell which band holds the position, and
+    only that one is ordered by value.
     """
-    band = F.floor(F.log1p(value) * BANDS_PER_E_FOLD).alias("band")
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("copies")).select("*", band)
+    counts = (
+        rows.where(reduce(and_, map(F.isnotnull, [*keys, value])))
+        .groupBy(*keys, value)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("band", F.zeroifnull(F.floor(F.log1p(value) * BANDS_PER_E_FOLD)))
+        .repartition(*keys, "band")
+    )
     group = Window.partitionBy(*keys)
+    # Both readers of `counts` use all of its columns, so they share one shuffle.
     chosen = (
         counts.groupBy(*keys, "band")
-        .agg(F.sum("copies").alias("in_band"))
+        .agg(F.sum(F.when(F.col(value) >= 0, F.col("copies"))).alias("in_band"))
         .withColumns({"n": F.sum("in_band").over(group), "through": F.sum("in_band").over(group.orderBy("band"))})
         .withColumn("position", F.expr(f"({percent:d} * n + 99) div 100 - (through - in_band)"))
         .where("position between 1 and in_band")

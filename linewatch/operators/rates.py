@@ -20,7 +20,9 @@ from linewatch.operators.traffic import label_samples
 from linewatch.scratch import checkpointed
 
 DIRECTIONS = ("download_bps", "upload_bps")
-USAGE_WINDOWS = {"bytes_3h": 3 * HOUR, "bytes_24h": DAY, "bytes_7d": 7 * DAY, "bytes_15d": 15 * DAY, "bytes_30d": 30 * DAY}
+USAGE_WINDOWS = {
+    "bytes_3h": 3 * HOUR, "bytes_24h": DAY, "bytes_7d": 7 * DAY, "bytes_15d": 15 * DAY, "bytes_30d": 30 * DAY
+}
 
 
 def rate_series(history: DataFrame, labels: DataFrame, directions: tuple[str, ...] = DIRECTIONS) -> DataFrame:
@@ -120,8 +122,7 @@ def heaviest_downloaders(downloads: DataFrame, count: int) -> DataFrame:
 def monthly_p95(rates: DataFrame) -> DataFrame:
     """The exact 95th percentile of each direction per subscriber and month; the greater one is billable."""
     month = F.trunc(clock_day("clock"), "month").alias("month")
-    named = rates.select(*SUBSCRIBER, month, F.col("download_bps").alias("download"), F.col("upload_bps").alias("upload"))
-    readings = named.unpivot([*SUBSCRIBER, "month"], ["download", "upload"], "direction", "bps").where("bps is not null")
+    readings = rates.unpivot([*SUBSCRIBER, month], list(DIRECTIONS), "direction", "bps")
 
     def of(direction: str, name: str) -> Column:
         return F.max(F.when(F.col("direction") == direction, F.col(name)))
@@ -130,10 +131,10 @@ def monthly_p95(rates: DataFrame) -> DataFrame:
         exact_percentile(readings, [*SUBSCRIBER, "month", "direction"], "bps", 95)
         .groupBy(*SUBSCRIBER, "month")
         .agg(
-            F.zeroifnull(of("download", "n")).alias("download_readings"),
-            F.zeroifnull(of("upload", "n")).alias("upload_readings"),
-            of("download", "bps").alias("download_p95"),
-            of("upload", "bps").alias("upload_p95"),
+            F.zeroifnull(of("download_bps", "n")).alias("download_readings"),
+            F.zeroifnull(of("upload_bps", "n")).alias("upload_readings"),
+            of("download_bps", "bps").alias("download_p95"),
+            of("upload_bps", "bps").alias("upload_p95"),
             F.max("bps").alias("billable_bps"),
         )
     )

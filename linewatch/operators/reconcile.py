@@ -169,4 +169,5 @@ def _departed(sightings: DataFrame, key: str) -> DataFrame:
         "gone": missing_from_next_poll([*ROUTER, key]),
         "is_final": F.lead("poll_no").over(by_poll([*ROUTER, key])).isNull(),
     }
-    return sightings.withColumns(flags).where("gone").withColumnRenamed("next_ts", "detected_at").drop("gone", "poll_no")
+    gone = sightings.withColumns(flags).where("gone")
+    return gone.withColumnRenamed("next_ts", "detected_at").drop("gone", "poll_no")

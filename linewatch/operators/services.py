@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linewatch.functions.columns import computed_once, or_zero
+from linewatch.functions.columns import opaque, or_zero
 from linewatch.functions.text import before, field, token
 from linewatch.network import POLL
 from linewatch.operators.captures import with_poll_in_force
@@ -24,7 +24,7 @@ def pppoe_services(lines: DataFrame) -> DataFrame:
     printable = F.regexp_replace(F.replace(settings, F.lit(" interface "), F.lit(";")), "[^ -~]", "")
     return (
         lines.where(line.contains("service-name") & ~line.rlike(INACTIVE_FLAG))
-        .withColumn("entry", computed_once(F.translate(before(printable, " max"), ' "', "")))
+        .withColumn("entry", opaque(F.translate(before(printable, " max"), ' "', "")))
         .where("entry != ''")
         .select(*POLL, "line_no", field("entry", ";", 1).alias("service"), field("entry", ";", 2).alias("interface"))
         .distinct()

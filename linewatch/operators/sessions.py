@@ -6,12 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linewatch.functions.columns import computed_once
+from linewatch.functions.columns import opaque
 from linewatch.functions.listings import listed_pairs, pair_value
 from linewatch.functions.text import digits_as_int, digits_as_long, or_empty, strip_space, tokens
 from linewatch.network import HUAWEI, MIKROTIK, POLL, ROUTER_POLL, VENDORS, Kind, Oid
-from linewatch.operators.captures import good_captures, good_lines, has_all_targets
-from linewatch.operators.keyed import union_all
+from linewatch.operators.captures import good_captures, has_all_targets, lines_of
+from linewatch.operators.keyed import join_lookup, union_all
 from linewatch.operators.snmp import inside_target, last_arc
 
 HUAWEI_WALKS = {
@@ -67,14 +67,14 @@ def assemble_sessions(varbinds: DataFrame) -> DataFrame:
     """Pivot Huawei's four session walks to one row of raw text per poll and index in the login walk."""
     answers = (
         varbinds.where(F.col("target").isin(*HUAWEI_WALKS.values()) & inside_target())
-        .select(*POLL, "target", "line_no", "value", computed_once(digits_as_int(last_arc())).alias("snmp_index"))
+        .select(*POLL, "target", "line_no", "value", opaque(digits_as_int(last_arc())).alias("snmp_index"))
         .where("snmp_index is not null")
     )
-    last_answers = [
+    fields = [
         F.max_by(or_empty("value"), F.when(F.col("target") == oid, F.col("line_no"))).alias(name)
         for name, oid in HUAWEI_WALKS.items()
     ]
-    sessions = answers.groupBy(*POLL, "snmp_index").agg(*last_answers).where("login is not null")
+    sessions = answers.groupBy(*POLL, "snmp_index").agg(*fields).where("login is not null")
     return sessions.fillna("", subset=list(HUAWEI_WALKS))
 
 
@@ -86,9 +86,10 @@ def online_sessions(assembled: DataFrame) -> DataFrame:
 
 def terse_sessions(lines: DataFrame) -> DataFrame:
     """One session per non-blank line of a MikroTik `key=value` listing; `vlan` holds the interface."""
-    listed = lines.where(strip_space("line") != "").withColumn("pairs", computed_once(listed_pairs("line")))
+    listed = lines.where(strip_space("line") != "").withColumn("pairs", opaque(listed_pairs("line")))
     return listed.select(
         *POLL,
+        "target",
         "line_no",
         F.regexp_replace(pair_value("pairs", "name"), r"\Apppoe-", "").alias("login"),
         pair_value("pairs", "interface").alias("vlan"),
@@ -98,6 +99,16 @@ def terse_sessions(lines: DataFrame) -> DataFrame:
     )
 
 
+def listed_sessions(captures: DataFrame, lines: DataFrame) -> DataFrame:
+    """The `terse_sessions` of good listings. Repeats stay.
+
+    Spark would move a semi-join ahead of the parsing and shuffle whole lines; this join gets only the
+    fields that the caller uses.
+    """
+    good = good_captures(captures, Kind.PPPOE_TERSE).select(*POLL, "target").distinct()
+    return join_lookup(terse_sessions(lines_of(lines, Kind.PPPOE_TERSE)), good, ["target", *POLL]).drop("target")
+
+
 def reported_sessions(
     captures: DataFrame, lines: DataFrame, varbinds: DataFrame, vendors: Sequence[str] = VENDORS
 ) -> DataFrame:
@@ -124,8 +135,7 @@ def reported_sessions(
             "ip_address": no_text,
             "connection_time": F.lit(None).cast("bigint"),
         }
-        listed = terse_sessions(good_lines(captures, lines, Kind.PPPOE_TERSE))
-        sessions.append(listed.withColumns(columns).drop("line_no", "mac"))
+        sessions.append(listed_sessions(captures, lines).withColumns(columns).drop("line_no", "mac"))
     return union_all(*sessions)
 
 
@@ -133,7 +143,7 @@ def active_addresses(lines: DataFrame, name_position: int = 3, least_tokens: int
     """Read `name` and `address`, the last token, from the columns of a MikroTik `ppp active` listing."""
     rows = lines.where(~F.col("line").rlike(rf"\A(?:{'|'.join(ACTIVE_HEADERS)})"))
     return (
-        rows.withColumn("tokens", computed_once(tokens("line")))
+        rows.withColumn("tokens", opaque(tokens("line")))
         .where(F.size("tokens") >= least_tokens)
         .select(
             *POLL,

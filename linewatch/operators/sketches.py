@@ -23,7 +23,9 @@ def login_sketches(presence: DataFrame) -> DataFrame:
 def distinct_login_estimates(sketches: DataFrame) -> DataFrame:
     """Merge `login_sketches` into estimates per router and day, per router, per day and for the network."""
     has_router, has_day = F.isnotnull("device"), F.isnotnull("day")
-    level = F.when(has_router & has_day, "router_day").when(has_router, "router").when(has_day, "day").otherwise("network")
+    level = (
+        F.when(has_router & has_day, "router_day").when(has_router, "router").when(has_day, "day").otherwise("network")
+    )
     merged = sketches.groupingSets([[*ROUTER, "day"], ROUTER, ["day"], []], *ROUTER, "day").agg(
         F.sum("presence_rows").alias("presence_rows"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("logins")
     )

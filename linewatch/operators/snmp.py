@@ -41,7 +41,7 @@ def last_arc(oid: str = "oid") -> Column:
     return after_last(oid, ".")
 
 
-def snmp_column(varbinds: DataFrame) -> DataFrame:
+def last_answers(varbinds: DataFrame) -> DataFrame:
     """One answer per capture and `index`, the rest of the OID below the target. The last answer wins."""
     index = F.substr("oid", F.length("target") + 2).alias("index")
     answers = varbinds.where(inside_target()).select(*POLL, "target", index, "line_no", "value_type", "value")

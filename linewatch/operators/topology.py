@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linewatch.functions.columns import or_zero
 from linewatch.functions.text import before, matches
 from linewatch.network import ROUTER, ROUTER_LOGIN
 from linewatch.operators.graphs import connected_components, descendant_counts, distances_to_root
-from linewatch.operators.keyed import join_lookup, union_all, with_group_totals
+from linewatch.operators.keyed import join_lookup, union_all, with_group_totals, with_ids
 from linewatch.operators.overlaps import overlap_contacts
 from linewatch.scratch import checkpointed, written
 
@@ -43,25 +42,24 @@ def fate_groups(drops: DataFrame, least_joint_drops: int) -> DataFrame:
     """
     if least_joint_drops < 1:
         raise ValueError("Logins are linked by at least one joint drop.")
-    logins = (
+    logins = checkpointed(
         drops.where("vlan is not null")
         .groupBy(*ROUTER_LOGIN)
         .agg(F.sort_array(F.collect_list(F.struct(*ROUTER, "vlan", "dropped_at"))).alias("elements"))
         .where(F.size("elements") >= least_joint_drops)
     )
-    logins = checkpointed(
-        with_group_totals(logins, ["elements"], F.min(F.struct(*ROUTER_LOGIN)).alias("set_id"), F.count("*").alias("weight"))
-    )
-    contacts = checkpointed(overlap_contacts(logins.where("login = set_id.login"), least_joint_drops))
+    habits = with_ids(logins.groupBy("elements").agg(F.count("*").alias("weight")), "set_id")
+    contacts = checkpointed(overlap_contacts(habits, least_joint_drops))
     roots = connected_components(contacts.selectExpr("set_id as a", "partner as b"))
-    partners = contacts.groupBy("set_id").agg(F.sum("weight").alias("partners"))
     linked = (
-        join_lookup(logins, partners.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left"), ["set_id"], "left")
-        .selectExpr(*ROUTER_LOGIN, "coalesce(root, set_id).login as group_id", "weight - 1 + coalesce(partners, 0) as links")
+        habits.join(contacts.groupBy("set_id").agg(F.sum("weight").alias("partners")), "set_id", "left")
+        .join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+        .selectExpr("elements", "coalesce(root, set_id) as root", "weight - 1 + coalesce(partners, 0) as links")
         .where("links > 0")
     )
-    sized = with_group_totals(linked, [*ROUTER, "group_id"], F.count("*").alias("group_size"))
-    return sized.select(*ROUTER_LOGIN, "group_id", "group_size", "links")
+    members = checkpointed(join_lookup(logins, linked, ["elements"]).drop("elements"))
+    groups = with_group_totals(members, ["root"], F.min("login").alias("group_id"), F.count("*").alias("group_size"))
+    return groups.select(*ROUTER_LOGIN, "group_id", "group_size", "links")
 
 
 def router_links(descriptions: DataFrame, devices: DataFrame) -> DataFrame:
@@ -79,9 +77,8 @@ def router_links(descriptions: DataFrame, devices: DataFrame) -> DataFrame:
 def hub_paths(devices: DataFrame, links: DataFrame) -> DataFrame:
     """Each device's shortest path to the best-connected device of its island, and the devices behind it."""
     links = written(links)
-    nodes = written(
-        union_all(devices.selectExpr("device as node"), links).groupBy("node").agg(F.count("neighbour").alias("neighbours"))
-    )
+    link_ends = union_all(devices.selectExpr("device as node"), links)
+    nodes = written(link_ends.groupBy("node").agg(F.count("neighbour").alias("neighbours")))
     placed = distances_to_root(nodes.selectExpr("node", "struct(-neighbours as lack, node as name) as rank"), links)
     next_hops = (
         links.join(placed.selectExpr("node as neighbour", "hops"), "neighbour")

@@ -8,7 +8,7 @@ from linewatch.functions.times import day_of
 from linewatch.network import POLL
 from linewatch.operators.captures import with_poll_in_force
 from linewatch.operators.keyed import join_lookup, union_all
-from linewatch.operators.snmp import last_arc, snmp_column
+from linewatch.operators.snmp import last_answers, last_arc
 
 VLAN = ["device", "vlan_index"]
 
@@ -44,7 +44,7 @@ def session_counters(varbinds: DataFrame) -> DataFrame:
     """The router's own session count per poll and VLAN index; `error` says why one is unusable."""
     is_integer = F.col("value_type") == "INTEGER"
     return (
-        snmp_column(varbinds)
+        last_answers(varbinds)
         .withColumn("sessions", F.when(is_integer, number_if("value", r"-?\d{1,10}", "bigint")))
         .withColumn("error", F.when(~is_integer, "type").when(F.isnull("sessions"), "value"))
         .select(*POLL, F.col("index").alias("vlan_index"), "sessions", "error")

@@ -30,5 +30,6 @@ def with_dependencies(statement: str) -> str:
                 needed[name] = statements()[name]
 
     collect(statement)
-    tables = ",\n".join(f"{name} AS MATERIALIZED (\n{text}\n)" for name, text in {**needed, "result": statement}.items())
+    needed["result"] = statement
+    tables = ",\n".join(f"{name} AS MATERIALIZED (\n{text}\n)" for name, text in needed.items())
     return f"WITH {tables}\nSELECT * FROM result"

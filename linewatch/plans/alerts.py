@@ -18,7 +18,8 @@ PAYLOAD_SCHEMA = (
 )
 PAYLOADS = Table("alert_payloads", PAYLOAD_SCHEMA)
 CHART_MESSAGES = Table(
-    "chart_messages", "alert_id bigint, number string, caption string, filepath string, destination string, image binary"
+    "chart_messages",
+    "alert_id bigint, number string, caption string, filepath string, destination string, image binary",
 )
 ATTEMPTS = Table("delivery_attempts", "alert_id bigint, error string")
 

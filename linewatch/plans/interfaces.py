@@ -3,14 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linewatch.network import POLL, Kind, Oid
-from linewatch.operators.captures import collection_health, good_lines, good_polls, newest_polls, of_polls
+from linewatch.operators.captures import (
+    collection_health,
+    good_lines,
+    good_polls,
+    good_varbinds,
+    newest_polls,
+    of_polls,
+)
 from linewatch.operators.interfaces import (
+    compare_descriptions,
     description_entries,
     extend_alias_history,
     interface_descriptions,
     pppoe_totals,
 )
-from linewatch.operators.snmp import walked_varbinds
+from linewatch.operators.snmp import last_answers, walked_varbinds
 from linewatch.scratch import checkpointed, folder_or_new
 from linewatch.sources.database import Table, ensure_tables
 from linewatch.sources.exports import export_descriptions
@@ -35,6 +43,12 @@ def snmp_walk_values(spark: SparkSession, source: str) -> DataFrame:
     return walked_varbinds(tables.captures, tables.lines).distinct()
 
 
+def snmp_column(spark: SparkSession, source: str, oids: list[str] | None = None) -> DataFrame:
+    """The decoded answers of any SNMP columns, by default all, with one value per poll and index."""
+    tables = Telemetry(spark, source)
+    return last_answers(good_varbinds(tables.captures, tables.varbinds, *(oids or []))).drop("line_no")
+
+
 def description_lookup(spark: SparkSession, source: str) -> DataFrame:
     """The entries of every captured copy of the operators' `index = text` files."""
     tables = Telemetry(spark, source)
@@ -49,6 +63,15 @@ def description_export(spark: SparkSession, source: str, target: str | None = No
     return descriptions
 
 
+def description_drift(spark: SparkSession, source: str) -> DataFrame:
+    """Where the operators' newest file and the router's newest aliases disagree, so VLANs get wrong labels."""
+    tables = Telemetry(spark, source)
+    descriptions, walks = current_descriptions(tables)
+    files = newest_polls(good_polls(tables.captures, Kind.DESCRIPTION_FILE))
+    differences = compare_descriptions(of_polls(description_lookup(spark, source), files), descriptions)
+    return differences.join(files.join(walks, "device", "left_semi"), "device", "left_semi")
+
+
 def interface_alias_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep a versioned history of every interface's alias.
 
@@ -65,7 +88,8 @@ def interface_alias_history(spark: SparkSession, source: str, target: str | None
     history = extend_alias_history(database.read(ALIAS_HISTORY).join(rebuilt, "device", "left_anti"), aliases, polls)
     with database.change() as change:
         change.append(ALIAS_POLLS, polls.join(applied, POLL, "left_anti"))
-        return change.replace(ALIAS_HISTORY, history)
+        change.replace(ALIAS_HISTORY, history)
+    return database.read(ALIAS_HISTORY)
 
 
 def interface_pppoe_totals(spark: SparkSession, source: str) -> DataFrame:

@@ -13,6 +13,7 @@ from linewatch.sources.database import Table, publish
 from linewatch.sources.telemetry import Telemetry
 
 PORT_DOCUMENTS = Table("port_documents", POLL_DOCUMENT_SCHEMA)
+DISCOVERY_LINES = 80
 
 
 def optical_power(spark: SparkSession, source: str) -> DataFrame:
@@ -22,7 +23,11 @@ def optical_power(spark: SparkSession, source: str) -> DataFrame:
 
 
 def optical_port_discovery(
-    spark: SparkSession, source: str, target: str | None = None, line_limit: int = 80, pattern: str = PHYSICAL_PORT
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    line_limit: int = DISCOVERY_LINES,
+    pattern: str = PHYSICAL_PORT,
 ) -> DataFrame:
     """Pair ports, aliases and entities by position, and publish a discovery document per poll.
 
@@ -42,6 +47,17 @@ def optical_ports_by_name(spark: SparkSession, source: str, pattern: str = PHYSI
     return optical.inventory_by_name(_answers(tables.lines, _inventory_polls(tables)), pattern)
 
 
+def port_pairing_audit(
+    spark: SparkSession, source: str, line_limit: int = DISCOVERY_LINES, pattern: str = PHYSICAL_PORT
+) -> DataFrame:
+    """Current ports that discovery misses or pairs with another port's module, whose light they then show."""
+    tables = Telemetry(spark, source)
+    polls = checkpointed(newest_polls(_inventory_polls(tables)))
+    answers = checkpointed(_answers(tables.during(polls).lines, polls))
+    by_position = optical.inventory_by_position(first_lines(answers, line_limit), pattern)
+    return optical.pairing_faults(optical.inventory_by_name(answers, pattern), by_position)
+
+
 def optical_port_levels(spark: SparkSession, source: str, pattern: str = PHYSICAL_PORT) -> DataFrame:
     """Every current physical port with its alias, its newest light levels and its worst received level."""
     tables = Telemetry(spark, source)

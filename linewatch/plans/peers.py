@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from linewatch.network import Oid
 from linewatch.operators.captures import good_varbinds
 from linewatch.operators.discovery import PEER_MACROS, discovery_json
-from linewatch.operators.peers import address_family, owner_totals, peer_states, resolve_as_names, whois_attributes
+from linewatch.operators.peers import address_family, owner_totals, peer_states, reply_attributes, resolve_as_names
 from linewatch.scratch import checkpointed, folder_or_new
 from linewatch.sources.database import Table, publish
 from linewatch.sources.telemetry import Telemetry
@@ -14,14 +14,14 @@ from linewatch.sources.telemetry import Telemetry
 PEER_DOCUMENTS = Table("peer_documents", "device string, family string, entries bigint, document string")
 
 
-def whois_names(spark: SparkSession, source: str) -> DataFrame:
+def whois_attributes(spark: SparkSession, source: str) -> DataFrame:
     """Every owner name that the stored registry replies offer, for checking why a peer got its name."""
-    return whois_attributes(Telemetry(spark, source).whois_lines)
+    return reply_attributes(Telemetry(spark, source).whois_lines)
 
 
 def peer_as_names(spark: SparkSession, source: str) -> DataFrame:
     """The owner of every BGP peer, with the `source` of that name."""
-    return resolve_as_names(Telemetry(spark, source).peers, checkpointed(whois_names(spark, source)))
+    return resolve_as_names(Telemetry(spark, source).peers, checkpointed(whois_attributes(spark, source)))
 
 
 def peer_owner_summary(spark: SparkSession, source: str) -> DataFrame:
@@ -34,7 +34,8 @@ def bgp_peer_discovery(spark: SparkSession, source: str, target: str | None = No
     named = peer_as_names(spark, source)
     peers = checkpointed(named.select("device", address_family().alias("family"), "peer_ip", "asn", "as_name"))
     owners = peers.select("device").distinct().withColumn("family", F.explode(F.lit(["ipv4", "ipv6"])))
-    publish(discovery_json(peers, owners, ["peer_ip", "asn"], PEER_MACROS), folder_or_new(spark, target), PEER_DOCUMENTS)
+    documents = discovery_json(peers, owners, ["peer_ip", "asn"], PEER_MACROS)
+    publish(documents, folder_or_new(spark, target), PEER_DOCUMENTS)
     return peers
 
 

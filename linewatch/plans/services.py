@@ -31,5 +31,6 @@ def sessions_per_service(spark: SparkSession, source: str) -> DataFrame:
     tables = Telemetry(spark, source)
     captures, lines = tables.captures, tables.lines
     listed = pppoe_services(good_lines(captures, lines, Kind.PPPOE_SERVERS))
-    services = services_in_force(good_polls(captures, Kind.PPPOE_TERSE), listed, good_polls(captures, Kind.PPPOE_SERVERS))
+    polls, listings = good_polls(captures, Kind.PPPOE_TERSE), good_polls(captures, Kind.PPPOE_SERVERS)
+    services = services_in_force(polls, listed, listings)
     return count_service_sessions(good_lines(captures, lines, Kind.PPPOE_TERSE), checkpointed(services))

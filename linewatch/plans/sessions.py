@@ -9,10 +9,10 @@ from linewatch.operators.keyed import replace_snapshot
 from linewatch.operators.sessions import (
     active_addresses,
     assemble_sessions,
+    listed_sessions,
     online_sessions,
     reported_sessions,
     session_polls,
-    terse_sessions,
 )
 from linewatch.scratch import checkpointed, folder_or_new
 from linewatch.sources.database import Table, ensure_tables
@@ -33,7 +33,7 @@ def huawei_session_history(spark: SparkSession, source: str) -> DataFrame:
 def mikrotik_session_history(spark: SparkSession, source: str, drop_unnamed: bool = False) -> DataFrame:
     """The sessions of every good MikroTik listing. `drop_unnamed` leaves out header and wrapped lines."""
     tables = Telemetry(spark, source)
-    sessions = terse_sessions(good_lines(tables.captures, tables.lines, Kind.PPPOE_TERSE)).drop("mac").distinct()
+    sessions = listed_sessions(tables.captures, tables.lines).drop("mac").distinct()
     return sessions.where("login != ''") if drop_unnamed else sessions
 
 
@@ -61,6 +61,12 @@ def index_departure_audit(spark: SparkSession, source: str) -> DataFrame:
     return reconcile.index_disagreements(*_sessions_and_polls(Telemetry(spark, source), HUAWEI))
 
 
+def active_address_history(spark: SparkSession, source: str, name_position: int = 3) -> DataFrame:
+    """The logins and addresses in every good MikroTik listing. Use `name_position` 2 where it has no flags."""
+    tables = Telemetry(spark, source)
+    return active_addresses(good_lines(tables.captures, tables.lines, Kind.PPP_ACTIVE), name_position).distinct()
+
+
 def active_address_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Replace each MikroTik router's active logins and addresses by those of its newest good listing."""
     tables = Telemetry(spark, source)
@@ -70,7 +76,8 @@ def active_address_load(spark: SparkSession, source: str, target: str | None = N
     database = ensure_tables(spark, folder_or_new(spark, target), [ACTIVE_ADDRESSES])
     with database.change() as change:
         rows = replace_snapshot(database.read(ACTIVE_ADDRESSES), current, polls.select("device"))
-        return change.replace(ACTIVE_ADDRESSES, rows)
+        change.replace(ACTIVE_ADDRESSES, rows)
+    return database.read(ACTIVE_ADDRESSES)
 
 
 def export_newest_sessions(tables: Telemetry, polls: DataFrame, folder: str) -> None:

@@ -6,9 +6,11 @@ WITH polls AS (
 listed AS (
     SELECT 'huawei' AS vendor, device, poll_ts, ip_address AS address, login FROM huawei_session_history
     UNION
-    SELECT 'mikrotik', device, poll_ts, address, name FROM active_address_lines
+    SELECT 'mikrotik', device, poll_ts, address, name FROM active_address_history
+),
+held AS (
+    FROM listed WHERE login <> '' AND address <> '0.0.0.0' AND regexp_full_match(address, '(\d{1,3}\.){3}\d{1,3}')
 ),
-held AS (FROM listed WHERE login <> '' AND address <> '0.0.0.0' AND regexp_full_match(address, '(\d{1,3}\.){3}\d{1,3}')),
 not_held AS (
     SELECT vendor, device, poll_ts, address, login
     FROM (SELECT DISTINCT vendor, device, address, login FROM held) JOIN polls USING (vendor, device)

@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, item_text IS NULL OR coalesce(date_sub('second', lag(alert_ts) OVER thread, alert_ts) > 900, true) AS starts
+    SELECT *,
+        item_text IS NULL OR coalesce(date_sub('second', lag(alert_ts) OVER thread, alert_ts) > 900, true) AS starts
     FROM named_alerts WINDOW thread AS (PARTITION BY chat_id, item_text ORDER BY alert_ts, alert_id)
 ),
 numbered AS (

@@ -15,7 +15,8 @@ labelled AS (
 )
 SELECT device, poll_ts, service,
     count(*) FILTER (
-        CASE WHEN contains(label, service) THEN regexp_matches(label, '(^|\W)' || regexp_escape(service) || '(\W|$)') END
+        CASE WHEN contains(label, service)
+        THEN regexp_matches(label, '(^|\W)' || regexp_escape(service) || '(\W|$)') END
     ) AS sessions,
     count(*) FILTER (label = service) AS exact_sessions
 FROM services LEFT JOIN labelled USING (device, poll_ts) GROUP BY ALL

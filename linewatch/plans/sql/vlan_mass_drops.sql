@@ -1,4 +1,6 @@
-WITH sizes AS (SELECT vendor, device, vlan, poll_ts AS last_seen, count(*) AS online_before FROM presence_log GROUP BY ALL),
+WITH sizes AS (
+    SELECT vendor, device, vlan, poll_ts AS last_seen, count(*) AS online_before FROM presence_log GROUP BY ALL
+),
 incidents AS (
     SELECT vendor, device, vlan, dropped_at, online_before, count(*) AS dropped
     FROM login_drops JOIN sizes USING (vendor, device, vlan, last_seen)

@@ -1,6 +1,7 @@
 WITH replies AS (SELECT DISTINCT * FROM whois_lines),
 pieces AS (
-    SELECT *, 'as' AS attribute, line AS piece FROM replies WHERE lookup_key LIKE 'AS%' AND NOT contains(line, 'AS Name')
+    SELECT *, 'as' AS attribute, line AS piece
+    FROM replies WHERE lookup_key LIKE 'AS%' AND NOT contains(line, 'AS Name')
     UNION ALL
     SELECT *, 'owner', split_part(line, ':', 2) FROM replies WHERE contains(line, 'owner:')
     UNION ALL

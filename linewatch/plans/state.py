@@ -60,7 +60,7 @@ def session_sync_huawei(spark: SparkSession, source: str, target: str | None = N
 
 
 def session_sync_mikrotik(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Apply new MikroTik polls: replace the online list, add those who left to the roster, remove those who are back."""
+    """Apply new MikroTik polls: replace the online list, and update the roster with who left and came back."""
     tables = Telemetry(spark, source)
     database = _open_state(tables, target)
     polls = _unapplied(session_polls(tables.captures, [MIKROTIK]), database)
@@ -90,9 +90,9 @@ def reconcile_newest_poll(spark: SparkSession, source: str, target: str | None =
     departures = checkpointed(_departures(sessions, polls, before.online))
     online = reconcile.online_list(before.online, sessions, polls)
     with database.change() as change:
-        after = write_state(change, SessionState(online, reconcile.offline_roster(before.offline, departures, sessions)))
+        write_state(change, SessionState(online, reconcile.offline_roster(before.offline, departures, sessions)))
         _mark_applied(change, database, polls)
-    return reconcile.change_counts(before, departures, after).join(polls, ROUTER, "left_semi")
+    return reconcile.change_counts(before, departures, read_state(database)).join(polls, ROUTER, "left_semi")
 
 
 def session_replay_huawei(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -124,13 +124,15 @@ def read_state(database: Database) -> SessionState:
     return SessionState(database.read(ONLINE), database.read(OFFLINE))
 
 
-def write_state(change: Change, state: SessionState) -> SessionState:
-    return SessionState(change.replace(ONLINE, state.online), change.replace(OFFLINE, state.offline))
+def write_state(change: Change, state: SessionState) -> None:
+    change.replace(ONLINE, state.online)
+    change.replace(OFFLINE, state.offline)
 
 
 def vendor_view(state: SessionState, vendor: str) -> DataFrame:
     """One vendor's rows of both lists, with the columns that its routers report."""
-    return state.where(F.col("vendor") == vendor).rows().select("device", "status", *VENDOR_COLUMNS[vendor], "created_at")
+    rows = state.where(F.col("vendor") == vendor).rows()
+    return rows.select("device", "status", *VENDOR_COLUMNS[vendor], "created_at")
 
 
 def replay_view(state: SessionState) -> DataFrame:

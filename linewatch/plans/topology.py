@@ -2,10 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linewatch.network import Kind
-from linewatch.operators.captures import good_lines
 from linewatch.operators.presence import login_drops
-from linewatch.operators.sessions import terse_sessions
+from linewatch.operators.sessions import listed_sessions
 from linewatch.operators.topology import equipment_groups, fate_groups, hub_paths, router_links
 from linewatch.plans import inputs
 from linewatch.plans.interfaces import current_descriptions
@@ -15,7 +13,7 @@ from linewatch.sources.telemetry import Telemetry
 def shared_equipment_groups(spark: SparkSession, source: str) -> DataFrame:
     """Groups of MikroTik logins linked through customer equipment, for tracing swapped or cloned devices."""
     tables = Telemetry(spark, source)
-    return equipment_groups(terse_sessions(good_lines(tables.captures, tables.lines, Kind.PPPOE_TERSE)))
+    return equipment_groups(listed_sessions(tables.captures, tables.lines))
 
 
 def shared_fate_groups(spark: SparkSession, source: str, least_joint_drops: int = 3) -> DataFrame:

@@ -136,8 +136,10 @@ def _store(tables: Telemetry, target: str | None, fresh: DataFrame) -> DataFrame
     location = folder_or_new(tables.spark, target)
     database = ensure_tables(tables.spark, location, [SUMMARY], {SUMMARY: tables.stored_traffic})
     with database.change() as change:
-        return change.replace(SUMMARY, upsert_by_key(database.read(SUMMARY), checkpointed(fresh), SUBSCRIBER))
+        change.replace(SUMMARY, upsert_by_key(database.read(SUMMARY), checkpointed(fresh), SUBSCRIBER))
+    return database.read(SUMMARY)
 
 
 def _vendor_view(summary: DataFrame, vendor: str) -> DataFrame:
-    return summary.where(F.col("vendor") == vendor).select("host", "subscriber", *VENDOR_METRICS[vendor], "latest_timestamp")
+    rows = summary.where(F.col("vendor") == vendor)
+    return rows.select("host", "subscriber", *VENDOR_METRICS[vendor], "latest_timestamp")

@@ -45,7 +45,8 @@ def vlan_discovery_load(spark: SparkSession, source: str, target: str | None = N
     descriptions, files = description_lookup(spark, source), good_polls(captures, Kind.DESCRIPTION_FILE)
     found = vlans.describe_vlans(vlans.monitored_vlans(walked, tables.allow_list), good, descriptions, files)
     with database.change() as change:
-        documents = discovery_json(change.append(DISCOVERED, found), good.drop("ok"), ["line_no"], VLAN_MACROS, "data")
+        change.append(DISCOVERED, found)
+        documents = discovery_json(change.written(DISCOVERED), good.drop("ok"), ["line_no"], VLAN_MACROS, "data")
         failures = walks.where("not ok").withColumn("document", F.lit(FAILED_WALK_DOCUMENT))
         change.append(WALK_DOCUMENTS, union_all(documents.withColumn("ok", F.lit(True)), failures))
     return database.read(DISCOVERED)

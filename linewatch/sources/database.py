@@ -11,6 +11,7 @@ unfinished change are never read. A database takes one writer at a time.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -22,6 +23,9 @@ from pyspark.sql.types import StructType
 
 from linewatch.sources.files import Files
 
+APPENDS_BEFORE_MERGE = 32
+MERGED = "-merged"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -40,13 +44,11 @@ class Database:
         self.location = str(location).rstrip("/")
         self.files = Files(spark, self.location)
         markers = [name for name in self.files.names(f"{self.location}/_versions") if name.endswith(".json")]
-        marker = json.loads(self.files.read_text(f"{self.location}/_versions/{markers[-1]}")) if markers else {}
-        self.version: int = marker.get("version", 0)
-        self.last_batch: int = marker.get("last_batch", -1)
-        self.folders: dict[str, list[str]] = marker.get("folders", {})
+        self._follow(json.loads(self.files.read_text(f"{self.location}/_versions/{markers[-1]}")) if markers else {})
 
-    def read(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
-        """A table's rows, or only those of some `days` of a divided table."""
+    def read(self, table: Table | str, days: Collection[date] | None = None) -> DataFrame:
+        """The rows of a table, given itself or by name; of a divided table only some `days`, if any are given."""
+        table = self.tables[table] if isinstance(table, str) else table
         folders = self.folders[table.name]
         return self.scan(table, folders if days is None else _of_days(folders, days))
 
@@ -57,7 +59,7 @@ class Database:
         base = f"{self.location}/{table.name}"
         schema = StructType.fromDDL(table.schema)
         reader = self.spark.read.schema(schema).option("basePath", base)
-        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(*schema.names)
+        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).selectExpr(*schema.names)
 
     @contextmanager
     def change(self, batch_id: int | None = None) -> Iterator["Change"]:
@@ -67,51 +69,74 @@ class Database:
         """
         change = Change(self)
         yield change
-        last_batch = self.last_batch if batch_id is None else batch_id
-        marker = {"version": change.version, "last_batch": last_batch, "folders": change.folders}
+        marker = {
+            "version": change.version,
+            "last_batch": self.last_batch if batch_id is None else batch_id,
+            "tables": {
+                name: {"schema": table.schema, "divided_by": table.divided_by, "folders": change.folders[name]}
+                for name, table in change.tables.items()
+            },
+        }
         self.files.create_text(f"{self.location}/_versions/{change.version:08d}.json", json.dumps(marker))
-        self.version, self.last_batch, self.folders = change.version, last_batch, change.folders
-
-    def compact(self, table: Table) -> None:
-        """Rewrite a table that many appends have scattered over small files."""
-        with self.change() as change:
-            change.replace(table, self.read(table))
+        self._follow(marker)
 
     def unused_folders(self) -> list[str]:
-        """Folders that this version no longer reads, for the site's retention tooling to remove."""
+        """Folders of earlier or abandoned changes that this version doesn't read."""
         unused = []
         for name, folders in self.folders.items():
-            used = {folder.split("/")[0] for folder in folders}
             base = f"{self.location}/{name}"
-            finished = [f for f in self.files.names(base) if "change=" <= f < f"change={self.version + 1:08d}"]
-            unused += [f"{base}/{folder}" for folder in finished if folder not in used]
+            past = {f for f in self.files.names(base) if "change=" < f < f"change={self.version + 1:08d}"}
+            unused += [f"{base}/{folder}" for folder in sorted(past - {folder.split("/")[0] for folder in folders})]
         return unused
 
+    def _follow(self, marker: dict) -> None:
+        entries = marker.get("tables", {})
+        self.version: int = marker.get("version", 0)
+        self.last_batch: int = marker.get("last_batch", -1)
+        self.tables = {name: Table(name, e["schema"], tuple(e["divided_by"])) for name, e in entries.items()}
+        self.folders: dict[str, list[str]] = {name: entry["folders"] for name, entry in entries.items()}
+
 
 class Change:
-    """The writes of one version. Each method returns the rows it wrote, as read back."""
+    """The writes of one version."""
 
     def __init__(self, database: Database):
         self._database = database
+        self._written: dict[str, list[str]] = {}
         self.version = database.version + 1
+        self.tables = dict(database.tables)
         self.folders = dict(database.folders)
 
     def create(self, table: Table) -> None:
+        self.tables[table.name] = table
         self.folders.setdefault(table.name, [])
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        return self._write(table, rows, kept=[])
-
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        return self._write(table, rows, kept=self.folders.get(table.name, []))
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        self._written[table.name] = self._write(table, rows, replacing=self.folders.get(table.name, []))
 
-    def replace_days(self, table: Table, rows: DataFrame, days: Collection[date]) -> DataFrame:
+    def replace_days(self, table: Table, rows: DataFrame, days: Collection[date]) -> None:
         """Make `rows` the whole content of `days`; a day without rows becomes empty."""
-        folders = self.folders.get(table.name, [])
-        return self._write(table, rows, kept=sorted(set(folders) - set(_of_days(folders, days))))
-
-    def _write(self, table: Table, rows: DataFrame, kept: list[str]) -> DataFrame:
-        folder = f"change={self.version:08d}-{uuid.uuid4().hex[:12]}"
+        self._written[table.name] = self._write(table, rows, replacing=_of_days(self.folders[table.name], days))
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows. Once a table or day has collected many appends, they are merged into one folder."""
+        self._written[table.name] = self._write(table, rows, replacing=[])
+        loose = [folder for folder in self.folders[table.name] if MERGED not in folder]
+        per_day = Counter(map(_day_folder, loose))
+        if due := [folder for folder in loose if per_day[_day_folder(folder)] >= APPENDS_BEFORE_MERGE]:
+            self.merge(table, due)
+
+    def merge(self, table: Table, folders: Sequence[str]) -> None:
+        """Rewrite some of a table's folders as one, in files of a good size."""
+        self._write(table, self._database.scan(table, folders).hint("rebalance"), replacing=folders, suffix=MERGED)
+
+    def written(self, table: Table) -> DataFrame:
+        """The rows that this change last gave to a table, as read back."""
+        return self._database.scan(table, self._written[table.name])
+
+    def _write(self, table: Table, rows: DataFrame, replacing: Sequence[str], suffix: str = "") -> list[str]:
+        self.create(table)
+        folder = f"change={self.version:08d}-{uuid.uuid4().hex[:12]}{suffix}"
         path = f"{self._database.location}/{table.name}/{folder}"
         rows = rows.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(table.schema)))
         if table.divided_by:
@@ -121,8 +146,8 @@ class Change:
         else:
             rows.write.parquet(path)
             added = [folder]
-        self.folders[table.name] = kept + added
-        return self._database.scan(table, added)
+        self.folders[table.name] = sorted(set(self.folders[table.name]) - set(replacing)) + added
+        return added
 
 
 def ensure_tables(
@@ -133,7 +158,7 @@ def ensure_tables(
 ) -> Database:
     """Open a database, first creating it and any missing table, empty or with its `initial_rows`."""
     database = Database(spark, location)
-    missing = [table for table in tables if table.name not in database.folders]
+    missing = [table for table in tables if table.name not in database.tables]
     if missing:
         with database.change() as change:
             for table in missing:
@@ -145,14 +170,16 @@ def ensure_tables(
 
 def publish(rows: DataFrame, location: str, table: Table) -> DataFrame:
     """Replace one table, creating it if need be, and return it as read back."""
-    with Database(rows.sparkSession, location).change() as change:
-        return change.replace(table, rows)
+    database = Database(rows.sparkSession, location)
+    with database.change() as change:
+        change.replace(table, rows)
+    return database.read(table)
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that lets the optimizer drop joins and unions with it."""
-    fields = StructType.fromDDL(schema).fields
-    return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields)).limit(0)
+    nulls = [f"cast(null as {field.dataType.simpleString()}) as {field.name}" for field in StructType.fromDDL(schema)]
+    return spark.range(1).selectExpr(*nulls).limit(0)
 
 
 def days_in(rows: DataFrame) -> list[date]:
@@ -160,6 +187,11 @@ def days_in(rows: DataFrame) -> list[date]:
     return sorted(row.day for row in rows.select("day").distinct().collect())
 
 
+def _day_folder(folder: str) -> str:
+    """The `day=` part of a folder's path; '' in a table that isn't divided."""
+    return folder.partition("/")[2]
+
+
 def _of_days(folders: Sequence[str], days: Collection[date]) -> list[str]:
     wanted = {f"day={day.isoformat()}" for day in days}
-    return [folder for folder in folders if folder.split("/")[-1] in wanted]
+    return [folder for folder in folders if _day_folder(folder) in wanted]

@@ -36,7 +36,9 @@ def read_sessions_csv(spark: SparkSession, folder: str) -> DataFrame:
 def export_descriptions(descriptions: DataFrame, devices: DataFrame, folder: str) -> None:
     """Replace the `index = text` file of each of `devices` by its `file_line`s, in `line_no` order."""
     lines = _with_every_device(descriptions.select("device", "line_no", "file_line"), devices)
-    _replace_device_folders(lines.repartition("device").sortWithinPartitions("device", "line_no"), folder)
+    # The cost is per file, so all cores take part however few bytes there are.
+    tasks = lines.sparkSession.sparkContext.defaultParallelism
+    _replace_device_folders(lines.repartition(tasks, "device").sortWithinPartitions("device", "line_no"), folder)
 
 
 def read_descriptions(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linewatch.functions.times import day_of
-from linewatch.sources.database import Database, Table, days_in, empty_table
+from linewatch.sources.database import Database, days_in, empty_table
 
 SCHEMAS = {
     "hosts": "hostid bigint, host string",
@@ -70,8 +70,8 @@ class Telemetry:
     def read(self, name: str) -> DataFrame:
         schema = StructType.fromDDL(SCHEMAS[name])
         days = self._poll_days if "poll_ts" in schema.names else None
-        if name in self._published.folders:
-            return self._published.read(Table(name, SCHEMAS[name]), days)
+        if name in self._published.tables:
+            return self._published.read(name, days).drop("day")
         rows = self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
         if days is not None:
             rows = rows.where((F.col("day") if "day" in rows.columns else day_of("poll_ts")).isin(list(days)))

@@ -73,7 +73,8 @@ def stream_alert_context(
         samples = union_all(database.read(SAMPLES, _days_around(due, "fired_at", -LOOKBACK_S)), arrived)
         fresh = alerts.last_hour_summary(due, samples).withColumn("day", clock_day("fired_at"))
         days = _days_around(due, "fired_at", 0)
-        change.replace_days(CONTEXT, replace_snapshot(database.read(CONTEXT, days), fresh, due.select("alert_id")), days)
+        rows = replace_snapshot(database.read(CONTEXT, days), fresh, due.select("alert_id"))
+        change.replace_days(CONTEXT, rows, days)
 
     fired = alerts.fired_items(tables.stream("alerts", files_per_batch))
     apply_batches(union_all(fired, tables.stream("metric_history", files_per_batch)), database, apply, every)

@@ -49,8 +49,8 @@ def stream_optical_alarms(
 
     def apply(batch: DataFrame, change: Change) -> None:
         usable = power_readings(_new_varbinds(batch, Oid.OPTICAL_RX, tables, database, change)).where("error is null")
-        arrived = change.append(READINGS, usable.withColumn("day", day_of("poll_ts")))
-        alarms = database.read(ALARMS)
+        change.append(READINGS, usable.withColumn("day", day_of("poll_ts")))
+        arrived, alarms = change.written(READINGS), database.read(ALARMS)
         restarts = checkpointed(
             arrived.groupBy(*ENTITY)
             .agg(F.min("poll_ts").alias("first_new"))
@@ -90,5 +90,6 @@ def stream_vlan_registry(
 def _new_varbinds(batch: DataFrame, target: str, tables: Telemetry, database: Database, change: Change) -> DataFrame:
     """The answers of the batch's good captures of `target` that no earlier batch had, now marked as seen."""
     unseen = good_polls(batch, Kind.SNMP_VALUES, target).join(database.read(SEEN_POLLS), POLL, "left_anti")
-    polls = change.append(SEEN_POLLS, unseen)
+    change.append(SEEN_POLLS, unseen)
+    polls = change.written(SEEN_POLLS)
     return of_polls(tables.during(polls).varbinds.where(F.col("target") == target), polls)

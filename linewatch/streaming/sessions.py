@@ -17,7 +17,9 @@ from linewatch.sources.database import Change, Table, days_in, empty_table, ensu
 from linewatch.sources.telemetry import Telemetry
 from linewatch.streaming.batches import apply_batches
 
-ARRIVALS = Table("arrivals", "vendor string, device string, poll_ts timestamp_ntz, target string, landed_ts timestamp_ntz")
+ARRIVALS = Table(
+    "arrivals", "vendor string, device string, poll_ts timestamp_ntz, target string, landed_ts timestamp_ntz"
+)
 EVENTS = Table(
     "presence_events",
     "vendor string, device string, login string, event_ts timestamp_ntz, event string, vlan string, day date",
@@ -73,9 +75,9 @@ def stream_presence_events(
     database = ensure_tables(spark, folder_or_new(spark, target), [ARRIVALS, EVENTS])
 
     def apply(batch: DataFrame, change: Change) -> None:
-        arrived = change.append(ARRIVALS, session_captures(batch))
+        change.append(ARRIVALS, session_captures(batch))
         polls = checkpointed(
-            number_polls(whole_polls(database.read(ARRIVALS), arrived), ROUTER)
+            number_polls(whole_polls(database.read(ARRIVALS), change.written(ARRIVALS)), ROUTER)
             .withColumn("is_due", F.col("is_new") | F.lag("is_new", 1, False).over(by_poll(ROUTER)))
             .withColumn("next_is_due", F.lead("is_due", 1, False).over(by_poll(ROUTER)))
             .where("is_due or next_is_due")
@@ -92,8 +94,8 @@ def stream_presence_events(
 
 def whole_polls(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
     """All good polls so far of the routers in `arrived`, with `landed_ts`; `is_new` if these captures completed one."""
-    captures = union_all(earlier.join(arrived, ROUTER, "left_semi").withColumn("earlier_target", F.col("target")), arrived)
-    polls = captures.groupBy(*ROUTER_POLL).agg(
+    known = earlier.join(arrived, ROUTER, "left_semi").withColumn("earlier_target", F.col("target"))
+    polls = union_all(known, arrived).groupBy(*ROUTER_POLL).agg(
         is_whole_poll(F.col("target")).alias("is_whole"),
         (~is_whole_poll(F.col("earlier_target"))).alias("is_new"),
         F.max("landed_ts").alias("landed_ts"),
@@ -135,8 +137,8 @@ def _follow_polls(
     database = ensure_tables(tables.spark, location, [ONLINE, OFFLINE, ARRIVALS], initial_rows)
 
     def apply(batch: DataFrame, change: Change) -> None:
-        arrived = change.append(ARRIVALS, session_captures(batch, [vendor]))
-        due = checkpointed(polls_to_apply(whole_polls(database.read(ARRIVALS), arrived)))
+        change.append(ARRIVALS, session_captures(batch, [vendor]))
+        due = checkpointed(polls_to_apply(whole_polls(database.read(ARRIVALS), change.written(ARRIVALS))))
         count, any_start_over = due.agg(F.count("*"), F.max("start_over")).first()
         if count == 0:
             return

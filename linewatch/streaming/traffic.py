@@ -43,10 +43,10 @@ def stream_traffic_summary(
 
     def apply(batch: DataFrame, change: Change) -> None:
         labels, arrived = checkpointed(item_labels(tables)), checkpointed(current_values(batch))
-        current = change.replace(CURRENT_VALUES, current_values(union_all(database.read(CURRENT_VALUES), arrived)))
+        change.replace(CURRENT_VALUES, current_values(union_all(database.read(CURRENT_VALUES), arrived)))
         touched = labels.join(arrived, "itemid", "left_semi").select(*SUBSCRIBER)
-        fresh = traffic_summary(current, labels.join(touched, SUBSCRIBER, "left_semi"))
-        change.replace(SUMMARY, upsert_by_key(database.read(SUMMARY), fresh, SUBSCRIBER))
+        fresh = traffic_summary(change.written(CURRENT_VALUES), labels.join(touched, SUBSCRIBER, "left_semi"))
+        change.replace(SUMMARY, upsert_by_key(database.read(SUMMARY), checkpointed(fresh), SUBSCRIBER))
 
     apply_batches(tables.stream("metric_history", files_per_batch), database, apply, every)
     summary = database.read(SUMMARY)
@@ -70,8 +70,8 @@ def stream_host_rate_windows(
     def apply(batch: DataFrame, change: Change) -> None:
         hosts = item_labels(tables).where("metric = 'download_bps'").select("itemid", "host").distinct()
         arrived = checkpointed(join_lookup(batch, hosts, ["itemid"]).distinct().withColumn("day", clock_day("clock")))
-        fresh = change.append(COUNTED, arrived.join(database.read(COUNTED, days_in(arrived)), SAMPLE, "left_anti"))
-        additions = checkpointed(window_totals(fresh))
+        change.append(COUNTED, arrived.join(database.read(COUNTED, days_in(arrived)), SAMPLE, "left_anti"))
+        additions = checkpointed(window_totals(change.written(COUNTED)))
         days = days_in(additions)
         windows = union_all(database.read(WINDOWS, days), additions).groupBy("host", "window_start", "day")
         change.replace_days(WINDOWS, _add_up(windows), days)

@@ -64,24 +64,32 @@ class Network:
 
     def walk(self, device, at, target, texts: Iterable[tuple], **outcome) -> None:
         """A text walk that answers (index, text) pairs."""
-        lines = [f'.{target}.{index} = STRING: "{text}"' if text else f'.{target}.{index} = ""' for index, text in texts]
+        lines = [
+            f'.{target}.{index} = STRING: "{text}"' if text else f'.{target}.{index} = ""' for index, text in texts
+        ]
         self.text(device, at, Kind.SNMP_WALK, lines, target, **outcome)
 
     def values(self, device, at, target, answers: Iterable[tuple], **outcome) -> None:
         """Decoded (index, type, value) answers."""
         self.capture(device, at, Kind.SNMP_VALUES, target, **outcome)
         self.rows["varbinds"] += [
-            (device, at, target, no, f"{target}.{index}", kind, value) for no, (index, kind, value) in enumerate(answers, 1)
+            (device, at, target, no, f"{target}.{index}", kind, value) for no, (index, kind, value) in enumerate(
+                answers, 1
+            )
         ]
 
     def huawei_poll(self, device, at, logins: dict[int, str], **outcome) -> None:
         fields = {"ip_address": "192.0.2.{index}", "vlan": "100", "connection_time": "7200", "login": "{login}"}
         for name, oid in HUAWEI_WALKS.items():
-            answers = [(index, "STRING", fields[name].format(index=index, login=login)) for index, login in logins.items()]
+            answers = [
+                (index, "STRING", fields[name].format(index=index, login=login)) for index, login in logins.items()
+            ]
             self.values(device, at, oid, answers, **outcome)
 
     def mikrotik_poll(self, device, at, logins: Iterable[str], **outcome) -> None:
-        lines = [f" {no} DR name=<pppoe-{login}> interface=vlan100 uptime=2h mtu=1480" for no, login in enumerate(logins)]
+        lines = [
+            f" {no} DR name=<pppoe-{login}> interface=vlan100 uptime=2h mtu=1480" for no, login in enumerate(logins)
+        ]
         self.text(device, at, Kind.PPPOE_TERSE, lines, **outcome)
 
     def item(self, host: str, name: str, samples: Iterable[tuple[int, int]]) -> int:

@@ -13,17 +13,24 @@ from tests.network import START_CLOCK, Network, hour
 
 ROUTERS = [(HUAWEI, "h1"), (HUAWEI, "São/2=%+ x"), (HUAWEI, "007"), (MIKROTIK, "007"), (MIKROTIK, "m1"), (MIKROTIK, "")]
 DEVICES = sorted({device for _, device in ROUTERS}) + ["silent", "gone"]
-LOGINS = ["ana", "Ana", "bia", "caio", "jos\u00e9", "jose\u0301", " b,\"c\"\\ ", "#d", "", "pppoe-e", "\uff5e", "\U0001f600"]
+LOGINS = [
+    "ana", "Ana", "bia", "caio", "jos\u00e9", "jose\u0301", " b,\"c\"\\ ", "#d", "", "pppoe-e", "\uff5e", "\U0001f600"
+]
 ADDRESSES = ["192.0.2.1", "192.0.2.2", "192.0.2.3", "192.0.2.01", "0.0.0.0", "192.0.2", "192.0.2.4\r", "", None]
 VLANS = ["100", "100", "100", "0100", "200", "", None, " 7", "1234567890"]
 AGES = ["0", "60", "1799", "1800", "3600", "90000", "", None, "-5", "9" * 18, "9" * 19]
 UPTIMES = ["5s", "29m59s", "30m", "1h", "1w2d3h4m5s", "0s", "5s1m", "1h1h", "10:05", "9" * 9 + "w", "9" * 10 + "s"]
 MACS = [f"02:AB:00:00:00:{n:02X}" for n in range(12)]
-SERVICES = ["a1", "a1-b", "a10", "b", "x.y+", "x-y", "++", "p-q-r-s-t", "p-q-r-s-u", "\\E(", "two words", "zona-I", "é", ""]
+SERVICES = [
+    "a1", "a1-b", "a10", "b", "x.y+", "x-y", "++", "p-q-r-s-t", "p-q-r-s-u", "\\E(", "two words", "zona-I", "é", ""
+]
 PORTS = ["GigabitEthernet0/1", "100GE0/2", "XGE0/3", "25GE1", "10GE1/0", "Vlanif10", "gi0", '"40GE"']
 ALIASES = ["", "up = link", " é ", '"q"', "h1--Gi0", "007--x--y", "m1--", "--x", "silent--1", "nobody--1"]
+INTERFACES = ["v1", "v\x072", ""]
 VLAN_INDEXES = ["1.0.100", "2.0.100", "2.0.200", "3.0.0100", "3.0.1234567890"]
-POWERS = ["-2800", "-2701", "-2700", "-2600", "-2500", "-1200", "-1200", "-4000", "-2700.5", "+1.5", "0.5", "1,2", " 1", None]
+POWERS = [
+    "-2800", "-2701", "-2700", "-2600", "-2500", "-1200", "-1200", "-4000", "-2700.5", "+1.5", "0.5", "1,2", " 1", None
+]
 VALUES = [0, 1, 7, 1000, 1000, 1001, 5000, 10**9, 2**63 - 1]
 WHOIS = [
     "AS Name", "NO_NAME", " EXAMPLE\t NET ", "owner:", "owner:  Alfa: West\r", "x-owner:Beta", "Owner: No",
@@ -67,7 +74,9 @@ class _OddNetwork(Network):
     def damaged(self, lines: list[str]) -> list[str]:
         def damage(line: str) -> str:
             cut = line[: self.chance.randint(0, len(line))]
-            return self.pick([line] * 12 + [line + "\r", line + "\r\r", cut, "\t" + line, line + "\u2028x\x85", " \x0b"])
+            return self.pick(
+                [line] * 12 + [line + "\r", line + "\r\r", cut, "\t" + line, line + "\u2028x\x85", " \x0b"]
+            )
 
         return [damage(line) for line in lines]
 
@@ -96,9 +105,15 @@ class _OddNetwork(Network):
     def _huawei_captures(self, device: str, at: datetime, sessions: list[dict]) -> None:
         for name, oid in HUAWEI_WALKS.items():
             answers = [(s["index"], "STRING", s.get(name, self.pick(AGES))) for s in sessions if not self.one_in(25)]
-            self.values(device, at, oid, answers + [(99, "STRING", 'two\nlines "')] * self.one_in(2), **self.outcome(at))
+            self.values(
+                device, at, oid, answers + [(99, "STRING", 'two\nlines "')] * self.one_in(2), **self.outcome(at)
+            )
         counters = [
-            (index, self.pick(["INTEGER"] * 6 + ["Gauge32"]), self.pick(["0", "3", "3", "-1", "9" * 10, "4\n", "+2", None]))
+            (
+                index,
+                self.pick(["INTEGER"] * 6 + ["Gauge32"]),
+                self.pick(["0", "3", "3", "-1", "9" * 10, "4\n", "+2", None]),
+            )
             for index in self.some(VLAN_INDEXES, 5)
         ]
         self.values(device, at, Oid.VLAN_SESSIONS, counters, **self.outcome(at))
@@ -116,34 +131,43 @@ class _OddNetwork(Network):
             (Oid.ENTITY_NAME, PORTS, range(1, 6)),
             (Oid.VLAN_SESSIONS, ["5"], VLAN_INDEXES),
         ):
-            lines = [self._walk_line(oid, index, self.pick(texts[: self.pick([1, 99])])) for index in self.some(indexes, 9)]
+            lines = [
+                self._walk_line(oid, index, self.pick(texts[: self.pick([1, 99])])) for index in self.some(indexes, 9)
+            ]
             padding = [""] * 74 * self.one_in(8) + [".1.0.100 = INTEGER: 1", f'.{oid}8.1 = STRING: "Gi"']
             self.text(device, at, Kind.SNMP_WALK, self.damaged(padding + lines), oid, **self.outcome(at))
         if self.one_in(3):
             entries = [f"{index} = {self.pick(ALIASES)}" for index in self.some(["1", " 2", "02", "3", ""], 2)]
             self.text(device, at, Kind.DESCRIPTION_FILE, self.damaged(entries), **self.outcome(at))
         totals = ["TOTAL : 57", "\tSUBTOTAL\t:\t007 x", "Total : 5", "TOTAL 7", "TOTAL : -1", "TOTAL : " + "9" * 19]
-        self.text(device, at, Kind.PPPOE_STATS, self.damaged(self.some(totals, 4)), self.pick(PORTS), **self.outcome(at))
+        self.text(
+            device, at, Kind.PPPOE_STATS, self.damaged(self.some(totals, 4)), self.pick(PORTS), **self.outcome(at)
+        )
 
     def _walk_line(self, oid: str, index, text: str) -> str:
         name = self.pick([f".{oid}", f".{oid}", oid, f"iso{oid[1:]}"])
-        answer = self.pick([f'STRING: "{text}"'] * 8 + [f"STRING:{text}", ' "" ', "Hex-STRING: 47 69", "No Such Object"])
+        answer = self.pick(
+            [f'STRING: "{text}"'] * 8 + [f"STRING:{text}", ' "" ', "Hex-STRING: 47 69", "No Such Object"]
+        )
         return f"{name}.{index} = {answer}"
 
     def _mikrotik_captures(self, device: str, at: datetime, sessions: list[dict]) -> None:
         extras = [""] * 12 + [" actual-mtu=1492", " note=<a name=b>", " name=", " x=<>mtu=9", " y=<z>interface=<<w>>"]
         terse = [
             f"{no} DR user=x service={self.pick(SERVICES)} service={self.pick(SERVICES)} name=<pppoe-{s['login']}> "
-            f"remote-address={s['mac']} interface={s['vlan'] or ''} uptime={self.pick(UPTIMES)} mtu={no}{self.pick(extras)}"
+            f"remote-address={s['mac']} interface={s['vlan'] or ''} "
+            f"uptime={self.pick(UPTIMES)} mtu={no}{self.pick(extras)}"
             for no, s in enumerate(sessions)
         ]
         self.text(device, at, Kind.PPPOE_TERSE, self.damaged(terse), **self.outcome(at))
         active = [f"{no} R {s['login']} pppoe {s['mac']} {s['ip_address']}" for no, s in enumerate(sessions)]
-        headers = ["Flags: R - RADIUS, D - dynamic", "# NAME SERVICE CALLER-ID ADDRESS", " # NAME SERVICE CALLER-ID ADDRESS"]
+        headers = [
+            "Flags: R - RADIUS, D - dynamic", "# NAME SERVICE CALLER-ID ADDRESS", " # NAME SERVICE CALLER-ID ADDRESS"
+        ]
         self.text(device, at, Kind.PPP_ACTIVE, self.damaged(self.some(headers, 2) + active), **self.outcome(at))
         if self.one_in(4):
             servers = [
-                f' 0 {self.pick(" " * 9 + "XI|")} service-name="{name}" interface={self.pick(["v1", "v\x072", ""])} max-mtu=9'
+                f' 0 {self.pick(" " * 9 + "XI|")} service-name="{name}" interface={self.pick(INTERFACES)} max-mtu=9'
                 for name in self.some(SERVICES, 14)
             ]
             self.text(device, at, Kind.PPPOE_SERVERS, self.damaged(servers), **self.outcome(at))
@@ -161,13 +185,17 @@ class _OddNetwork(Network):
             self.item(self.pick(DEVICES[:5]), name, samples)
         self.rows["hosts"].append((99, "h1"))
         self.rows["metric_items"] += [(901, 99, "Cliente ana: Bits received"), (902, 404, "Cliente ana: Bits sent")]
-        self.rows["metric_history"] += [(itemid, START_CLOCK + n, n) for itemid in (901, 902, 903, -1) for n in (0, 0, 9)]
+        self.rows["metric_history"] += [
+            (itemid, START_CLOCK + n, n) for itemid in (901, 902, 903, -1) for n in (0, 0, 9)
+        ]
 
     def _stored_state(self) -> None:
         for row_id in range(90):
             vendor, device = self.pick([*ROUTERS, (HUAWEI, "gone"), (MIKROTIK, "silent")])
             status, login = self.pick(["online", "offline"]), self.pick([*LOGINS, "old1", "old2", "old1", "old2"])
-            details = (self.pick(ADDRESSES), self.pick(VLANS), self.pick([None, 5]), self.pick([None, "1h"]), str(row_id))
+            details = (
+                self.pick(ADDRESSES), self.pick(VLANS), self.pick([None, 5]), self.pick([None, "1h"]), str(row_id)
+            )
             since = hour(80 - 24 * self.pick([-1, 0.5, 1, 7, 30, 40]))
             index = self.pick([None, 1, 2, 3, 50])
             self.rows["stored_sessions"].append((row_id, vendor, device, status, index, login, *details, since))
@@ -185,13 +213,19 @@ class _OddNetwork(Network):
         self.rows["bgp_peers"] = [(self.pick(DEVICES), self.pick(addresses), self.pick(numbers)) for _ in range(80)]
         replies = {f"AS{number}": self.some(WHOIS[:3], 2) for number in numbers}
         replies |= {address: self.some(WHOIS, 4) for address in addresses}
-        self.rows["whois_lines"] = [(key, no, line) for key, lines in replies.items() for no, line in enumerate(lines, 9)]
+        self.rows["whois_lines"] = [
+            (key, no, line) for key, lines in replies.items() for no, line in enumerate(lines, 9)
+        ]
 
     def _alerts(self) -> None:
-        messages = ["Item ID: {}"] * 8 + ["Item ID: x\nItem ID:\n\t0{} Item ID: 1", "item id: {}", "Item ID: {}" + "0" * 20]
+        messages = ["Item ID: {}"] * 8 + [
+            "Item ID: x\nItem ID:\n\t0{} Item ID: 1", "item id: {}", "Item ID: {}" + "0" * 20
+        ]
         for _ in range(90):
             itemid, start = self.chance.randint(1, 125), self.pick([10, 24, 30, 48, 50, 50.5, 55])
             for quarter in self.some(range(5), 4):
                 message = None if self.one_in(30) else self.pick(messages).format(itemid)
                 chat = self.pick(["noc@chat.example"] * 5 + ["", None])
-                self.alert(self.moment(start + quarter / 4), message, self.pick(["Down 100%", "\U0001f534", None]), chat)
+                self.alert(
+                    self.moment(start + quarter / 4), message, self.pick(["Down 100%", "\U0001f534", None]), chat
+                )

@@ -1,5 +1,7 @@
 """Every job that plain SQL can state gives that statement's result, on usual, odd and empty tables."""
 
+import re
+
 import pytest
 
 from linewatch.cli import jobs
@@ -7,6 +9,7 @@ from linewatch.plain_sql import plain_sql, statements
 from tests.compare import assert_matches_sql
 
 STATED_JOBS = [name for name in jobs() if name in statements()]
+UNSCALABLE = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
 
 
 @pytest.fixture(scope="module")
@@ -14,7 +17,9 @@ def comparisons(request, spark, pool):
     """The selected cases, all started at once."""
 
     def compare(name: str, folder: str) -> int:
-        return assert_matches_sql(jobs()[name](spark, folder), plain_sql(name), folder)
+        result = jobs()[name](spark, folder)
+        assert not re.search(UNSCALABLE, result._jdf.queryExecution().sparkPlan().toString())
+        return assert_matches_sql(result, plain_sql(name), folder)
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     return {

@@ -82,7 +82,9 @@ def test_only_failed_messages_are_sent_again(spark, source, target, tmp_path):
 
         if unreachable is not None:
             alerts.send_queued(Database(spark, target), send, connections=2)
-        return [status for _, status in rows_of(alerts.alert_chart_delivery(spark, source, target), "alert_id", "status")]
+        return [
+            status for _, status in rows_of(alerts.alert_chart_delivery(spark, source, target), "alert_id", "status")
+        ]
 
     assert statuses_after_sending(None) == ["queued", "queued", "held"]
     assert statuses_after_sending({"flaky"}) == ["sent", "failed", "held"]
@@ -91,7 +93,9 @@ def test_only_failed_messages_are_sent_again(spark, source, target, tmp_path):
 
 
 def test_the_request_is_a_form_with_the_image():
-    fields = {"number": "noc@chat.example", "caption": "Sessão caiu\n\nx", "filepath": "graph_1.png", "destination": "d/"}
+    fields = {
+        "number": "noc@chat.example", "caption": "Sessão caiu\n\nx", "filepath": "graph_1.png", "destination": "d/"
+    }
     request = form_request("http://chat.example/send", {**fields, "alert_id": 9, "image": b"\x89PNG\r\n"})
     form = message_from_bytes(f"Content-Type: {request.get_header('Content-type')}\r\n\r\n".encode() + request.data)
     parts = {p.get_param("name", header="content-disposition"): p.get_payload(decode=True) for p in form.get_payload()}

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from linewatch.plans.maintenance import compact_tables, read_table
 from linewatch.sources.database import Database, Table, ensure_tables, publish
 from tests.compare import rows_of
 
@@ -62,11 +63,22 @@ def test_days_are_replaced_one_by_one_even_by_nothing(spark, target, numbers):
     assert values(database, DAILY, [date(2025, 3, 3)]) == [31, 32]
 
 
+def test_many_appends_to_one_day_are_merged(spark, target, numbers, monkeypatch):
+    monkeypatch.setattr("linewatch.sources.database.APPENDS_BEFORE_MERGE", 3)
+    database = ensure_tables(spark, target, [DAILY], {DAILY: numbers(11, 21)})
+    for number in (22, 23, 24):
+        with database.change() as change:
+            change.append(DAILY, numbers(number))
+            assert rows_of(change.written(DAILY), "n") == [(number,)]
+    assert values(database, DAILY) == [11, 21, 22, 23, 24]
+    assert len(database.folders[DAILY.name]) == 3
+
+
 def test_compaction_keeps_the_rows_and_deletes_nothing(spark, target, numbers):
-    database = ensure_tables(spark, target, [DAILY], {DAILY: numbers(11)})
+    database = ensure_tables(spark, target, [DAILY, LEFT], {DAILY: numbers(11)})
     with database.change(batch_id=4) as change:
         change.append(DAILY, numbers(11, 21))
-    database.compact(DAILY)
-    assert values(database, DAILY) == [11, 11, 21]
+    unused = compact_tables(spark, target)
+    assert rows_of(read_table(spark, target, "daily"), "n") == [(11,), (11,), (21,)]
     assert Database(spark, target).last_batch == 4
-    assert [Path(folder).exists() for folder in database.unused_folders()] == [True, True]
+    assert [Path(folder).exists() for (folder,) in rows_of(unused)] == [True, True]

@@ -55,7 +55,9 @@ def test_pairs_are_read_from_left_to_right(check):
 
 
 def test_uptime_needs_its_units_in_order(check):
-    check(uptime_seconds, {"1w2d3h4m5s": 788_645, "0s": 0, "90m": 5400, "5s1m": None, "1h1h": None, "": None, "5": None})
+    check(
+        uptime_seconds, {"1w2d3h4m5s": 788_645, "0s": 0, "90m": 5400, "5s1m": None, "1h1h": None, "": None, "5": None}
+    )
 
 
 def test_times_ignore_the_session_zone(check):

@@ -58,8 +58,6 @@ def test_running_results_dont_depend_on_the_blocks(series, series_table, block_s
     assert rows_of(totals) == expected(lambda rows: accumulate(v for _, v in rows))
     peaks = ordered.running_max(series_table, ["key"], "t", block, value, "peak")
     assert rows_of(peaks) == expected(lambda rows: accumulate((v for _, v in rows), max))
-    following = ordered.with_next(series_table, ["key"], "t", block, "next")
-    assert rows_of(following) == expected(lambda rows: [t for t, _ in rows[1:]] + [None])
 
 
 def test_rows_are_numbered_across_blocks(table):
@@ -82,7 +80,9 @@ def test_as_of_join_finds_the_newest_fact_by_then(table, series, series_table):
 
 def test_spans_that_only_touch_are_not_crowded(table):
     spans = [("a", hour(start), hour(end)) for start, end in [(0, 30), (30, 60), (50, 80), (55, 58), (70, 70)]]
-    edges = ordered.span_edges(table("key string, start timestamp_ntz, end timestamp_ntz", spans), ["key"], "start", "end")
+    edges = ordered.span_edges(
+        table("key string, start timestamp_ntz, end timestamp_ntz", spans), ["key"], "start", "end"
+    )
     assert rows_of(ordered.crowding_changes(edges, ["key"], 2)) == [("a", hour(50), 1), ("a", hour(60), -1)]
     assert rows_of(ordered.crowding_changes(edges, ["key"], 1)) == [("a", hour(0), 1), ("a", hour(80), -1)]
 

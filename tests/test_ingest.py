@@ -121,7 +121,8 @@ def test_a_source_divided_by_day_is_opened_only_for_the_days_polled(spark, sourc
     for hours in (1, 25):
         network.mikrotik_poll("m", hour(hours), ["ana"])
     flat = Telemetry(spark, network.write(f"{source}/flat"))
-    flat.lines.selectExpr("*", "date(poll_ts) as day").write.partitionBy("day").parquet(f"{source}/capture_lines.parquet")
+    dated = flat.lines.selectExpr("*", "date(poll_ts) as day")
+    dated.write.partitionBy("day").parquet(f"{source}/capture_lines.parquet")
     # Not Parquet, on purpose: reading this day would fail.
     Path(source, "capture_lines.parquet", "day=2025-03-08", "broken.parquet").write_text("broken")
 

@@ -12,7 +12,6 @@ from linewatch.plans import learning
 from linewatch.sources.database import Database
 from tests.compare import assert_same_rows, rows_of, stated_rows
 from tests.network import START_CLOCK, Network, add_file, hour
-from tests.odd_network import odd_network
 
 SOURCES = pytest.mark.parametrize("tables", ["sample_source", "odd_source"])
 JOBS = [learning.traffic_profile_clusters, learning.traffic_forecast, learning.drop_risk_model]

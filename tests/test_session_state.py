@@ -53,7 +53,9 @@ def test_mikrotik_departures_follow_the_login_and_take_the_time_first_missed(spa
 def test_huawei_sync_equals_applying_polls_one_by_one(spark, odd_source):
     result = state.session_sync_huawei(spark, odd_source)
     cleared = dict.fromkeys(["snmp_index", "ip_address", "connection_time"])
-    rows = [r | cleared if "departed" in r else r for r in apply_one_by_one(odd_source, HUAWEI, stored=True, purge=False)]
+    rows = [
+        r | cleared if "departed" in r else r for r in apply_one_by_one(odd_source, HUAWEI, stored=True, purge=False)
+    ]
     assert rows_of(result) == in_order([row[name] for name in result.columns] for row in rows)
 
 
@@ -90,7 +92,9 @@ def test_sync_in_steps_with_a_stop_and_a_rerun_equals_one_run(spark, source, tar
 
 def test_a_poll_with_one_failed_walk_changes_nothing(spark, source, target):
     network = both_vendors({1: {1: "ana"}, 2: {}})
-    network.rows["captures"] = [row for row in network.rows["captures"] if (row[1], row[3]) != (hour(2), Oid.SESSION_AGE)]
+    network.rows["captures"] = [
+        row for row in network.rows["captures"] if (row[1], row[3]) != (hour(2), Oid.SESSION_AGE)
+    ]
     network.capture("h", hour(2), Kind.SNMP_VALUES, Oid.SESSION_AGE, ok=False)
     result = state.session_sync_huawei(spark, network.write(source), target)
     assert rows_of(result, "status", "login", "created_at") == [("online", "ana", hour(1))]

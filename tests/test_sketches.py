@@ -34,11 +34,15 @@ def test_distinct_logins(request, spark, tables):
 
 def test_login_sketches_stay_small_and_merge(spark):
     presence = spark.range(400_000).selectExpr(
-        "'huawei' as vendor", "string(id % 2) as device", "timestamp_ntz'2025-03-08' as poll_ts", "string(id div 3) as login"
+        "'huawei' as vendor",
+        "string(id % 2) as device",
+        "timestamp_ntz'2025-03-08' as poll_ts",
+        "string(id div 3) as login",
     )
     sketches = login_sketches(presence)
     assert max(len(row.sketch) for row in sketches.collect()) < 17_000
-    assert distinct_login_estimates(sketches).where("level = 'network'").first().logins == pytest.approx(133_334, rel=0.05)
+    network = distinct_login_estimates(sketches).where("level = 'network'").first()
+    assert network.logins == pytest.approx(133_334, rel=0.05)
 
 
 @SOURCES

@@ -37,7 +37,9 @@ def piecewise(request, spark, pool, tmp_path_factory):
             for table in STREAMED_TABLES:
                 rows = network.rows[table]
                 add_file(source, table, rows[len(rows) * piece // PIECES : len(rows) * (piece + 1) // PIECES])
-        results = list(pool.map(lambda name: jobs()[name](spark, source, str(folder / name), files_per_batch=1), STREAMS))
+        results = list(
+            pool.map(lambda name: jobs()[name](spark, source, str(folder / name), files_per_batch=1), STREAMS)
+        )
     assert Database(spark, str(folder / "stream_vlan_registry")).last_batch == PIECES
     return source, dict(zip(STREAMS, results))
 
