@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from linewatch.functions.columns import ColumnOrName
-from linewatch.functions.text import after_last, before, matches
+from linewatch.functions.text import after_last, before, field
 from linewatch.functions.times import DAY, HOUR, MINUTE
 
 # A key of word characters, then a value in angle brackets or else one that runs up to white space.
@@ -30,10 +30,14 @@ def pair_value(pairs: ColumnOrName, key: str) -> Column:
 
 
 def uptime_seconds(uptime: ColumnOrName) -> Column:
-    """Seconds in a duration such as `1w2d5h7s`; null for any other text."""
-    shape = "(?=.)" + "".join(rf"(?:\d{{1,9}}{unit})?" for unit in UPTIME_UNITS)
+    """Seconds in a duration such as `1w2d5h7s`; null for any other line of text.
+
+    One match rewrites a valid duration as five numbers on lines of their own, and leaves the rest alone.
+    """
+    shape = r"\A(?=.)" + "".join(rf"(?:(\d{{1,9}}){unit})?" for unit in UPTIME_UNITS) + r"\z"
+    numbers = F.regexp_replace(uptime, shape, "\n".join(f"0${group}" for group in range(1, len(UPTIME_UNITS) + 1)))
     parts = [
-        F.concat(F.lit("0"), F.regexp_extract(uptime, rf"(\d{{1,9}}){unit}", 1)).cast("bigint") * seconds
-        for unit, seconds in UPTIME_UNITS.items()
+        field(numbers, "\n", place).try_cast("int").cast("bigint") * seconds
+        for place, seconds in enumerate(UPTIME_UNITS.values(), 1)
     ]
-    return F.when(matches(uptime, shape), reduce(add, parts))
+    return reduce(add, parts)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from linewatch.functions.text import matches
 from linewatch.network import HUAWEI, MIKROTIK, POLL, ROUTER, ROUTER_POLL, Kind
 from linewatch.operators.captures import good_lines, good_polls
-from linewatch.operators.keyed import join_lookup, union_all
+from linewatch.operators.keyed import matching, union_all
 from linewatch.operators.ordered import as_of_join, crowding_changes, span_edges
 from linewatch.operators.sessions import active_addresses, assemble_sessions, session_polls
 from linewatch.operators.timelines import number_polls, unbroken_runs
@@ -46,7 +46,7 @@ def lease_conflicts(leases: DataFrame) -> DataFrame:
     periods = contests.groupBy("address").agg(
         F.min("at").alias("first_conflict"), (F.max("at") - tick).alias("last_conflict")
     )
-    suspects = join_lookup(leases, periods.select("address"), ["address"], "left_semi")
+    suspects = matching(leases, contests, ["address"])
     return (
         as_of_join(suspects, contests, ["address"], "last_seen", "at")
         .where("change = 1 or at > first_seen")

@@ -8,7 +8,7 @@ from linewatch.functions.columns import or_zero
 from linewatch.functions.text import null_if_empty, or_empty
 from linewatch.functions.times import HOUR, MICROS, MINUTE, epoch_micros, epoch_seconds, floor_to, seconds_between
 from linewatch.network import HUAWEI, ROUTER, ROUTER_LOGIN, ROUTER_POLL
-from linewatch.operators.keyed import join_lookup, last_per_key
+from linewatch.operators.keyed import fan_out_join, join_lookup, last_per_key, matching
 from linewatch.operators.ordered import as_of_join
 from linewatch.scratch import checkpointed
 
@@ -29,19 +29,17 @@ def item_id_text() -> Column:
     return null_if_empty(F.regexp_extract("message", ITEM_ID, 1))
 
 
-def chat_payloads(alerts: DataFrame, base_url: str, destination: str) -> DataFrame:
-    """The chat message for each alert row. It works row by row, so also on a stream."""
+def with_payloads(alerts: DataFrame, base_url: str, destination: str) -> DataFrame:
+    """Add the fields of each alert's chat message. An alert that names no item has no chart."""
     item_id = F.col("item_id")
-    chart_url = F.concat(F.lit(base_url), F.format_string(CHART_PATH, item_id))
-    return alerts.withColumn("item_id", item_id_text()).select(
-        "alert_id",
-        item_id,
-        F.col("chat_id").alias("number"),
-        F.concat(or_empty("title"), F.lit("\n\n"), or_empty("message")).alias("caption"),
-        F.when(item_id.isNotNull(), F.format_string(CHART_FILE, item_id)).alias("filepath"),
-        F.lit(destination).alias("destination"),
-        F.when(item_id.isNotNull(), chart_url).alias("chart_url"),
-    )
+    fields = {
+        "number": F.col("chat_id"),
+        "caption": F.concat(or_empty("title"), F.lit("\n\n"), or_empty("message")),
+        "filepath": F.when(item_id.isNotNull(), F.format_string(CHART_FILE, item_id)),
+        "destination": F.lit(destination),
+        "chart_url": F.when(item_id.isNotNull(), F.concat(F.lit(base_url), F.format_string(CHART_PATH, item_id))),
+    }
+    return alerts.withColumn("item_id", item_id_text()).withColumns(fields)
 
 
 def route() -> Column:
@@ -69,25 +67,20 @@ def sample_periods(history: DataFrame) -> DataFrame:
 
 def nearby_samples(fired: DataFrame, history: DataFrame) -> DataFrame:
     """The distinct samples in the periods that some alert looks back on, which is little of the history."""
-    wanted = lookback_periods(fired).select("item_id", "period").distinct()
-    return join_lookup(sample_periods(history), wanted, ["item_id", "period"], "left_semi").drop("period").distinct()
+    return matching(sample_periods(history), lookback_periods(fired), ["item_id", "period"]).drop("period").distinct()
 
 
 def join_last_hour(fired: DataFrame, samples: DataFrame, how: str) -> DataFrame:
     """Join alerts to the rows (item_id, clock, ...) of their item's last hour, both ends included.
 
-    The period is part of the join key, so an alert meets two hours of its item's samples at most.
+    A sample is offered to the alerts of its own period and the next, so an alert meets two hours of its
+    item's samples at most.
     """
     own_period = floor_to("clock", LOOKBACK_S)
-    offered = samples.withColumnRenamed("item_id", "sampled_item").withColumn(
-        "offered_in", F.explode(F.array(own_period, own_period + LOOKBACK_S))
-    )
-    is_in_hour = [
-        F.col("item_id") == F.col("sampled_item"),
-        floor_to("fired_at", LOOKBACK_S) == F.col("offered_in"),
-        F.col("clock").between(F.col("fired_at") - LOOKBACK_S, F.col("fired_at")),
-    ]
-    return fired.join(offered, is_in_hour, how).drop("sampled_item", "offered_in")
+    offered = samples.withColumn("period", F.explode(F.array(own_period, own_period + LOOKBACK_S)))
+    asking = fired.withColumn("period", floor_to("fired_at", LOOKBACK_S))
+    is_in_hour = F.col("clock").between(F.col("fired_at") - LOOKBACK_S, F.col("fired_at"))
+    return fan_out_join(asking, offered, ["item_id", "period"], is_in_hour, how).drop("period")
 
 
 def last_hour_samples(fired: DataFrame, history: DataFrame) -> DataFrame:
@@ -216,7 +209,7 @@ def subscriber_states(alerts: DataFrame, labels: DataFrame, presence: DataFrame,
         .selectExpr("alert_id", "alert_ts", "vendor", "host as device", "subscriber as login")
     )
     concerned = named.where("vendor is not null")
-    sightings = presence.join(concerned, ROUTER_LOGIN, "left_semi").selectExpr(*ROUTER_LOGIN, "poll_ts as last_seen")
+    sightings = matching(presence, concerned, ROUTER_LOGIN).selectExpr(*ROUTER_LOGIN, "poll_ts as last_seen")
     polled = as_of_join(concerned, polls.select(*ROUTER_POLL), ROUTER, "alert_ts", "poll_ts")
     seen = as_of_join(concerned, checkpointed(sightings), ROUTER_LOGIN, "alert_ts", "last_seen")
     state = (

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from linewatch.functions.times import seconds_between
 from linewatch.network import CAPTURE, POLL, Kind
-from linewatch.operators.keyed import union_all
+from linewatch.operators.keyed import join_lookup, matching, union_all
 
 
 def good_captures(captures: DataFrame, kind: str, *targets: str) -> DataFrame:
@@ -42,7 +42,7 @@ def newest_polls(polls: DataFrame, scope: Sequence[str] = ("device",)) -> DataFr
 
 def of_polls(rows: DataFrame, polls: DataFrame) -> DataFrame:
     """The rows that belong to one of `polls`."""
-    return rows.join(polls, POLL, "left_semi")
+    return join_lookup(rows, polls, POLL, "left_semi")
 
 
 def lines_of(lines: DataFrame, kind: str, *targets: str) -> DataFrame:
@@ -52,13 +52,13 @@ def lines_of(lines: DataFrame, kind: str, *targets: str) -> DataFrame:
 
 def good_lines(captures: DataFrame, lines: DataFrame, kind: str, *targets: str) -> DataFrame:
     """The `lines_of` good captures. Repeats stay, for a later grouping to absorb."""
-    return lines_of(lines, kind, *targets).join(good_captures(captures, kind, *targets), [*POLL, "target"], "left_semi")
+    return matching(lines_of(lines, kind, *targets), good_captures(captures, kind, *targets), [*POLL, "target"])
 
 
 def good_varbinds(captures: DataFrame, varbinds: DataFrame, *targets: str) -> DataFrame:
     """The decoded answers of good captures, of any target unless some are given. Repeats stay."""
     wanted = varbinds.where(F.col("target").isin(*targets)) if targets else varbinds
-    return wanted.join(good_captures(captures, Kind.SNMP_VALUES, *targets), [*POLL, "target"], "left_semi")
+    return matching(wanted, good_captures(captures, Kind.SNMP_VALUES, *targets), [*POLL, "target"])
 
 
 def first_lines(lines: DataFrame, count: int) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from linewatch.functions.columns import opaque
 from linewatch.scratch import checkpointed
 
+ROWS_PER_SHARE = 500
+
 
 def union_all(*tables: DataFrame) -> DataFrame:
     """Union by column name; a column that a table lacks is null there."""
@@ -49,11 +51,42 @@ def with_ids(rows: DataFrame, name: str) -> DataFrame:
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, where one key may be hot, such that adaptive execution can split that key over many tasks.
 
-    It declines to if the join inherits its partitioning from a grouped `lookup`, or hands it on to a
-    later grouping. So the partitioning is hidden on both sides of the join.
+    It can't if the join inherits its partitioning from a grouped `lookup`, and unless it is forced, it
+    won't if a later grouping would inherit the join's. So the partitioning is hidden at those places.
     """
     joined = rows.join(_without_partitioning(lookup, keys), list(keys), how)
-    return _without_partitioning(joined, keys)
+    is_forced = rows.sparkSession.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+    return joined if is_forced else _without_partitioning(joined, keys)
+
+
+def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `rows` whose keys occur in `wanted`: a semi-join in which either side may have a hot key."""
+    return join_lookup(rows, wanted.select(*keys).distinct(), keys, "left_semi").select(*rows.columns)
+
+
+def fan_out_join(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], condition: Column, how: str = "inner"
+) -> DataFrame:
+    """Join on `keys` and `condition`, where one key may have many rows on both sides.
+
+    The work of such a join is far greater than its input, by whose size adaptive execution judges. So a
+    key's `rows` are salted into shares of bounded size, each of which gets a copy of its `partners`, and
+    the shares are spread over a fixed number of tasks.
+    """
+    shares = rows.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SHARE).alias("_shares"))
+    row_hash = F.xxhash64(*rows.columns)
+    salt = F.coalesce(F.pmod(row_hash, "_shares"), row_hash).alias("_salt")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)).alias("_salt")
+    twins = {key: f"_partner_{key}" for key in (*keys, "_salt")}
+    left = spread(join_lookup(rows, shares, keys, "left").select(*rows.columns, salt), *twins)
+    right = join_lookup(partners, shares, keys).select(*partners.columns, every_salt).withColumnsRenamed(twins)
+    same_share = [F.col(key) == F.col(twin) for key, twin in twins.items()]
+    return left.join(spread(right, *twins.values()), [*same_share, condition], how).drop("_salt", *twins.values())
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by `keys` into the session's full number of partitions, which are then not merged for being small."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
@@ -62,4 +95,4 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
 
 
 def _without_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.withColumn(keys[0], opaque(F.col(keys[0])))
+    return rows.withColumn(keys[-1], opaque(F.col(keys[-1])))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from linewatch.functions.times import day_of
 from linewatch.operators.keyed import union_all
 
-LINES_PER_BLOCK = 65_536
+LINES_PER_BLOCK = 4_096
 
 
 def running_total(

@@ -15,14 +15,13 @@ from math import comb
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linewatch.operators.keyed import join_lookup, union_all, with_group_totals, with_ids
+from linewatch.operators.keyed import fan_out_join, join_lookup, spread, union_all, with_group_totals, with_ids
 from linewatch.scratch import checkpointed
 
 ALWAYS_SMALL = 8
 SMALL_IF_CHEAPER = 16
 # Shuffling one subset costs about as much as testing this many candidates.
 CANDIDATES_PER_SUBSET = 16
-SETS_PER_TASK = 2_000
 
 
 def overlap_contacts(
@@ -46,6 +45,7 @@ def overlap_contacts(
         .where(size >= least_shared)
         .withColumns({"elements": F.col("shared.element"), "rarest": F.slice("shared", 1, size - least_shared + 1)})
         .withColumn("is_small", (size <= always_small) | has_fewer_subsets)
+        .drop("shared")
     )
     return union_all(
         _contacts_by_subset(ranked.where("is_small"), least_shared, max(always_small, small_if_cheaper)),
@@ -57,7 +57,8 @@ def _contacts_by_subset(small: DataFrame, k: int, largest: int) -> DataFrame:
     """Over the subsets of an overlap of at least k elements, these signed factors add up to exactly 1."""
     factors = [(-1) ** (size - k) * comb(size - 1, k - 1) if size >= k else 0 for size in range(largest + 1)]
     listed = (
-        small.withColumn("mask", F.explode(F.expr("sequence(1, shiftleft(1, size(elements)) - 1)")))
+        spread(small, "set_id")
+        .withColumn("mask", F.explode(F.expr("sequence(1, shiftleft(1, size(elements)) - 1)")))
         .where(F.bit_count("mask") >= k)
         .select("set_id", "weight", F.filter("elements", lambda _, i: F.bit_get("mask", i) == 1).alias("subset"))
     )
@@ -91,22 +92,11 @@ def _contacts_by_lookup(ranked: DataFrame, k: int) -> DataFrame:
 
 
 def _matches_across_anchors(ranked: DataFrame, k: int) -> DataFrame:
-    """(own, other) for each overlap of a large set with a set of another anchor, met at their rarest element.
-
-    The holders of a crowded element are salted over several tasks, and lookups go to each of them.
-    """
+    """(own, other) for each overlap of a large set with a set of another anchor, met at their rarest element."""
     whole_set = F.struct("set_id", "anchor", "weight", "elements", "is_small")
-    salts = F.ceil(F.col("crowd") / SETS_PER_TASK)
-    lookups = ranked.where("not is_small").select(whole_set.alias("own"), F.inline("rarest"))
-    lookups = lookups.select("own", "element", F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"))
-    holders = ranked.select(whole_set.alias("other"), F.inline("shared"))
-    holders = holders.select("other", "element", F.pmod(F.xxhash64("other.set_id"), salts).alias("salt"))
-    # The work is far greater than the bytes suggest, so its partitions must not be merged by size.
-    tasks = int(ranked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lookups = ranked.where("not is_small").select(whole_set.alias("own"), F.explode("rarest.element").alias("element"))
+    holders = ranked.select(whole_set.alias("other"), F.explode("elements").alias("element"))
+    is_wanted = F.expr("own.anchor != other.anchor and (other.is_small or other.set_id > own.set_id)")
     common = F.array_intersect("own.elements", "other.elements")
-    return (
-        lookups.repartition(tasks, "element", "salt")
-        .join(holders.repartition(tasks, "element", "salt"), ["element", "salt"])
-        .where("own.anchor != other.anchor and (other.is_small or other.set_id > own.set_id)")
-        .where((F.get(common, 0) == F.col("element")) & (F.size(common) >= k))
-    )
+    is_match = is_wanted & (F.get(common, 0) == F.col("element")) & (F.size(common) >= k)
+    return fan_out_join(holders, lookups, ["element"], is_match)

@@ -28,7 +28,7 @@ def login_presence(sessions: DataFrame) -> DataFrame:
             *(F.max_by(name, "row_id").alias(name) for name in ("vlan", "connection_time", "uptime")),
         )
     )
-    age = F.coalesce(F.when(F.col("connection_time") > 0, F.col("connection_time")), uptime_seconds("uptime"))
+    age = F.coalesce(uptime_seconds("uptime"), F.when(F.col("connection_time") > 0, F.col("connection_time")))
     return logins.select(*ROUTER_POLL, "login", "sessions", null_if_empty("vlan").alias("vlan"), age.alias("age_s"))
 
 

@@ -1,7 +1,7 @@
 """Keeping an online list and an offline roster in step with session polls.
 
 Any number of polls is applied at once, with the result that applying them one by one would give.
-`polls` are (vendor, device, poll_ts) rows and `sessions` are `reported_sessions` of those polls.
+`polls` are (vendor, device, poll_ts) rows and `sessions` are their `polled_sessions`.
 """
 
 from typing import NamedTuple
@@ -13,7 +13,7 @@ from linewatch.functions.text import or_empty
 from linewatch.functions.times import DAY, seconds_between
 from linewatch.network import HUAWEI, MIKROTIK, ROUTER, ROUTER_LOGIN, ROUTER_POLL
 from linewatch.operators.captures import newest_polls
-from linewatch.operators.keyed import join_lookup, last_per_key, replace_snapshot, union_all
+from linewatch.operators.keyed import join_lookup, last_per_key, matching, replace_snapshot, union_all
 from linewatch.operators.timelines import by_poll, missing_from_next_poll, number_polls
 
 # Upper limits, in seconds, of the age groups on the offline roster.
@@ -64,7 +64,7 @@ DEPARTURE_RULES = {HUAWEI: departures_by_index, MIKROTIK: departures_by_name}
 def online_list(online: DataFrame, sessions: DataFrame, polls: DataFrame) -> DataFrame:
     """Replace each polled router's rows by the sessions of its newest poll, possibly none."""
     newest = newest_polls(polls, ROUTER)
-    current = sessions.join(newest, ROUTER_POLL, "left_semi").withColumnRenamed("poll_ts", "created_at")
+    current = matching(sessions, newest, ROUTER_POLL).withColumnRenamed("poll_ts", "created_at")
     return replace_snapshot(online, current.select(*online.columns).distinct(), polls.select(*ROUTER))
 
 

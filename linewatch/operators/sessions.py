@@ -10,7 +10,7 @@ from linewatch.functions.columns import opaque
 from linewatch.functions.listings import listed_pairs, pair_value
 from linewatch.functions.text import digits_as_int, digits_as_long, or_empty, strip_space, tokens
 from linewatch.network import HUAWEI, MIKROTIK, POLL, ROUTER_POLL, VENDORS, Kind, Oid
-from linewatch.operators.captures import good_captures, has_all_targets, lines_of
+from linewatch.operators.captures import good_captures, good_lines, has_all_targets, lines_of, of_polls
 from linewatch.operators.keyed import join_lookup, union_all
 from linewatch.operators.snmp import inside_target, last_arc
 
@@ -20,6 +20,16 @@ HUAWEI_WALKS = {
     "vlan": Oid.SESSION_VLAN,
     "connection_time": Oid.SESSION_AGE,
 }
+# What either vendor reports about a session.
+SESSION_FIELDS = {
+    "snmp_index": "int",
+    "login": "string",
+    "ip_address": "string",
+    "vlan": "string",
+    "connection_time": "bigint",
+    "uptime": "string",
+    "mtu": "string",
+}
 # How the header lines of a `ppp active` listing begin.
 ACTIVE_HEADERS = ("Flags", "Columns", "#")
 
@@ -106,37 +116,26 @@ def listed_sessions(captures: DataFrame, lines: DataFrame) -> DataFrame:
     fields that the caller uses.
     """
     good = good_captures(captures, Kind.PPPOE_TERSE).select(*POLL, "target").distinct()
-    return join_lookup(terse_sessions(lines_of(lines, Kind.PPPOE_TERSE)), good, ["target", *POLL]).drop("target")
+    return join_lookup(terse_sessions(lines_of(lines, Kind.PPPOE_TERSE)), good, [*POLL, "target"]).drop("target")
 
 
-def reported_sessions(
-    captures: DataFrame, lines: DataFrame, varbinds: DataFrame, vendors: Sequence[str] = VENDORS
-) -> DataFrame:
-    """Both vendors' sessions in one shape, with `vlan` as text and `row_id` as the order within a poll.
+def reported_sessions(captures: DataFrame, output: DataFrame, vendor: str) -> DataFrame:
+    """A vendor's sessions in the common shape, for a caller that goes on to join all good polls.
 
-    Callers narrow these to the good polls they need, which they join anyway. Repeated lines stay.
+    `output` is the varbinds for Huawei and the lines for MikroTik. Repeated lines stay.
     """
-    no_text = F.lit(None).cast("string")
-    sessions = []
-    if HUAWEI in vendors:
-        columns = {
-            "vendor": F.lit(HUAWEI),
-            "row_id": F.col("snmp_index").cast("bigint"),
-            "vlan": F.col("vlan").cast("string"),
-            "uptime": no_text,
-            "mtu": no_text,
-        }
-        sessions.append(online_sessions(assemble_sessions(varbinds)).withColumns(columns))
-    if MIKROTIK in vendors:
-        columns = {
-            "vendor": F.lit(MIKROTIK),
-            "row_id": F.col("line_no").cast("bigint"),
-            "snmp_index": F.lit(None).cast("int"),
-            "ip_address": no_text,
-            "connection_time": F.lit(None).cast("bigint"),
-        }
-        sessions.append(listed_sessions(captures, lines).withColumns(columns).drop("line_no", "mac"))
-    return union_all(*sessions)
+    if vendor == HUAWEI:
+        return _in_common_shape(online_sessions(assemble_sessions(output)), vendor, "snmp_index")
+    return _in_common_shape(listed_sessions(captures, output), vendor, "line_no")
+
+
+def polled_sessions(captures: DataFrame, output: DataFrame, vendor: str, polls: DataFrame) -> DataFrame:
+    """The `reported_sessions` of some good polls. The output of other polls isn't parsed."""
+    own_polls = polls.where(F.col("vendor") == vendor)
+    if vendor == HUAWEI:
+        return reported_sessions(captures, of_polls(output, own_polls), vendor)
+    lines = good_lines(of_polls(captures, own_polls), output, Kind.PPPOE_TERSE)
+    return _in_common_shape(terse_sessions(lines), vendor, "line_no")
 
 
 def active_addresses(lines: DataFrame, name_position: int = 3, least_tokens: int = 5) -> DataFrame:
@@ -152,3 +151,12 @@ def active_addresses(lines: DataFrame, name_position: int = 3, least_tokens: int
             F.try_element_at("tokens", F.lit(-1)).alias("address"),
         )
     )
+
+
+def _in_common_shape(sessions: DataFrame, vendor: str, order: str) -> DataFrame:
+    """`row_id` is a session's `order` within its poll, and fields that the vendor lacks are null."""
+    reported = set(sessions.columns)
+    fields = [
+        f"cast({name if name in reported else 'null'} as {kind}) as {name}" for name, kind in SESSION_FIELDS.items()
+    ]
+    return sessions.withColumn("vendor", F.lit(vendor)).selectExpr(*ROUTER_POLL, f"bigint({order}) as row_id", *fields)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from linewatch.functions.text import before, matches
 from linewatch.network import ROUTER, ROUTER_LOGIN
 from linewatch.operators.graphs import connected_components, descendant_counts, distances_to_root
-from linewatch.operators.keyed import join_lookup, union_all, with_group_totals, with_ids
+from linewatch.operators.keyed import join_lookup, matching, union_all, with_group_totals, with_ids
 from linewatch.operators.overlaps import overlap_contacts
 from linewatch.scratch import checkpointed, written
 
@@ -68,7 +68,7 @@ def router_links(descriptions: DataFrame, devices: DataFrame) -> DataFrame:
         descriptions.where(F.col("description").contains(NEIGHBOUR_SEPARATOR))
         .select(F.col("device").alias("node"), before("description", NEIGHBOUR_SEPARATOR).alias("neighbour"))
         .where("node != neighbour")
-        .transform(join_lookup, devices.selectExpr("device as neighbour"), ["neighbour"], "left_semi")
+        .transform(matching, devices.selectExpr("device as neighbour"), ["neighbour"])
     )
     both_ways = "inline(array(struct(node, neighbour), struct(neighbour as node, node as neighbour)))"
     return named.selectExpr(both_ways).distinct()

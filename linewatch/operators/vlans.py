@@ -7,7 +7,7 @@ from linewatch.functions.text import before, digits_as_int, number_if, or_empty
 from linewatch.functions.times import day_of
 from linewatch.network import POLL
 from linewatch.operators.captures import with_poll_in_force
-from linewatch.operators.keyed import join_lookup, union_all
+from linewatch.operators.keyed import join_lookup, matching, union_all
 from linewatch.operators.snmp import last_answers, last_arc
 
 VLAN = ["device", "vlan_index"]
@@ -20,7 +20,7 @@ def vlan_indexes(varbinds: DataFrame) -> DataFrame:
 
 
 def monitored_vlans(vlans: DataFrame, allow_list: DataFrame) -> DataFrame:
-    return vlans.join(allow_list, VLAN, "left_semi")
+    return matching(vlans, allow_list, VLAN)
 
 
 def describe_vlans(vlans: DataFrame, polls: DataFrame, descriptions: DataFrame, file_polls: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def alert_payloads(
     destination: str = DEFAULT_DESTINATION,
 ) -> DataFrame:
     """Write each alert's chat message, with its chart's file name and address, for a sender to pick up."""
-    payloads = alerts.chat_payloads(Telemetry(spark, source).alerts.distinct(), base_url, destination)
+    payloads = alerts.with_payloads(Telemetry(spark, source).alerts.distinct(), base_url, destination)
     return publish(payloads, folder_or_new(spark, target), PAYLOADS)
 
 
@@ -66,7 +66,7 @@ def alert_chart_delivery(
     new = tables.alerts.distinct().join(database.read(CHART_MESSAGES), "alert_id", "left_anti")
     images = alerts.chart_images(alerts.chart_series(_fired(new), tables.history))
     with database.change() as change:
-        change.append(CHART_MESSAGES, alerts.chat_payloads(new, "", destination).join(images, "alert_id", "left"))
+        change.append(CHART_MESSAGES, alerts.with_payloads(new, "", destination).join(images, "alert_id", "left"))
     if gateway_url:
         send_queued(database, http_sender(gateway_url), connections)
     return _with_status(database)

@@ -4,12 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from linewatch.network import ROUTER, ROUTER_POLL, VENDORS
+from linewatch.network import HUAWEI, ROUTER, ROUTER_POLL, VENDORS
+from linewatch.operators.captures import good_lines, good_polls, newest_polls, of_polls
+from linewatch.operators.keyed import join_lookup, union_all
 from linewatch.operators.presence import login_presence
 from linewatch.operators.rates import download_series, rate_series
-from linewatch.operators.sessions import reported_sessions, session_polls
+from linewatch.operators.sessions import polled_sessions, reported_sessions, session_polls
 from linewatch.operators.timelines import number_polls
 from linewatch.operators.traffic import label_items
+from linewatch.scratch import checkpointed
 from linewatch.sources.telemetry import Telemetry
 
 
@@ -25,10 +28,22 @@ def downloads(tables: Telemetry) -> DataFrame:
     return download_series(tables.history, item_labels(tables))
 
 
+def all_sessions(tables: Telemetry, vendor: str) -> DataFrame:
+    """A vendor's sessions, still to be joined to its good polls."""
+    return reported_sessions(tables.captures, _session_output(tables, vendor), vendor)
+
+
 def sessions_at(tables: Telemetry, polls: DataFrame, vendors: Sequence[str] = VENDORS) -> DataFrame:
-    """The sessions of some good polls."""
-    sessions = reported_sessions(tables.captures, tables.lines, tables.varbinds, vendors)
-    return sessions.join(polls, ROUTER_POLL, "left_semi")
+    """The sessions of some good polls, read from their days alone."""
+    days = tables.during(polls)
+    return union_all(*(polled_sessions(days.captures, _session_output(days, v), v, polls) for v in vendors))
+
+
+def newest_lines(tables: Telemetry, kind: str, *targets: str) -> tuple[DataFrame, DataFrame]:
+    """The lines of each device's newest poll in which these captures are all good, and those polls."""
+    polls = checkpointed(newest_polls(good_polls(tables.captures, kind, *targets)))
+    days = tables.during(polls)
+    return good_lines(of_polls(days.captures, polls), days.lines, kind, *targets), polls
 
 
 def numbered_polls(tables: Telemetry) -> DataFrame:
@@ -37,7 +52,7 @@ def numbered_polls(tables: Telemetry) -> DataFrame:
 
 def presence(tables: Telemetry) -> DataFrame:
     """The presence log of all good polls."""
-    return _reported_presence(tables).join(session_polls(tables.captures), ROUTER_POLL)
+    return join_lookup(_reported_presence(tables), session_polls(tables.captures), ROUTER_POLL)
 
 
 def timeline(tables: Telemetry) -> DataFrame:
@@ -46,4 +61,8 @@ def timeline(tables: Telemetry) -> DataFrame:
 
 
 def _reported_presence(tables: Telemetry) -> DataFrame:
-    return login_presence(reported_sessions(tables.captures, tables.lines, tables.varbinds))
+    return login_presence(union_all(*(all_sessions(tables, vendor) for vendor in VENDORS)))
+
+
+def _session_output(tables: Telemetry, vendor: str) -> DataFrame:
+    return tables.varbinds if vendor == HUAWEI else tables.lines

@@ -18,7 +18,8 @@ from linewatch.operators.interfaces import (
     interface_descriptions,
     pppoe_totals,
 )
-from linewatch.operators.snmp import last_answers, walked_varbinds
+from linewatch.operators.snmp import last_answers, snmp_varbinds, walked_varbinds
+from linewatch.plans.inputs import newest_lines
 from linewatch.scratch import checkpointed, folder_or_new
 from linewatch.sources.database import Table, ensure_tables
 from linewatch.sources.exports import export_descriptions
@@ -100,6 +101,5 @@ def interface_pppoe_totals(spark: SparkSession, source: str) -> DataFrame:
 
 def current_descriptions(tables: Telemetry) -> tuple[DataFrame, DataFrame]:
     """The descriptions in each device's newest good alias walk, and those polls."""
-    polls = checkpointed(newest_polls(good_polls(tables.captures, Kind.SNMP_WALK, Oid.IF_ALIAS)))
-    aliases = walked_varbinds(tables.captures, tables.during(polls).lines, Oid.IF_ALIAS)
-    return interface_descriptions(of_polls(aliases, polls)), polls
+    lines, polls = newest_lines(tables, Kind.SNMP_WALK, Oid.IF_ALIAS)
+    return interface_descriptions(snmp_varbinds(lines)), polls

@@ -76,7 +76,7 @@ def online_count_rollup(spark: SparkSession, source: str) -> DataFrame:
     """Current sessions and subscribers by VLAN, with subtotals per router and vendor and a network total."""
     tables = Telemetry(spark, source)
     polls = checkpointed(newest_polls(session_polls(tables.captures), ROUTER))
-    return presence.online_totals(presence.login_presence(inputs.sessions_at(tables.during(polls), polls)))
+    return presence.online_totals(presence.login_presence(inputs.sessions_at(tables, polls)))
 
 
 def subscriber_overview(spark: SparkSession, source: str) -> DataFrame:

@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linewatch.network import HUAWEI, MIKROTIK, Kind
 from linewatch.operators import reconcile
-from linewatch.operators.captures import good_lines, good_polls, newest_polls, of_polls
+from linewatch.operators.captures import good_lines, newest_polls, of_polls
 from linewatch.operators.keyed import replace_snapshot
 from linewatch.operators.sessions import (
     active_addresses,
     assemble_sessions,
     listed_sessions,
     online_sessions,
-    reported_sessions,
     session_polls,
 )
+from linewatch.plans import inputs
 from linewatch.scratch import checkpointed, folder_or_new
 from linewatch.sources.database import Table, ensure_tables
 from linewatch.sources.exports import export_sessions_csv, read_sessions_csv
@@ -69,9 +69,7 @@ def active_address_history(spark: SparkSession, source: str, name_position: int
 
 def active_address_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Replace each MikroTik router's active logins and addresses by those of its newest good listing."""
-    tables = Telemetry(spark, source)
-    polls = checkpointed(newest_polls(good_polls(tables.captures, Kind.PPP_ACTIVE)))
-    lines = of_polls(good_lines(tables.captures, tables.during(polls).lines, Kind.PPP_ACTIVE), polls)
+    lines, polls = inputs.newest_lines(Telemetry(spark, source), Kind.PPP_ACTIVE)
     current = active_addresses(lines).distinct().withColumnRenamed("poll_ts", "created_at")
     database = ensure_tables(spark, folder_or_new(spark, target), [ACTIVE_ADDRESSES])
     with database.change() as change:
@@ -83,9 +81,8 @@ def active_address_load(spark: SparkSession, source: str, target: str | None = N
 def export_newest_sessions(tables: Telemetry, polls: DataFrame, folder: str) -> None:
     """Replace the CSV of every device in the good Huawei `polls` by the sessions of its newest one."""
     newest = checkpointed(newest_polls(polls))
-    export_sessions_csv(of_polls(assemble_sessions(tables.during(newest).varbinds), newest), newest, folder)
+    export_sessions_csv(assemble_sessions(of_polls(tables.during(newest).varbinds, newest)), newest, folder)
 
 
 def _sessions_and_polls(tables: Telemetry, vendor: str) -> tuple[DataFrame, DataFrame]:
-    captures = tables.captures
-    return reported_sessions(captures, tables.lines, tables.varbinds, [vendor]), session_polls(captures, [vendor])
+    return inputs.all_sessions(tables, vendor), session_polls(tables.captures, [vendor])

@@ -159,7 +159,7 @@ def _mark_applied(change: Change, database: Database, polls: DataFrame) -> None:
 
 def _sessions(tables: Telemetry, polls: DataFrame, vendors: Sequence[str]) -> DataFrame:
     """Parsed once, as the online list, the departures and the purge all read them."""
-    return checkpointed(inputs.sessions_at(tables.during(polls), polls, vendors))
+    return checkpointed(inputs.sessions_at(tables, polls, vendors))
 
 
 def _departures(sessions: DataFrame, polls: DataFrame, online: DataFrame) -> DataFrame:

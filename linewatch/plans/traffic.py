@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from linewatch.functions.times import HOUR
 from linewatch.network import HUAWEI, MIKROTIK, SUBSCRIBER
 from linewatch.operators import rates
-from linewatch.operators.keyed import upsert_by_key
+from linewatch.operators.keyed import matching, upsert_by_key
 from linewatch.operators.sketches import daily_rate_quantiles
 from linewatch.operators.traffic import VENDOR_METRICS, current_values, label_items, order_by_recency, traffic_summary
 from linewatch.plans import inputs
@@ -127,7 +127,7 @@ def approx_rate_quantiles(spark: SparkSession, source: str) -> DataFrame:
 def _fresh_summary(tables: Telemetry, vendor: str, hosts: list[str] | None, zone: str, shift_hours: int) -> DataFrame:
     labels = label_items(tables.items, tables.hosts, [vendor], hosts)
     # For a few hosts it pays to cut the history first; for all, to fold it to one row per item first.
-    history = tables.history if hosts is None else tables.history.join(labels, "itemid", "left_semi")
+    history = tables.history if hosts is None else matching(tables.history, labels, ["itemid"])
     return traffic_summary(current_values(history), labels, zone, shift_hours)
 
 

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from linewatch.network import POLL, Kind, Oid
 from linewatch.operators import vlans
-from linewatch.operators.captures import good_polls, good_varbinds, newest_polls, of_polls
+from linewatch.operators.captures import good_polls, good_varbinds, of_polls
 from linewatch.operators.discovery import VLAN_MACROS, discovery_json
 from linewatch.operators.keyed import union_all
 from linewatch.operators.sessions import HUAWEI_WALKS, assemble_sessions, online_sessions
-from linewatch.operators.snmp import walked_varbinds
+from linewatch.operators.snmp import snmp_varbinds, walked_varbinds
+from linewatch.plans.inputs import newest_lines
 from linewatch.plans.interfaces import description_lookup
 from linewatch.scratch import checkpointed, folder_or_new
 from linewatch.sources.database import Database, Table, ensure_tables, publish
@@ -84,6 +85,5 @@ def vlan_daily_peaks(spark: SparkSession, source: str) -> DataFrame:
 def allow_list_coverage(spark: SparkSession, source: str) -> DataFrame:
     """VLANs that exist but aren't monitored, and allow-list entries that match nothing."""
     tables = Telemetry(spark, source)
-    polls = checkpointed(newest_polls(good_polls(tables.captures, Kind.SNMP_WALK, Oid.VLAN_SESSIONS)))
-    walked = of_polls(walked_varbinds(tables.captures, tables.during(polls).lines, Oid.VLAN_SESSIONS), polls)
-    return vlans.list_coverage(vlans.vlan_indexes(walked), tables.allow_list, polls)
+    lines, polls = newest_lines(tables, Kind.SNMP_WALK, Oid.VLAN_SESSIONS)
+    return vlans.list_coverage(vlans.vlan_indexes(snmp_varbinds(lines)), tables.allow_list, polls)

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from linewatch.functions.text import or_empty
 from linewatch.operators.interfaces import description_entries
+from linewatch.operators.keyed import union_all
+from linewatch.scratch import checkpointed
 
-SESSION_FIELDS = ["snmp_index", "login", "ip_address", "vlan", "connection_time"]
+CSV_FIELDS = ["snmp_index", "login", "ip_address", "vlan", "connection_time"]
 SESSION_CSV_SCHEMA = "snmp_index int, login string, ip_address string, vlan string, connection_time string"
 
 # RFC 4180: quotes are doubled, and spaces and backslashes are data.
@@ -22,15 +24,15 @@ CSV_DIALECT = {
 
 def export_sessions_csv(sessions: DataFrame, devices: DataFrame, folder: str) -> None:
     """Replace the headerless CSV of each of `devices` by its `sessions`. A large device gets several files."""
-    records = sessions.select("device", F.to_csv(F.struct(*SESSION_FIELDS), CSV_DIALECT).alias("file_line"))
-    _replace_device_folders(_with_every_device(records, devices).hint("rebalance", "device"), folder)
+    records = sessions.select("device", F.to_csv(F.struct(*CSV_FIELDS), CSV_DIALECT).alias("file_line"))
+    _replace_device_folders(_with_every_device(checkpointed(records), devices).hint("rebalance", "device"), folder)
 
 
 def read_sessions_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Read back what `export_sessions_csv` wrote, with '' for empty fields."""
     reader = spark.read.schema(f"{SESSION_CSV_SCHEMA}, device string").options(**CSV_DIALECT)
     records = reader.csv(folder, multiLine=True, mode="FAILFAST")
-    return records.select(_device_name(), "snmp_index", *(or_empty(name).alias(name) for name in SESSION_FIELDS[1:]))
+    return records.select(_device_name(), "snmp_index", *(or_empty(name).alias(name) for name in CSV_FIELDS[1:]))
 
 
 def export_descriptions(descriptions: DataFrame, devices: DataFrame, folder: str) -> None:
@@ -54,7 +56,8 @@ def _with_every_device(lines: DataFrame, devices: DataFrame) -> DataFrame:
 
     Device names are URL-encoded, so that any name makes a valid folder name on any file system.
     """
-    return devices.select("device").join(lines, "device", "left").withColumn("device", F.url_encode("device"))
+    without_lines = devices.select("device").join(lines.select("device").distinct(), "device", "left_anti")
+    return union_all(lines, without_lines).withColumn("device", F.url_encode("device"))
 
 
 def _replace_device_folders(lines: DataFrame, folder: str) -> None:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linewatch.functions.times import clock_day
+from linewatch.functions.times import clock_day, day_of
 from linewatch.operators import alerts
 from linewatch.operators.alerts import DEFAULT_BASE_URL, DEFAULT_DESTINATION, LOOKBACK_S
 from linewatch.operators.keyed import join_lookup, replace_snapshot, union_all
@@ -13,8 +13,12 @@ from linewatch.plans.alerts import PAYLOAD_SCHEMA
 from linewatch.scratch import checkpointed, folder_or_new
 from linewatch.sources.database import Change, Table, days_in, ensure_tables
 from linewatch.sources.telemetry import SCHEMAS, Telemetry
-from linewatch.streaming.batches import apply_batches, run
+from linewatch.streaming.batches import apply_batches
 
+ROUTES = {
+    "send": Table("outbox", f"{PAYLOAD_SCHEMA}, day date", divided_by=("day",)),
+    "hold": Table("held", f"{PAYLOAD_SCHEMA}, day date", divided_by=("day",)),
+}
 SAMPLES = Table("samples", f"{SCHEMAS['metric_history']}, day date", divided_by=("day",))
 CONTEXT = Table(
     "alert_context",
@@ -36,16 +40,23 @@ def stream_alert_outbox(
 ) -> DataFrame:
     """Append each alert's chat message to an outbox exactly once, however often and late it is retried.
 
-    Messages go to `outbox/route=send`, or to `outbox/route=hold` if they have no recipient. The stream's
-    state is the set of alert ids seen.
+    Messages without a recipient go to a table of their own. A retry has its alert's time, so it is looked
+    for only among the messages of that day.
     """
-    location = folder_or_new(spark, target)
-    outbox = f"{location}/outbox"
-    first_copies = Telemetry(spark, source).stream("alerts", files_per_batch).dropDuplicates(["alert_id"])
-    messages = alerts.chat_payloads(first_copies, base_url, destination).withColumn("route", alerts.route())
-    run(messages.writeStream.format("parquet").partitionBy("route").option("path", outbox), location, every)
-    stored = spark.read.schema(f"{PAYLOAD_SCHEMA}, route string").parquet(outbox)
-    return stored.select("alert_id", "route", "item_id", "number", "caption", "filepath", "destination", "chart_url")
+    database = ensure_tables(spark, folder_or_new(spark, target), list(ROUTES.values()))
+
+    def stored(days: list[date] | None = None) -> DataFrame:
+        return union_all(*(database.read(table, days).withColumn("route", F.lit(r)) for r, table in ROUTES.items()))
+
+    def apply(batch: DataFrame, change: Change) -> None:
+        arrived = checkpointed(batch.distinct().withColumn("day", day_of("alert_ts")))
+        new = arrived.join(stored(days_in(arrived)), "alert_id", "left_anti")
+        messages = alerts.with_payloads(new, base_url, destination)
+        for route, table in ROUTES.items():
+            change.append(table, messages.where(alerts.route() == route))
+
+    apply_batches(Telemetry(spark, source).stream("alerts", files_per_batch), database, apply, every)
+    return stored().select("alert_id", "route", "item_id", "number", "caption", "filepath", "destination", "chart_url")
 
 
 def stream_alert_context(

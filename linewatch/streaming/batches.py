@@ -3,7 +3,6 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from linewatch.sources.database import Change, Database
 
@@ -13,7 +12,8 @@ def apply_batches(
 ) -> None:
     """Call `apply` for every batch, and publish what it writes together with the batch's id.
 
-    After a stop Spark offers the last batch again. It is skipped if its change was published.
+    The stream runs until it has caught up or, with an interval `every`, for good. After a stop Spark
+    offers the last batch again; it is skipped if its change was published.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
@@ -21,13 +21,9 @@ def apply_batches(
             with database.change(batch_id) as change:
                 apply(batch, change)
 
-    run(stream.writeStream.foreachBatch(apply_once), database.location, every)
-
-
-def run(writer: DataStreamWriter, location: str, every: str | None) -> None:
-    """Run a stream from its checkpoint under `location`: until it has caught up, or at intervals for good."""
+    writer = stream.writeStream.foreachBatch(apply_once)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    query = writer.option("checkpointLocation", f"{location}/_checkpoint").start()
+    query = writer.option("checkpointLocation", f"{database.location}/_checkpoint").start()
     try:
         query.awaitTermination()
     finally:

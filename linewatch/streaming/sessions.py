@@ -82,7 +82,7 @@ def stream_presence_events(
             .withColumn("next_is_due", F.lead("is_due", 1, False).over(by_poll(ROUTER)))
             .where("is_due or next_is_due")
         )
-        presence = login_presence(sessions_at(tables.during(polls), polls)).join(polls, ROUTER_POLL)
+        presence = login_presence(sessions_at(tables, polls)).join(polls, ROUTER_POLL)
         due = polls.where("is_due").select(*ROUTER, F.col("poll_ts").alias("event_ts"), day_of("poll_ts").alias("day"))
         events = presence_changes(presence).join(due, [*ROUTER, "event_ts"])
         days = days_in(due)
@@ -147,7 +147,7 @@ def _follow_polls(
             routers = due.where("start_over").select(*ROUTER)
             restored = [rows.join(routers, ROUTER, "left_semi") for rows in start]
             state = SessionState(*(replace_snapshot(now, then, routers) for now, then in zip(state, restored)))
-        sessions = checkpointed(sessions_at(tables.during(polls), polls, [vendor]))
+        sessions = checkpointed(sessions_at(tables, polls, [vendor]))
         write_state(change, reconcile_sessions(state, sessions, polls, vendor))
 
     apply_batches(tables.stream("captures", files_per_batch), database, apply, every)

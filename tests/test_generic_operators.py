@@ -47,6 +47,15 @@ def test_a_snapshot_can_be_replaced_by_nothing(table):
     assert rows_of(replaced) == [("silent", "b")]
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_fan_out_join_equals_a_plain_join(table, series_table, monkeypatch, how):
+    monkeypatch.setattr(keyed, "ROWS_PER_SHARE", 7)
+    rows = table("key string, asked int", [(key, n // 2 * 30) for key in ("long", "short", None) for n in range(60)])
+    is_near = F.abs(F.col("asked") - F.col("t")) < 20
+    plain = rows.join(series_table.withColumnRenamed("key", "other"), is_near & F.expr("key = other"), how)
+    assert rows_of(keyed.fan_out_join(rows, series_table, ["key"], is_near, how)) == rows_of(plain.drop("other"))
+
+
 @pytest.mark.parametrize("block_size", [1, 50, 10_000])
 def test_running_results_dont_depend_on_the_blocks(series, series_table, block_size):
     block, value = floor_to("t", block_size), F.col("value")

@@ -1,7 +1,6 @@
 """Streams give the batch result however their input is cut, ordered, repeated or interrupted."""
 
 import random
-from pathlib import Path
 
 import pytest
 
@@ -107,7 +106,7 @@ def test_alerts_without_a_recipient_are_kept_apart(spark, source, target):
     network.alert(hour(1), "Item ID: 7", chat="")
     outbox = stream_alert_outbox(spark, network.write(source), target)
     assert rows_of(outbox, "alert_id", "route") == [(1, "send"), (2, "hold")]
-    assert sorted(path.name for path in Path(target, "outbox").glob("route=*")) == ["route=hold", "route=send"]
+    assert [rows_of(Database(spark, target).read(name), "alert_id") for name in ("outbox", "held")] == [[(1,)], [(2,)]]
 
 
 @pytest.mark.parametrize("was_published", [False, True])
