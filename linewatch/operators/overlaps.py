@@ -1,55 +1,64 @@
-"""Finding which sets share at least k elements, exactly, without listing the pairs of a crowded element.
+"""Finding which sets share at least k elements, exactly, without ever listing pairs as rows.
 
-The size-aware method of Deng, Tao and Li, "Overlap Set Similarity Joins with Theoretical Guarantees"
-(2018), extended to count partners:
+Small and large sets are treated apart, after Deng, Tao and Li, "Overlap Set Similarity Joins with
+Theoretical Guarantees" (2018):
 
 * A small set is listed under each of its subsets of k or more elements. Grouping by subset links such
   sets to a common anchor and counts their partners by inclusion and exclusion. The work is linear.
-* A large set has too many subsets. It looks its partners up through its rarest elements, leaving out
-  the k - 1 most crowded ones, as every partner must share one of the others. The lookups cost time for
-  every candidate, but their matches are summed up where they are found and never stored or shuffled.
+* A large set has too many subsets. It is compared with the sets of its families in tiles of bounded
+  size, each a matrix product that returns at most one row per set. This part's arithmetic grows with
+  the product of a family's large sets and all its sets; no exact method is known to avoid that.
 """
 
 from math import comb
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linewatch.operators.keyed import fan_out_join, join_lookup, spread, union_all, with_group_totals, with_ids
+from linewatch.functions.tiles import tile_contacts
+from linewatch.operators.keyed import join_lookup, spread, union_all, with_group_totals, with_ids
 from linewatch.scratch import checkpointed
 
-ALWAYS_SMALL = 8
+ALWAYS_SMALL = 6
 SMALL_IF_CHEAPER = 16
-# Shuffling one subset costs about as much as testing this many candidates.
-CANDIDATES_PER_SUBSET = 16
+# Shuffling one subset costs about as much as this many cells of a tile.
+CELLS_PER_SUBSET = 500
+TILE_SIDE = 3_000
 
 
 def overlap_contacts(
-    sets: DataFrame, least_shared: int, always_small: int = ALWAYS_SMALL, small_if_cheaper: int = SMALL_IF_CHEAPER
+    sets: DataFrame,
+    least_shared: int,
+    family: Column,
+    always_small: int = ALWAYS_SMALL,
+    small_if_cheaper: int = SMALL_IF_CHEAPER,
 ) -> DataFrame:
-    """For sets (set_id, elements, weight), give contacts (set_id, partner, weight).
+    """For sets (set_id, elements, weight) with positive weights, give contacts (set_id, partner, weight).
 
     The weights of a set's contacts add up to the weight of all other sets with which it shares
     `least_shared` elements. As edges, the contacts connect the same components as those overlaps do.
-    The two size limits only choose between equally exact methods.
+
+    `family` is an expression of an element's `value` that is equal for elements that tend to occur
+    together. It and the two size limits only affect the cost.
     """
     members = sets.select("set_id", "weight", F.explode("elements").alias("value"))
-    crowds = with_ids(members.groupBy("value").agg(F.count("*").alias("crowd")).where("crowd > 1"), "element")
-    size = F.size("shared")
-    candidates = F.aggregate("rarest", F.lit(0).cast("bigint"), lambda total, entry: total + entry["crowd"])
-    has_fewer_subsets = (size <= small_if_cheaper) & (F.pow(2, size) * CANDIDATES_PER_SUBSET <= candidates)
-    ranked = checkpointed(
-        join_lookup(members, crowds, ["value"])
+    shared = members.groupBy("value").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    size = F.size("elements")
+    has_few_subsets = (size <= small_if_cheaper) & (F.pow(2, size) * CELLS_PER_SUBSET <= F.col("crowd"))
+    encoded = checkpointed(
+        join_lookup(members, with_ids(shared, "element"), ["value"])
         .groupBy("set_id", "weight")
-        .agg(F.sort_array(F.collect_list(F.struct("crowd", "element"))).alias("shared"))
+        .agg(
+            F.sort_array(F.collect_list("element")).alias("elements"),
+            F.sort_array(F.collect_set(F.xxhash64(family))).alias("families"),
+            F.max("crowd").alias("crowd"),
+        )
         .where(size >= least_shared)
-        .withColumns({"elements": F.col("shared.element"), "rarest": F.slice("shared", 1, size - least_shared + 1)})
-        .withColumn("is_small", (size <= always_small) | has_fewer_subsets)
-        .drop("shared")
+        .withColumn("is_small", (size <= always_small) | has_few_subsets)
     )
     return union_all(
-        _contacts_by_subset(ranked.where("is_small"), least_shared, max(always_small, small_if_cheaper)),
-        _contacts_by_lookup(ranked, least_shared),
+        _contacts_by_subset(encoded.where("is_small"), least_shared, max(always_small, small_if_cheaper)),
+        _contacts_by_tile(encoded, least_shared),
     )
 
 
@@ -70,33 +79,26 @@ def _contacts_by_subset(small: DataFrame, k: int, largest: int) -> DataFrame:
     )
 
 
-def _contacts_by_lookup(ranked: DataFrame, k: int) -> DataFrame:
-    """Sum each set's partners and tie it to the least one, its anchor; then bridge the anchors that meet.
-
-    In a dense cluster nearly all sets have the same few anchors, so few bridges are needed.
-    """
-    both_ways = """
-        inline(array(
-            struct(own.set_id, other.set_id as partner, other.weight),
-            struct(other.set_id, own.set_id as partner, own.weight)))
-    """
-    tied = checkpointed(
-        _matches_across_anchors(ranked.withColumn("anchor", F.col("set_id")), k)
-        .selectExpr(both_ways)
-        .groupBy("set_id")
-        .agg(F.min(F.least("set_id", "partner")).alias("partner"), F.sum("weight").alias("weight"))
+def _contacts_by_tile(sets: DataFrame, k: int) -> DataFrame:
+    """A family is a grid of tiles: each large set probes one row of it, and each set is held in one column."""
+    placed = sets.select("*", F.posexplode("families").alias("place", "family")).select(
+        "family", "set_id", "weight", "is_small", "elements", F.expr("slice(families, 1, place) as earlier_families")
     )
-    anchored = ranked.join(tied.selectExpr("set_id", "partner as anchor"), "set_id")
-    bridges = _matches_across_anchors(anchored, k).selectExpr("own.anchor as set_id", "other.anchor as partner")
-    return union_all(tied, bridges.distinct().withColumn("weight", F.lit(0)))
-
-
-def _matches_across_anchors(ranked: DataFrame, k: int) -> DataFrame:
-    """(own, other) for each overlap of a large set with a set of another anchor, met at their rarest element."""
-    whole_set = F.struct("set_id", "anchor", "weight", "elements", "is_small")
-    lookups = ranked.where("not is_small").select(whole_set.alias("own"), F.explode("rarest.element").alias("element"))
-    holders = ranked.select(whole_set.alias("other"), F.explode("elements").alias("element"))
-    is_wanted = F.expr("own.anchor != other.anchor and (other.is_small or other.set_id > own.set_id)")
-    common = F.array_intersect("own.elements", "other.elements")
-    is_match = is_wanted & (F.get(common, 0) == F.col("element")) & (F.size(common) >= k)
-    return fan_out_join(holders, lookups, ["element"], is_match)
+    grid = with_group_totals(
+        placed,
+        ["family"],
+        F.ceil(F.count_if(~F.col("is_small")) / TILE_SIDE).alias("rows"),
+        F.ceil(F.count("*") / TILE_SIDE).alias("columns"),
+    ).where("rows > 0")
+
+    def one_of(count: str) -> Column:
+        return F.pmod(F.xxhash64("set_id"), count)
+
+    def each_of(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    probes = grid.where("not is_small").select("*", one_of("rows").alias("row"), each_of("columns").alias("column"))
+    held = grid.select("*", each_of("rows").alias("row"), one_of("columns").alias("column"))
+    cells = union_all(probes.withColumn("is_probe", F.lit(True)), held.withColumn("is_probe", F.lit(False)))
+    tiles = spread(cells, "family", "row", "column").groupBy("family", "row", "column")
+    return tiles.applyInPandas(lambda tile: tile_contacts(tile, k), "set_id bigint, partner bigint, weight bigint")

@@ -49,7 +49,7 @@ def fate_groups(drops: DataFrame, least_joint_drops: int) -> DataFrame:
         .where(F.size("elements") >= least_joint_drops)
     )
     habits = with_ids(logins.groupBy("elements").agg(F.count("*").alias("weight")), "set_id")
-    contacts = checkpointed(overlap_contacts(habits, least_joint_drops))
+    contacts = checkpointed(overlap_contacts(habits, least_joint_drops, family=F.col("value").dropFields("dropped_at")))
     roots = connected_components(contacts.selectExpr("set_id as a", "partner as b"))
     linked = (
         habits.join(contacts.groupBy("set_id").agg(F.sum("weight").alias("partners")), "set_id", "left")

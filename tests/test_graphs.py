@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from linewatch.operators import graphs, keyed, overlaps
+from linewatch.operators import graphs, overlaps
 from tests.compare import rows_of
 
 
@@ -88,13 +88,13 @@ def test_descendants_of_a_forest(table):
 
 @pytest.mark.parametrize(("least_shared", "small"), [(3, 0), (3, 5), (3, 12), (1, 4), (2, 4)])
 def test_overlaps_are_exact_whichever_sets_count_as_small(table, monkeypatch, least_shared, small):
-    monkeypatch.setattr(keyed, "ROWS_PER_SHARE", 4)
+    monkeypatch.setattr(overlaps, "TILE_SIDE", 4)
     chance = random.Random(least_shared + small)
     sets = {n: {n % 3 * 100 + e for e in chance.sample(range(16), chance.randint(1, 9))} for n in range(60)}
     members = table("set_id int, weight bigint, element int", [(n, n % 4 + 1, e) for n in sets for e in sets[n]])
     weighted = members.groupBy("set_id", "weight").agg(F.collect_list("element").alias("elements"))
 
-    contacts = overlaps.overlap_contacts(weighted, least_shared, small, small).collect()
+    contacts = overlaps.overlap_contacts(weighted, least_shared, F.expr("value div 6"), small, small).collect()
 
     pairs = [(a, b) for a in sets for b in sets if a != b and len(sets[a] & sets[b]) >= least_shared]
     for n in sets:

@@ -74,8 +74,9 @@ def test_a_vlan_that_drops_as_a_whole_forms_no_pairs(spark):
 
 def test_large_sets_that_all_overlap_leave_few_contacts(spark):
     sets = spark.range(200).selectExpr("id as set_id", "1L as weight", "sequence(id % 5, 20 + id % 7) as elements")
-    contacts = overlap_contacts(sets, 3).collect()
-    assert [row.weight for row in contacts] == [199] * 200
+    contacts = overlap_contacts(sets, 3, family=F.lit(0))
+    assert contacts.count() <= 2 * 200
+    assert rows_of(contacts.groupBy("set_id").sum("weight")) == [(n, 199) for n in range(200)]
 
 
 def test_a_subscriber_that_reports_every_second_costs_linear_time(spark):
