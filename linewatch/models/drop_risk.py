@@ -2,8 +2,8 @@
 
 import math
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,7 +62,8 @@ def fit_drop_risk(examples: DataFrame) -> DataFrame:
     drops, stays = examples.agg(F.count_if("dropped"), F.count_if(~F.col("dropped"))).first()
     if drops and stays:
         labelled = examples.select(array_to_vector("features").alias("features"), F.expr("double(dropped) as label"))
-        fitted = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-5).fit(labelled)
+        # With so few features, Newton steps need far fewer passes over the examples than gradient steps.
+        fitted = GeneralizedLinearRegression(family="binomial", regParam=1e-3).fit(labelled)
         weights = {INTERCEPT: fitted.intercept, **dict(zip(FEATURES, fitted.coefficients.toArray().tolist()))}
     else:
         weights = {INTERCEPT: math.log((drops + 0.5) / (stays + 0.5))}

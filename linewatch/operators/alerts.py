@@ -53,39 +53,45 @@ def fired_items(alerts: DataFrame) -> DataFrame:
     return alerts.select("alert_id", item_id, epoch_seconds("alert_ts").alias("fired_at"))
 
 
-def lookback_periods(fired: DataFrame) -> DataFrame:
-    """List each alert under the two `period`s, clock hours, that its last hour touches."""
-    period = floor_to("fired_at", LOOKBACK_S)
-    return fired.withColumn("period", F.explode(F.array(period - LOOKBACK_S, period)))
+def lookback_periods(fired: DataFrame, lookback_s: int = LOOKBACK_S) -> DataFrame:
+    """Cut time into `period`s as long as the look-back, and list each alert under the two that it looks back on."""
+    period = floor_to("fired_at", lookback_s)
+    return fired.withColumn("period", F.explode(F.array(period - lookback_s, period)))
 
 
-def sample_periods(history: DataFrame) -> DataFrame:
+def sample_periods(history: DataFrame, lookback_s: int = LOOKBACK_S) -> DataFrame:
     """Samples in the terms of `lookback_periods`: (item_id, period, clock, value)."""
-    period = floor_to("clock", LOOKBACK_S).alias("period")
+    period = floor_to("clock", lookback_s).alias("period")
     return history.select(F.col("itemid").alias("item_id"), period, "clock", "value")
 
 
-def nearby_samples(fired: DataFrame, history: DataFrame) -> DataFrame:
-    """The distinct samples in the periods that some alert looks back on, which is little of the history."""
-    return matching(sample_periods(history), lookback_periods(fired), ["item_id", "period"]).drop("period").distinct()
+def nearby_samples(fired: DataFrame, history: DataFrame, lookback_s: int = LOOKBACK_S) -> DataFrame:
+    """The distinct samples in the periods that some alert looks back on.
+
+    The alerts' time span reaches the scan as a filter, which skips the parts of the history outside it.
+    """
+    first, last = fired.agg(F.min("fired_at") - lookback_s, F.max("fired_at")).first()
+    samples = sample_periods(history.where(F.col("clock").between(first, last)), lookback_s)
+    return matching(samples, lookback_periods(fired, lookback_s), ["item_id", "period"]).drop("period").distinct()
 
 
-def join_last_hour(fired: DataFrame, samples: DataFrame, how: str) -> DataFrame:
-    """Join alerts to the rows (item_id, clock, ...) of their item's last hour, both ends included.
+def join_lookback(fired: DataFrame, samples: DataFrame, how: str, lookback_s: int = LOOKBACK_S) -> DataFrame:
+    """Join alerts to the rows (item_id, clock, ...) of their item that they look back on, both ends included.
 
-    A sample is offered to the alerts of its own period and the next, so an alert meets two hours of its
+    A sample is offered to the alerts of its own period and the next, so an alert meets two periods of its
     item's samples at most.
     """
-    own_period = floor_to("clock", LOOKBACK_S)
-    offered = samples.withColumn("period", F.explode(F.array(own_period, own_period + LOOKBACK_S)))
-    asking = fired.withColumn("period", floor_to("fired_at", LOOKBACK_S))
-    is_in_hour = F.col("clock").between(F.col("fired_at") - LOOKBACK_S, F.col("fired_at"))
-    return fan_out_join(asking, offered, ["item_id", "period"], is_in_hour, how).drop("period")
+    own_period = floor_to("clock", lookback_s)
+    offered = samples.withColumn("period", F.explode(F.array(own_period, own_period + lookback_s)))
+    asking = fired.withColumn("period", floor_to("fired_at", lookback_s))
+    is_in_reach = F.col("clock").between(F.col("fired_at") - lookback_s, F.col("fired_at"))
+    return fan_out_join(asking, offered, ["item_id", "period"], is_in_reach, how).drop("period")
 
 
-def last_hour_samples(fired: DataFrame, history: DataFrame) -> DataFrame:
-    """Each alert with every distinct sample of its last hour, or with nulls if there is none."""
-    return join_last_hour(fired, nearby_samples(fired, history), "left").select("alert_id", "item_id", "clock", "value")
+def preceding_samples(fired: DataFrame, history: DataFrame, lookback_s: int = LOOKBACK_S) -> DataFrame:
+    """Each alert with every distinct sample that it looks back on, or with nulls if there is none."""
+    joined = join_lookback(fired, nearby_samples(fired, history, lookback_s), "left", lookback_s)
+    return joined.select("alert_id", "item_id", "clock", "value")
 
 
 def last_hour_seconds(fired: DataFrame, history: DataFrame) -> DataFrame:
@@ -103,7 +109,7 @@ def last_hour_seconds(fired: DataFrame, history: DataFrame) -> DataFrame:
             F.sum(F.col("value").cast("double")).alias("total"),
         )
     )
-    return join_last_hour(fired.select("item_id", "fired_at").distinct(), seconds, "inner")
+    return join_lookback(fired.select("item_id", "fired_at").distinct(), seconds, "inner")
 
 
 def last_hour_summary(fired: DataFrame, history: DataFrame) -> DataFrame:

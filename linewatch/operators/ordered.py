@@ -11,8 +11,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linewatch.functions.times import day_of
-from linewatch.operators.keyed import union_all
+from linewatch.functions.times import DAY, MICROS, day_of, epoch_micros, floor_to
+from linewatch.operators.keyed import join_lookup, union_all
 
 LINES_PER_BLOCK = 4_096
 
@@ -39,26 +39,32 @@ def number_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def as_of_join(
-    probes: DataFrame, facts: DataFrame, keys: Sequence[str], probe_time: str, fact_time: str, block_of=day_of
+    probes: DataFrame, facts: DataFrame, keys: Sequence[str], probe_time: str, fact_time: str, forward: bool = False
 ) -> DataFrame:
     """Give every probe the columns of its key's newest fact at or before its time; nulls if there is none.
 
-    Probes and facts are first folded to one row per key and instant, so the work is linear however
-    many of them share a key. Facts of one instant tie in favour of the least other columns.
-    `block_of` maps a time to its block.
+    With `forward` it is the earliest fact at or after that time. Probes and facts are first folded to one
+    row per key and instant, so the work is linear however many of them share a key. Facts of one instant
+    tie in favour of the least other columns.
     """
-    others = [name for name in facts.columns if name not in (*keys, fact_time)]
+
+    def place(time: str) -> Column:
+        return (epoch_micros(time) * (-1 if forward else 1)).alias("_place")
+
+    placed_probes = probes.select("*", place(probe_time))
+    fact_columns = [name for name in facts.columns if name not in keys]
     instants = (
         union_all(
-            facts.select(*keys, F.col(fact_time).alias(probe_time), F.struct(fact_time, *others).alias("_fact")),
-            probes.select(*keys, probe_time, F.lit(True).alias("_asked")),
+            facts.select(*keys, place(fact_time), F.struct(*fact_columns).alias("_fact")),
+            placed_probes.select(*keys, "_place", F.lit(True).alias("_asked")),
         )
-        .groupBy(*keys, probe_time)
+        .groupBy(*keys, "_place")
         .agg(F.min("_fact").alias("_fact"), F.max("_asked").alias("_asked"))
     )
-    answers = running_max(instants, keys, probe_time, block_of(probe_time), F.col("_fact"), "_newest")
-    answers = answers.where("_asked").select(*keys, probe_time, "_newest.*")
-    return probes.join(answers, [*keys, probe_time], "left")
+    placed_fact = F.when(F.isnotnull("_fact"), F.struct("_place", "_fact"))
+    answers = running_max(instants, keys, "_place", floor_to("_place", DAY * MICROS), placed_fact, "_nearest")
+    answers = answers.where("_asked").select(*keys, "_place", "_nearest._fact.*")
+    return join_lookup(placed_probes, answers, [*keys, "_place"], "left").drop("_place")
 
 
 def span_edges(spans: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from linewatch.functions.columns import or_zero, wide
 from linewatch.functions.listings import uptime_seconds
 from linewatch.functions.text import null_if_empty
-from linewatch.functions.times import DAY, MICROS, add_seconds, day_of, epoch_micros, floor_to, seconds_between
+from linewatch.functions.times import MICROS, add_seconds, day_of, epoch_micros, seconds_between
 from linewatch.network import ROUTER, ROUTER_LOGIN, ROUTER_POLL
 from linewatch.operators.keyed import join_lookup, top_per_key, union_all
 from linewatch.operators.ordered import as_of_join, crowding_changes, span_edges
@@ -55,20 +55,11 @@ def online_spans(timeline: DataFrame, *aggregates: Column) -> DataFrame:
 
 
 def outages(timeline: DataFrame) -> DataFrame:
-    """Every drop with the login's return, on any router: an as-of join that runs backwards in time."""
+    """Every drop with the login's next sighting, on any router."""
     flagged = checkpointed(with_drop_flag(timeline).select(*ROUTER_POLL, "login", "vlan", "next_ts", "dropped"))
-    drops = flagged.where("dropped").select(
-        *ROUTER_LOGIN, F.col("next_ts").alias("dropped_at"), "vlan", (-epoch_micros("next_ts")).alias("drop_countdown")
-    )
-    returns = flagged.select(
-        "login",
-        (-epoch_micros("poll_ts")).alias("return_countdown"),
-        F.col("poll_ts").alias("returned_at"),
-        F.col("device").alias("returned_device"),
-    )
-    matched = as_of_join(
-        drops, returns, ["login"], "drop_countdown", "return_countdown", lambda time: floor_to(time, DAY * MICROS)
-    )
+    drops = flagged.where("dropped").selectExpr(*ROUTER_LOGIN, "next_ts as dropped_at", "vlan")
+    sightings = flagged.selectExpr("login", "poll_ts as returned_at", "device as returned_device")
+    matched = as_of_join(drops, sightings, ["login"], "dropped_at", "returned_at", forward=True)
     outage = seconds_between("dropped_at", "returned_at").alias("outage_s")
     return matched.select(*ROUTER_LOGIN, "dropped_at", "vlan", "returned_at", "returned_device", outage)
 

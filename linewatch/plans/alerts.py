@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewatch.operators import alerts
-from linewatch.operators.alerts import DEFAULT_BASE_URL, DEFAULT_DESTINATION
+from linewatch.operators.alerts import DEFAULT_BASE_URL, DEFAULT_DESTINATION, LOOKBACK_S
 from linewatch.operators.sessions import session_polls
 from linewatch.plans import inputs
 from linewatch.scratch import checkpointed, folder_or_new
@@ -36,10 +36,10 @@ def alert_payloads(
     return publish(payloads, folder_or_new(spark, target), PAYLOADS)
 
 
-def alert_context(spark: SparkSession, source: str) -> DataFrame:
-    """Each alert with the last hour of samples of the item that fired."""
+def alert_context(spark: SparkSession, source: str, lookback_s: int = LOOKBACK_S) -> DataFrame:
+    """Each alert with the samples that its item took just before, by default in the last hour."""
     tables = Telemetry(spark, source)
-    return alerts.last_hour_samples(_fired(tables.alerts), tables.history)
+    return alerts.preceding_samples(_fired(tables.alerts), tables.history, lookback_s)
 
 
 def alert_chart_series(spark: SparkSession, source: str) -> DataFrame:

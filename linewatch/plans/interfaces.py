@@ -22,7 +22,7 @@ from linewatch.operators.snmp import last_answers, snmp_varbinds, walked_varbind
 from linewatch.plans.inputs import newest_lines
 from linewatch.scratch import checkpointed, folder_or_new
 from linewatch.sources.database import Table, ensure_tables
-from linewatch.sources.exports import export_descriptions
+from linewatch.sources.exports import export_descriptions, read_descriptions
 from linewatch.sources.telemetry import Telemetry
 
 ALIAS_HISTORY = Table(
@@ -64,6 +64,11 @@ def description_export(spark: SparkSession, source: str, target: str | None = No
     return descriptions
 
 
+def description_import(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the files that `description_export` wrote, with any edits made since, into a lookup table."""
+    return read_descriptions(spark, folder)
+
+
 def description_drift(spark: SparkSession, source: str) -> DataFrame:
     """Where the operators' newest file and the router's newest aliases disagree, so VLANs get wrong labels."""
     tables = Telemetry(spark, source)

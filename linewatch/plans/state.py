@@ -2,7 +2,7 @@
 
 They all work on the same tables and can share one `target`. A new state starts from the source's
 `stored_sessions`. The newest poll applied to each router is published with both lists, so a rerun
-or a restart applies no poll twice.
+or a restart applies no poll twice. A poll that turns up after a newer one was applied is passed over.
 """
 
 from collections.abc import Sequence

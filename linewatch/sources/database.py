@@ -16,9 +16,9 @@ from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linewatch.sources.files import Files
@@ -57,9 +57,8 @@ class Database:
         if not folders:
             return empty_table(self.spark, table.schema)
         base = f"{self.location}/{table.name}"
-        schema = StructType.fromDDL(table.schema)
-        reader = self.spark.read.schema(schema).option("basePath", base)
-        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).selectExpr(*schema.names)
+        reader = self.spark.read.schema(table.schema).option("basePath", base)
+        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).selectExpr(*_column_types(table.schema))
 
     @contextmanager
     def change(self, batch_id: int | None = None) -> Iterator["Change"]:
@@ -138,7 +137,7 @@ class Change:
         self.create(table)
         folder = f"change={self.version:08d}-{uuid.uuid4().hex[:12]}{suffix}"
         path = f"{self._database.location}/{table.name}/{folder}"
-        rows = rows.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(table.schema)))
+        rows = rows.selectExpr(*_casts(table.schema))
         if table.divided_by:
             # Rebalancing splits a large day over many tasks, where repartitioning would give it to one.
             rows.hint("rebalance", *table.divided_by).write.partitionBy(*table.divided_by).parquet(path)
@@ -178,8 +177,7 @@ def publish(rows: DataFrame, location: str, table: Table) -> DataFrame:
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that lets the optimizer drop joins and unions with it."""
-    nulls = [f"cast(null as {field.dataType.simpleString()}) as {field.name}" for field in StructType.fromDDL(schema)]
-    return spark.range(1).selectExpr(*nulls).limit(0)
+    return spark.range(1).selectExpr(*_casts(schema, "null")).limit(0)
 
 
 def days_in(rows: DataFrame) -> list[date]:
@@ -187,6 +185,16 @@ def days_in(rows: DataFrame) -> list[date]:
     return sorted(row.day for row in rows.select("day").distinct().collect())
 
 
+@cache
+def _column_types(schema: str) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+
+
+def _casts(schema: str, value: str | None = None) -> list[str]:
+    """For each column of `schema`, an expression that casts `value`, or else the column of that name."""
+    return [f"cast({value or name} as {kind}) as {name}" for name, kind in _column_types(schema).items()]
+
+
 def _day_folder(folder: str) -> str:
     """The `day=` part of a folder's path; '' in a table that isn't divided."""
     return folder.partition("/")[2]

@@ -11,7 +11,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from linewatch.functions.times import day_of
 from linewatch.sources.database import Database, days_in, empty_table
@@ -38,6 +37,7 @@ SCHEMAS = {
     "whois_lines": "lookup_key string, line_no int, line string",
     "alerts": "alert_id bigint, alert_ts timestamp_ntz, message string, title string, chat_id string",
 }
+POLL_TABLES = ("captures", "capture_lines", "varbinds")
 
 
 def _table(name: str) -> property:
@@ -68,11 +68,10 @@ class Telemetry:
         return Telemetry(self.spark, self.folder, days_in(polls.select(day_of("poll_ts").alias("day"))))
 
     def read(self, name: str) -> DataFrame:
-        schema = StructType.fromDDL(SCHEMAS[name])
-        days = self._poll_days if "poll_ts" in schema.names else None
+        days = self._poll_days if name in POLL_TABLES else None
         if name in self._published.tables:
             return self._published.read(name, days).drop("day")
-        rows = self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
         if days is not None:
             rows = rows.where((F.col("day") if "day" in rows.columns else day_of("poll_ts")).isin(list(days)))
         return rows.drop("day")

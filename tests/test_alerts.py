@@ -46,6 +46,7 @@ def test_the_last_hour_includes_both_ends(spark, source):
     network.alert(hour(1.5), "Item ID: 1")
     context = rows_of(alerts.alert_context(spark, network.write(source)), "clock", "value")
     assert context == [(START_CLOCK + 1800, 2), (START_CLOCK + 5400, 3), (START_CLOCK + 5400, 5)]
+    assert rows_of(alerts.alert_context(spark, source, lookback_s=3601), "value") == [(1,), (2,), (3,), (5,)]
     series = rows_of(alerts.alert_chart_series(spark, source), "slot", "samples", "shown_value")
     assert series == [(0, 1, 2.0), *((slot, 0, 2.0) for slot in range(1, 11)), (11, 2, 4.0)]
 

@@ -2,9 +2,8 @@ import csv
 from pathlib import Path
 
 from linewatch.network import Oid
-from linewatch.plans.interfaces import description_export
+from linewatch.plans.interfaces import description_export, description_import
 from linewatch.plans.sessions import session_csv_export
-from linewatch.sources.exports import read_descriptions
 from tests.compare import rows_of
 from tests.network import Network, hour
 
@@ -48,4 +47,4 @@ def test_description_files_follow_the_newest_good_walk(spark, source, target):
 
     assert device_file(target, "changed").read_text("utf-8") == "9 = São João\n10 = first\n10 = a = b\n"
     entries = [("changed", "10", "a = b"), ("changed", "9", "São João"), ("failing", "1", "old")]
-    assert rows_of(read_descriptions(spark, target)) == entries
+    assert rows_of(description_import(spark, target)) == entries

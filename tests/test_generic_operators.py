@@ -75,16 +75,18 @@ def test_rows_are_numbered_across_blocks(table):
     assert rows_of(ordered.number_rows(lines, ["device"])) == numbered
 
 
-def test_as_of_join_finds_the_newest_fact_by_then(table, series, series_table):
-    probes = [(key, asked) for key in (*series, "unknown") for asked in [*range(-1, 950, 7), 6, 6]]
-    joined = ordered.as_of_join(
-        table("key string, asked int", probes), series_table, ["key"], "asked", "t", lambda time: floor_to(time, 40)
-    )
-    expected = [
-        (key, asked, *max((row for row in series.get(key, []) if row[0] <= asked), default=(None, None)))
-        for key, asked in probes
-    ]
-    assert rows_of(joined) == in_order(expected)
+@pytest.mark.parametrize("forward", [False, True])
+def test_as_of_join_finds_the_nearest_fact(table, series, forward):
+    facts = [(key, hour(t), value + tie) for key, rows in series.items() for t, value in rows for tie in (1, 0)]
+    probes = [(key, hour(asked)) for key in (*series, "unknown") for asked in [*range(-1, 950, 7), 6, 6]]
+
+    def nearest(key, asked) -> tuple:
+        usable = [fact[1:] for fact in facts if fact[0] == key and (fact[1] >= asked if forward else fact[1] <= asked)]
+        return min(usable, key=lambda fact: (abs(fact[0] - asked), fact[1]), default=(None, None))
+
+    tables = table("key string, asked timestamp_ntz", probes), table("key string, t timestamp_ntz, value int", facts)
+    joined = ordered.as_of_join(*tables, ["key"], "asked", "t", forward)
+    assert rows_of(joined) == in_order((*probe, *nearest(*probe)) for probe in probes)
 
 
 def test_spans_that_only_touch_are_not_crowded(table):
