@@ -1,17 +1,17 @@
 """Clusters of subscribers by the time of day at which they download."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.util import inheritable_thread_target
 
 from linewatch.functions.columns import wide
 from linewatch.functions.times import DAY
 from linewatch.network import SUBSCRIBER
 from linewatch.scratch import checkpointed
+from linewatch.session import side_by_side
 
 SLOTS = 8
 CENTRES_SCHEMA = "cluster int, centre array<double>, subscribers bigint"
@@ -48,7 +48,7 @@ def assign_clusters(profiles: DataFrame, centres: DataFrame) -> DataFrame:
 
 
 def _best_k_means(profiles: DataFrame, clusters: int, restarts: int) -> list[list[float]]:
-    """The centres of the best of several k-means runs, which share the cluster as parallel jobs.
+    """The centres of the best of several k-means runs.
 
     Seeding depends on the layout of the rows, so they are laid out by their number and keys alone.
     """
@@ -58,9 +58,8 @@ def _best_k_means(profiles: DataFrame, clusters: int, restarts: int) -> list[lis
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=100, tol=1e-6).fit(points)
 
-    with ThreadPoolExecutor(restarts) as pool:
-        runs = [pool.submit(inheritable_thread_target(profiles.sparkSession)(fit), seed) for seed in range(restarts)]
-    best = min((run.result() for run in runs), key=lambda model: float(f"{model.summary.trainingCost:.9e}"))
+    runs = side_by_side(profiles.sparkSession, *(partial(fit, seed) for seed in range(restarts)))
+    best = min(runs, key=lambda model: float(f"{model.summary.trainingCost:.9e}"))
     return [centre.tolist() for centre in best.clusterCenters()]
 
 

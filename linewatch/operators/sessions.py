@@ -94,6 +94,11 @@ def online_sessions(assembled: DataFrame) -> DataFrame:
     return assembled.withColumns({"vlan": digits_as_int("vlan"), "connection_time": age})
 
 
+def huawei_sessions(assembled: DataFrame) -> DataFrame:
+    """Assembled Huawei sessions in the shape that both vendors share."""
+    return _in_common_shape(online_sessions(assembled), HUAWEI, "snmp_index")
+
+
 def terse_sessions(lines: DataFrame) -> DataFrame:
     """One session per non-blank line of a MikroTik `key=value` listing; `vlan` holds the interface."""
     listed = lines.where(strip_space("line") != "").withColumn("pairs", opaque(listed_pairs("line")))
@@ -125,7 +130,7 @@ def reported_sessions(captures: DataFrame, output: DataFrame, vendor: str) -> Da
     `output` is the varbinds for Huawei and the lines for MikroTik. Repeated lines stay.
     """
     if vendor == HUAWEI:
-        return _in_common_shape(online_sessions(assemble_sessions(output)), vendor, "snmp_index")
+        return huawei_sessions(assemble_sessions(output))
     return _in_common_shape(listed_sessions(captures, output), vendor, "line_no")
 
 

@@ -62,8 +62,7 @@ def history_validation(spark: SparkSession, source: str, target: str | None = No
     tables = Telemetry(spark, source)
     judged = written(judge_samples(tables.history, tables.items, tables.hosts))
     with Database(spark, folder_or_new(spark, target)).change() as change:
-        change.replace(CLEAN, judged.where("verdict = 'clean'"))
-        change.replace(QUARANTINE, judged.where("verdict != 'clean'"))
+        change.replace_all({CLEAN: judged.where("verdict = 'clean'"), QUARANTINE: judged.where("verdict != 'clean'")})
     return verdict_counts(judged)
 
 

@@ -40,7 +40,8 @@ def mikrotik_session_history(spark: SparkSession, source: str, drop_unnamed: boo
 def session_csv_export(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write each Huawei router's current sessions as CSV, and return the files as read back."""
     tables, folder = Telemetry(spark, source), folder_or_new(spark, target)
-    export_newest_sessions(tables, session_polls(tables.captures, [HUAWEI]), folder)
+    newest = checkpointed(newest_polls(session_polls(tables.captures, [HUAWEI])))
+    export_sessions_csv(assemble_sessions(of_polls(tables.during(newest).varbinds, newest)), newest, folder)
     return read_sessions_csv(spark, folder)
 
 
@@ -78,11 +79,5 @@ def active_address_load(spark: SparkSession, source: str, target: str | None = N
     return database.read(ACTIVE_ADDRESSES)
 
 
-def export_newest_sessions(tables: Telemetry, polls: DataFrame, folder: str) -> None:
-    """Replace the CSV of every device in the good Huawei `polls` by the sessions of its newest one."""
-    newest = checkpointed(newest_polls(polls))
-    export_sessions_csv(assemble_sessions(of_polls(tables.during(newest).varbinds, newest)), newest, folder)
-
-
 def _sessions_and_polls(tables: Telemetry, vendor: str) -> tuple[DataFrame, DataFrame]:
     return inputs.all_sessions(tables, vendor), session_polls(tables.captures, [vendor])

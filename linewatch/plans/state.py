@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 from linewatch.functions.text import or_empty
 from linewatch.network import HUAWEI, MIKROTIK, ROUTER, VENDORS
 from linewatch.operators import reconcile
-from linewatch.operators.captures import newest_polls
+from linewatch.operators.captures import newest_polls, of_polls
 from linewatch.operators.keyed import union_all
 from linewatch.operators.reconcile import SessionState
-from linewatch.operators.sessions import session_polls
+from linewatch.operators.sessions import assemble_sessions, huawei_sessions, session_polls
 from linewatch.plans import inputs
-from linewatch.plans.sessions import export_newest_sessions
 from linewatch.scratch import checkpointed, folder_or_new
+from linewatch.session import side_by_side
 from linewatch.sources.database import Change, Database, Table, ensure_tables
+from linewatch.sources.exports import export_sessions_csv
 from linewatch.sources.telemetry import Telemetry
 
 # `row_id` orders a router's rows: it is the id of an imported row or a session's place in its poll.
@@ -47,15 +48,18 @@ def session_sync_huawei(spark: SparkSession, source: str, target: str | None = N
     tables = Telemetry(spark, source)
     database = _open_state(tables, target)
     polls = _unapplied(session_polls(tables.captures, [HUAWEI]), database)
-    online = database.read(ONLINE)
-    sessions = _sessions(tables, polls, [HUAWEI])
+    assembled = checkpointed(assemble_sessions(of_polls(tables.during(polls).varbinds, polls)))
+    online, sessions, newest = database.read(ONLINE), huawei_sessions(assembled), newest_polls(polls)
     departures = reconcile.departures_by_index(sessions, polls, online)
     session_only = dict.fromkeys(["row_id", "snmp_index", "ip_address", "connection_time"], F.lit(None))
-    export_newest_sessions(tables, polls, f"{database.location}/sessions_csv")
     with database.change() as change:
-        change.replace(ONLINE, reconcile.online_list(online, sessions, polls))
-        change.append(OFFLINE, departures.withColumns(session_only))
-        _mark_applied(change, database, polls)
+        side_by_side(
+            spark,
+            lambda: export_sessions_csv(of_polls(assembled, newest), newest, f"{database.location}/sessions_csv"),
+            lambda: change.replace(ONLINE, reconcile.online_list(online, sessions, polls)),
+            lambda: change.append(OFFLINE, departures.withColumns(session_only)),
+            lambda: _mark_applied(change, database, polls),
+        )
     return vendor_view(read_state(database), HUAWEI)
 
 
@@ -125,8 +129,7 @@ def read_state(database: Database) -> SessionState:
 
 
 def write_state(change: Change, state: SessionState) -> None:
-    change.replace(ONLINE, state.online)
-    change.replace(OFFLINE, state.offline)
+    change.replace_all({ONLINE: state.online, OFFLINE: state.offline})
 
 
 def vendor_view(state: SessionState, vendor: str) -> DataFrame:

@@ -1,8 +1,10 @@
-"""A Spark session with the settings that suit these jobs."""
+"""Starting a Spark session with the settings that suit these jobs, and sharing it between actions."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
+from pyspark.util import inheritable_thread_target
 
 # No result depends on these settings; they only decide how well a job copes with size and skew.
 RECOMMENDED_SETTINGS = {
@@ -22,3 +24,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def side_by_side[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run independent Spark actions at once, so that one's small stages don't leave the cluster idle.
+
+    All have ended by the time this returns their results or raises the first one's error.
+    """
+    with ThreadPoolExecutor() as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [run.result() for run in runs]

@@ -16,11 +16,12 @@ from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from linewatch.session import side_by_side
 from linewatch.sources.files import Files
 
 APPENDS_BEFORE_MERGE = 32
@@ -113,6 +114,10 @@ class Change:
     def replace(self, table: Table, rows: DataFrame) -> None:
         self._written[table.name] = self._write(table, rows, replacing=self.folders.get(table.name, []))
 
+    def replace_all(self, contents: Mapping[Table, DataFrame]) -> None:
+        """Replace several tables, writing them at the same time."""
+        side_by_side(self._database.spark, *(partial(self.replace, table, rows) for table, rows in contents.items()))
+
     def replace_days(self, table: Table, rows: DataFrame, days: Collection[date]) -> None:
         """Make `rows` the whole content of `days`; a day without rows becomes empty."""
         self._written[table.name] = self._write(table, rows, replacing=_of_days(self.folders[table.name], days))
@@ -162,8 +167,7 @@ def ensure_tables(
         with database.change() as change:
             for table in missing:
                 change.create(table)
-                if initial_rows and table in initial_rows:
-                    change.append(table, initial_rows[table])
+            change.replace_all({table: rows for table, rows in (initial_rows or {}).items() if table in missing})
     return database
 
 

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from linewatch.functions.text import or_empty
 from linewatch.operators.interfaces import description_entries
-from linewatch.operators.keyed import union_all
+from linewatch.operators.keyed import spread, union_all, with_group_totals
 from linewatch.scratch import checkpointed
 
 CSV_FIELDS = ["snmp_index", "login", "ip_address", "vlan", "connection_time"]
 SESSION_CSV_SCHEMA = "snmp_index int, login string, ip_address string, vlan string, connection_time string"
+RECORDS_PER_FILE = 20_000
 
 # RFC 4180: quotes are doubled, and spaces and backslashes are data.
 CSV_DIALECT = {
@@ -24,8 +25,10 @@ CSV_DIALECT = {
 
 def export_sessions_csv(sessions: DataFrame, devices: DataFrame, folder: str) -> None:
     """Replace the headerless CSV of each of `devices` by its `sessions`. A large device gets several files."""
-    records = sessions.select("device", F.to_csv(F.struct(*CSV_FIELDS), CSV_DIALECT).alias("file_line"))
-    _replace_device_folders(_with_every_device(checkpointed(records), devices).hint("rebalance", "device"), folder)
+    records = checkpointed(sessions.select("device", F.to_csv(F.struct(*CSV_FIELDS), CSV_DIALECT).alias("file_line")))
+    sized = with_group_totals(records, ["device"], F.ceil(F.count("*") / RECORDS_PER_FILE).alias("files"))
+    lines = _with_every_device(sized.withColumn("file", F.pmod(F.xxhash64("file_line"), "files")), devices)
+    _replace_device_folders(spread(lines, "device", "file"), folder)
 
 
 def read_sessions_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,9 +41,7 @@ def read_sessions_csv(spark: SparkSession, folder: str) -> DataFrame:
 def export_descriptions(descriptions: DataFrame, devices: DataFrame, folder: str) -> None:
     """Replace the `index = text` file of each of `devices` by its `file_line`s, in `line_no` order."""
     lines = _with_every_device(descriptions.select("device", "line_no", "file_line"), devices)
-    # The cost is per file, so all cores take part however few bytes there are.
-    tasks = lines.sparkSession.sparkContext.defaultParallelism
-    _replace_device_folders(lines.repartition(tasks, "device").sortWithinPartitions("device", "line_no"), folder)
+    _replace_device_folders(spread(lines, "device").sortWithinPartitions("device", "line_no"), folder)
 
 
 def read_descriptions(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,6 +35,15 @@ def test_csv_of_a_polled_device_is_replaced_even_by_nothing(spark, source, targe
     assert rows_of(exported, "device", "login") == [("changed", "bia"), ("silent", "ana")]
 
 
+def test_a_large_device_is_written_by_several_tasks(spark, source, target, monkeypatch):
+    monkeypatch.setattr("linewatch.sources.exports.RECORDS_PER_FILE", 10)
+    network = Network()
+    network.huawei_poll("h", hour(1), {index: f"u{index}" for index in range(100)})
+    exported = session_csv_export(spark, network.write(source), target)
+    assert rows_of(exported, "snmp_index") == [(index,) for index in range(100)]
+    assert len(exported.inputFiles()) > 1
+
+
 def test_description_files_follow_the_newest_good_walk(spark, source, target):
     first, second = Network(), Network()
     for device in ("changed", "emptied", "failing"):
