@@ -8,8 +8,8 @@ from linewatch.network import ROUTER
 
 # 2^14 registers: at most 16 KB per sketch, for a standard error of 0.8%.
 HLL_PRECISION = 14
-# A rank error of at most 0.05%.
-QUANTILE_ACCURACY = 2_000
+# About 100 KB per sketch at most, for a rank error below 0.1%.
+KLL_SIZE = 4_096
 QUANTILES = {"p50_bps": 0.5, "p95_bps": 0.95, "p99_bps": 0.99}
 
 
@@ -33,13 +33,16 @@ def distinct_login_estimates(sketches: DataFrame) -> DataFrame:
 
 
 def daily_rate_quantiles(downloads: DataFrame) -> DataFrame:
-    """Estimated quantiles of the download readings per host and day; a null host stands for all hosts."""
-    estimates = F.percentile_approx("download_bps", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    """Estimated quantiles of the download readings per host and day; a null host stands for all hosts.
+
+    A KLL sketch keeps all 64 bits of a reading, where `percentile_approx` would round it to a double.
+    """
+    estimates = [F.kll_sketch_get_quantile_bigint("sketch", F.lit(q)).alias(name) for name, q in QUANTILES.items()]
     return (
         downloads.select("host", clock_day("clock").alias("day"), "download_bps")
         .groupingSets([["host", "day"], ["day"]], "host", "day")
-        .agg(F.count("*").alias("readings"), estimates.alias("estimates"))
-        .select("host", "day", "readings", *(F.col("estimates")[i].alias(name) for i, name in enumerate(QUANTILES)))
+        .agg(F.count("*").alias("readings"), F.kll_sketch_agg_bigint("download_bps", KLL_SIZE).alias("sketch"))
+        .select("host", "day", "readings", *estimates)
     )
 
 

@@ -12,12 +12,12 @@ def read_table(spark: SparkSession, target: str, table: str) -> DataFrame:
 
 
 def compact_tables(spark: SparkSession, target: str) -> DataFrame:
-    """Rewrite a target's tables into few files, and list the folders that are no longer read.
+    """Rewrite a target's tables into few files, and list the paths that are no longer read.
 
-    Nothing is deleted: the folders can go once no reader has an older version open.
+    Nothing is deleted: those paths can go once no reader has an older version open.
     """
     database = Database(spark, target)
     with database.change() as change:
         for name, table in database.tables.items():
             change.merge(table, database.folders[name])
-    return spark.createDataFrame(pa.table({"unused_folder": pa.array(database.unused_folders(), pa.string())}))
+    return spark.createDataFrame(pa.table({"unused_path": pa.array(database.unused_paths(), pa.string())}))

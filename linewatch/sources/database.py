@@ -44,8 +44,9 @@ class Database:
         self.spark = spark
         self.location = str(location).rstrip("/")
         self.files = Files(spark, self.location)
-        markers = [name for name in self.files.names(f"{self.location}/_versions") if name.endswith(".json")]
-        self._follow(json.loads(self.files.read_text(f"{self.location}/_versions/{markers[-1]}")) if markers else {})
+        self._markers = f"{self.location}/_versions"
+        newest = max(self.files.names(self._markers), default="")
+        self._follow(json.loads(self.files.read_text(f"{self._markers}/{newest}")) if newest.endswith(".json") else {})
 
     def read(self, table: Table | str, days: Collection[date] | None = None) -> DataFrame:
         """The rows of a table, given itself or by name; of a divided table only some `days`, if any are given."""
@@ -77,12 +78,12 @@ class Database:
                 for name, table in change.tables.items()
             },
         }
-        self.files.create_text(f"{self.location}/_versions/{change.version:08d}.json", json.dumps(marker))
+        self.files.create_text(f"{self._markers}/{change.version:08d}.json", json.dumps(marker))
         self._follow(marker)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of earlier or abandoned changes that this version doesn't read."""
-        unused = []
+    def unused_paths(self) -> list[str]:
+        """The files and folders of earlier or abandoned changes that this version doesn't read."""
+        unused = [f"{self._markers}/{name}" for name in self.files.names(self._markers) if name < f"{self.version:08d}"]
         for name, folders in self.folders.items():
             base = f"{self.location}/{name}"
             past = {f for f in self.files.names(base) if "change=" < f < f"change={self.version + 1:08d}"}

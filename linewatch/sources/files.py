@@ -30,7 +30,7 @@ class Files:
 
     def create_text(self, path: str, text: str) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
-        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
+        draft = self._path(self._path(path).getParent(), f".draft-{uuid.uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())

@@ -37,15 +37,19 @@ SCHEMAS = {
     "whois_lines": "lookup_key string, line_no int, line string",
     "alerts": "alert_id bigint, alert_ts timestamp_ntz, message string, title string, chat_id string",
 }
-POLL_TABLES = ("captures", "capture_lines", "varbinds")
+OUTPUT_TABLES = ("capture_lines", "varbinds")
 
 
 def _table(name: str) -> property:
-    return property(lambda self: self.read(name), doc=f"The `{name}` table, with its files listed afresh.")
+    return property(lambda self: self.read(name), doc=f"The `{name}` table.")
 
 
 class Telemetry:
-    """The tables in one source folder, with those about polls narrowed to `poll_days` if any are given."""
+    """The tables in one source folder, with those about polls narrowed to `poll_days` if any are given.
+
+    Collectors may be adding files meanwhile. So each table's files are listed once, and those of `captures`
+    before those of the output: a capture that is seen without its output would look like an empty poll.
+    """
 
     hosts = _table("hosts")
     items = _table("metric_items")
@@ -62,19 +66,18 @@ class Telemetry:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._poll_days = poll_days
+        self._listed: dict[str, DataFrame] = {}
 
     def during(self, polls: DataFrame) -> "Telemetry":
-        """The same tables, narrowed to the days on which `polls` took place."""
+        """The same tables, listed afresh and narrowed to the days on which `polls` took place."""
         return Telemetry(self.spark, self.folder, days_in(polls.select(day_of("poll_ts").alias("day"))))
 
     def read(self, name: str) -> DataFrame:
-        days = self._poll_days if name in POLL_TABLES else None
-        if name in self._published.tables:
-            return self._published.read(name, days).drop("day")
-        rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
-        if days is not None:
-            rows = rows.where((F.col("day") if "day" in rows.columns else day_of("poll_ts")).isin(list(days)))
-        return rows.drop("day")
+        if name in OUTPUT_TABLES:
+            self.read("captures")
+        if name not in self._listed:
+            self._listed[name] = self._open(name).drop("day")
+        return self._listed[name]
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A `<name>.parquet` table as a stream of its files, oldest first."""
@@ -99,6 +102,15 @@ class Telemetry:
     def _published(self) -> Database:
         return Database(self.spark, self.folder)
 
+    def _open(self, name: str) -> DataFrame:
+        days = self._poll_days if name in ("captures", *OUTPUT_TABLES) else None
+        if name in self._published.tables:
+            return self._published.read(name, days)
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        if days is None:
+            return rows
+        return rows.where((F.col("day") if "day" in rows.columns else day_of("poll_ts")).isin(list(days)))
+
     def _read_if_present(self, name: str) -> DataFrame:
         is_present = self._published.files.exists(f"{self.folder}/{name}.parquet")
         return self.read(name) if is_present else empty_table(self.spark, SCHEMAS[name])

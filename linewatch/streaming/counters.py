@@ -81,7 +81,9 @@ def stream_vlan_registry(
 
     def apply(batch: DataFrame, change: Change) -> None:
         counters = session_counters(_new_varbinds(batch, Oid.VLAN_SESSIONS, tables, database, change))
-        change.replace(REGISTRY, update_registry(database.read(REGISTRY), counters, tables.allow_list))
+        change.replace(
+            REGISTRY, update_registry(database.read(REGISTRY), counters, Telemetry(spark, source).allow_list)
+        )
 
     apply_batches(tables.stream("captures", files_per_batch), database, apply, every)
     return database.read(REGISTRY).drop("counted_at")

@@ -38,17 +38,16 @@ def stream_traffic_summary(
 
     The state is one row per item. Subscribers with a new sample are pivoted again from all their items.
     """
-    tables = Telemetry(spark, source)
     database = ensure_tables(spark, folder_or_new(spark, target), [CURRENT_VALUES, SUMMARY])
 
     def apply(batch: DataFrame, change: Change) -> None:
-        labels, arrived = checkpointed(item_labels(tables)), checkpointed(current_values(batch))
+        labels, arrived = checkpointed(item_labels(Telemetry(spark, source))), checkpointed(current_values(batch))
         change.replace(CURRENT_VALUES, current_values(union_all(database.read(CURRENT_VALUES), arrived)))
         touched = labels.join(arrived, "itemid", "left_semi").select(*SUBSCRIBER)
         fresh = traffic_summary(change.written(CURRENT_VALUES), labels.join(touched, SUBSCRIBER, "left_semi"))
         change.replace(SUMMARY, upsert_by_key(database.read(SUMMARY), checkpointed(fresh), SUBSCRIBER))
 
-    apply_batches(tables.stream("metric_history", files_per_batch), database, apply, every)
+    apply_batches(Telemetry(spark, source).stream("metric_history", files_per_batch), database, apply, every)
     summary = database.read(SUMMARY)
     return summary.select(*SUBSCRIBER, *(name for name in summary.columns if name not in SUBSCRIBER))
 
@@ -64,11 +63,11 @@ def stream_host_rate_windows(
 
     A sample is added to its windows' exact totals once: the samples counted so far tell a repeat.
     """
-    tables = Telemetry(spark, source)
     database = ensure_tables(spark, folder_or_new(spark, target), [COUNTED, WINDOWS])
 
     def apply(batch: DataFrame, change: Change) -> None:
-        hosts = item_labels(tables).where("metric = 'download_bps'").select("itemid", "host").distinct()
+        labels = item_labels(Telemetry(spark, source))
+        hosts = labels.where("metric = 'download_bps'").select("itemid", "host").distinct()
         arrived = checkpointed(join_lookup(batch, hosts, ["itemid"]).distinct().withColumn("day", clock_day("clock")))
         change.append(COUNTED, arrived.join(database.read(COUNTED, days_in(arrived)), SAMPLE, "left_anti"))
         additions = checkpointed(window_totals(change.written(COUNTED)))
@@ -76,7 +75,7 @@ def stream_host_rate_windows(
         windows = union_all(database.read(WINDOWS, days), additions).groupBy("host", "window_start", "day")
         change.replace_days(WINDOWS, _add_up(windows), days)
 
-    apply_batches(tables.stream("metric_history", files_per_batch), database, apply, every)
+    apply_batches(Telemetry(spark, source).stream("metric_history", files_per_batch), database, apply, every)
     windows = database.read(WINDOWS)
     return windows.selectExpr("host", "window_start", "samples", "double(total_bps) / samples as mean_bps", "peak_bps")
 

@@ -38,9 +38,10 @@ def add_file(folder: str | Path, table: str, rows: Iterable[tuple]) -> None:
     directory = Path(folder) / f"{table}.parquet"
     directory.mkdir(parents=True, exist_ok=True)
     number = len(list(directory.iterdir()))
-    path = directory / f"part-{number:04d}.parquet"
-    pq.write_table(arrow_table(SCHEMAS[table], rows), path)
-    os.utime(path, (time.time() + number, time.time() + number))
+    hidden = directory / ".unfinished"
+    pq.write_table(arrow_table(SCHEMAS[table], rows), hidden)
+    os.utime(hidden, (time.time() + number, time.time() + number))
+    hidden.rename(directory / f"part-{number:04d}.parquet")
 
 
 class Network:
@@ -50,9 +51,9 @@ class Network:
         self.rows: dict[str, list[tuple]] = {name: [] for name in SCHEMAS}
 
     def write(self, folder: str | Path, without: Iterable[str] = ()) -> str:
-        """Add the rows to the tables in `folder`; those named in `without` are only created."""
-        for table, rows in self.rows.items():
-            add_file(folder, table, [] if table in without else rows)
+        """Add the rows to the tables in `folder`, captures last; tables named in `without` are only created."""
+        for table in sorted(self.rows, key=lambda name: name == "captures"):
+            add_file(folder, table, [] if table in without else self.rows[table])
         return str(folder)
 
     def capture(self, device, at, kind, target="", ok=True, landed=None) -> None:

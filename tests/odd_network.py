@@ -31,7 +31,7 @@ VLAN_INDEXES = ["1.0.100", "2.0.100", "2.0.200", "3.0.0100", "3.0.1234567890"]
 POWERS = [
     "-2800", "-2701", "-2700", "-2600", "-2500", "-1200", "-1200", "-4000", "-2700.5", "+1.5", "0.5", "1,2", " 1", None
 ]
-VALUES = [0, 1, 7, 1000, 1000, 1001, 5000, 10**9, 2**63 - 1]
+VALUES = [0, 1, 7, 1000, 1000, 1001, 5000, 10**9, 2**63 - 3]
 WHOIS = [
     "AS Name", "NO_NAME", " EXAMPLE\t NET ", "owner:", "owner:  Alfa: West\r", "x-owner:Beta", "Owner: No",
     "network:Org-Name:Gamma:1", "a:network:Org-Name:Eta", "netname:\x0bDELTA", "",

@@ -39,6 +39,14 @@ def test_a_failed_change_shows_none_of_its_tables(spark, target, numbers):
     assert (values(reopened, LEFT), values(reopened, RIGHT)) == ([11], [11])
 
 
+def test_a_half_written_marker_is_ignored(spark, target, numbers):
+    Path(target, "_versions").mkdir(parents=True)
+    Path(target, "_versions", ".draft-1").write_text('{"vers')
+    assert Database(spark, target).version == 0
+    publish(numbers(11), target, LEFT)
+    assert values(Database(spark, target), LEFT) == [11]
+
+
 def test_a_reader_keeps_the_version_it_opened(spark, target, numbers):
     publish(numbers(11), target, LEFT)
     reader = Database(spark, target)
@@ -81,4 +89,5 @@ def test_compaction_keeps_the_rows_and_deletes_nothing(spark, target, numbers):
     unused = compact_tables(spark, target)
     assert rows_of(read_table(spark, target, "daily"), "n") == [(11,), (11,), (21,)]
     assert Database(spark, target).last_batch == 4
-    assert [Path(folder).exists() for (folder,) in rows_of(unused)] == [True, True]
+    paths = [Path(path) for (path,) in rows_of(unused)]
+    assert [path.parent.name for path in paths if path.exists()] == ["_versions", "_versions", "daily", "daily"]

@@ -5,14 +5,16 @@ from pathlib import Path
 
 import pytest
 
+from linewatch import cli
 from linewatch.network import Kind
 from linewatch.plans import ingest
+from linewatch.plans.interfaces import capture_health
 from linewatch.plans.sessions import mikrotik_session_history
 from linewatch.plans.traffic import traffic_summary_huawei
 from linewatch.sources.database import Database
 from linewatch.sources.jdbc import PASSWORD_VARIABLE, Connection, append_rows, scan_sql
 from linewatch.sources.telemetry import Telemetry
-from tests.compare import rows_of
+from tests.compare import in_order, rows_of
 from tests.network import START_CLOCK, Network, hour
 
 HISTORY = [(1, START_CLOCK + 3600 * n, n) for n in range(30)] + [(1, START_CLOCK, 0), (404, START_CLOCK, 2**63 - 1)]
@@ -101,6 +103,13 @@ def test_the_extract_is_a_whole_copy_that_other_jobs_can_read(spark, url, target
     assert rows_of(traffic_summary_huawei(spark, target), "subscriber", "upload_bps") == [("josé", 29)]
 
 
+def test_a_result_can_be_appended_to_a_database(spark, url, odd_source):
+    for _ in range(2):
+        cli.main(["capture_health", "--source", odd_source, "--append-to", url, "health"], spark)
+    stored = scan_sql(spark, Connection(url, {"preferTimestampNTZ": "true"}), "health")
+    assert rows_of(stored) == in_order(capture_health(spark, odd_source).collect() * 2)
+
+
 def test_a_short_copy_is_not_published(spark, url, target, monkeypatch):
     monkeypatch.setattr(ingest, "count_rows", lambda *_: 1)
     with pytest.raises(ingest.IncompleteCopy, match="metric_history"):
@@ -121,10 +130,20 @@ def test_a_source_divided_by_day_is_opened_only_for_the_days_polled(spark, sourc
     for hours in (1, 25):
         network.mikrotik_poll("m", hour(hours), ["ana"])
     flat = Telemetry(spark, network.write(f"{source}/flat"))
-    dated = flat.lines.selectExpr("*", "date(poll_ts) as day")
-    dated.write.partitionBy("day").parquet(f"{source}/capture_lines.parquet")
+    for name in ("captures", "capture_lines"):
+        dated = flat.read(name).selectExpr("*", "date(poll_ts) as day")
+        dated.write.partitionBy("day").parquet(f"{source}/{name}.parquet")
     # Not Parquet, on purpose: reading this day would fail.
     Path(source, "capture_lines.parquet", "day=2025-03-08", "broken.parquet").write_text("broken")
 
     narrowed = Telemetry(spark, source).during(flat.captures.where("day(poll_ts) = 9")).lines
     assert rows_of(narrowed) == rows_of(flat.lines.where("day(poll_ts) = 9"))
+
+
+def test_a_capture_that_lands_during_a_job_is_not_seen_without_its_output(spark, source):
+    tables = Telemetry(spark, Network().write(source))
+    assert tables.lines.isEmpty()
+    arriving = Network()
+    arriving.mikrotik_poll("m", hour(1), ["ana"])
+    arriving.write(source)
+    assert tables.captures.isEmpty()

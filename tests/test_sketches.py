@@ -6,7 +6,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from linewatch.operators.sketches import distinct_login_estimates, flooding_items, login_sketches
+from linewatch.operators.sketches import daily_rate_quantiles, distinct_login_estimates, flooding_items, login_sketches
 from linewatch.plans.history import approx_flooding_items
 from linewatch.plans.presence import approx_distinct_logins
 from linewatch.plans.traffic import approx_rate_quantiles
@@ -64,6 +64,13 @@ def test_rate_quantiles(request, spark, tables):
             assert values[low - 1] <= estimate <= values[high - 1]
 
 
+def test_rate_quantiles_of_many_large_readings_keep_all_bits(spark):
+    downloads = spark.range(1_000_000).selectExpr("'bng' as host", "0L as clock", f"{2**62} + id as download_bps")
+    for row in daily_rate_quantiles(downloads).collect():
+        assert [estimate - 2**62 for estimate in row[3:]] == pytest.approx([500_000, 950_000, 990_000], abs=5000)
+    assert daily_rate_quantiles(downloads.where(f"download_bps = {2**62 + 1}")).first().p50_bps == 2**62 + 1
+
+
 @SOURCES
 def test_flooding_items(request, spark, tables):
     source = request.getfixturevalue(tables)

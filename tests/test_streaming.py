@@ -1,6 +1,7 @@
 """Streams give the batch result however their input is cut, ordered, repeated or interrupted."""
 
 import random
+import time
 
 import pytest
 
@@ -21,6 +22,13 @@ STREAMED_TABLES = ("captures", "metric_history", "alerts")
 PIECES = 4
 
 
+def count_vlan(source: str, hours: int) -> str:
+    """Add a poll at which one VLAN has as many sessions as hours have passed."""
+    network = Network()
+    network.values("h", hour(hours), Oid.VLAN_SESSIONS, [("1.0.100", "INTEGER", str(hours))])
+    return network.write(source)
+
+
 @pytest.fixture(scope="module", params=["as they landed", "shuffled"])
 def piecewise(request, spark, pool, tmp_path_factory):
     """Every stream run over one file per batch, and restarted half way: the source and each final result."""
@@ -111,19 +119,35 @@ def test_alerts_without_a_recipient_are_kept_apart(spark, source, target):
 
 @pytest.mark.parametrize("was_published", [False, True])
 def test_an_interrupted_batch_counts_once(spark, source, target, monkeypatch, was_published):
-    def arrive(hours: int) -> str:
-        network = Network()
-        network.values("h", hour(hours), Oid.VLAN_SESSIONS, [("1.0.100", "INTEGER", str(hours))])
-        return network.write(source)
-
     def create_and_stop(*arguments, create=Files.create_text) -> None:
         if was_published:
             create(*arguments)
         raise InterruptedError("stopped by the test")
 
-    stream_vlan_registry(spark, arrive(1), target)
+    stream_vlan_registry(spark, count_vlan(source, 1), target)
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(Files, "create_text", create_and_stop)
-        stream_vlan_registry(spark, arrive(2), target)
+        stream_vlan_registry(spark, count_vlan(source, 2), target)
     assert rows_of(stream_vlan_registry(spark, source, target), "polls", "sessions") == [(2, 2)]
     assert Database(spark, target).version == 3
+
+
+def test_a_stream_with_an_interval_keeps_following_new_files(spark, source, target, pool):
+    def wait_for_batch(batch_id: int) -> None:
+        deadline = time.monotonic() + 300
+        while Database(spark, target).last_batch < batch_id:
+            assert not running.done() and time.monotonic() < deadline
+            time.sleep(0.2)
+
+    running = pool.submit(stream_vlan_registry, spark, count_vlan(source, 1), target, every="200 milliseconds")
+    try:
+        wait_for_batch(0)
+        count_vlan(source, 2)
+        wait_for_batch(1)
+        spark.streams.active[0].processAllAvailable()
+    finally:
+        while not running.done():
+            for query in spark.streams.active:
+                query.stop()
+            time.sleep(0.2)
+    assert rows_of(running.result(), "polls", "sessions") == [(2, 2)]
