@@ -1,4 +1,5 @@
 import csv
+from itertools import groupby
 from pathlib import Path
 
 from linewatch.network import Oid
@@ -44,6 +45,13 @@ def test_a_large_device_is_written_by_several_tasks(spark, source, target, monke
     assert len(exported.inputFiles()) > 1
 
 
+def test_every_description_file_is_in_walk_order(spark, sample_source, target):
+    lines = rows_of(description_export(spark, sample_source, target), "device", "line_no", "file_line")
+    assert lines
+    for device, rows in groupby(lines, key=lambda row: row[0]):
+        assert device_file(target, device).read_bytes().decode() == "".join(f"{line}\n" for _, _, line in rows)
+
+
 def test_description_files_follow_the_newest_good_walk(spark, source, target):
     first, second = Network(), Network()
     for device in ("changed", "emptied", "failing"):
