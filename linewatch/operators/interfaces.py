@@ -11,6 +11,7 @@ from linewatch.operators.keyed import join_lookup, last_per_key, union_all
 from linewatch.operators.snmp import EMPTY_STRING, text_answers
 from linewatch.operators.timelines import number_polls, unbroken_runs
 
+# What stands between the index and the text in a descriptions file.
 SEPARATOR = " = "
 INTERFACE = ["device", "if_index"]
 

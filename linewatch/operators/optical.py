@@ -1,6 +1,7 @@
 """Physical ports, the hardware entities behind them and their light levels.
 
-*Answers* are the `text_answers` of a poll's name, alias and entity walks.
+*Answers* are the `text_answers` of a poll's name, alias and entity walks. Windows over readings span one
+port, and so hold one row per poll however large the router is.
 """
 
 from pyspark.sql import Column, DataFrame, Window

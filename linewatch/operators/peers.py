@@ -7,6 +7,7 @@ from linewatch.functions.text import field, null_if_empty, squeeze_space
 from linewatch.operators.keyed import join_lookup
 from linewatch.operators.snmp import last_answers
 
+# What an AS reply says for a number without a name, and the column header that precedes its answer.
 NO_NAME = "NO_NAME"
 AS_REPLY_HEADER = "AS Name"
 # Where an address reply names its holder, best first: the marker and the colon-separated field.

@@ -210,6 +210,7 @@ def double_use(timeline: DataFrame) -> DataFrame:
 
 def online_totals(current: DataFrame) -> DataFrame:
     """Sessions and distinct logins by VLAN, router, vendor and network. The network row always exists."""
+    # A grouping id has one bit per column that is rolled up. A rollup of no rows gives none, hence `nobody`.
     levels = F.create_map(*map(F.lit, (0b000, "vlan", 0b001, "router", 0b011, "vendor", 0b111, "network")))
     nobody = current.sparkSession.range(1).select(F.lit(0).alias("sessions"))
     return (
