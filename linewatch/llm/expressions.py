@@ -30,3 +30,17 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     name = unused_name(rows)
     held = rows.withColumn(name, record)
     return held.withColumns({field: F.col(name)[field] for field in held.schema[name].dataType.names}).drop(name)
+
+
+def keeping_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Take only the rows and the `text` from an operator's result, and all other columns as they were in `docs`.
+
+    Where the text has changed, a column `n_chars` follows it.
+    """
+    result = operator(docs.select("doc_id", "text", F.struct("*").alias("given")))
+    given = F.col("given")
+    columns = {name: given[name] for name in docs.columns} | {"text": F.col("text")}
+    if "n_chars" in columns:
+        counted = F.length("text").cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.when(F.col("text") != given["text"], counted).otherwise(given["n_chars"])
+    return result.select(*(column.alias(name) for name, column in columns.items()))

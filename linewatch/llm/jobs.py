@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from linewatch.llm.byte_bpe import encode_texts
 from linewatch.llm.chat import rotate_perspectives
+from linewatch.llm.embedding_dedup import embedding_groups
+from linewatch.llm.line_dedup import dedup_lines
+from linewatch.llm.near_dedup import near_duplicate_groups
 from linewatch.llm.packing import SEQUENCE_TOKENS, cut_pieces, pack_pieces
 from linewatch.llm.pii import pseudonymise
 from linewatch.llm.quality_classifier import QualityModel, fit_quality_model, score_quality
@@ -30,6 +33,11 @@ def chat_perspectives(spark: SparkSession, source: str) -> DataFrame:
     return rotate_perspectives(read_table(spark, source, "conversations"))
 
 
+def fuzzy_line_dedup(spark: SparkSession, source: str) -> DataFrame:
+    """Every document without the lines that repeat, or nearly repeat, an earlier line of the corpus."""
+    return dedup_lines(_texts(spark, source))
+
+
 def pii_pseudonyms(spark: SparkSession, source: str) -> DataFrame:
     """Every document with its personal data replaced by pseudonyms of the same format."""
     return pseudonymise(_texts(spark, source), pseudonym_secret())
@@ -42,6 +50,11 @@ def quality_rules(spark: SparkSession, source: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rules")
 
 
+def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's group of near copies by four-word shingles, and whether it is the one to keep."""
+    return near_duplicate_groups(_texts(spark, source), shingle_words=4)
+
+
 def bpe_round_trip(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's byte-level ids, and of the bytes that they decode to."""
     encoded = encode_texts(_texts(spark, source), read_vocabulary(RANKS_FILE, tokenizer_dir), decode=True)
@@ -64,6 +77,11 @@ def packed_pieces(spark: SparkSession, source: str, tokenizer_dir: str | None =
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), docs.count())
 
 
+def embedding_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """Every vector's near copies within its label, and whether it is the one to keep."""
+    return embedding_groups(read_table(spark, source, "embeddings"))
+
+
 def token_counts(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's bytes and tokens, and whether it is longer than a training sequence."""
     counted = count_tokens(_texts(spark, source), read_vocabulary(COUNTING_TOKENIZER, tokenizer_dir))

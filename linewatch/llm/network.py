@@ -46,7 +46,8 @@ def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     """The one of least log loss. Platt's softened labels keep a few separable rows from suggesting certainty."""
     positives, negatives = labels.sum(), (1 - labels).sum()
     targets = np.where(labels == 1, (positives + 1) / (positives + 2), 1 / (negatives + 2))
-    return float(min(TEMPERATURES, key=lambda scale: np.sum(np.logaddexp(0, logits / scale) - targets * logits / scale)))
+    scaled = logits / TEMPERATURES[:, None]
+    return float(TEMPERATURES[(np.logaddexp(0, scaled) - targets * scaled).sum(axis=1).argmin()])
 
 
 def _fit(features: np.ndarray, labels: np.ndarray) -> Network:
