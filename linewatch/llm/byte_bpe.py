@@ -83,7 +83,7 @@ class RankedVocabulary:
         token_offsets, decoded = flat(tokens)
         return from_flat(token_offsets[offsets // ID.itemsize], decoded)
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+    def _encode_words(self, words: list[str]) -> pa.Array:
         pieces = pa.array(list(map(regex.compile(SPLIT_PATTERN).findall, words)), pa.list_(pa.large_binary()))
         offsets, data = flat(pieces.values)
         starts, lengths = offsets[:-1], np.diff(offsets)
@@ -94,7 +94,7 @@ class RankedVocabulary:
         self._merge(tokens, starts[whole == GAP], lengths[whole == GAP])
         is_live = tokens != GAP
         word_offsets = offsets_of(is_live)[offsets[pieces.offsets.to_numpy()]]
-        return from_flat(word_offsets, tokens[is_live].astype(ID)).to_numpy(zero_copy_only=False).tolist()
+        return from_flat(word_offsets, tokens[is_live].astype(ID))
 
     def _merge(self, tokens: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> None:
         """Merge the given stretches of `tokens` in place."""

@@ -5,7 +5,7 @@ import math
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -142,9 +142,7 @@ def load_byte_level(tokenizer: str) -> WordCache:
     Where ids follow the order of the merges, they are ranks, and `tiktoken` merges by them alike. Words with a
     special string, or from scripts in which the libraries' Unicode tables may differ, go to `tokenizers` itself.
     """
-    config, exact = json.loads(tokenizer), Tokenizer.from_str(tokenizer)
-    exact.no_padding()
-    exact.no_truncation()
+    config = json.loads(tokenizer)
     vocabulary, splitter = config["model"]["vocab"], config["pre_tokenizer"] or {}
     merged = [vocabulary["".join(pair).replace(" ", "")] for pair in config["model"].get("merges", [])]
     plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
@@ -159,8 +157,12 @@ def load_byte_level(tokenizer: str) -> WordCache:
     fast = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     is_unusual = re.compile("|".join([r"[^\x00-\u04FF]", *map(re.escape, added)])).search
 
+    @cache
+    def exact() -> Tokenizer:
+        return Tokenizer.from_str(json.dumps(json.loads(tokenizer) | {"padding": None, "truncation": None}))
+
     def encode(word: str) -> bytes:
-        ids = exact.encode(word, add_special_tokens=False).ids if is_unusual(word) else fast.encode_ordinary(word)
+        ids = exact().encode(word, add_special_tokens=False).ids if is_unusual(word) else fast.encode_ordinary(word)
         return array("I", ids).tobytes()
 
     return WordCache(lambda words: list(map(encode, words)))

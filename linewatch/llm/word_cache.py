@@ -6,11 +6,16 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from linewatch.llm.batches import flat, from_flat
+from linewatch.llm.batches import flat, from_flat, mixed
 
-# About 100 MB in each Python worker.
-CACHED_WORDS = 500_000
+# In each Python worker; this holds about a million words.
+CACHE_BYTES = 48 << 20
+SLOT_BITS = 22
+# Frequent words are met early, so a full cache stays as it is. To follow a changing corpus, it starts over after
+# missing this many times its size.
+MISSES_BEFORE_RESTART = 20
 # Token ids are stored as little-endian unsigned 32-bit integers.
 ID = np.dtype("<u4")
 
@@ -31,9 +36,9 @@ class WordCache:
     from task to task; results never depend on what it holds.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], capacity: int = CACHED_WORDS):
+    def __init__(self, encode_words: Callable[[list[str]], list[bytes] | pa.Array], capacity: int = CACHE_BYTES):
         self._encode_words, self._capacity = encode_words, capacity
-        self._known: dict[str, bytes] = {}
+        self._start_over()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The tokens of each text."""
@@ -50,18 +55,36 @@ class WordCache:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = from_flat(cuts, data).view(pa.large_string())
-        distinct = words.dictionary_encode()
-        tokens = pa.array(self._look_up(distinct.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        return words, tokens.take(distinct.indices), np.searchsorted(cuts, offsets)
-
-    def _look_up(self, words: np.ndarray) -> np.ndarray:
-        tokens = np.fromiter(map(self._known.get, words), object, len(words))
-        is_new = np.equal(tokens, None)
-        if new := words[is_new].tolist():
-            tokens[is_new] = np.fromiter(self._encode_words(new), object, len(new))
-            # Frequent words are met early, so a full cache keeps its older entries.
-            if len(self._known) + len(new) > self._capacity:
-                for _ in range(len(self._known) - self._capacity * 3 // 4):
-                    self._known.popitem()
-            self._known.update(entry for entry in zip(new, tokens[is_new]) if len(entry[0]) <= 32)
-        return tokens
+        return words, self._look_up(words, _slots(cuts, data)), np.searchsorted(cuts, offsets)
+
+    def _look_up(self, words: pa.Array, slots: np.ndarray) -> pa.Array:
+        """A slot names the first stored word that hashed to it. Any other word there is a miss, and is encoded."""
+        entries = self._entries[slots]
+        missed = np.flatnonzero(pc.not_equal(self._words.take(entries), words).to_numpy(zero_copy_only=False))
+        if not len(missed):
+            return self._tokens.take(entries)
+        new = words.take(missed).dictionary_encode()
+        new_tokens = pa.array(self._encode_words(new.dictionary.to_numpy(False).tolist()), pa.large_binary())
+        entries[missed] = len(self._words) + new.indices.to_numpy()
+        tokens = pa.concat_arrays([self._tokens, new_tokens])
+        self._missed_bytes += new.dictionary.nbytes + new_tokens.nbytes
+        if self._missed_bytes <= self._capacity:
+            self._words, self._tokens = pa.concat_arrays([self._words, new.dictionary]), tokens
+            first_in_slot = missed[self._entries[slots[missed]] == 0]
+            self._entries[slots[first_in_slot]] = entries[first_in_slot]
+        elif self._missed_bytes > MISSES_BEFORE_RESTART * self._capacity:
+            self._start_over()
+        return tokens.take(entries)
+
+    def _start_over(self) -> None:
+        self._entries, self._missed_bytes = np.zeros(1 << SLOT_BITS, np.int32), 0
+        self._words, self._tokens = pa.array([""], pa.large_string()), pa.array([b""], pa.large_binary())
+
+
+def _slots(offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """Hash each word's first and last eight bytes."""
+    eight_from = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=1)
+    starts, ends = offsets[:-1], offsets[1:]
+    surplus_bits = (8 * np.maximum(starts + 8 - ends, 0)).astype(np.uint64)
+    head, tail = (eight_from[places] << surplus_bits for places in (starts, np.maximum(starts, ends - 8)))
+    return (mixed(mixed(head) + tail) >> 64 - SLOT_BITS).astype(np.int64)
