@@ -77,4 +77,7 @@ def _option(parameter: inspect.Parameter) -> dict:
         return {**settings, "action": argparse.BooleanOptionalAction}
     if typing.get_origin(kind) is list:
         return {**settings, "type": typing.get_args(kind)[0], "nargs": "+"}
+    if type(None) in typing.get_args(parameter.annotation) and parameter.default is not None:
+        settings["help"] += '; "none" turns it off'
+        return {**settings, "type": lambda text: None if text == "none" else kind(text)}
     return {**settings, "type": kind}

@@ -1,21 +1,18 @@
 """Clusters of subscribers by the time of day at which they download."""
 
-from functools import partial
-
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linewatch.functions.columns import wide
 from linewatch.functions.times import DAY
 from linewatch.network import SUBSCRIBER
-from linewatch.scratch import checkpointed
-from linewatch.session import side_by_side
 
 SLOTS = 8
 CENTRES_SCHEMA = "cluster int, centre array<double>, subscribers bigint"
-PROFILES_PER_TASK = 200_000
+SEEDING_SUBSCRIBERS = 1_024
+MAX_PASSES = 100
+SETTLED_SHIFT = 1e-6
 
 
 def daily_profiles(downloads: DataFrame) -> DataFrame:
@@ -35,11 +32,18 @@ def daily_profiles(downloads: DataFrame) -> DataFrame:
 
 
 def learn_centres(profiles: DataFrame, clusters: int, restarts: int) -> DataFrame:
-    """The mean profile of each cluster. With no more distinct profiles than `clusters`, each is its own."""
-    centres = [row.profile for row in profiles.select("profile").distinct().take(clusters + 1)]
-    if len(centres) > clusters:
-        centres = _best_k_means(profiles, clusters, restarts)
-    return _mean_profiles(_with_nearest(profiles, dict(enumerate(sorted(centres)))))
+    """The mean profile of each cluster, by k-means over all profiles. Fewer distinct profiles give fewer clusters.
+
+    The seeds follow from a hash of the keys and the means are exact, so the layout of the rows plays no part.
+    """
+    centres = _seeds(profiles, clusters, restarts)
+    for _ in range(MAX_PASSES):
+        means = _mean_profiles(_with_nearest(profiles, dict(enumerate(centres))))
+        moved = dict(means.select("cluster", "centre").collect())
+        before, centres = centres, [moved.get(cluster, centre) for cluster, centre in enumerate(centres)]
+        if np.allclose(before, centres, rtol=0, atol=SETTLED_SHIFT):
+            break
+    return means
 
 
 def assign_clusters(profiles: DataFrame, centres: DataFrame) -> DataFrame:
@@ -47,20 +51,33 @@ def assign_clusters(profiles: DataFrame, centres: DataFrame) -> DataFrame:
     return _with_nearest(profiles, dict(centres.select("cluster", "centre").collect()))
 
 
-def _best_k_means(profiles: DataFrame, clusters: int, restarts: int) -> list[list[float]]:
-    """The centres of the best of several k-means runs.
+def _seeds(profiles: DataFrame, clusters: int, restarts: int) -> list[list[float]]:
+    """The best of several k-means++ starts, tried on the subscribers whose keys hash lowest.
 
-    Seeding depends on the layout of the rows, so they are laid out by their number and keys alone.
+    Some distinct profiles are added, as those subscribers may all be alike.
     """
-    layout = profiles.repartition(profiles.count() // PROFILES_PER_TASK + 1, *SUBSCRIBER)
-    points = checkpointed(layout.sortWithinPartitions(*SUBSCRIBER).select(array_to_vector("profile").alias("features")))
-
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=100, tol=1e-6).fit(points)
-
-    runs = side_by_side(profiles.sparkSession, *(partial(fit, seed) for seed in range(restarts)))
-    best = min(runs, key=lambda model: float(f"{model.summary.trainingCost:.9e}"))
-    return [centre.tolist() for centre in best.clusterCenters()]
+    drawn = profiles.orderBy(F.xxhash64(*SUBSCRIBER), *SUBSCRIBER).select("profile").take(SEEDING_SUBSCRIBERS)
+    distinct = profiles.select("profile").distinct().orderBy(F.xxhash64("profile")).take(clusters + 1)
+    if len(distinct) <= clusters:
+        return sorted(row.profile for row in distinct)
+    points, chance = np.array([row.profile for row in drawn + distinct]), np.random.default_rng(0)
+
+    def squares(centres: np.ndarray) -> np.ndarray:
+        return ((points[:, None] - centres) ** 2).sum(axis=2)
+
+    def start() -> np.ndarray:
+        centres = chance.choice(points, 1)
+        while len(centres) < clusters:
+            gaps = squares(centres).min(axis=1)
+            centres = np.vstack([centres, chance.choice(points, p=gaps / gaps.sum())])
+        for _ in range(MAX_PASSES):
+            nearest = squares(centres).argmin(axis=1)
+            for cluster in np.unique(nearest):
+                centres[cluster] = points[nearest == cluster].mean(axis=0)
+        return centres
+
+    starts = [start() for _ in range(restarts)]
+    return sorted(min(starts, key=lambda centres: squares(centres).min(axis=1).sum()).tolist())
 
 
 def _with_nearest(profiles: DataFrame, centres: dict[int, list[float]]) -> DataFrame:

@@ -61,16 +61,21 @@ def good_varbinds(captures: DataFrame, varbinds: DataFrame, *targets: str) -> Da
     return matching(wanted, good_captures(captures, Kind.SNMP_VALUES, *targets), [*POLL, "target"])
 
 
-def first_lines(lines: DataFrame, count: int) -> DataFrame:
-    """The first `count` lines of every capture."""
-    return lines.where(F.col("line_no") <= count)
+def first_lines(lines: DataFrame, count: int | None) -> DataFrame:
+    """The first `count` lines of every capture, or all of them for None."""
+    return lines.where(~_is_beyond(count))
+
+
+def cut_captures(lines: DataFrame, count: int | None) -> DataFrame:
+    """The captures that `first_lines` shortens, with their number of `lines_cut`."""
+    return lines.where(_is_beyond(count)).groupBy(*POLL, "target").agg(F.count_distinct("line_no").alias("lines_cut"))
 
 
 def with_poll_in_force(polls: DataFrame, lookups: DataFrame, name: str) -> DataFrame:
     """Give each poll the time, as `name`, of the device's newest poll in `lookups` at or before it."""
     timeline = union_all(
         lookups.select(*POLL, F.col("poll_ts").alias(name)),
-        polls.select(*POLL, F.lit(True).alias("asked")),
+        polls.withColumn("asked", F.lit(True)),
     )
     so_far = Window.partitionBy("device").orderBy("poll_ts")
     return timeline.withColumn(name, F.max(name).over(so_far)).where("asked").drop("asked")
@@ -98,6 +103,10 @@ def collection_health(captures: DataFrame, lines: DataFrame, varbinds: DataFrame
     )
 
 
+def _is_beyond(count: int | None) -> Column:
+    return F.lit(False) if count is None else F.col("line_no") > count
+
+
 def _is_run_of(kind: str, targets: Sequence[str]) -> Column:
     is_kind = F.col("kind") == kind
     return is_kind & F.col("target").isin(*targets) if targets else is_kind

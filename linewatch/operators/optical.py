@@ -11,7 +11,8 @@ from linewatch.functions.columns import newest_known
 from linewatch.functions.text import number_if
 from linewatch.functions.times import DAY, exact_seconds_between
 from linewatch.network import POLL, Oid
-from linewatch.operators.keyed import join_lookup
+from linewatch.operators.keyed import join_lookup, union_all
+from linewatch.operators.ordered import LINES_PER_BLOCK, running_total
 from linewatch.operators.snmp import last_answers
 from linewatch.scratch import checkpointed
 
@@ -56,21 +57,29 @@ def inventory_by_position(answers: DataFrame, pattern: str = PHYSICAL_PORT) -> D
     """Pair each poll's n-th port, n-th alias and n-th entity, as far as all three lists reach.
 
     Existing item templates rely on this pairing, though it mismatches ports when the walks differ in
-    order. `answers` must be cut to their first lines, which also bounds the windows.
+    order. The lists are numbered in blocks of lines, so a walk may be of any length.
     """
     answers = checkpointed(answers.distinct())
+    ports, modules = (physical_ports(answers, target, pattern) for target in (Oid.IF_NAME, Oid.ENTITY_NAME))
+    lists = union_all(ports, port_aliases(ports, answers), modules)
+    ordered = lists.withColumn("place", F.struct(F.coalesce("port_line", "line_no").alias("line"), "line_no"))
+    block = F.floor(F.col("place.line") / LINES_PER_BLOCK)
 
-    def numbered(rows: DataFrame, order: list[str], *columns: str) -> DataFrame:
-        ordinal = F.row_number().over(Window.partitionBy(*POLL).orderBy(*order))
-        return rows.withColumn("ordinal", ordinal).selectExpr(*POLL, "ordinal", *columns)
+    def of_walk(target: str, column: str) -> Column:
+        return F.max(F.when(F.col("target") == target, F.col(column)))
 
-    ports = physical_ports(answers, Oid.IF_NAME, pattern)
-    names = numbered(ports, ["line_no"], "text as if_name")
-    aliases = numbered(port_aliases(ports, answers), ["port_line", "line_no"], "index as if_index", "text as if_alias")
-    modules = physical_ports(answers, Oid.ENTITY_NAME, pattern)
-    entities = numbered(modules, ["line_no"], "index as ent_index", "text as ent_name")
-    paired = names.join(aliases, [*POLL, "ordinal"]).join(entities, [*POLL, "ordinal"])
-    return paired.select(*POLL, "ordinal", "if_index", "if_name", "if_alias", "ent_index", "ent_name")
+    return (
+        running_total(ordered, [*POLL, "target"], "place", block, F.lit(1), "ordinal")
+        .groupBy(*POLL, F.col("ordinal").cast("int").alias("ordinal"))
+        .agg(
+            of_walk(Oid.IF_ALIAS, "index").alias("if_index"),
+            of_walk(Oid.IF_NAME, "text").alias("if_name"),
+            of_walk(Oid.IF_ALIAS, "text").alias("if_alias"),
+            of_walk(Oid.ENTITY_NAME, "index").alias("ent_index"),
+            of_walk(Oid.ENTITY_NAME, "text").alias("ent_name"),
+        )
+        .dropna()
+    )
 
 
 def inventory_by_name(answers: DataFrame, pattern: str = PHYSICAL_PORT) -> DataFrame:
@@ -149,7 +158,7 @@ def low_light_alarms(received: DataFrame, raise_below: float, clear_from: float)
     """Alarms with hysteresis over RX readings, one per port and poll, of ports that start clear.
 
     Clearing readings cut a port's series into stretches; a stretch holds one alarm, from its first
-    raising reading on, or none.
+    raising reading on, or none. A row stands for as many readings as its column `readings` says.
     """
     if clear_from < raise_below:
         raise ValueError("An alarm can't clear at a lower power than the one that raises it.")
@@ -162,5 +171,5 @@ def low_light_alarms(received: DataFrame, raise_below: float, clear_from: float)
         .withColumn("raised_at", raising)
         .where((poll_ts >= F.col("raised_at")) & (power < clear_from))
         .groupBy(*ENTITY, "raised_at", "cleared_at")
-        .agg(F.count("*").alias("readings"), F.min("power").alias("min_power"))
+        .agg(F.sum("readings").alias("readings"), F.min("power").alias("min_power"))
     )

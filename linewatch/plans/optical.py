@@ -1,18 +1,31 @@
 """Jobs on physical ports and their light levels."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linewatch.network import Kind, Oid
 from linewatch.operators import optical
-from linewatch.operators.captures import first_lines, good_polls, good_varbinds, lines_of, newest_polls, of_polls
+from linewatch.operators.captures import (
+    cut_captures,
+    first_lines,
+    good_polls,
+    good_varbinds,
+    lines_of,
+    newest_polls,
+    of_polls,
+)
 from linewatch.operators.discovery import POLL_DOCUMENT_SCHEMA, PORT_MACROS, discovery_json
 from linewatch.operators.optical import INVENTORY_WALKS, PHYSICAL_PORT
 from linewatch.operators.snmp import snmp_varbinds, text_answers
 from linewatch.scratch import checkpointed, folder_or_new
-from linewatch.sources.database import Table, publish
+from linewatch.sources.database import Database, Table
 from linewatch.sources.telemetry import Telemetry
 
+log = logging.getLogger(__name__)
+
 PORT_DOCUMENTS = Table("port_documents", POLL_DOCUMENT_SCHEMA)
+CUT_WALKS = Table("cut_walks", "device string, poll_ts timestamp_ntz, target string, lines_cut bigint")
 DISCOVERY_LINES = 80
 
 
@@ -26,18 +39,23 @@ def optical_port_discovery(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    line_limit: int = DISCOVERY_LINES,
+    line_limit: int | None = DISCOVERY_LINES,
     pattern: str = PHYSICAL_PORT,
 ) -> DataFrame:
     """Pair ports, aliases and entities by position, and publish a discovery document per poll.
 
     Discovery covers the first `line_limit` lines of each walk, which keeps the number of monitored items
-    in check. `optical_ports_by_name` lists every port and doesn't depend on the order of the walks.
+    in check; None covers all lines. Walks that were cut are logged, and listed in the table `cut_walks`.
+    `optical_ports_by_name` lists every port and doesn't depend on the order of the walks.
     """
     tables = Telemetry(spark, source)
     polls = _inventory_polls(tables)
     ports = checkpointed(optical.inventory_by_position(_answers(first_lines(tables.lines, line_limit), polls), pattern))
-    publish(discovery_json(ports, polls, ["ordinal"], PORT_MACROS), folder_or_new(spark, target), PORT_DOCUMENTS)
+    cut = of_polls(cut_captures(lines_of(tables.lines, Kind.SNMP_WALK, *INVENTORY_WALKS), line_limit), polls)
+    with Database(spark, folder_or_new(spark, target)).change() as change:
+        change.replace_all({PORT_DOCUMENTS: discovery_json(ports, polls, ["ordinal"], PORT_MACROS), CUT_WALKS: cut})
+    if count := change.written(CUT_WALKS).count():
+        log.warning("%d walks were cut after line %d; see the table %s.", count, line_limit, CUT_WALKS.name)
     return ports
 
 
@@ -48,7 +66,7 @@ def optical_ports_by_name(spark: SparkSession, source: str, pattern: str = PHYSI
 
 
 def port_pairing_audit(
-    spark: SparkSession, source: str, line_limit: int = DISCOVERY_LINES, pattern: str = PHYSICAL_PORT
+    spark: SparkSession, source: str, line_limit: int | None = DISCOVERY_LINES, pattern: str = PHYSICAL_PORT
 ) -> DataFrame:
     """Current ports that discovery misses or pairs with another port's module, whose light they then show."""
     tables = Telemetry(spark, source)

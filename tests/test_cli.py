@@ -19,6 +19,7 @@ def test_options_take_their_parameters_types():
     assert parse(["stream_optical_alarms", "--source", "s", "--raise-below", "-28.5"]).raise_below == -28.5
     assert parse(["stream_vlan_registry", "--source", "s", "--files-per-batch", "2"]).files_per_batch == 2
     assert parse(["mikrotik_session_history", "--source", "s", "--drop-unnamed"]).drop_unnamed is True
+    assert parse(["optical_port_discovery", "--source", "s", "--line-limit", "none"]).line_limit is None
 
 
 def test_a_job_writes_its_result(spark, odd_source, target):
