@@ -6,7 +6,7 @@ Any number of polls is applied at once, with the result that applying them one b
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linewatch.functions.text import or_empty
@@ -38,6 +38,28 @@ class SessionState(NamedTuple):
     def where(self, condition: Column) -> "SessionState":
         return SessionState(self.online.where(condition), self.offline.where(condition))
 
+    def reset(self, routers: DataFrame, start: "SessionState") -> "SessionState":
+        """With the rows of some routers put back to what they were at `start`."""
+        restored = [rows.join(routers, ROUTER, "left_semi") for rows in start]
+        return SessionState(*(replace_snapshot(now, then, routers) for now, then in zip(self, restored)))
+
+
+def polls_due(available: DataFrame, applied: DataFrame) -> DataFrame:
+    """The available polls that are not applied yet; `is_late` if a newer one of their router is.
+
+    A router with a late poll is to `start_over`, and all its polls are returned, provided all are still available.
+    """
+    both = union_all(available.withColumn("available", F.lit(True)), applied.withColumn("applied", F.lit(True)))
+    polls = both.groupBy(*ROUTER_POLL).agg(*((F.count(name) > 0).alias(name) for name in ("available", "applied")))
+    router = Window.partitionBy(*ROUTER)
+    is_overtaken = F.max("applied").over(router.orderBy(F.desc("poll_ts")))
+    return (
+        polls.withColumn("is_late", is_overtaken & ~F.col("applied"))
+        .withColumn("start_over", F.max("is_late").over(router) & F.min("available").over(router))
+        .where("start_over or not applied")
+        .drop("available")
+    )
+
 
 def departures_by_index(sessions: DataFrame, polls: DataFrame, online: DataFrame | None = None) -> DataFrame:
     """Huawei's rule: a session left if the next poll lacks its index. `created_at` is when it was last seen.

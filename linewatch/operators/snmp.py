@@ -3,14 +3,28 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linewatch.functions.text import after_first, after_last, before, strip_quotes, strip_space
+from linewatch.functions.text import (
+    after_first,
+    after_last,
+    before,
+    matches,
+    null_if_empty,
+    strip_quotes,
+    strip_space,
+)
 from linewatch.network import POLL, Kind
 from linewatch.operators.captures import good_lines
 from linewatch.operators.keyed import last_per_key
+from linewatch.operators.ordered import LINES_PER_BLOCK, running_max
 
 # A numeric OID, ' = ', and then either a bare pair of quotes or a type tag with its colon.
 WALK_LINE = r'\A(?:\.|iso\.)?\d++(?:\.\d++)*+ = \s*+(?:""\s*+\z|[A-Za-z0-9-]++:)'
 EMPTY_STRING = '""'
+# The parts of raw output that is decoded without loss.
+RAW_ANSWER = r"(?s)\A\.(\d++(?:\.\d++)*+) = (Hex-STRING|[A-Za-z0-9]++)(: (.*))?\z"
+QUOTED = r'"(?:[^"\\]++|\\["\\])*+"'
+HEX_OPENING = r"\A[.\d]++ = Hex-STRING: "
+HEX_PAIRS = r"(?:[0-9A-Fa-f]{2}(?: ++|\z))++"
 
 
 def snmp_varbinds(lines: DataFrame) -> DataFrame:
@@ -27,6 +41,38 @@ def snmp_varbinds(lines: DataFrame) -> DataFrame:
     )
 
 
+def decoded_answers(lines: DataFrame) -> DataFrame:
+    """Read raw `.OID = TYPE: value` output exactly, giving each answer's first `line_no` and its `text`.
+
+    A STRING loses its quotes and escapes. A Hex-STRING, which may run over several lines, becomes the STRING that
+    it spells in UTF-8. A type without a colon has a null value. Text that fits none of this has a null `oid`.
+    """
+    line, capture = F.col("line"), [*POLL, "target"]
+    opening = F.when(~matches(line, HEX_PAIRS), F.struct("line_no", line.rlike(HEX_OPENING).alias("is_hex")))
+    placed = running_max(lines, capture, "line_no", F.floor(F.col("line_no") / LINES_PER_BLOCK), opening, "opening")
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
+    answers = placed.groupBy(*capture, F.expr("if(opening.is_hex, opening.line_no, line_no) as first_line")).agg(
+        F.array_join(in_order, " ").alias("text")
+    )
+    oid, tag, colon, printed = (F.regexp_extract("text", RAW_ANSWER, group) for group in range(1, 5))
+    unquoted = F.regexp_replace(F.substr(printed, F.lit(2), F.length(printed) - 2), r"\\(.)", "$1")
+    spelled = F.try_validate_utf8(F.unhex(F.replace(printed, F.lit(" "))).cast("string"))
+    value = (
+        F.when(colon == "", None)
+        .when(tag == "STRING", F.when(matches(printed, QUOTED), unquoted))
+        .when(tag == "Hex-STRING", F.when(matches(printed, HEX_PAIRS), spelled))
+        .otherwise(printed)
+    )
+    return answers.select(
+        *capture,
+        F.col("first_line").alias("line_no"),
+        F.when((colon == "") | value.isNotNull(), null_if_empty(oid)).alias("oid"),
+        F.replace(tag, F.lit("Hex-")).alias("value_type"),
+        value.alias("value"),
+        "text",
+    )
+
+
 def walked_varbinds(captures: DataFrame, lines: DataFrame, *targets: str) -> DataFrame:
     """The varbinds in the text of good walks, of all targets unless some are given. Repeats stay."""
     return snmp_varbinds(good_lines(captures, lines, Kind.SNMP_WALK, *targets))

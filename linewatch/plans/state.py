@@ -1,17 +1,20 @@
 """Jobs that maintain the session state: who is online, and the roster of those who are not.
 
 They all work on the same tables and can share one `target`. A new state starts from the source's
-`stored_sessions`. The newest poll applied to each router is published with both lists, so a rerun
-or a restart applies no poll twice. A poll that turns up after a newer one was applied is passed over.
+`stored_sessions`. The polls that were applied are published with both lists, so a rerun or a restart
+applies none twice. When a poll turns up after a newer one, its router is replayed from the start.
 """
 
+import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewatch.functions.text import or_empty
-from linewatch.network import HUAWEI, MIKROTIK, ROUTER, VENDORS
+from linewatch.functions.times import from_epoch
+from linewatch.network import HUAWEI, MIKROTIK, ROUTER, ROUTER_LOGIN, ROUTER_POLL, VENDORS
 from linewatch.operators import reconcile
 from linewatch.operators.captures import newest_polls, of_polls
 from linewatch.operators.keyed import union_all
@@ -24,6 +27,8 @@ from linewatch.sources.database import Change, Database, Table, ensure_tables
 from linewatch.sources.exports import export_sessions_csv
 from linewatch.sources.telemetry import Telemetry
 
+log = logging.getLogger(__name__)
+
 # `row_id` orders a router's rows: it is the id of an imported row or a session's place in its poll.
 STATE_SCHEMA = (
     "vendor string, device string, row_id bigint, snmp_index int, login string, ip_address string, vlan string, "
@@ -32,7 +37,11 @@ STATE_SCHEMA = (
 ONLINE = Table("online", STATE_SCHEMA)
 OFFLINE = Table("offline", STATE_SCHEMA)
 PURGE_LOG = Table("purged", STATE_SCHEMA)
+BASELINE = Table("starting_state", f"{STATE_SCHEMA}, status string")
+# Logins that were taken off the roster, with the poll up to which their departures are settled. Replays honour this.
+RETURNED = Table("returned_logins", "vendor string, device string, login string, poll_ts timestamp_ntz")
 APPLIED = Table("applied_polls", "vendor string, device string, poll_ts timestamp_ntz")
+CSV = "sessions_csv"
 
 VENDOR_COLUMNS = {
     HUAWEI: ["snmp_index", "login", "ip_address", "vlan", "connection_time"],
@@ -45,70 +54,67 @@ def session_sync_huawei(spark: SparkSession, source: str, target: str | None = N
 
     The roster only grows here; `roster_purge` takes returned logins off it.
     """
-    tables = Telemetry(spark, source)
-    database = _open_state(tables, target)
-    polls = _unapplied(session_polls(tables.captures, [HUAWEI]), database)
-    assembled = checkpointed(assemble_sessions(of_polls(tables.during(polls).varbinds, polls)))
-    online, sessions, newest = database.read(ONLINE), huawei_sessions(assembled), newest_polls(polls)
-    departures = reconcile.departures_by_index(sessions, polls, online)
-    session_only = dict.fromkeys(["row_id", "snmp_index", "ip_address", "connection_time"], F.lit(None))
-    with database.change() as change:
-        side_by_side(
-            spark,
-            lambda: export_sessions_csv(of_polls(assembled, newest), newest, f"{database.location}/sessions_csv"),
-            lambda: change.replace(ONLINE, reconcile.online_list(online, sessions, polls)),
-            lambda: change.append(OFFLINE, departures.withColumns(session_only)),
-            lambda: _mark_applied(change, database, polls),
-        )
-    return vendor_view(read_state(database), HUAWEI)
+    return _sync(Telemetry(spark, source), target, HUAWEI)
 
 
 def session_sync_mikrotik(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Apply new MikroTik polls: replace the online list, and update the roster with who left and came back."""
-    tables = Telemetry(spark, source)
-    database = _open_state(tables, target)
-    polls = _unapplied(session_polls(tables.captures, [MIKROTIK]), database)
-    state = reconcile.reconcile_sessions(read_state(database), _sessions(tables, polls, [MIKROTIK]), polls, MIKROTIK)
-    with database.change() as change:
-        write_state(change, state)
-        _mark_applied(change, database, polls)
-    return vendor_view(read_state(database), MIKROTIK)
+    return _sync(Telemetry(spark, source), target, MIKROTIK)
 
 
 def roster_purge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Move every roster row whose login is online again to the purge log; return all rows, flagged."""
-    database = _open_state(Telemetry(spark, source), target)
-    flagged = checkpointed(reconcile.purge_reconnected(read_state(database)))
+    database = open_state(Telemetry(spark, source), target)
+    state = read_state(database)
+    flagged = checkpointed(reconcile.purge_reconnected(state))
+    returned = flagged.where("purged").join(newest_polls(database.read(APPLIED), ROUTER), ROUTER, "left")
+    returned = returned.withColumn("poll_ts", F.coalesce("poll_ts", from_epoch(F.lit(0))))
+    contents = {OFFLINE: flagged.where("not purged"), RETURNED: _with_returns(database, returned)}
     with database.change() as change:
-        change.replace(OFFLINE, flagged.where("not purged"))
+        change.replace_all(contents if _has_lists(database) else contents | {ONLINE: state.online})
         change.append(PURGE_LOG, flagged.where("purged"))
     return flagged.selectExpr("row_id", *ROUTER, "login", "vlan", "created_at as offline_start", "purged")
 
 
 def reconcile_newest_poll(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Catch up after downtime by applying only each router's newest poll; return the changes per login."""
+    """Catch up after downtime by applying only each router's newest poll; return the changes per login.
+
+    The next sync fills in the polls that were skipped.
+    """
     tables = Telemetry(spark, source)
-    database = _open_state(tables, target)
-    polls = _unapplied(newest_polls(session_polls(tables.captures), ROUTER), database)
+    database = open_state(tables, target)
+    due = reconcile.polls_due(newest_polls(session_polls(tables.captures), ROUTER), database.read(APPLIED))
+    polls = checkpointed(due.where("not applied and not is_late").select(*ROUTER_POLL))
     before, sessions = read_state(database), _sessions(tables, polls, VENDORS)
     departures = checkpointed(_departures(sessions, polls, before.online))
-    online = reconcile.online_list(before.online, sessions, polls)
+    contents = {
+        ONLINE: reconcile.online_list(before.online, sessions, polls),
+        OFFLINE: reconcile.offline_roster(before.offline, departures, sessions),
+        RETURNED: _with_returns(database, sessions),
+    }
     with database.change() as change:
-        write_state(change, SessionState(online, reconcile.offline_roster(before.offline, departures, sessions)))
-        _mark_applied(change, database, polls)
+        change.replace_all(contents)
+        change.append(APPLIED, polls)
     return reconcile.change_counts(before, departures, read_state(database)).join(polls, ROUTER, "left_semi")
 
 
 def session_replay_huawei(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Rebuild the Huawei online list and purged roster from all polls, replacing whatever Huawei state there is."""
     tables = Telemetry(spark, source)
-    database = _open_state(tables, target)
+    database = open_state(tables, target)
     is_other_vendor = F.col("vendor") != HUAWEI
     polls = checkpointed(session_polls(tables.captures, [HUAWEI]))
-    kept = read_state(database).where(is_other_vendor)
+    sessions = _sessions(tables, polls, [HUAWEI])
+    state = reconcile.reconcile_sessions(read_state(database).where(is_other_vendor), sessions, polls, HUAWEI)
+    contents = {
+        ONLINE: state.online,
+        OFFLINE: state.offline,
+        BASELINE: database.read(BASELINE).where(is_other_vendor),
+        APPLIED: union_all(database.read(APPLIED).where(is_other_vendor), polls),
+        RETURNED: _with_returns(database, sessions),
+    }
     with database.change() as change:
-        write_state(change, reconcile.reconcile_sessions(kept, _sessions(tables, polls, [HUAWEI]), polls, HUAWEI))
-        change.replace(APPLIED, union_all(database.read(APPLIED).where(is_other_vendor), newest_polls(polls, ROUTER)))
+        change.replace_all(contents)
     return replay_view(read_state(database))
 
 
@@ -124,8 +130,53 @@ def offline_aging(spark: SparkSession, source: str) -> DataFrame:
     return reconcile.roster_ages(state, tables.captures.agg(F.max("poll_ts")).scalar())
 
 
+def open_state(tables: Telemetry, target: str | None) -> Database:
+    """The state at `target`. A new one records the source's `stored_sessions` as its start."""
+    location = folder_or_new(tables.spark, target)
+    return ensure_tables(tables.spark, location, [BASELINE, APPLIED, RETURNED], {BASELINE: tables.stored_sessions})
+
+
+def apply_polls(tables: Telemetry, database: Database, change: Change, due: DataFrame, vendors: Sequence[str]) -> None:
+    """Write both lists as they are after the vendors' `reconcile.polls_due`, and the CSV of Huawei routers."""
+    is_hopeless = F.expr("is_late and not start_over")
+    has_replay, hopeless = due.agg(F.max("start_over"), F.count_if(is_hopeless)).first()
+    if hopeless:
+        log.warning("%d late polls are left out: the source no longer has all polls of their routers.", hopeless)
+    due = due.where(~is_hopeless)
+    polls, before = due.select(*ROUTER_POLL), read_state(database)
+    writes, parsed, returns = [partial(change.append, APPLIED, due.where("not applied"))], [], []
+    if has_replay:
+        routers = due.where("start_over").select(*ROUTER).distinct()
+        before = before.reset(routers, SessionState.split(database.read(BASELINE)))
+        returns.append(database.read(RETURNED).join(routers, ROUTER, "left_semi"))
+    if HUAWEI in vendors:
+        own = polls.where(F.col("vendor") == HUAWEI)
+        assembled = checkpointed(assemble_sessions(of_polls(tables.during(own).varbinds, own)))
+        parsed.append(huawei_sessions(assembled))
+        newest = newest_polls(own)
+        writes.append(partial(export_sessions_csv, of_polls(assembled, newest), newest, f"{database.location}/{CSV}"))
+    if MIKROTIK in vendors:
+        parsed.append(_sessions(tables, polls.where(F.col("vendor") == MIKROTIK), [MIKROTIK]))
+        returns.append(parsed[-1])
+
+    sessions = union_all(*parsed)
+    session_only = dict.fromkeys(["row_id", "snmp_index", "ip_address", "connection_time"], F.lit(None))
+    departures = _departures(sessions, polls, before.online, vendors).withColumns(session_only)
+    writes.append(partial(change.replace, ONLINE, reconcile.online_list(before.online, sessions, polls)))
+    if returns:
+        roster = reconcile.offline_roster(before.offline, departures, union_all(*returns))
+        writes.append(partial(change.replace, OFFLINE, roster))
+    else:
+        added = departures if _has_lists(database) else union_all(before.offline, departures)
+        writes.append(partial(change.append, OFFLINE, added))
+    side_by_side(tables.spark, *writes)
+
+
 def read_state(database: Database) -> SessionState:
-    return SessionState(database.read(ONLINE), database.read(OFFLINE))
+    """Both lists, which are those of the start until a job has published them."""
+    if _has_lists(database):
+        return SessionState(database.read(ONLINE), database.read(OFFLINE))
+    return SessionState.split(database.read(BASELINE))
 
 
 def write_state(change: Change, state: SessionState) -> None:
@@ -144,20 +195,22 @@ def replay_view(state: SessionState) -> DataFrame:
     return rows.selectExpr("device", "status", "snmp_index", "login", "vlan", "created_at as last_seen")
 
 
-def _open_state(tables: Telemetry, target: str | None) -> Database:
-    stored = SessionState.split(tables.stored_sessions)
-    initial_rows = {ONLINE: stored.online, OFFLINE: stored.offline}
-    return ensure_tables(tables.spark, folder_or_new(tables.spark, target), [ONLINE, OFFLINE, APPLIED], initial_rows)
+def _sync(tables: Telemetry, target: str | None, vendor: str) -> DataFrame:
+    database = open_state(tables, target)
+    applied = database.read(APPLIED).where(F.col("vendor") == vendor)
+    due = checkpointed(reconcile.polls_due(session_polls(tables.captures, [vendor]), applied))
+    if not (_has_lists(database) and due.isEmpty()):
+        with database.change() as change:
+            apply_polls(tables, database, change, due, [vendor])
+    return vendor_view(read_state(database), vendor)
 
 
-def _unapplied(polls: DataFrame, database: Database) -> DataFrame:
-    applied = database.read(APPLIED).withColumnRenamed("poll_ts", "applied_ts")
-    newer = polls.join(applied, ROUTER, "left").where("applied_ts is null or poll_ts > applied_ts")
-    return checkpointed(newer.drop("applied_ts"))
+def _has_lists(database: Database) -> bool:
+    return ONLINE.name in database.tables
 
 
-def _mark_applied(change: Change, database: Database, polls: DataFrame) -> None:
-    change.replace(APPLIED, newest_polls(union_all(database.read(APPLIED), polls), ROUTER))
+def _with_returns(database: Database, sightings: DataFrame) -> DataFrame:
+    return newest_polls(union_all(database.read(RETURNED), sightings.select(*ROUTER_LOGIN, "poll_ts")), ROUTER_LOGIN)
 
 
 def _sessions(tables: Telemetry, polls: DataFrame, vendors: Sequence[str]) -> DataFrame:
@@ -165,10 +218,13 @@ def _sessions(tables: Telemetry, polls: DataFrame, vendors: Sequence[str]) -> Da
     return checkpointed(inputs.sessions_at(tables, polls, vendors))
 
 
-def _departures(sessions: DataFrame, polls: DataFrame, online: DataFrame) -> DataFrame:
-    """The departures of both vendors, each by its own rule."""
-    per_vendor = [
-        rule(*(rows.where(F.col("vendor") == vendor) for rows in (sessions, polls, online)))
-        for vendor, rule in reconcile.DEPARTURE_RULES.items()
-    ]
-    return union_all(*per_vendor)
+def _departures(
+    sessions: DataFrame, polls: DataFrame, online: DataFrame, vendors: Sequence[str] = VENDORS
+) -> DataFrame:
+    """The departures of the vendors, each by its own rule."""
+
+    def of_vendor(vendor: str) -> DataFrame:
+        own_rows = (rows.where(F.col("vendor") == vendor) for rows in (sessions, polls, online))
+        return reconcile.DEPARTURE_RULES[vendor](*own_rows)
+
+    return union_all(*map(of_vendor, vendors))

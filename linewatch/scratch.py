@@ -41,9 +41,12 @@ def written(rows: DataFrame) -> DataFrame:
     """Like `checkpointed`, but through a Parquet table.
 
     Readers can then prune columns, and Spark plans with the true size. Loops need the latter: a
-    checkpoint inherits its plan's size estimate, which every further join would square.
+    checkpoint inherits its plan's size estimate, which every further join would square. The folder is
+    removed when the application ends.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "step")
     rows.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(rows.schema).parquet(path)

@@ -44,9 +44,9 @@ class Database:
         self.spark = spark
         self.location = str(location).rstrip("/")
         self.files = Files(spark, self.location)
-        self._markers = f"{self.location}/_versions"
-        newest = max(self.files.names(self._markers), default="")
-        self._follow(json.loads(self.files.read_text(f"{self._markers}/{newest}")) if newest.endswith(".json") else {})
+        self.markers = f"{self.location}/_versions"
+        newest = max(self.files.names(self.markers), default="")
+        self._follow(json.loads(self.files.read_text(f"{self.markers}/{newest}")) if newest.endswith(".json") else {})
 
     def read(self, table: Table | str, days: Collection[date] | None = None) -> DataFrame:
         """The rows of a table, given itself or by name; of a divided table only some `days`, if any are given."""
@@ -54,6 +54,11 @@ class Database:
         folders = self.folders[table.name]
         return self.scan(table, folders if days is None else _of_days(folders, days))
 
+    def days(self, table: Table, since: date) -> list[date]:
+        """The days of a divided table from `since` on."""
+        stored = {date.fromisoformat(_day_folder(folder).removeprefix("day=")) for folder in self.folders[table.name]}
+        return sorted(day for day in stored if day >= since)
+
     def scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         """The rows in some of a table's folders."""
         if not folders:
@@ -63,27 +68,29 @@ class Database:
         return reader.parquet(*(f"{base}/{folder}" for folder in folders)).selectExpr(*_column_types(table.schema))
 
     @contextmanager
-    def change(self, batch_id: int | None = None) -> Iterator["Change"]:
+    def change(self, batch_id: int | None = None, stream_id: str | None = None) -> Iterator["Change"]:
         """Publish everything written in the block as one version, unless the block raises.
 
-        A stream passes its `batch_id`, so that `last_batch` tells a retried batch from a new one.
+        A stream passes its own id and that of its batch, so that `last_batch` tells a retried batch from a new one.
         """
         change = Change(self)
         yield change
         marker = {
             "version": change.version,
             "last_batch": self.last_batch if batch_id is None else batch_id,
+            "stream_id": stream_id or self.stream_id,
+            "added": change.added,
             "tables": {
                 name: {"schema": table.schema, "divided_by": table.divided_by, "folders": change.folders[name]}
                 for name, table in change.tables.items()
             },
         }
-        self.files.create_text(f"{self._markers}/{change.version:08d}.json", json.dumps(marker))
+        self.files.create_text(f"{self.markers}/{change.version:08d}.json", json.dumps(marker))
         self._follow(marker)
 
     def unused_paths(self) -> list[str]:
         """The files and folders of earlier or abandoned changes that this version doesn't read."""
-        unused = [f"{self._markers}/{name}" for name in self.files.names(self._markers) if name < f"{self.version:08d}"]
+        unused = [f"{self.markers}/{name}" for name in self.files.names(self.markers) if name < f"{self.version:08d}"]
         for name, folders in self.folders.items():
             base = f"{self.location}/{name}"
             past = {f for f in self.files.names(base) if "change=" < f < f"change={self.version + 1:08d}"}
@@ -94,6 +101,7 @@ class Database:
         entries = marker.get("tables", {})
         self.version: int = marker.get("version", 0)
         self.last_batch: int = marker.get("last_batch", -1)
+        self.stream_id: str | None = marker.get("stream_id")
         self.tables = {name: Table(name, e["schema"], tuple(e["divided_by"])) for name, e in entries.items()}
         self.folders: dict[str, list[str]] = {name: entry["folders"] for name, entry in entries.items()}
 
@@ -103,7 +111,7 @@ class Change:
 
     def __init__(self, database: Database):
         self._database = database
-        self._written: dict[str, list[str]] = {}
+        self.added: dict[str, list[str]] = {}
         self.version = database.version + 1
         self.tables = dict(database.tables)
         self.folders = dict(database.folders)
@@ -113,7 +121,7 @@ class Change:
         self.folders.setdefault(table.name, [])
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        self._written[table.name] = self._write(table, rows, replacing=self.folders.get(table.name, []))
+        self.added[table.name] = self._write(table, rows, replacing=self.folders.get(table.name, []))
 
     def replace_all(self, contents: Mapping[Table, DataFrame]) -> None:
         """Replace several tables, writing them at the same time."""
@@ -121,11 +129,11 @@ class Change:
 
     def replace_days(self, table: Table, rows: DataFrame, days: Collection[date]) -> None:
         """Make `rows` the whole content of `days`; a day without rows becomes empty."""
-        self._written[table.name] = self._write(table, rows, replacing=_of_days(self.folders[table.name], days))
+        self.added[table.name] = self._write(table, rows, replacing=_of_days(self.folders[table.name], days))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows. Once a table or day has collected many appends, they are merged into one folder."""
-        self._written[table.name] = self._write(table, rows, replacing=[])
+        self.added[table.name] = self._write(table, rows, replacing=[])
         loose = [folder for folder in self.folders[table.name] if MERGED not in folder]
         per_day = Counter(map(_day_folder, loose))
         if due := [folder for folder in loose if per_day[_day_folder(folder)] >= APPENDS_BEFORE_MERGE]:
@@ -137,7 +145,7 @@ class Change:
 
     def written(self, table: Table) -> DataFrame:
         """The rows that this change last gave to a table, as read back."""
-        return self._database.scan(table, self._written[table.name])
+        return self._database.scan(table, self.added[table.name])
 
     def _write(self, table: Table, rows: DataFrame, replacing: Sequence[str], suffix: str = "") -> list[str]:
         self.create(table)

@@ -1,8 +1,20 @@
 """The few file operations that DataFrames lack, on any file system that Hadoop can reach."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+
+def literal_path(path: str) -> str:
+    """A path in which Spark's readers see no wildcards."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 class Files:

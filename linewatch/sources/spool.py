@@ -5,6 +5,7 @@
 
 A label holds the columns of `captures`, the `bundle`, the `first_line` in it, from 1, and the `line_count`.
 Bundling keeps the number of files far below the number of captures, and a capture may be of any size.
+Begin a bundle's name with its time: a run opens only the range of names that its new labels span.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,15 +13,20 @@ from pyspark.sql import functions as F
 
 from linewatch.network import CAPTURE
 from linewatch.operators.ordered import running_total
+from linewatch.sources.files import file_stream, literal_path
 from linewatch.sources.telemetry import SCHEMAS
 
 LABEL_SCHEMA = f"{SCHEMAS['captures']}, bundle string, first_line bigint, line_count bigint"
 LINES_PER_PAGE = 256
 
 
-def read_labels(spark: SparkSession, spool: str) -> DataFrame:
+def label_stream(spark: SparkSession, spool: str, files_per_batch: int | None = None) -> DataFrame:
+    """The labels as a stream, which parses each of their files once."""
+    return file_stream(spark, LABEL_SCHEMA, files_per_batch).json(literal_path(f"{spool}/labels"), mode="FAILFAST")
+
+
+def first_copies(labels: DataFrame) -> DataFrame:
     """One label per capture. Of a capture that was delivered twice, the first copy is used."""
-    labels = spark.read.schema(LABEL_SCHEMA).json(f"{spool}/labels", mode="FAILFAST")
     first_copy = F.min(F.struct("landed_ts", "ok", "bundle", "first_line", "line_count")).alias("label")
     return labels.groupBy(*CAPTURE).agg(first_copy).select(*CAPTURE, "label.*")
 
@@ -28,14 +34,13 @@ def read_labels(spark: SparkSession, spool: str) -> DataFrame:
 def read_labelled_lines(spark: SparkSession, spool: str, labels: DataFrame) -> DataFrame:
     """The lines of the labelled captures, numbered from 1 within each, less one trailing carriage return.
 
-    Only the bundles that the labels name are opened. Lines meet their label on a page number,
-    which turns the range lookup into an equi-join.
+    Lines meet their label on its bundle and a page number, which turns the range lookup into an equi-join.
     """
-    bundles = [row.bundle for row in labels.select("bundle").distinct().collect()]
+    first_bundle, last_bundle = labels.agg(F.min("bundle"), F.max("bundle")).first()
     last_line = F.col("first_line") + F.col("line_count") - 1
     pages = F.sequence(F.floor(F.col("first_line") / LINES_PER_PAGE), F.floor(last_line / LINES_PER_PAGE))
     return (
-        _bundle_lines(spark, spool, bundles)
+        _bundle_lines(spark, spool, first_bundle, last_bundle)
         .withColumn("page", F.floor(F.col("position") / LINES_PER_PAGE))
         .join(labels.where("line_count > 0").withColumn("page", F.explode(pages)), ["bundle", "page"])
         .where(F.col("position").between(F.col("first_line"), last_line))
@@ -47,13 +52,13 @@ def read_labelled_lines(spark: SparkSession, spool: str, labels: DataFrame) -> D
     )
 
 
-def _bundle_lines(spark: SparkSession, spool: str, bundles: list[str]) -> DataFrame:
+def _bundle_lines(spark: SparkSession, spool: str, first_bundle: str, last_bundle: str) -> DataFrame:
     """Each line with its position in its bundle, however the files are split among tasks.
 
     The increasing id only orders the lines of one split; splits are ordered by file and byte offset.
     """
     text = spark.read.schema("value string, bundle string").text(f"{spool}/text", lineSep="\n")
-    lines = text.where(F.col("bundle").isin(bundles)).select(
+    lines = text.where(F.col("bundle").between(first_bundle, last_bundle)).select(
         "bundle",
         "value",
         F.struct("_metadata.file_name", "_metadata.file_block_start").alias("split"),

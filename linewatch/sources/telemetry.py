@@ -4,16 +4,17 @@ A table is a file or folder `<name>.parquet`, or a table that an ingest job publ
 folder. Divide the large ones into `day=` folders: incremental jobs then open only the days they need.
 """
 
-import re
 from collections.abc import Collection
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linewatch.functions.times import day_of
 from linewatch.sources.database import Database, days_in, empty_table
+from linewatch.sources.files import file_stream, literal_path
 
 SCHEMAS = {
     "hosts": "hostid bigint, host string",
@@ -37,7 +38,9 @@ SCHEMAS = {
     "whois_lines": "lookup_key string, line_no int, line string",
     "alerts": "alert_id bigint, alert_ts timestamp_ntz, message string, title string, chat_id string",
 }
-OUTPUT_TABLES = ("capture_lines", "varbinds")
+SCHEMAS |= {"bgp_captures": SCHEMAS["captures"], "bgp_varbinds": SCHEMAS["varbinds"]}
+# The tables of command output, each with the table that lists its captures.
+OUTPUT_TABLES = {"capture_lines": "captures", "varbinds": "captures", "bgp_varbinds": "bgp_captures"}
 
 
 def _table(name: str) -> property:
@@ -74,19 +77,45 @@ class Telemetry:
 
     def read(self, name: str) -> DataFrame:
         if name in OUTPUT_TABLES:
-            self.read("captures")
+            self.read(OUTPUT_TABLES[name])
         if name not in self._listed:
             self._listed[name] = self._open(name).drop("day")
         return self._listed[name]
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A `<name>.parquet` table as a stream of its files, oldest first."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        """Follow a table, oldest files first; `arrived` gives the rows of a batch.
+
+        Of a published table the stream reads the versions, and so never sees the files of an unfinished change.
+        """
+        if name in self._published.tables:
+            reader = file_stream(self.spark, "added map<string, array<string>>", files_per_batch)
+            versions = reader.json(literal_path(self._published.markers))
+            return versions.select(F.explode(F.col("added")[name]).alias("folder"))
+        if not self.has(name):
+            raise FileNotFoundError(f"{self.folder} has no table {name} to follow.")
         # File streams take a single file only when it is named by a pattern.
-        literal_folder = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", self.folder)
-        return reader.option("recursiveFileLookup", True).parquet(f"{literal_folder}/{{{name}.parquet}}")
+        reader = file_stream(self.spark, SCHEMAS[name], files_per_batch)
+        return reader.parquet(f"{literal_path(self.folder)}/{{{name}.parquet}}")
+
+    def arrived(self, name: str, batch: DataFrame) -> DataFrame:
+        """The rows that a batch of a table's `stream` brought."""
+        if name in self._published.tables:
+            batch = self._published.scan(self._published.tables[name], [row.folder for row in batch.collect()])
+        return batch.select(*StructType.fromDDL(SCHEMAS[name]).names)
+
+    def has(self, name: str) -> bool:
+        return name in self._published.tables or self._published.files.exists(f"{self.folder}/{name}.parquet")
+
+    @property
+    def dated_history(self) -> DataFrame:
+        """The history with its `day` column if it is divided by day, so that `between_clocks` can skip days."""
+        return self._open("metric_history")
+
+    @property
+    def bgp_walks(self) -> tuple[DataFrame, DataFrame]:
+        """The captures and varbinds that hold the walks of peer states: their own tables, or else the common ones."""
+        prefix = "bgp_" if self.has("bgp_captures") else ""
+        return self.read(f"{prefix}captures"), self.read(f"{prefix}varbinds")
 
     @property
     def stored_sessions(self) -> DataFrame:
@@ -112,5 +141,4 @@ class Telemetry:
         return rows.where((F.col("day") if "day" in rows.columns else day_of("poll_ts")).isin(list(days)))
 
     def _read_if_present(self, name: str) -> DataFrame:
-        is_present = self._published.files.exists(f"{self.folder}/{name}.parquet")
-        return self.read(name) if is_present else empty_table(self.spark, SCHEMAS[name])
+        return self.read(name) if self.has(name) else empty_table(self.spark, SCHEMAS[name])

@@ -13,7 +13,7 @@ from linewatch.plans.alerts import PAYLOAD_SCHEMA
 from linewatch.scratch import checkpointed, folder_or_new
 from linewatch.sources.database import Change, Table, days_in, ensure_tables
 from linewatch.sources.telemetry import SCHEMAS, Telemetry
-from linewatch.streaming.batches import apply_batches
+from linewatch.streaming.batches import follow_tables
 
 ROUTES = {
     "send": Table("outbox", f"{PAYLOAD_SCHEMA}, day date", divided_by=("day",)),
@@ -55,7 +55,7 @@ def stream_alert_outbox(
         for route, table in ROUTES.items():
             change.append(table, messages.where(alerts.route() == route))
 
-    apply_batches(Telemetry(spark, source).stream("alerts", files_per_batch), database, apply, every)
+    follow_tables(Telemetry(spark, source), ["alerts"], database, apply, files_per_batch, every)
     return stored().select("alert_id", "route", "item_id", "number", "caption", "filepath", "destination", "chart_url")
 
 
@@ -74,21 +74,20 @@ def stream_alert_context(
     tables = Telemetry(spark, source)
     database = ensure_tables(spark, folder_or_new(spark, target), [SAMPLES, CONTEXT])
 
-    def apply(batch: DataFrame, change: Change) -> None:
-        arrived = batch.where("clock is not null").withColumn("day", clock_day("clock"))
+    def apply(new_alerts: DataFrame, new_samples: DataFrame, change: Change) -> None:
+        arrived = new_samples.withColumn("day", clock_day("clock"))
         change.append(SAMPLES, arrived)
         periods = checkpointed(alerts.sample_periods(arrived).select("item_id", "period").distinct())
         earlier = alerts.lookback_periods(database.read(CONTEXT, _days_around(periods, "period", LOOKBACK_S)))
         outdated = join_lookup(earlier, periods, periods.columns, "left_semi")
-        due = checkpointed(union_all(outdated, batch.where("alert_id is not null")).select(*FIRED).distinct())
+        due = checkpointed(union_all(outdated, alerts.fired_items(new_alerts)).select(*FIRED).distinct())
         samples = union_all(database.read(SAMPLES, _days_around(due, "fired_at", -LOOKBACK_S)), arrived)
         fresh = alerts.last_hour_summary(due, samples).withColumn("day", clock_day("fired_at"))
         days = _days_around(due, "fired_at", 0)
         rows = replace_snapshot(database.read(CONTEXT, days), fresh, due.select("alert_id"))
         change.replace_days(CONTEXT, rows, days)
 
-    fired = alerts.fired_items(tables.stream("alerts", files_per_batch))
-    apply_batches(union_all(fired, tables.stream("metric_history", files_per_batch)), database, apply, every)
+    follow_tables(tables, ["alerts", "metric_history"], database, apply, files_per_batch, every)
     return database.read(CONTEXT).drop("fired_at", "day")
 
 

@@ -1,30 +1,104 @@
 """Running a stream so that each batch changes a database exactly once."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from linewatch.operators.keyed import union_all
 from linewatch.sources.database import Change, Database
+from linewatch.sources.telemetry import Telemetry
 
 
-def apply_batches(
-    stream: DataFrame, database: Database, apply: Callable[[DataFrame, Change], None], every: str | None
-) -> None:
-    """Call `apply` for every batch, and publish what it writes together with the batch's id.
+class ForeignCheckpoint(RuntimeError):
+    """A target's checkpoint is not the one that its tables were made with, so new batches would pass for retries."""
+
+
+@dataclass(frozen=True)
+class BatchStream:
+    """A stream whose batches go to `apply`. What that writes is published together with the batch's id.
 
-    The stream runs until it has caught up or, with an interval `every`, for good. After a stop Spark
-    offers the last batch again; it is skipped if its change was published.
+    After a stop Spark offers the last batch again; it is skipped if its change was published.
     """
 
-    def apply_once(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > database.last_batch:
-            with database.change(batch_id) as change:
-                apply(batch, change)
-
-    writer = stream.writeStream.foreachBatch(apply_once)
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    query = writer.option("checkpointLocation", f"{database.location}/_checkpoint").start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    rows: DataFrame
+    database: Database
+    apply: Callable[[DataFrame, Change], None]
+
+    @contextmanager
+    def running(self, every: str | None) -> Iterator[StreamingQuery]:
+        """Start the stream, and stop it after the block. An error in `apply` is raised as itself."""
+        database, failures = self.database, []
+        if database.stream_id not in (None, self._checkpoint_id()):
+            raise ForeignCheckpoint(f"{self._checkpoint} is missing or belongs to another stream.")
+
+        def apply_once(batch: DataFrame, batch_id: int) -> None:
+            try:
+                if batch_id < database.last_batch:
+                    raise ForeignCheckpoint(f"{self._checkpoint} is older than its tables.")
+                if batch_id > database.last_batch:
+                    with database.change(batch_id, self._checkpoint_id()) as change:
+                        self.apply(batch, change)
+            except Exception as failure:
+                failures.append(failure)
+                raise
+
+        writer = self.rows.writeStream.foreachBatch(apply_once)
+        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        query = writer.option("checkpointLocation", self._checkpoint).start()
+        try:
+            yield query
+        except StreamingQueryException:
+            if failures:
+                raise failures[0] from None
+            raise
+        finally:
+            query.stop()
+
+    @property
+    def _checkpoint(self) -> str:
+        return f"{self.database.location}/_checkpoint"
+
+    def _checkpoint_id(self) -> str | None:
+        files, path = self.database.files, f"{self._checkpoint}/metadata"
+        return json.loads(files.read_text(path))["id"] if files.exists(path) else None
+
+
+def run_streams(*streams: BatchStream, every: str | None = None) -> None:
+    """Let the streams catch up one after the other or, with an interval `every`, run together until one ends."""
+    with ExitStack() as started:
+        queries = []
+        for stream in streams:
+            queries.append(started.enter_context(stream.running(every)))
+            if not every:
+                queries[-1].awaitTermination()
+        while not any(query.awaitTermination(1) for query in queries):
+            pass
+
+
+def table_stream(
+    tables: Telemetry, names: Sequence[str], database: Database, apply: Callable[..., None], files_per_batch: int | None
+) -> BatchStream:
+    """A stream of source tables. `apply` takes the new rows of each, and then the change to write to."""
+
+    def apply_tables(batch: DataFrame, change: Change) -> None:
+        apply(*(tables.arrived(name, batch.where(F.col("table") == name)) for name in names), change)
+
+    tagged = (tables.stream(name, files_per_batch).withColumn("table", F.lit(name)) for name in names)
+    return BatchStream(union_all(*tagged), database, apply_tables)
+
+
+def follow_tables(
+    tables: Telemetry,
+    names: Sequence[str],
+    database: Database,
+    apply: Callable[..., None],
+    files_per_batch: int | None,
+    every: str | None,
+) -> None:
+    run_streams(table_stream(tables, names, database, apply, files_per_batch), every=every)

@@ -1,27 +1,32 @@
 """Optical alarms and the VLAN registry, kept current from the stream of captures."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewatch.functions.times import day_of
 from linewatch.network import POLL, Kind, Oid
-from linewatch.operators.captures import good_polls, of_polls
+from linewatch.operators.captures import good_polls, newest_polls, of_polls
 from linewatch.operators.keyed import union_all
 from linewatch.operators.optical import ENTITY, low_light_alarms, power_readings
 from linewatch.operators.vlans import session_counters, update_registry
 from linewatch.scratch import checkpointed, folder_or_new
-from linewatch.sources.database import Change, Database, Table, ensure_tables
+from linewatch.sources.database import Change, Database, Table, days_in, ensure_tables
 from linewatch.sources.telemetry import Telemetry
-from linewatch.streaming.batches import apply_batches
+from linewatch.streaming.batches import follow_tables
 
-SEEN_POLLS = Table("seen_polls", "device string, poll_ts timestamp_ntz")
+SEEN_POLLS = Table("seen_polls", "device string, poll_ts timestamp_ntz, day date", divided_by=("day",))
+PORTS = Table("read_ports", "device string, ent_index string, poll_ts timestamp_ntz")
 READINGS = Table(
     "rx_readings", "device string, ent_index string, poll_ts timestamp_ntz, power double, day date", divided_by=("day",)
 )
+# Alarms lie under the day on which they cleared, and the open ones under the last day that there is.
 ALARMS = Table(
     "optical_alarms",
     "device string, ent_index string, raised_at timestamp_ntz, cleared_at timestamp_ntz, readings bigint, "
-    "min_power double",
+    "min_power double, day date",
+    divided_by=("day",),
 )
 REGISTRY = Table(
     "vlan_registry",
@@ -41,31 +46,37 @@ def stream_optical_alarms(
 ) -> DataFrame:
     """Keep a table of low-light alarms per port. The gap between the two levels, in dBm, prevents chatter.
 
-    A port with new readings is judged again from the earliest of them, or from the start of the alarm
-    that was open at that time. Its older alarms can't change and are left alone.
+    New readings are folded into their port's open alarm. Stored readings are read only for a port whose late
+    reading could start or end an alarm, and only from the start of the alarm that was open at that time.
     """
     tables = Telemetry(spark, source)
-    database = ensure_tables(spark, folder_or_new(spark, target), [SEEN_POLLS, READINGS, ALARMS])
+    database = ensure_tables(spark, folder_or_new(spark, target), [SEEN_POLLS, PORTS, READINGS, ALARMS])
 
     def apply(batch: DataFrame, change: Change) -> None:
         usable = power_readings(_new_varbinds(batch, Oid.OPTICAL_RX, tables, database, change)).where("error is null")
         change.append(READINGS, usable.withColumn("day", day_of("poll_ts")))
-        arrived, alarms = change.written(READINGS), database.read(ALARMS)
-        restarts = checkpointed(
-            arrived.groupBy(*ENTITY)
-            .agg(F.min("poll_ts").alias("first_new"))
-            .join(alarms, ENTITY, "left")
-            .groupBy(*ENTITY)
-            .agg(F.expr("min(if(cleared_at < first_new, first_new, least(raised_at, first_new)))").alias("since"))
+        arrived, ports = change.written(READINGS), database.read(PORTS)
+        if not (new_days := days_in(arrived)):
+            return
+        alarm_days = database.days(ALARMS, new_days[0])
+        alarms = database.read(ALARMS, alarm_days)
+        restarts = checkpointed(_restarts(arrived, ports, alarms, clear_from))
+        first_day = restarts.agg(day_of(F.min("since"))).first()[0] or date.max
+        earlier = database.read(READINGS, database.days(READINGS, first_day)).join(restarts, ENTITY)
+        alarms = alarms.join(restarts, ENTITY, "left")
+        carried = alarms.where("since is null and cleared_at is null")
+        readings = union_all(
+            union_all(arrived, earlier.where("poll_ts >= since")).withColumn("readings", F.lit(1)),
+            carried.selectExpr(*ENTITY, "raised_at as poll_ts", "min_power as power", "readings"),
         )
-        first_day = restarts.agg(day_of(F.min("since"))).scalar()
-        readings = union_all(database.read(READINGS).where(F.col("day") >= first_day), arrived)
-        fresh = low_light_alarms(readings.join(restarts, ENTITY).where("poll_ts >= since"), raise_below, clear_from)
-        settled = alarms.join(restarts, ENTITY, "left").where("since is null or raised_at < since")
-        change.replace(ALARMS, union_all(settled, fresh))
+        settled = alarms.where("if(since is null, cleared_at is not null, raised_at < since)")
+        current = union_all(settled, low_light_alarms(readings, raise_below, clear_from))
+        dated = current.withColumn("day", F.coalesce(day_of("cleared_at"), F.lit(date.max)))
+        change.replace_days(ALARMS, dated, alarm_days)
+        change.replace(PORTS, newest_polls(union_all(ports, arrived), ENTITY))
 
-    apply_batches(tables.stream("captures", files_per_batch), database, apply, every)
-    return database.read(ALARMS)
+    follow_tables(tables, ["captures"], database, apply, files_per_batch, every)
+    return database.read(ALARMS).drop("day")
 
 
 def stream_vlan_registry(
@@ -85,13 +96,34 @@ def stream_vlan_registry(
             REGISTRY, update_registry(database.read(REGISTRY), counters, Telemetry(spark, source).allow_list)
         )
 
-    apply_batches(tables.stream("captures", files_per_batch), database, apply, every)
+    follow_tables(tables, ["captures"], database, apply, files_per_batch, every)
     return database.read(REGISTRY).drop("counted_at")
 
 
+def _restarts(arrived: DataFrame, ports: DataFrame, alarms: DataFrame, clear_from: float) -> DataFrame:
+    """The ports that must be judged again `since` some time, as folding their new readings would not be exact."""
+    firsts = arrived.groupBy(*ENTITY).agg(
+        F.min("poll_ts").alias("first_new"),
+        F.min(F.when(F.col("power") >= clear_from, F.col("poll_ts"))).alias("first_clearing"),
+    )
+    return (
+        firsts.join(ports.withColumnRenamed("poll_ts", "last_read"), ENTITY)
+        .where("first_new < last_read")
+        .join(alarms, ENTITY, "left")
+        .groupBy(*ENTITY)
+        .agg(
+            F.expr("min(if(cleared_at < first_new, first_new, least(raised_at, first_new))) as since"),
+            F.expr("count_if(cleared_at is null and raised_at < first_new) > 0 as is_in_open_alarm"),
+            F.expr("count_if(first_clearing < last_read) > 0 as clears_late"),
+        )
+        .where("clears_late or not is_in_open_alarm")
+        .select(*ENTITY, "since")
+    )
+
+
 def _new_varbinds(batch: DataFrame, target: str, tables: Telemetry, database: Database, change: Change) -> DataFrame:
     """The answers of the batch's good captures of `target` that no earlier batch had, now marked as seen."""
-    unseen = good_polls(batch, Kind.SNMP_VALUES, target).join(database.read(SEEN_POLLS), POLL, "left_anti")
-    change.append(SEEN_POLLS, unseen)
+    arrived = good_polls(batch, Kind.SNMP_VALUES, target).withColumn("day", day_of("poll_ts"))
+    change.append(SEEN_POLLS, arrived.join(database.read(SEEN_POLLS, days_in(arrived)), POLL, "left_anti"))
     polls = change.written(SEEN_POLLS)
     return of_polls(tables.during(polls).varbinds.where(F.col("target") == target), polls)

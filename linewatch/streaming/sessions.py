@@ -1,24 +1,36 @@
 """Session state and presence events, kept current from the stream of captures."""
 
+from datetime import date, timedelta
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linewatch.functions.times import day_of
-from linewatch.network import HUAWEI, MIKROTIK, ROUTER, ROUTER_POLL
+from linewatch.network import HUAWEI, MIKROTIK, ROUTER, ROUTER_POLL, VENDORS
 from linewatch.operators.keyed import replace_snapshot, union_all
 from linewatch.operators.presence import login_presence, presence_changes
-from linewatch.operators.reconcile import SessionState, reconcile_sessions
-from linewatch.operators.sessions import is_whole_poll, session_captures
+from linewatch.operators.reconcile import SessionState, polls_due, reconcile_sessions
+from linewatch.operators.sessions import SESSION_FIELDS, is_whole_poll, session_captures
 from linewatch.operators.timelines import by_poll, number_polls
+from linewatch.plans import state
+from linewatch.plans.ingest import spool_ingest
 from linewatch.plans.inputs import sessions_at
 from linewatch.plans.state import OFFLINE, ONLINE, STATE_SCHEMA, read_state, replay_view, vendor_view, write_state
 from linewatch.scratch import checkpointed, folder_or_new
-from linewatch.sources.database import Change, Table, days_in, empty_table, ensure_tables
+from linewatch.sources.database import Change, Database, Table, days_in, empty_table, ensure_tables
 from linewatch.sources.telemetry import Telemetry
-from linewatch.streaming.batches import apply_batches
+from linewatch.streaming.batches import follow_tables, run_streams, table_stream
 
 ARRIVALS = Table(
-    "arrivals", "vendor string, device string, poll_ts timestamp_ntz, target string, landed_ts timestamp_ntz"
+    "arrivals",
+    "vendor string, device string, poll_ts timestamp_ntz, target string, landed_ts timestamp_ntz, day date",
+    divided_by=("day",),
+)
+# What a batch needs to know of the days that it doesn't open: the span of each router's good polls.
+MARKS = Table(
+    "router_marks",
+    "vendor string, device string, first_poll timestamp_ntz, last_poll timestamp_ntz, last_landed timestamp_ntz",
 )
 EVENTS = Table(
     "presence_events",
@@ -72,12 +84,15 @@ def stream_presence_events(
     are derived again.
     """
     tables = Telemetry(spark, source)
-    database = ensure_tables(spark, folder_or_new(spark, target), [ARRIVALS, EVENTS])
+    database = ensure_tables(spark, folder_or_new(spark, target), [ARRIVALS, MARKS, EVENTS])
 
     def apply(batch: DataFrame, change: Change) -> None:
-        change.append(ARRIVALS, session_captures(batch))
+        if not (first_day := _record(session_captures(batch), change)):
+            return
+        recent = _with_previous_polls(database, change, first_day)
+        _move_marks(database, change, recent)
         polls = checkpointed(
-            number_polls(whole_polls(database.read(ARRIVALS), change.written(ARRIVALS)), ROUTER)
+            number_polls(recent, ROUTER)
             .withColumn("is_due", F.col("is_new") | F.lag("is_new", 1, False).over(by_poll(ROUTER)))
             .withColumn("next_is_due", F.lead("is_due", 1, False).over(by_poll(ROUTER)))
             .where("is_due or next_is_due")
@@ -88,12 +103,45 @@ def stream_presence_events(
         days = days_in(due)
         change.replace_days(EVENTS, replace_snapshot(database.read(EVENTS, days), events, due), days)
 
-    apply_batches(tables.stream("captures", files_per_batch), database, apply, every)
+    follow_tables(tables, ["captures"], database, apply, files_per_batch, every)
     return database.read(EVENTS).drop("day")
 
 
+def stream_ingested_sessions(
+    spark: SparkSession,
+    spool: str,
+    ingest_target: str,
+    target: str | None = None,
+    start_from: str | None = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Follow raw router files, through ingest, into both vendors' online lists and offline rosters.
+
+    One stream ingests each delivery into `ingest_target`, and another follows the captures published there. The
+    lists end as the two sync jobs would leave them: a late poll is never ignored, but replays its router.
+    `start_from` is a folder with the `stored_sessions` that a new state starts from.
+    """
+    ingesting = spool_ingest(spool, Database(spark, ingest_target), files_per_batch)
+    location = state.open_state(Telemetry(spark, start_from or ingest_target), target).location
+    tables, database = Telemetry(spark, ingest_target), ensure_tables(spark, location, [ARRIVALS])
+
+    def due_since(first_day: date, change: Change) -> DataFrame:
+        polls = _polls_since(database, change, first_day)
+        return checkpointed(polls_due(polls.select(*ROUTER_POLL), polls.where("not is_new").select(*ROUTER_POLL)))
+
+    def apply(batch: DataFrame, change: Change) -> None:
+        if first_day := _record(session_captures(batch), change):
+            due = due_since(first_day, change)
+            is_in_order = due.where("start_over").isEmpty()
+            state.apply_polls(tables, database, change, due if is_in_order else due_since(date.min, change), VENDORS)
+
+    run_streams(ingesting, table_stream(tables, ["captures"], database, apply, files_per_batch), every=every)
+    return read_state(database).rows().select(*ROUTER, "status", *SESSION_FIELDS, "created_at")
+
+
 def whole_polls(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
-    """All good polls so far of the routers in `arrived`, with `landed_ts`; `is_new` if these captures completed one."""
+    """The good polls of the routers in `arrived`, with `landed_ts`; `is_new` if these captures completed one."""
     known = earlier.join(arrived, ROUTER, "left_semi").withColumn("earlier_target", F.col("target"))
     polls = union_all(known, arrived).groupBy(*ROUTER_POLL).agg(
         is_whole_poll(F.col("target")).alias("is_whole"),
@@ -134,21 +182,55 @@ def _follow_polls(
 ) -> SessionState:
     location = folder_or_new(tables.spark, target)
     initial_rows = {ONLINE: start.online, OFFLINE: start.offline}
-    database = ensure_tables(tables.spark, location, [ONLINE, OFFLINE, ARRIVALS], initial_rows)
+    database = ensure_tables(tables.spark, location, [ONLINE, OFFLINE, ARRIVALS, MARKS], initial_rows)
 
     def apply(batch: DataFrame, change: Change) -> None:
-        change.append(ARRIVALS, session_captures(batch, [vendor]))
-        due = checkpointed(polls_to_apply(whole_polls(database.read(ARRIVALS), change.written(ARRIVALS))))
-        count, any_start_over = due.agg(F.count("*"), F.max("start_over")).first()
-        if count == 0:
+        if not (first_day := _record(session_captures(batch, [vendor]), change)):
             return
-        state, polls = read_state(database), due.drop("start_over")
-        if any_start_over:
-            routers = due.where("start_over").select(*ROUTER)
-            restored = [rows.join(routers, ROUTER, "left_semi") for rows in start]
-            state = SessionState(*(replace_snapshot(now, then, routers) for now, then in zip(state, restored)))
-        sessions = checkpointed(sessions_at(tables, polls, [vendor]))
-        write_state(change, reconcile_sessions(state, sessions, polls, vendor))
-
-    apply_batches(tables.stream("captures", files_per_batch), database, apply, every)
+        recent = checkpointed(_polls_since(database, change, first_day).join(database.read(MARKS), ROUTER, "left"))
+        _move_marks(database, change, recent)
+        due = checkpointed(polls_to_apply(recent))
+        landed_out_of_order = recent.where("is_new and landed_ts < last_landed")
+        before = read_state(database)
+        if not union_all(due.where("start_over"), landed_out_of_order).isEmpty():
+            due = checkpointed(polls_to_apply(_polls_since(database, change, date.min)))
+            before = before.reset(due.where("start_over").select(*ROUTER), start)
+        if not due.isEmpty():
+            polls = due.drop("start_over")
+            sessions = checkpointed(sessions_at(tables, polls, [vendor]))
+            write_state(change, reconcile_sessions(before, sessions, polls, vendor))
+
+    follow_tables(tables, ["captures"], database, apply, files_per_batch, every)
     return read_state(database)
+
+
+def _record(captures: DataFrame, change: Change) -> date | None:
+    """Add session captures to the arrivals, and give the earliest day polled, if there are any."""
+    change.append(ARRIVALS, captures.withColumn("day", day_of("poll_ts")))
+    return min(days_in(change.written(ARRIVALS)), default=None)
+
+
+def _polls_since(database: Database, change: Change, first_day: date) -> DataFrame:
+    """The `whole_polls` of this batch's routers from a day on. Earlier days are not opened."""
+    return whole_polls(database.read(ARRIVALS, database.days(ARRIVALS, first_day)), change.written(ARRIVALS))
+
+
+def _with_previous_polls(database: Database, change: Change, first_day: date) -> DataFrame:
+    """Enough recent polls for every new one to have its predecessor among them.
+
+    That is a router's last poll, unless the new one is late. Then ever more days before it are opened.
+    """
+    marks = database.read(MARKS)
+    for attempt in count():
+        since = first_day - timedelta(days=2**attempt - 1)
+        older = marks.where(day_of("last_poll") < since).selectExpr(*ROUTER, "last_poll as poll_ts", "false as is_new")
+        polls = checkpointed(union_all(_polls_since(database, change, since), older))
+        firsts = polls.groupBy(*ROUTER).agg(F.min(F.struct("poll_ts", "is_new")).alias("first")).join(marks, ROUTER)
+        if firsts.where("first.is_new and first_poll < first.poll_ts").isEmpty():
+            return polls
+
+
+def _move_marks(database: Database, change: Change, polls: DataFrame) -> None:
+    spans = polls.selectExpr(*ROUTER, "poll_ts as first_poll", "poll_ts as last_poll", "landed_ts as last_landed")
+    ends = F.min("first_poll"), F.max("last_poll"), F.max("last_landed")
+    change.replace(MARKS, union_all(database.read(MARKS), spans).groupBy(*ROUTER).agg(*ends).toDF(*spans.columns))

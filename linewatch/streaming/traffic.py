@@ -14,7 +14,7 @@ from linewatch.plans.traffic import SUMMARY
 from linewatch.scratch import checkpointed, folder_or_new
 from linewatch.sources.database import Change, Table, days_in, ensure_tables
 from linewatch.sources.telemetry import SCHEMAS, Telemetry
-from linewatch.streaming.batches import apply_batches
+from linewatch.streaming.batches import follow_tables
 
 CURRENT_VALUES = Table("current_values", SCHEMAS["metric_history"])
 COUNTED = Table("counted_samples", f"{SCHEMAS['metric_history']}, host string, day date", divided_by=("day",))
@@ -47,7 +47,7 @@ def stream_traffic_summary(
         fresh = traffic_summary(change.written(CURRENT_VALUES), labels.join(touched, SUBSCRIBER, "left_semi"))
         change.replace(SUMMARY, upsert_by_key(database.read(SUMMARY), checkpointed(fresh), SUBSCRIBER))
 
-    apply_batches(Telemetry(spark, source).stream("metric_history", files_per_batch), database, apply, every)
+    follow_tables(Telemetry(spark, source), ["metric_history"], database, apply, files_per_batch, every)
     summary = database.read(SUMMARY)
     return summary.select(*SUBSCRIBER, *(name for name in summary.columns if name not in SUBSCRIBER))
 
@@ -75,7 +75,7 @@ def stream_host_rate_windows(
         windows = union_all(database.read(WINDOWS, days), additions).groupBy("host", "window_start", "day")
         change.replace_days(WINDOWS, _add_up(windows), days)
 
-    apply_batches(Telemetry(spark, source).stream("metric_history", files_per_batch), database, apply, every)
+    follow_tables(Telemetry(spark, source), ["metric_history"], database, apply, files_per_batch, every)
     windows = database.read(WINDOWS)
     return windows.selectExpr("host", "window_start", "samples", "double(total_bps) / samples as mean_bps", "peak_bps")
 

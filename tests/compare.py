@@ -8,7 +8,6 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from linewatch.plain_sql import plain_sql
-from linewatch.sources.telemetry import SCHEMAS
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -16,11 +15,9 @@ SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_nt
 def connect(source: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view of each table in a source folder."""
     connection = duckdb.connect(config={"threads": 2})
-    for name in SCHEMAS:
-        path = Path(source) / f"{name}.parquet"
+    for path in Path(source).glob("*.parquet"):
         files = path / "**" / "*.parquet" if path.is_dir() else path
-        if path.exists():
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}', hive_partitioning = false)")
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}', hive_partitioning = false)")
     return connection
 
 

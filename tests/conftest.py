@@ -22,11 +22,13 @@ TEST_SETTINGS = {
     "spark.driver.memory": "4g",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
 }
+WITH_CODE_GENERATION = {"spark.sql.codegen.wholeStage": "true", "spark.sql.codegen.factoryMode": "FALLBACK"}
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    session = build_session("local[*]", TEST_SETTINGS)
+def spark(tmp_path_factory) -> SparkSession:
+    shared = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
+    session = build_session("local[*]", TEST_SETTINGS | shared)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

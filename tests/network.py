@@ -44,6 +44,12 @@ def add_file(folder: str | Path, table: str, rows: Iterable[tuple]) -> None:
     hidden.rename(directory / f"part-{number:04d}.parquet")
 
 
+def add_broken_file(directory: Path) -> None:
+    """Add a file that is not Parquet, on purpose, so that any job that reads the folder fails."""
+    directory.mkdir(parents=True, exist_ok=True)
+    (directory / "broken.parquet").write_text("broken")
+
+
 class Network:
     """The rows of every source table."""
 
@@ -79,6 +85,13 @@ class Network:
             )
         ]
 
+    def peer_walk(self, device, at, target, states: dict[str, str | None], kind="INTEGER", ok=True) -> None:
+        """A walk of BGP peer states, by the arcs of each peer's address."""
+        self.rows["bgp_captures"].append((device, at, Kind.SNMP_VALUES, target, ok, at))
+        self.rows["bgp_varbinds"] += [
+            (device, at, target, no, f"{target}.{arcs}", kind, states[arcs]) for no, arcs in enumerate(states, 1)
+        ]
+
     def huawei_poll(self, device, at, logins: dict[int, str], **outcome) -> None:
         fields = {"ip_address": "192.0.2.{index}", "vlan": "100", "connection_time": "7200", "login": "{login}"}
         for name, oid in HUAWEI_WALKS.items():

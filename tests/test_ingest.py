@@ -6,18 +6,26 @@ from pathlib import Path
 import pytest
 
 from linewatch import cli
-from linewatch.network import Kind
+from linewatch.network import Kind, Oid
 from linewatch.plans import ingest
 from linewatch.plans.interfaces import capture_health
 from linewatch.plans.sessions import mikrotik_session_history
+from linewatch.plans.state import session_sync_huawei
 from linewatch.plans.traffic import traffic_summary_huawei
 from linewatch.sources.database import Database
 from linewatch.sources.jdbc import PASSWORD_VARIABLE, Connection, append_rows, scan_sql
 from linewatch.sources.telemetry import Telemetry
+from linewatch.streaming.sessions import stream_ingested_sessions, stream_sessions_mikrotik
 from tests.compare import in_order, rows_of
 from tests.network import START_CLOCK, Network, hour
 
 HISTORY = [(1, START_CLOCK + 3600 * n, n) for n in range(30)] + [(1, START_CLOCK, 0), (404, START_CLOCK, 2**63 - 1)]
+RAW_ANSWERS = {
+    Oid.SESSION_LOGIN: 'STRING: "{}"',
+    Oid.SESSION_ADDRESS: "IpAddress: 192.0.2.9",
+    Oid.SESSION_VLAN: "INTEGER: 100",
+    Oid.SESSION_AGE: "Gauge32: 60",
+}
 
 
 def write_text(spool: str, bundle: str, name: str, lines: list[str]) -> None:
@@ -26,12 +34,27 @@ def write_text(spool: str, bundle: str, name: str, lines: list[str]) -> None:
     path.write_bytes("".join(f"{line}\n" for line in lines).encode())
 
 
-def write_label(spool: str, device: str, bundle: str, first_line: int, line_count: int) -> None:
+def write_label(spool: str, device: str, bundle: str, first_line: int, line_count: int, **fields) -> None:
     label = {"device": device, "poll_ts": hour(1).isoformat(), "kind": Kind.PPPOE_TERSE, "target": "", "ok": True}
     label |= {"landed_ts": hour(2).isoformat(), "bundle": bundle, "first_line": first_line, "line_count": line_count}
     path = Path(spool, "labels", f"{uuid.uuid4().hex}.json")
     path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_text(json.dumps(label))
+    path.write_text(json.dumps(label | fields))
+
+
+def deliver(spool: str, device: str, hours: int, lines: list[str], oid: str = "") -> None:
+    """One capture in a bundle of its own: a MikroTik listing, or the raw answers of an `oid`."""
+    bundle, kind = uuid.uuid4().hex, Kind.SNMP_VALUES if oid else Kind.PPPOE_TERSE
+    write_text(spool, bundle, "text", lines)
+    write_label(spool, device, bundle, 1, len(lines), poll_ts=hour(hours).isoformat(), kind=kind, target=oid)
+
+
+def deliver_polls(spool: str, hours: int, logins: dict[int, str], without: str = "") -> None:
+    """The same sessions from one router of each vendor, possibly `without` one of the Huawei walks."""
+    deliver(spool, "m", hours, [f"name=<pppoe-{login}> interface=v1" for login in logins.values()])
+    for oid, answer in RAW_ANSWERS.items():
+        if oid != without:
+            deliver(spool, "h", hours, [f".{oid}.{n} = {answer.format(login)}" for n, login in logins.items()], oid)
 
 
 @pytest.fixture
@@ -84,6 +107,66 @@ def test_a_capture_is_ingested_once_and_only_when_whole(spark, source, target):
     assert rows_of(sessions, "device", "login") == [("m1", "ana"), ("m2", "bia"), ("m2", "caio")]
 
 
+def test_raw_snmp_output_is_decoded_exactly_and_the_rest_reported(spark, source, target):
+    lines = [
+        r'.1.3.1 = STRING: " a = \"b\" \\"',
+        '.1.3.1 = STRING: ""',
+        "C3 A9",
+        ".1.3.2 = Hex-STRING: 6A 6F 73 C3",
+        "A9 0A ",
+        "Timeout: No Response",
+        ".1.3.3 = NoSuchInstance",
+        '.1.3.4 = STRING: "cut off',
+        ".1.3.5 = Hex-STRING: C3",
+        ".1.3.6 = INTEGER:  7 ",
+        ".1.3.7 = INTEGER: ",
+    ]
+    deliver(source, "h", 1, lines, "1.3")
+    deliver(source, "empty", 1, [], "1.3")
+    for _ in range(2):
+        answers = ingest.varbind_file_ingest(spark, source, target)
+    assert rows_of(answers, "line_no", "oid", "value_type", "value") == [
+        (1, "1.3.1", "STRING", ' a = "b" \\'),
+        (2, "1.3.1", "STRING", ""),
+        (3, "1.3.2", "STRING", "josé\n"),
+        (4, "1.3.3", "NoSuchInstance", None),
+        (5, "1.3.6", "INTEGER", " 7 "),
+        (6, "1.3.7", "INTEGER", ""),
+    ]
+    undecoded = rows_of(Database(spark, target).read(ingest.UNDECODED), "line_no", "text")
+    assert undecoded == [(no, lines[no - 1]) for no in (3, 6, 8, 9)]
+    assert rows_of(Telemetry(spark, target).captures, "device") == [("empty",), ("h",)]
+
+
+def test_batch_jobs_and_streams_run_on_what_was_ingested(spark, source, target):
+    for hours, logins in ((1, {1: "ana", 2: "bia"}), (2, {1: "ana"})):
+        deliver_polls(source, hours, logins)
+        ingest.capture_file_ingest(spark, source, f"{target}/tables")
+        streamed = stream_sessions_mikrotik(spark, f"{target}/tables", f"{target}/stream")
+    assert rows_of(streamed, "status", "login", "vlan", "created_at") == [
+        ("offline", "bia", "v1", hour(2)),
+        ("online", "ana", "v1", hour(2)),
+    ]
+    assert rows_of(session_sync_huawei(spark, f"{target}/tables")) == [
+        ("h", "offline", None, "bia", None, "100", None, hour(1)),
+        ("h", "online", 1, "ana", "192.0.2.9", "100", 60, hour(2)),
+    ]
+
+
+def test_raw_files_reach_the_lists_however_late_and_split_a_poll_is(spark, source, target):
+    def roster() -> list[tuple]:
+        lists = stream_ingested_sessions(spark, source, f"{target}/tables", f"{target}/state")
+        return rows_of(lists.where("status = 'offline'"), "vendor", "login", "created_at")
+
+    deliver_polls(source, 1, {1: "ana"})
+    deliver_polls(source, 25, {2: "bia"}, without=Oid.SESSION_AGE)
+    deliver_polls(source, 49, {})
+    mikrotik = [("mikrotik", "ana", hour(25)), ("mikrotik", "bia", hour(49))]
+    assert roster() == [("huawei", "ana", hour(1)), *mikrotik]
+    deliver_polls(source, 25, {2: "bia"})
+    assert roster() == [("huawei", "ana", hour(1)), ("huawei", "bia", hour(25)), *mikrotik]
+
+
 def test_a_query_is_read_in_parallel_ranges(spark, url):
     rows = scan_sql(spark, Connection(url), "select * from history_uint where itemid = 1", "clock", partitions=3)
     assert rows.rdd.getNumPartitions() == 3

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from linewatch.network import HUAWEI, MIKROTIK, Kind, Oid
@@ -90,6 +92,43 @@ def test_sync_in_steps_with_a_stop_and_a_rerun_equals_one_run(spark, source, tar
     assert rows_of(job(spark, source, target)) == in_one_run
 
 
+@pytest.mark.parametrize("job", SYNC_JOBS)
+def test_sync_in_the_order_of_landing_equals_one_run(spark, source, target, job):
+    network = odd_network(seed=2)
+    network.write(source, without=["captures"])
+    for landed_by in (hour(30), hour(42), hour(999)):
+        add_file(source, "captures", [row for row in network.rows["captures"] if row[5] < landed_by])
+        in_steps = job(spark, source, target)
+    assert rows_of(in_steps) == rows_of(job(spark, source))
+
+    files = sorted(Path(target).rglob("*"))
+    job(spark, source, target)
+    assert sorted(Path(target).rglob("*")) == files
+
+
+@pytest.mark.parametrize(("job", "since"), list(zip(SYNC_JOBS, [hour(2), hour(3)])))
+def test_a_late_poll_takes_its_place(spark, source, target, job, since):
+    job(spark, both_vendors({1: {1: "ana"}, 3: {1: "ana"}}).write(source), target)
+    result = job(spark, both_vendors({2: {1: "ana", 2: "bia"}}).write(source), target)
+    assert rows_of(result, "status", "login", "created_at") == [("offline", "bia", since), ("online", "ana", hour(3))]
+
+
+def test_a_replay_brings_no_purged_row_back(spark, source, target):
+    network = both_vendors({1: {1: "ana"}, 3: {}, 4: {2: "ana"}})
+    network.rows["stored_sessions"] = [(1, HUAWEI, "h", "offline", None, "ana", None, "", None, None, None, hour(0))]
+    state.session_sync_huawei(spark, network.write(source), target)
+    assert state.roster_purge(spark, source, target).where("purged").count() == 2
+    result = state.session_sync_huawei(spark, both_vendors({2: {1: "ana"}, 5: {}}).write(source), target)
+    assert rows_of(result, "status", "login", "created_at") == [("offline", "ana", hour(4))]
+
+
+def test_a_router_whose_polls_have_aged_out_is_not_replayed(spark, source, target, caplog):
+    state.session_sync_mikrotik(spark, both_vendors({1: {1: "ana"}, 3: {}}).write(f"{source}/old"), target)
+    result = state.session_sync_mikrotik(spark, both_vendors({2: {}, 4: {1: "bia"}}).write(f"{source}/new"), target)
+    assert rows_of(result, "login", "created_at") == [("ana", hour(3)), ("bia", hour(4))]
+    assert "1 late polls are left out" in caplog.text
+
+
 def test_a_poll_with_one_failed_walk_changes_nothing(spark, source, target):
     network = both_vendors({1: {1: "ana"}, 2: {}})
     network.rows["captures"] = [

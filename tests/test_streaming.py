@@ -1,23 +1,26 @@
 """Streams give the batch result however their input is cut, ordered, repeated or interrupted."""
 
 import random
+import shutil
 import time
+from pathlib import Path
 
 import pytest
 
 from linewatch.cli import jobs
 from linewatch.network import Oid
-from linewatch.plain_sql import plain_sql
+from linewatch.plain_sql import plain_sql, statements
 from linewatch.sources.database import Database
 from linewatch.sources.files import Files
 from linewatch.streaming.alerts import stream_alert_context, stream_alert_outbox
+from linewatch.streaming.batches import ForeignCheckpoint
 from linewatch.streaming.counters import stream_optical_alarms, stream_vlan_registry
 from linewatch.streaming.sessions import stream_presence_events, stream_sessions_huawei, stream_sessions_mikrotik
 from tests.compare import assert_matches_sql, rows_of
-from tests.network import START_CLOCK, Network, add_file, hour
+from tests.network import START_CLOCK, Network, add_broken_file, add_file, hour
 from tests.odd_network import odd_network
 
-STREAMS = [name for name in jobs() if name.startswith("stream_")]
+STREAMS = [name for name in statements() if name.startswith("stream_")]
 STREAMED_TABLES = ("captures", "metric_history", "alerts")
 PIECES = 4
 
@@ -100,6 +103,34 @@ def test_a_late_reading_splits_an_alarm(spark, source, target):
     assert alarms_after({49: "-2500"}) == [(hour(2), hour(49), 2, -28.0), (hour(50), None, 1, -30.0)]
 
 
+@pytest.mark.parametrize("name", ["stream_optical_alarms", "stream_sessions_huawei", "stream_presence_events"])
+def test_a_batch_in_order_opens_no_older_day(spark, source, target, name):
+    def run_after_poll(hours: int):
+        network = Network()
+        network.huawei_poll("h", hour(hours), {hours: f"u{hours}"})
+        network.values("h", hour(hours), Oid.OPTICAL_RX, [(1, "INTEGER", "-2900")])
+        return jobs()[name](spark, network.write(source), target)
+
+    run_after_poll(1)
+    older_days = [day for day in Path(target).glob("*/*/day=2025-03-08") if day.parts[-3] != "presence_events"]
+    assert older_days
+    for day in older_days:
+        add_broken_file(day)
+    assert assert_matches_sql(run_after_poll(49), plain_sql(name), source) > 0
+
+
+def test_a_target_without_its_checkpoint_is_refused(spark, source, target):
+    stream_vlan_registry(spark, count_vlan(source, 1), f"{target}/whole")
+    shutil.copytree(f"{target}/whole", f"{target}/copy", ignore=shutil.ignore_patterns("_checkpoint"))
+    with pytest.raises(ForeignCheckpoint):
+        stream_vlan_registry(spark, count_vlan(source, 2), f"{target}/copy")
+
+
+def test_a_stream_over_a_missing_table_is_refused(spark, source):
+    with pytest.raises(FileNotFoundError, match="captures"):
+        stream_vlan_registry(spark, source)
+
+
 def test_a_late_sample_from_before_midnight_reaches_its_alert(spark, source, target):
     network = Network()
     network.alert(hour(24.5), "Item ID: 7")
