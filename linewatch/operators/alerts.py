@@ -8,6 +8,7 @@ from linewatch.functions.columns import or_zero
 from linewatch.functions.text import null_if_empty, or_empty
 from linewatch.functions.times import HOUR, MICROS, MINUTE, epoch_micros, epoch_seconds, floor_to, seconds_between
 from linewatch.network import HUAWEI, ROUTER, ROUTER_LOGIN, ROUTER_POLL
+from linewatch.operators.history import between_clocks
 from linewatch.operators.keyed import fan_out_join, join_lookup, last_per_key, matching
 from linewatch.operators.ordered import as_of_join
 from linewatch.scratch import checkpointed
@@ -71,7 +72,7 @@ def nearby_samples(fired: DataFrame, history: DataFrame, lookback_s: int = LOOKB
     The alerts' time span reaches the scan as a filter, which skips the parts of the history outside it.
     """
     first, last = fired.agg(F.min("fired_at") - lookback_s, F.max("fired_at")).first()
-    samples = sample_periods(history.where(F.col("clock").between(first, last)), lookback_s)
+    samples = sample_periods(between_clocks(history, first, last), lookback_s)
     return matching(samples, lookback_periods(fired, lookback_s), ["item_id", "period"]).drop("period").distinct()
 
 

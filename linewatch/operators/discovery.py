@@ -1,10 +1,13 @@
 """Discovery documents: the JSON lists of `{#MACRO}` objects from which a monitoring system creates items."""
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linewatch.functions.columns import or_zero
+
 POLL_DOCUMENT_SCHEMA = "device string, poll_ts timestamp_ntz, entries bigint, document string"
 
 # Each kind of document's macros, in order, with the columns that fill them.
@@ -26,16 +29,24 @@ def discovery_json(
     order: Sequence[str],
     macros: Mapping[str, str],
     envelope: str | None = None,
+    parts: Sequence[str] = (),
 ) -> DataFrame:
     """One `document`, and its number of `entries`, for each row of `owners`, such as a poll or a device.
 
-    It is an array with one object of text values per matching row, under the key `envelope` if
-    one is given. An owner without rows gets an empty array.
+    It is an array with one object of text values per matching row, under the key `envelope` if one is given. An
+    owner without rows gets an empty array. Rows go by `parts` and then by `order`. Each part, such as a poll, is
+    sorted and rendered in a task of its own, so the owner's task only joins finished text.
     """
     keys = owners.columns
     entry = F.struct(*(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(m) for m, name in macros.items()))
-    in_order = F.sort_array(F.collect_list(F.struct(*order, entry.alias("entry"))))
-    listed = owners.join(rows.groupBy(*keys).agg(in_order["entry"].alias("list")), keys, "left")
-    entries = F.coalesce("list", F.array())
-    document = F.to_json(F.struct(entries.alias(envelope)) if envelope else entries)
-    return listed.select(*keys, F.size(entries).cast("bigint").alias("entries"), document.alias("document"))
+    fragments = _joined(rows.withColumns({"fragment": F.to_json(entry), "entries": F.lit(1)}), [*keys, *parts], order)
+    listed = owners.join(_joined(fragments, keys, parts) if parts else fragments, keys, "left")
+    opening, closing = (f"{{{json.dumps(envelope)}:[", "]}") if envelope else ("[", "]")
+    document = F.concat_ws("", F.lit(opening), "fragment", F.lit(closing))
+    return listed.select(*keys, or_zero("entries"), document.alias("document"))
+
+
+def _joined(fragments: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct(*order, "fragment")))["fragment"]
+    joined = F.array_join(in_order, ",").alias("fragment")
+    return fragments.groupBy(*keys).agg(joined, F.sum("entries").alias("entries"))

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from linewatch.functions.text import before, digits_as_int, number_if, or_empty
 from linewatch.functions.times import day_of
 from linewatch.network import POLL
-from linewatch.operators.captures import with_poll_in_force
 from linewatch.operators.keyed import join_lookup, matching, union_all
 from linewatch.operators.snmp import last_answers, last_arc
 
@@ -23,11 +22,11 @@ def monitored_vlans(vlans: DataFrame, allow_list: DataFrame) -> DataFrame:
     return matching(vlans, allow_list, VLAN)
 
 
-def describe_vlans(vlans: DataFrame, polls: DataFrame, descriptions: DataFrame, file_polls: DataFrame) -> DataFrame:
-    """Label each VLAN with its interface's description, in quotes, from the file in force at its poll."""
+def describe_vlans(vlans: DataFrame, polls: DataFrame, descriptions: DataFrame) -> DataFrame:
+    """Label each VLAN with its interface's description, in quotes, from the file of its poll's `file_ts`."""
     entries = descriptions.withColumnRenamed("poll_ts", "file_ts")
     return (
-        vlans.join(with_poll_in_force(polls, file_polls, "file_ts"), POLL)
+        vlans.join(polls, POLL)
         .withColumn("if_index", before("vlan_index", "."))
         .transform(join_lookup, entries, ["device", "file_ts", "if_index"], "left")
         .select(

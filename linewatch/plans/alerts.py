@@ -39,13 +39,13 @@ def alert_payloads(
 def alert_context(spark: SparkSession, source: str, lookback_s: int = LOOKBACK_S) -> DataFrame:
     """Each alert with the samples that its item took just before, by default in the last hour."""
     tables = Telemetry(spark, source)
-    return alerts.preceding_samples(_fired(tables.alerts), tables.history, lookback_s)
+    return alerts.preceding_samples(_fired(tables.alerts), tables.dated_history, lookback_s)
 
 
 def alert_chart_series(spark: SparkSession, source: str) -> DataFrame:
     """The twelve five-minute points of each alert's one-hour chart."""
     tables = Telemetry(spark, source)
-    return alerts.chart_series(_fired(tables.alerts), tables.history)
+    return alerts.chart_series(_fired(tables.alerts), tables.dated_history)
 
 
 def alert_chart_delivery(
@@ -64,7 +64,7 @@ def alert_chart_delivery(
     tables = Telemetry(spark, source)
     database = ensure_tables(spark, folder_or_new(spark, target), [CHART_MESSAGES, ATTEMPTS])
     new = tables.alerts.distinct().join(database.read(CHART_MESSAGES), "alert_id", "left_anti")
-    images = alerts.chart_images(alerts.chart_series(_fired(new), tables.history))
+    images = alerts.chart_images(alerts.chart_series(_fired(new), tables.dated_history))
     with database.change() as change:
         change.append(CHART_MESSAGES, alerts.with_payloads(new, "", destination).join(images, "alert_id", "left"))
     if gateway_url:

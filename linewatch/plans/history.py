@@ -3,9 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linewatch.functions.times import HOUR, clock_day, day_of, floor_to, from_epoch
-from linewatch.operators.history import hourly_rollup, judge_samples, newest_samples, reporting_gaps, verdict_counts
-from linewatch.operators.keyed import replace_snapshot
+from linewatch.functions.times import HOUR, clock_day, day_of, floor_to
+from linewatch.operators.history import (
+    SAMPLE,
+    between_clocks,
+    hourly_rollup,
+    judge_samples,
+    newest_samples,
+    reporting_gaps,
+    verdict_counts,
+)
+from linewatch.operators.keyed import matching, union_all, upsert_by_key
 from linewatch.operators.sketches import flooding_items
 from linewatch.scratch import folder_or_new, written
 from linewatch.sources.database import Database, Table, days_in, ensure_tables
@@ -17,6 +25,7 @@ TRENDS = Table(
     "mean_value double, last_value bigint, day date",
     divided_by=("day",),
 )
+TREND_SAMPLES = Table("trend_samples", f"{SCHEMAS['metric_history']}, day date", divided_by=("day",))
 CLEAN = Table("clean_history", f"{SCHEMAS['metric_history']}, day date", divided_by=("day",))
 QUARANTINE = Table("quarantine", f"{SCHEMAS['metric_history']}, verdict string, copies bigint")
 
@@ -29,23 +38,26 @@ def latest_samples(spark: SparkSession, source: str) -> DataFrame:
 def hourly_trends(spark: SparkSession, source: str, target: str | None = None, load: str | None = None) -> DataFrame:
     """Keep a table of hourly minimum, mean, maximum and last values per item, for long-range charts.
 
-    `load` names Parquet files of newly arrived samples, however late. Only the item hours that they
-    touch are then computed again, from the history and the load, and only their days are rewritten.
-    Without it the whole history is the load. Hours that have aged out of the history stay.
+    `load` names Parquet files of newly arrived samples, however late; without it the whole history is the load.
+    The target keeps every distinct sample that it has counted. An hour that gains one is computed again from
+    those, so earlier loads and samples that have aged out of the history still count. Only the days that gain
+    a sample are rewritten.
     """
-    history = Telemetry(spark, source).history
-    arrived = spark.read.schema(SCHEMAS["metric_history"]).parquet(load) if load else history
-    hour_start = from_epoch(floor_to("clock", HOUR)).alias("hour_start")
-    touched = arrived.select("itemid", hour_start).distinct()
+    arrived = Telemetry(spark, source).dated_history
     if load:
-        since = arrived.agg(floor_to(F.min("clock"), HOUR)).scalar()
-        recent = history.where(F.col("clock") >= since).unionByName(arrived)
-        history = recent.select("*", hour_start).join(touched, touched.columns, "left_semi")
-    fresh = hourly_rollup(history).withColumn("day", day_of("hour_start"))
-    days = days_in(arrived.select(clock_day("clock").alias("day")))
-    database = ensure_tables(spark, folder_or_new(spark, target), [TRENDS])
-    with database.change() as change:
-        change.replace_days(TRENDS, replace_snapshot(database.read(TRENDS, days), fresh, touched), days)
+        loaded = spark.read.schema(SCHEMAS["metric_history"]).parquet(load).select(*SAMPLE)
+        first, last = loaded.agg(F.min("clock") - HOUR, F.max("clock") + HOUR).first()
+        arrived = union_all(loaded, _in_hours_of(between_clocks(arrived, first, last), loaded))
+    arrived = arrived.withColumn("day", clock_day("clock"))
+    database = ensure_tables(spark, folder_or_new(spark, target), [TRENDS, TREND_SAMPLES])
+    new = written(arrived.distinct().join(database.read(TREND_SAMPLES, days_in(arrived)), SAMPLE, "left_anti"))
+    if days := days_in(new):
+        samples = union_all(new, _in_hours_of(database.read(TREND_SAMPLES, days), new))
+        fresh = hourly_rollup(samples).withColumn("day", day_of("hour_start"))
+        trends = upsert_by_key(database.read(TRENDS, days), fresh, ["itemid", "hour_start"])
+        with database.change() as change:
+            change.append(TREND_SAMPLES, new)
+            change.replace_days(TRENDS, trends, days)
     return database.read(TRENDS).drop("day")
 
 
@@ -69,3 +81,9 @@ def history_validation(spark: SparkSession, source: str, target: str | None = No
 def approx_flooding_items(spark: SparkSession, source: str, share: float = 0.01) -> DataFrame:
     """The items that write at least `share` of a day's samples, found in fixed memory."""
     return flooding_items(Telemetry(spark, source).history, share)
+
+
+def _in_hours_of(samples: DataFrame, others: DataFrame) -> DataFrame:
+    """The samples whose item and hour occur in `others`."""
+    with_hours = (rows.withColumn("hour", floor_to("clock", HOUR)) for rows in (samples, others))
+    return matching(*with_hours, ["itemid", "hour"]).drop("hour")

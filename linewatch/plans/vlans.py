@@ -5,24 +5,30 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linewatch.functions.times import day_of
 from linewatch.network import POLL, Kind, Oid
 from linewatch.operators import vlans
-from linewatch.operators.captures import good_polls, good_varbinds, of_polls
+from linewatch.operators.captures import good_lines, good_polls, good_varbinds, lines_of, of_polls, with_poll_in_force
 from linewatch.operators.discovery import VLAN_MACROS, discovery_json
-from linewatch.operators.keyed import union_all
+from linewatch.operators.interfaces import description_entries
+from linewatch.operators.keyed import replace_snapshot, union_all
 from linewatch.operators.sessions import HUAWEI_WALKS, assemble_sessions, online_sessions
-from linewatch.operators.snmp import snmp_varbinds, walked_varbinds
+from linewatch.operators.snmp import snmp_varbinds
 from linewatch.plans.inputs import newest_lines
-from linewatch.plans.interfaces import description_lookup
 from linewatch.scratch import checkpointed, folder_or_new
-from linewatch.sources.database import Database, Table, ensure_tables, publish
+from linewatch.sources.database import Change, Database, Table, days_in, ensure_tables, publish
 from linewatch.sources.telemetry import Telemetry
 
 DISCOVERED = Table(
     "discovered_vlans",
-    "device string, poll_ts timestamp_ntz, line_no int, snmp_index_vla string, if_alias string, vlan string",
+    "device string, poll_ts timestamp_ntz, line_no int, snmp_index_vla string, if_alias string, vlan string, day date",
+    divided_by=("day",),
+)
+WALK_DOCUMENTS = Table(
+    "vlan_walk_documents",
+    "device string, poll_ts timestamp_ntz, ok boolean, file_ts timestamp_ntz, document string, day date",
+    divided_by=("day",),
 )
-WALK_DOCUMENTS = Table("vlan_walk_documents", "device string, poll_ts timestamp_ntz, ok boolean, document string")
 DEVICE_DOCUMENTS = Table("vlan_device_documents", "device string, entries bigint, document string")
 FAILED_WALK_DOCUMENT = json.dumps({"data": [], "error": "The VLAN walk did not succeed."})
 
@@ -30,27 +36,34 @@ FAILED_WALK_DOCUMENT = json.dumps({"data": [], "error": "The VLAN walk did not s
 def vlan_discovery_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Append the monitored VLANs of each new walk, with their descriptions, and publish a document per walk.
 
-    A failed walk appends nothing and gets a document with an error. A walk that has a document is done.
+    A failed walk appends nothing and gets a document with an error. A walk that has a document is done, unless
+    the descriptions file in force at its time lands after it: its rows and its document are then corrected.
     """
     tables = Telemetry(spark, source)
-    captures = tables.captures
     database = ensure_tables(spark, folder_or_new(spark, target), [DISCOVERED, WALK_DOCUMENTS])
-    walks = checkpointed(
-        captures.where((F.col("kind") == Kind.SNMP_WALK) & (F.col("target") == Oid.VLAN_SESSIONS))
-        .selectExpr(*POLL, "ok is true as ok")
-        .distinct()
-        .join(database.read(WALK_DOCUMENTS), POLL, "left_anti")
-    )
-    good = walks.where("ok")
-    walked = vlans.vlan_indexes(walked_varbinds(captures, tables.during(good).lines, Oid.VLAN_SESSIONS))
-    descriptions, files = description_lookup(spark, source), good_polls(captures, Kind.DESCRIPTION_FILE)
-    found = vlans.describe_vlans(vlans.monitored_vlans(walked, tables.allow_list), good, descriptions, files)
+    walks = checkpointed(_walks_due(tables.captures, database.read(WALK_DOCUMENTS)))
+    good, corrected = walks.where("ok").select(*POLL, "file_ts"), walks.where("is_stored")
+    corrected_days = days_in(corrected)
+
+    def store(change: Change, table: Table, rows: DataFrame) -> None:
+        stored = database.read(table, corrected_days)
+        rows = rows.withColumn("day", day_of("poll_ts")).select(*stored.columns)
+        if corrected_days:
+            change.replace_days(table, replace_snapshot(stored, rows, corrected.select(*POLL)), corrected_days)
+        else:
+            change.append(table, rows)
+
+    files = good.selectExpr("device", "file_ts as poll_ts").dropna()
+    days = tables.during(union_all(good, files))
+    file_lines = good_lines(of_polls(days.captures, files), days.lines, Kind.DESCRIPTION_FILE)
+    descriptions = description_entries(file_lines, POLL)
+    walked = vlans.vlan_indexes(snmp_varbinds(lines_of(days.lines, Kind.SNMP_WALK, Oid.VLAN_SESSIONS)))
+    found = vlans.describe_vlans(vlans.monitored_vlans(walked, tables.allow_list), good, descriptions)
     with database.change() as change:
-        change.append(DISCOVERED, found)
-        documents = discovery_json(change.written(DISCOVERED), good.drop("ok"), ["line_no"], VLAN_MACROS, "data")
-        failures = walks.where("not ok").withColumn("document", F.lit(FAILED_WALK_DOCUMENT))
-        change.append(WALK_DOCUMENTS, union_all(documents.withColumn("ok", F.lit(True)), failures))
-    return database.read(DISCOVERED)
+        store(change, DISCOVERED, found)
+        documents = discovery_json(change.written(DISCOVERED), good.select(*POLL), ["line_no"], VLAN_MACROS, "data")
+        store(change, WALK_DOCUMENTS, walks.join(documents, POLL, "left").fillna({"document": FAILED_WALK_DOCUMENT}))
+    return database.read(DISCOVERED).drop("day")
 
 
 def vlan_discovery_documents(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -58,7 +71,7 @@ def vlan_discovery_documents(spark: SparkSession, source: str, target: str | Non
     location = folder_or_new(spark, target)
     stored = vlan_discovery_load(spark, source, location)
     devices = Database(spark, location).read(WALK_DOCUMENTS).where("ok").select("device").distinct()
-    documents = discovery_json(stored, devices, ["poll_ts", "line_no"], VLAN_MACROS, "data")
+    documents = discovery_json(stored, devices, ["line_no"], VLAN_MACROS, "data", parts=["poll_ts"])
     return publish(documents, location, DEVICE_DOCUMENTS)
 
 
@@ -87,3 +100,13 @@ def allow_list_coverage(spark: SparkSession, source: str) -> DataFrame:
     tables = Telemetry(spark, source)
     lines, polls = newest_lines(tables, Kind.SNMP_WALK, Oid.VLAN_SESSIONS)
     return vlans.list_coverage(vlans.vlan_indexes(snmp_varbinds(lines)), tables.allow_list, polls)
+
+
+def _walks_due(captures: DataFrame, documents: DataFrame) -> DataFrame:
+    """The VLAN walks without a document, or whose document was made with another file than that of `file_ts`."""
+    walks = captures.where((F.col("kind") == Kind.SNMP_WALK) & (F.col("target") == Oid.VLAN_SESSIONS))
+    outcomes = walks.selectExpr(*POLL, "ok is true as ok").distinct()
+    described = with_poll_in_force(outcomes, good_polls(captures, Kind.DESCRIPTION_FILE), "file_ts")
+    stored = documents.selectExpr(*POLL, "file_ts as stored_file_ts", "true as is_stored")
+    due = described.join(stored, POLL, "left").where("is_stored is null or (ok and not file_ts <=> stored_file_ts)")
+    return due.select(*POLL, "ok", "file_ts", "is_stored", day_of("poll_ts").alias("day"))

@@ -1,14 +1,19 @@
-"""Tables that are kept up to date across runs: the traffic summary, hourly trends and alias versions."""
+"""Tables that are kept up to date across runs: the traffic summary, hourly trends, VLANs and alias versions."""
 
+import json
+import shutil
 from datetime import date
+from pathlib import Path
 
 import pytest
 
+from linewatch.network import Kind, Oid
 from linewatch.plain_sql import plain_sql
-from linewatch.plans import history, interfaces, traffic
+from linewatch.plans import history, interfaces, traffic, vlans
+from linewatch.plans.alerts import alert_context
 from linewatch.sources.database import Database
 from tests.compare import assert_matches_sql, rows_of
-from tests.network import START_CLOCK, Network, add_file, hour
+from tests.network import START_CLOCK, Network, add_broken_file, add_file, hour
 from tests.odd_network import odd_network
 
 
@@ -74,6 +79,51 @@ def test_trends_outlive_the_history_they_came_from(spark, source, target):
     assert rows_of(trends, "hour_start") == [(hour(0),), (hour(1),)]
 
 
+def test_an_hour_keeps_the_samples_of_earlier_loads_and_of_a_history_that_aged_out(spark, source, target):
+    def hour_after(history_folder: str, seconds: int, value: int) -> list[tuple]:
+        add_file(f"{source}/load{value}", "metric_history", [(1, START_CLOCK + seconds, value)])
+        trends = history.hourly_trends(spark, history_folder, target, f"{source}/load{value}/metric_history.parquet")
+        return rows_of(trends, "samples", "min_value", "max_value", "last_value")
+
+    network = Network()
+    network.item("bng", "CPU", [(10, 4), (20, 8)])
+    full, aged_out = network.write(f"{source}/full"), Network().write(f"{source}/aged")
+    assert hour_after(full, 30, 100) == [(3, 4, 100, 100)]
+    assert hour_after(full, 5, 1) == [(4, 1, 100, 100)]
+    assert hour_after(aged_out, 40, 2) == [(5, 1, 100, 2)]
+    version = Database(spark, target).version
+    assert hour_after(aged_out, 40, 2) == [(5, 1, 100, 2)]
+    assert Database(spark, target).version == version
+
+
+def test_a_history_divided_by_day_is_opened_only_for_the_days_needed(spark, source):
+    network = Network()
+    network.alert(hour(30), "Item ID: 1")
+    add_file(source, "alerts", network.rows["alerts"])
+    add_file(f"{source}/load", "metric_history", [(1, START_CLOCK + 30 * 3600, 7)])
+    days = Path(source, "metric_history.parquet")
+    shutil.copytree(f"{source}/load/metric_history.parquet", days / "day=2025-03-09")
+    add_broken_file(days / "day=2025-03-08")
+
+    assert rows_of(alert_context(spark, source), "value") == [(7,)]
+    trends = history.hourly_trends(spark, source, load=f"{source}/load/metric_history.parquet")
+    assert rows_of(trends, "samples") == [(1,)]
+
+
+def test_a_descriptions_file_that_lands_after_its_walk_corrects_it(spark, source, target):
+    walks, file = Network(), Network()
+    walks.rows["vlan_allow_list"] = [("h", "7.0.100")]
+    for hours in (1, 3):
+        walks.walk("h", hour(hours), Oid.VLAN_SESSIONS, [("7.0.100", "5")])
+    file.text("h", hour(2), Kind.DESCRIPTION_FILE, ["7 = uplink"])
+    file.walk("h", hour(26), Oid.VLAN_SESSIONS, [("7.0.100", "5")])
+    vlans.vlan_discovery_load(spark, walks.write(source), target)
+    ((document,),) = rows_of(vlans.vlan_discovery_documents(spark, file.write(source), target), "document")
+    assert [entry["{#IFALIAS}"] for entry in json.loads(document)["data"]] == ['""', '"uplink"', '"uplink"']
+    per_walk = rows_of(Database(spark, target).read(vlans.WALK_DOCUMENTS), "poll_ts", "document")
+    assert ["uplink" in document for _, document in per_walk] == [False, True, True]
+
+
 def test_validation_loses_no_row_and_changes_no_summary(spark, source, target):
     network = odd_network(seed=4)
     history.history_validation(spark, network.write(f"{source}/raw"), target)
