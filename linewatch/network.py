@@ -34,7 +34,7 @@ class Oid:
     ENTITY_NAME = "1.3.6.1.2.1.47.1.1.1.1.7"
     BGP_PEER_STATE = "1.3.6.1.2.1.15.3.1.2"
 
-    # Huawei MIBs: access sessions, sessions per VLAN and optical modules.
+    # Huawei MIBs: access sessions, sessions per VLAN, optical modules and IPv6 BGP peers.
     SESSION_LOGIN = "1.3.6.1.4.1.2011.5.2.1.15.1.3"
     SESSION_ADDRESS = "1.3.6.1.4.1.2011.5.2.1.15.1.15"
     SESSION_VLAN = "1.3.6.1.4.1.2011.5.2.1.15.1.11"
@@ -42,3 +42,4 @@ class Oid:
     VLAN_SESSIONS = "1.3.6.1.4.1.2011.5.25.40.1.1.13.1.4"
     OPTICAL_RX = "1.3.6.1.4.1.2011.5.25.31.1.1.3.1.32"
     OPTICAL_TX = "1.3.6.1.4.1.2011.5.25.31.1.1.3.1.33"
+    BGP_IPV6_PEER_STATE = "1.3.6.1.4.1.2011.5.25.177.1.1.2.1.5.0.2.1.2.16"

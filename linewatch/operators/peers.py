@@ -3,9 +3,15 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linewatch.functions.addresses import address_arcs
+from linewatch.functions.columns import newest_known
 from linewatch.functions.text import field, null_if_empty, squeeze_space
-from linewatch.operators.keyed import join_lookup
+from linewatch.functions.times import day_of, seconds_between
+from linewatch.network import Kind, Oid
+from linewatch.operators.keyed import join_lookup, union_all
+from linewatch.operators.ordered import crowding_changes, running_total
 from linewatch.operators.snmp import last_answers
+from linewatch.scratch import checkpointed
 
 # What an AS reply says for a number without a name, and the column header that precedes its answer.
 NO_NAME = "NO_NAME"
@@ -14,6 +20,7 @@ AS_REPLY_HEADER = "AS Name"
 ADDRESS_ATTRIBUTES = {"owner": ("owner:", 2), "org_name": ("network:Org-Name:", 3), "netname": ("netname:", 2)}
 # The values of bgpPeerState, from 1 (RFC 4273).
 PEER_STATES = ("idle", "connect", "active", "opensent", "openconfirm", "established")
+WALKED_PEER = ["device", "target", "index"]
 
 
 def reply_attributes(whois_lines: DataFrame) -> DataFrame:
@@ -80,26 +87,88 @@ def owner_totals(named: DataFrame) -> DataFrame:
     )
 
 
-def peer_states(peers: DataFrame, varbinds: DataFrame) -> DataFrame:
-    """Each peer's newest state in bgpPeerState walks, since when it has held, and how often the session fell.
+def with_state_oid(peers: DataFrame) -> DataFrame:
+    """Add the `target` that reports a peer's state and its `index` there, which is null for an invalid address."""
+    target = F.when(address_family() == "ipv6", Oid.BGP_IPV6_PEER_STATE).otherwise(Oid.BGP_PEER_STATE)
+    return peers.withColumns({"target": target, "index": address_arcs(F.col("peer_ip"))})
 
-    Values may be bare (`6`) or named (`established(6)`). A peer that no walk answers for is `unknown`.
+
+def state_readings(varbinds: DataFrame) -> DataFrame:
+    """Each walk's last answer per peer. Its `state` is null unless it is an INTEGER from 1 to 6, bare or named."""
+    code = null_if_empty(F.regexp_extract("value", r"\A(?:[a-z]+\((?=.\))|(?=.\z))([1-6])\)?\z", 1)).cast("int")
+    state = F.when(F.col("value_type") == "INTEGER", F.try_element_at(F.lit(list(PEER_STATES)), code))
+    return last_answers(varbinds).select(*WALKED_PEER, "poll_ts", state.alias("state"))
+
+
+def peer_states(peers: DataFrame, captures: DataFrame, readings: DataFrame) -> DataFrame:
+    """Each peer's newest state, since when it has held, how often it fell, and its router's last good walk.
+
+    A peer without a usable reading is `unknown`, for a `reason`: `invalid_address`, `not_walked`, `walks_failed`,
+    `not_listed` or `unusable_answers`.
     """
-    peer = ["device", "peer_ip"]
-    code = null_if_empty(F.regexp_extract("value", r"\A(?:[a-z]+\()?([1-6])\)?\z", 1)).cast("int")
-    state = F.try_element_at(F.lit(list(PEER_STATES)), code)
-    polls = Window.partitionBy(*peer).orderBy("poll_ts")
+    polls = Window.partitionBy(*WALKED_PEER).orderBy("poll_ts").rowsBetween(Window.unboundedPreceding, -1)
     states = (
-        last_answers(varbinds)
-        .select("device", F.col("index").alias("peer_ip"), "poll_ts", state.alias("state"))
-        .where("state is not null")
-        .withColumn("previous", F.lag("state").over(polls))
-        .groupBy(*peer)
+        readings.withColumn("previous", F.last("state", ignorenulls=True).over(polls))
+        .groupBy(*WALKED_PEER)
         .agg(
-            F.max_by("state", "poll_ts").alias("state"),
-            F.max(F.when(~F.col("state").eqNullSafe(F.col("previous")), F.col("poll_ts"))).alias("since"),
-            F.max("poll_ts").alias("polled_at"),
+            newest_known("state", "poll_ts").alias("state"),
+            F.expr("max(poll_ts) filter (where state is not null and not state <=> previous) as since"),
+            F.expr("max(poll_ts) filter (where state is not null) as polled_at"),
             F.count_if(F.expr("previous = 'established' and state != previous")).alias("falls"),
         )
     )
-    return peers.select(*peer).distinct().join(states, peer, "left").fillna({"state": "unknown", "falls": 0})
+    walks = (
+        captures.where(F.col("kind") == Kind.SNMP_VALUES)
+        .groupBy("device", "target")
+        .agg(F.count("*").alias("walks"), F.expr("max(poll_ts) filter (where ok) as last_good_poll"))
+    )
+    reason = (
+        F.when(F.isnull("index"), "invalid_address")
+        .when(F.isnull("walks"), "not_walked")
+        .when(F.isnull("last_good_poll"), "walks_failed")
+        .when(F.isnull("falls"), "not_listed")
+        .when(F.isnull("state"), "unusable_answers")
+    )
+    return (
+        with_state_oid(peers.select("device", "peer_ip").distinct())
+        .join(states, WALKED_PEER, "left")
+        .transform(join_lookup, walks, ["device", "target"], "left")
+        .select("device", "peer_ip", "state", "since", "polled_at", "falls", reason.alias("reason"), "last_good_poll")
+        .fillna({"state": "unknown", "falls": 0})
+    )
+
+
+def as_outages(peers: DataFrame, readings: DataFrame) -> DataFrame:
+    """When an AS lost its last established session and got one back, with its sessions and routers known by then.
+
+    Only the readings that change a session are swept, day by day, so a very common AS number is no hot key.
+    """
+    is_up = (F.col("state") == "established").cast("int")
+    was_up = F.lag(is_up).over(Window.partitionBy(*WALKED_PEER).orderBy("poll_ts"))
+    changes = checkpointed(
+        readings.where("state is not null")
+        .withColumns({"change": is_up - F.coalesce(was_up, F.lit(0)), "is_first": was_up.isNull()})
+        .where("is_first or change != 0")
+        .join(with_state_oid(peers.where("asn is not null").distinct()), WALKED_PEER)
+        .selectExpr("asn", "device", "poll_ts as at", "change", "is_first")
+    )
+    turns = crowding_changes(changes, ["asn"], 1)
+    losses = turns.withColumn("restored_at", F.lead("at").over(Window.partitionBy("asn").orderBy("at")))
+    firsts = changes.where("is_first")
+    instants = checkpointed(
+        union_all(
+            losses.where("change < 0"),
+            firsts.selectExpr("asn", "at", "true as session"),
+            firsts.groupBy("asn", "device").agg(F.min("at").alias("at")),
+        )
+        .groupBy("asn", "at")
+        .agg(
+            *(F.count(name).alias(f"{name}s_added") for name in ("change", "session", "device")),
+            F.max("restored_at").alias("restored_at"),
+        )
+    )
+    for added, total in (("sessions_added", "sessions"), ("devices_added", "routers")):
+        instants = running_total(instants, ["asn"], "at", day_of("at"), F.col(added), total)
+    outage = seconds_between("at", "restored_at").alias("outage_s")
+    lost = instants.where("changes_added > 0")
+    return lost.select("asn", F.col("at").alias("lost_at"), "restored_at", outage, "sessions", "routers")

@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 from linewatch.network import Oid
 from linewatch.operators.captures import good_varbinds
 from linewatch.operators.discovery import PEER_MACROS, discovery_json
-from linewatch.operators.peers import address_family, owner_totals, peer_states, reply_attributes, resolve_as_names
+from linewatch.operators.peers import (
+    address_family,
+    as_outages,
+    owner_totals,
+    peer_states,
+    reply_attributes,
+    resolve_as_names,
+    state_readings,
+)
 from linewatch.scratch import checkpointed, folder_or_new
 from linewatch.sources.database import Table, publish
 from linewatch.sources.telemetry import Telemetry
@@ -40,6 +48,19 @@ def bgp_peer_discovery(spark: SparkSession, source: str, target: str | None = No
 
 
 def bgp_peer_status(spark: SparkSession, source: str) -> DataFrame:
-    """The session state of each peer, from walks of bgpPeerState; `unknown` where none covers it."""
+    """The session state of each IPv4 and IPv6 peer, from the routers' walks, or the reason why it is `unknown`."""
     tables = Telemetry(spark, source)
-    return peer_states(tables.peers, good_varbinds(tables.captures, tables.varbinds, Oid.BGP_PEER_STATE))
+    return peer_states(tables.peers, tables.bgp_walks[0], _readings(tables))
+
+
+def peer_as_outages(spark: SparkSession, source: str) -> DataFrame:
+    """When the network lost its last BGP session to a neighbouring AS, across all routers, and for how long.
+
+    A session keeps the state of its newest reading, so failed and missed walks neither start nor end an outage.
+    """
+    tables = Telemetry(spark, source)
+    return as_outages(tables.peers, _readings(tables))
+
+
+def _readings(tables: Telemetry) -> DataFrame:
+    return state_readings(good_varbinds(*tables.bgp_walks, Oid.BGP_PEER_STATE, Oid.BGP_IPV6_PEER_STATE))

@@ -57,6 +57,7 @@ class _OddNetwork(Network):
         for table in ("captures", "capture_lines", "varbinds", "metric_history", "bgp_peers", "whois_lines", "alerts"):
             self.rows[table] += self.some(self.rows[table], len(self.rows[table]) // 5)
             chance.shuffle(self.rows[table])
+        self._peer_walks()
 
     def one_in(self, count: int) -> bool:
         return self.chance.randrange(count) == 0
@@ -217,6 +218,21 @@ class _OddNetwork(Network):
             (key, no, line) for key, lines in replies.items() for no, line in enumerate(lines, 9)
         ]
 
+    def _peer_walks(self) -> None:
+        indexes = {
+            Oid.BGP_PEER_STATE: [f"192.0.2.{n}" for n in range(2, 14)],
+            Oid.BGP_IPV6_PEER_STATE: ["32.1.13.184" + ".0" * 11 + ending for ending in (".1", ".2", "")],
+        }
+        for device in DEVICES[1:]:
+            for hours in self.chance.sample(range(20, 50, 2), 10):
+                for target, arcs in indexes.items():
+                    states = {index: self.pick([*"1234566", "7", " 6", None]) for index in self.some(arcs, 12)}
+                    kind, ok = self.pick(["INTEGER"] * 9 + ["STRING"]), device != "silent" and not self.one_in(8)
+                    self.peer_walk(device, self.moment(hours), target, states, kind, ok)
+        answered_again = {row[:3] + (row[3] + 50, *row[4:6], "6") for row in self.some(self.rows["bgp_varbinds"], 60)}
+        self.rows["bgp_varbinds"] += sorted(answered_again) * 2
+        self.rows["bgp_captures"] += self.some(self.rows["bgp_captures"], 30)
+
     def _alerts(self) -> None:
         messages = ["Item ID: {}"] * 8 + [
             "Item ID: x\nItem ID:\n\t0{} Item ID: 1", "item id: {}", "Item ID: {}" + "0" * 20

@@ -1,7 +1,11 @@
 """BGP peers. The registry replies are made up for the tests."""
 
 import json
+from ipaddress import ip_address
 
+from pyspark.sql import functions as F
+
+from linewatch.functions.addresses import address_arcs
 from linewatch.network import Oid
 from linewatch.plans import peers
 from linewatch.sources.database import Database
@@ -39,9 +43,49 @@ def test_status_follows_the_good_walks(spark, source):
     network = Network()
     network.rows["bgp_peers"] = [("bng", "192.0.2.1", 64512), ("bng", "192.0.2.2", 64513)]
     for hours, value in enumerate(["6", "idle(1)", "established(6)", "3", "3", "99"]):
-        network.values("bng", hour(hours), Oid.BGP_PEER_STATE, [("192.0.2.1", "INTEGER", value)])
-    network.values("bng", hour(9), Oid.BGP_PEER_STATE, [("192.0.2.2", "INTEGER", "6")], ok=False)
+        network.peer_walk("bng", hour(hours), Oid.BGP_PEER_STATE, {"192.0.2.1": value})
+    network.peer_walk("bng", hour(9), Oid.BGP_PEER_STATE, {"192.0.2.2": "6"}, ok=False)
     assert rows_of(peers.bgp_peer_status(spark, network.write(source))) == [
-        ("bng", "192.0.2.1", "active", hour(3), hour(4), 2),
-        ("bng", "192.0.2.2", "unknown", None, None, 0),
+        ("bng", "192.0.2.1", "active", hour(3), hour(4), 2, None, hour(5)),
+        ("bng", "192.0.2.2", "unknown", None, None, 0, "not_listed", hour(5)),
+    ]
+
+
+def test_every_unknown_state_has_its_reason(spark, source):
+    expected = [
+        ("a", "192.0.2.01", "unknown", "invalid_address", hour(1)),
+        ("a", "192.0.2.1", "unknown", "unusable_answers", hour(1)),
+        ("a", "2001:DB8::1a", "established", None, hour(2)),
+        ("b", "192.0.2.1", "unknown", "walks_failed", None),
+        ("b", "2001:db8::1a", "unknown", "not_walked", None),
+    ]
+    network = Network()
+    network.rows["bgp_peers"] = [(device, address, 64512) for device, address, *_ in expected]
+    network.peer_walk("a", hour(1), Oid.BGP_PEER_STATE, {"192.0.2.1": "6"}, kind="Gauge32")
+    network.peer_walk("a", hour(2), Oid.BGP_IPV6_PEER_STATE, {"32.1.13.184" + ".0" * 11 + ".26": "6"})
+    network.peer_walk("b", hour(1), Oid.BGP_PEER_STATE, {"192.0.2.1": "6"}, ok=None)
+    status = peers.bgp_peer_status(spark, network.write(source))
+    assert rows_of(status, "device", "peer_ip", "state", "reason", "last_good_poll") == expected
+
+
+def test_only_valid_addresses_have_arcs(table):
+    valid = ["0.10.200.255", "::", "::1", "fe80::", "1:2:3:4:5:6:7::", "1:2:3:4:5:6:7:FFFF", "2001:db8:1::1a"]
+    invalid = ["", "1.2.3", "1.2.3.256", " 1.2.3.4", "1::2::3", ":::", "1:2:3", "1:2:3:4::5:6:7:8", "::12345", "::1%e"]
+    addresses = table("address string", [(address,) for address in [*valid, *invalid, "::1.2.3.4", "::1/128"]])
+    found = addresses.select("address", address_arcs(F.col("address")).alias("arcs")).dropna()
+    assert dict(found.collect()) == {address: ".".join(map(str, ip_address(address).packed)) for address in valid}
+
+
+def test_an_as_is_lost_only_with_its_last_session(spark, source):
+    network = Network()
+    network.rows["bgp_peers"] = [(device, "192.0.2.1", 64512) for device in "abcc"] + [("a", "192.0.2.2", 64513)]
+    # At hour 3 the sessions of a and b swap, which is no outage. Router c is first read during the outage.
+    walks = {"a": {1: "6", 3: "1", 30: "1"}, "b": {2: "1", 3: "6", 23: "2", 24: "9", 26: "6", 31: "3"}, "c": {25: "1"}}
+    for device, states in walks.items():
+        for hours, state in states.items():
+            network.peer_walk(device, hour(hours), Oid.BGP_PEER_STATE, {"192.0.2.1": state, "192.0.2.2": "1"})
+    network.peer_walk("a", hour(24), Oid.BGP_PEER_STATE, {"192.0.2.1": "6"}, ok=False)
+    assert rows_of(peers.peer_as_outages(spark, network.write(source))) == [
+        (64512, hour(23), hour(26), 10_800, 2, 2),
+        (64512, hour(31), None, None, 3, 3),
     ]
