@@ -9,6 +9,8 @@ from pyspark import cloudpickle
 # The code travels with the tasks, so executors need only numpy and pandas.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+VALUES_PER_PRODUCT = 2_048
+
 
 def tile_contacts(tile: pd.DataFrame, least_shared: int) -> pd.DataFrame:
     """Per set with a partner in the tile: the partners' total `weight`, and one `partner` that it is chained to.
@@ -29,20 +31,23 @@ def tile_contacts(tile: pd.DataFrame, least_shared: int) -> pd.DataFrame:
 
 
 def _common_counts(left: pd.Series, right: pd.Series) -> np.ndarray:
-    """The number of values that each array on the left has in common with each on the right."""
+    """The number of values that each array on the left has in common with each on the right.
+
+    The values are taken a fixed number at a time, so no matrix grows with the length of the arrays.
+    """
+    counts = np.zeros((len(left), len(right)), dtype=np.float32)
     if left.empty or right.empty:
-        return np.zeros((len(left), len(right)))
-    universe = np.intersect1d(np.concatenate(left.to_list()), np.concatenate(right.to_list()))
-
-    def indicators(arrays: pd.Series) -> np.ndarray:
-        values = np.concatenate(arrays.to_list())
-        rows = np.repeat(np.arange(len(arrays)), arrays.map(len))
-        is_common = np.isin(values, universe)
-        matrix = np.zeros((len(arrays), len(universe)), dtype=np.float32)
-        matrix[rows[is_common], np.searchsorted(universe, values[is_common])] = 1
-        return matrix
-
-    return indicators(left) @ indicators(right).T
+        return counts
+    sides = [(np.repeat(np.arange(len(side)), side.map(len)), np.concatenate(side.to_list())) for side in (left, right)]
+    universe = np.intersect1d(*(values for _, values in sides))
+    for start in range(0, len(universe), VALUES_PER_PRODUCT):
+        block = universe[start : start + VALUES_PER_PRODUCT]
+        indicators = [np.zeros((height, len(block)), dtype=np.float32) for height in counts.shape]
+        for matrix, (rows, values) in zip(indicators, sides):
+            is_inside = np.isin(values, block)
+            matrix[rows[is_inside], np.searchsorted(block, values[is_inside])] = 1
+        counts += indicators[0] @ indicators[1].T
+    return counts
 
 
 def _components(linked: np.ndarray) -> np.ndarray:

@@ -15,7 +15,12 @@ from linewatch.network import ROUTER, ROUTER_LOGIN, ROUTER_POLL
 from linewatch.operators.keyed import join_lookup, top_per_key, union_all
 from linewatch.operators.ordered import as_of_join, crowding_changes, span_edges
 from linewatch.operators.timelines import by_poll, in_previous_poll, missing_from_next_poll, unbroken_runs
-from linewatch.scratch import checkpointed
+from linewatch.scratch import checkpointed, written
+
+# `poll_no` is that of the last poll before the drop.
+INCIDENT = [*ROUTER, "vlan", "dropped_at", "poll_no"]
+FIRST_REACH = 16
+REACH_GROWTH = 8
 
 
 def login_presence(sessions: DataFrame) -> DataFrame:
@@ -145,11 +150,15 @@ def churn(timeline: DataFrame, polls: DataFrame) -> DataFrame:
 
 
 def mass_drops(timeline: DataFrame, least_dropped: int, least_share: float) -> DataFrame:
-    """Polls at which much of a VLAN dropped, with the first poll at which half of the dropped were back."""
-    incident = [*ROUTER, "vlan", "dropped_at"]
-    flagged = checkpointed(
+    """Polls at which much of a VLAN dropped, with the first poll at which half of the dropped were back.
+
+    The recovery is looked for within ever more polls, and an incident leaves the search once it has one.
+    So its cost follows its own length, not that of the history after it.
+    """
+    flagged = written(
         with_drop_flag(timeline).select(
             *ROUTER_POLL,
+            "poll_no",
             "login",
             "vlan",
             F.col("next_ts").alias("dropped_at"),
@@ -157,28 +166,22 @@ def mass_drops(timeline: DataFrame, least_dropped: int, least_share: float) -> D
             (~in_previous_poll(ROUTER_LOGIN)).alias("arrived"),
         )
     )
-    incidents = checkpointed(
+    last_arrivals = flagged.where("arrived").groupBy(*ROUTER).agg(F.max("poll_no").alias("last_arrival"))
+    incidents = written(
         flagged.where("vlan is not null and dropped_at is not null")
-        .groupBy(*incident)
+        .groupBy(*INCIDENT)
         .agg(F.count("*").alias("online_before"), F.count_if("dropped").alias("dropped"))
         .where((F.col("dropped") >= max(least_dropped, 1)) & (F.expr("dropped / online_before") >= least_share))
+        .transform(join_lookup, last_arrivals, ROUTER)
     )
-    victims = flagged.where("dropped").select(*incident, "login").join(incidents, incident)
-    comings_and_goings = union_all(
-        flagged.where("arrived").select(*ROUTER_LOGIN, F.col("poll_ts").alias("at"), F.lit(1).alias("change")),
-        flagged.where("dropped").select(*ROUTER_LOGIN, F.col("dropped_at").alias("at"), F.lit(-1).alias("change")),
-    )
-    recoveries = (
-        victims.join(comings_and_goings, ROUTER_LOGIN)
-        .where("at > dropped_at")
-        .groupBy(*incident, "dropped", "at")
-        .agg(F.sum("change").alias("change"))
-        .withColumn("back", F.sum("change").over(Window.partitionBy(*incident).orderBy("at")))
-        .where("2 * back >= dropped")
-        .groupBy(*incident)
-        .agg(F.min("at").alias("recovered_at"))
-    )
-    return incidents.join(recoveries, incident, "left")
+    settled, reach = [], FIRST_REACH
+    while True:
+        searched = written(incidents.join(_recoveries(incidents, flagged, reach), INCIDENT, "left"))
+        is_settled = F.expr(f"recovered_at is not null or poll_no + {reach} >= last_arrival")
+        settled.append(searched.where(is_settled))
+        incidents, reach = searched.where(~is_settled).drop("recovered_at"), reach * REACH_GROWTH
+        if incidents.isEmpty():
+            return union_all(*settled).drop("poll_no", "last_arrival")
 
 
 def reconnects_between_polls(timeline: DataFrame) -> DataFrame:
@@ -238,3 +241,23 @@ def login_status(timeline: DataFrame) -> DataFrame:
             F.count_if("dropped").alias("drops"),
         )
     )
+
+
+def _recoveries(incidents: DataFrame, flagged: DataFrame, reach: int) -> DataFrame:
+    """`recovered_at` of the incidents that recover within `reach` polls. Such a span touches two ranges of polls."""
+    changes = union_all(
+        flagged.where("arrived").selectExpr(*ROUTER_LOGIN, "poll_no as at_no", "poll_ts as at", "1 as change"),
+        flagged.where("dropped").selectExpr(*ROUTER_LOGIN, "poll_no + 1 as at_no", "dropped_at as at", "-1 as change"),
+    )
+    victims = flagged.where("dropped").select(*INCIDENT, "login").join(incidents, INCIDENT)
+    return (
+        victims.withColumn("range", F.expr(f"explode(array(poll_no div {reach}, poll_no div {reach} + 1))"))
+        .join(changes.withColumn("range", F.expr(f"at_no div {reach}")), [*ROUTER_LOGIN, "range"])
+        .where(f"at > dropped_at and at_no <= poll_no + {reach}")
+        .groupBy(*INCIDENT, "dropped", "at")
+        .agg(F.sum("change").alias("change"))
+        .withColumn("back", F.sum("change").over(Window.partitionBy(*INCIDENT).orderBy("at")))
+        .where("2 * back >= dropped")
+        .groupBy(*INCIDENT)
+        .agg(F.min("at").alias("recovered_at"))
+    )

@@ -58,10 +58,11 @@ def count_service_sessions(lines: DataFrame, services: DataFrame) -> DataFrame:
         .select(*POLL, "label", "lines", F.explode(_phrases(F.col("words"))).alias("phrase"))
     )
     literal_service = F.regexp_replace("service", r"\W", r"\\$0")
+    is_whole_word = F.rlike("label", F.concat(F.lit(r"(?<!\w)"), literal_service, F.lit(r"(?!\w)")))
     counts = (
         services.withColumn("phrase", F.array_join(F.slice(_words("service"), 1, PHRASE_WORDS), " "))
         .join(labels, [*POLL, "phrase"])
-        .where(F.rlike("label", F.concat(F.lit(r"(?<!\w)"), literal_service, F.lit(r"(?!\w)"))))
+        .where(F.expr("label = service") | (F.contains("label", "service") & is_whole_word))
         .groupBy(*POLL, "service")
         .agg(
             F.sum("lines").alias("sessions"),

@@ -3,12 +3,17 @@
 import re
 from types import SimpleNamespace
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linewatch.functions import tiles
+from linewatch.functions.times import seconds_between
 from linewatch.operators.keyed import join_lookup
 from linewatch.operators.overlaps import overlap_contacts
+from linewatch.operators.presence import mass_drops
 from linewatch.operators.rates import download_spikes
 from linewatch.operators.topology import equipment_groups, fate_groups
 from linewatch.plans import history, optical, sessions, traffic
@@ -79,6 +84,28 @@ def test_large_sets_that_all_overlap_leave_few_contacts(spark):
     assert rows_of(contacts.groupBy("set_id").sum("weight")) == [(n, 199) for n in range(200)]
 
 
+def test_a_tile_gives_the_same_counts_in_narrow_blocks(monkeypatch):
+    monkeypatch.setattr(tiles, "VALUES_PER_PRODUCT", 4)
+    sets = [(n, 1, False, np.arange(5 * n, 5 * n + 13), np.array([], int)) for n in range(6)]
+    columns = ["set_id", "weight", "is_small", "elements", "earlier_families", "is_probe"]
+    tile = pd.DataFrame([(*row, is_probe) for row in sets for is_probe in (True, False)], columns=columns)
+    assert tiles.tile_contacts(tile, 3).groupby("set_id").weight.sum().tolist() == [2, 3, 4, 4, 3, 2]
+
+
+def test_a_vlan_that_flaps_for_a_year_costs_linear_time(spark):
+    timeline = spark.range(1, 8_000, 2).selectExpr(
+        "'huawei' as vendor",
+        "'bng' as device",
+        "explode(sequence(1, 50)) as login",
+        "'100' as vlan",
+        "id as poll_no",
+        "timestamp_ntz'2025-03-08' + id * interval 1 hour as poll_ts",
+        "timestamp_ntz'2025-03-08' + (id + 1) * interval 1 hour as next_ts",
+    )
+    lengths = mass_drops(timeline, 3, 0.5).groupBy(seconds_between("dropped_at", "recovered_at")).count()
+    assert rows_of(lengths) == [(None, 1), (3600, 3_999)]
+
+
 def test_a_subscriber_that_reports_every_second_costs_linear_time(spark):
     readings = spark.range(200_000).selectExpr(
         "'huawei' as vendor",
