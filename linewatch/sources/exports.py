@@ -1,11 +1,11 @@
 """Text exports with one folder per device, for tools that read plain files."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from linewatch.functions.text import or_empty
 from linewatch.operators.interfaces import description_entries
-from linewatch.operators.keyed import spread, union_all, with_group_totals
+from linewatch.operators.keyed import spread, with_group_totals
 from linewatch.scratch import checkpointed
 
 CSV_FIELDS = ["snmp_index", "login", "ip_address", "vlan", "connection_time"]
@@ -25,10 +25,11 @@ CSV_DIALECT = {
 
 def export_sessions_csv(sessions: DataFrame, devices: DataFrame, folder: str) -> None:
     """Replace the headerless CSV of each of `devices` by its `sessions`. A large device gets several files."""
-    records = checkpointed(sessions.select("device", F.to_csv(F.struct(*CSV_FIELDS), CSV_DIALECT).alias("file_line")))
+    records = checkpointed(sessions.select("device", *CSV_FIELDS))
     sized = with_group_totals(records, ["device"], F.ceil(F.count("*") / RECORDS_PER_FILE).alias("files"))
-    lines = _with_every_device(sized.withColumn("file", F.pmod(F.xxhash64("file_line"), "files")), devices)
-    _replace_device_folders(spread(lines, "device", "file"), folder)
+    dealt = spread(_encoded(sized).withColumn("file", F.pmod(F.xxhash64(*CSV_FIELDS), "files")), "device", "file")
+    _replacing(dealt.select("device", *CSV_FIELDS)).options(**CSV_DIALECT).csv(folder)
+    _empty_the_others(records, devices, folder, "csv")
 
 
 def read_sessions_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,8 +41,9 @@ def read_sessions_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_descriptions(descriptions: DataFrame, devices: DataFrame, folder: str) -> None:
     """Replace the `index = text` file of each of `devices` by its `file_line`s, in `line_no` order."""
-    lines = _with_every_device(descriptions.select("device", "line_no", "file_line"), devices)
-    _replace_device_folders(spread(lines, "device").sortWithinPartitions("device", "line_no"), folder)
+    lines = spread(_encoded(descriptions), "device").sortWithinPartitions("device", "line_no")
+    _replacing(lines.select("device", "file_line")).text(folder)
+    _empty_the_others(descriptions, devices, folder, "txt")
 
 
 def read_descriptions(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,18 +54,20 @@ def read_descriptions(spark: SparkSession, folder: str) -> DataFrame:
     return description_entries(lines, ["device"])
 
 
-def _with_every_device(lines: DataFrame, devices: DataFrame) -> DataFrame:
-    """Give a device without lines a blank one, as an overwrite only reaches folders that get a row.
+def _empty_the_others(rows: DataFrame, devices: DataFrame, folder: str, extension: str) -> None:
+    """Give each device without rows a file of zero bytes, which is how the CSV writer stores a single null."""
+    without_rows = devices.select("device").join(rows.select("device").distinct(), "device", "left_anti")
+    nothing = _encoded(without_rows).withColumn("nothing", F.lit(None).cast("string"))
+    _replacing(nothing).option("extension", extension).csv(folder)
 
-    Device names are URL-encoded, so that any name makes a valid folder name on any file system.
-    """
-    without_lines = devices.select("device").join(lines.select("device").distinct(), "device", "left_anti")
-    return union_all(lines, without_lines).withColumn("device", F.url_encode("device"))
 
+def _encoded(rows: DataFrame) -> DataFrame:
+    """With device names URL-encoded, so that any name makes a valid folder name on any file system."""
+    return rows.withColumn("device", F.url_encode("device"))
 
-def _replace_device_folders(lines: DataFrame, folder: str) -> None:
-    writer = lines.select("device", "file_line").write.partitionBy("device")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(folder)
+
+def _replacing(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.partitionBy("device").mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
 def _device_name() -> Column:

@@ -34,6 +34,8 @@ def test_csv_of_a_polled_device_is_replaced_even_by_nothing(spark, source, targe
     session_csv_export(spark, first.write(f"{source}/1"), target)
     exported = session_csv_export(spark, second.write(f"{source}/2"), target)
     assert rows_of(exported, "device", "login") == [("changed", "bia"), ("silent", "ana")]
+    assert [device_file(target, device).suffix for device in ("changed", "emptied")] == [".csv", ".csv"]
+    assert device_file(target, "emptied").read_bytes() == b""
 
 
 def test_a_large_device_is_written_by_several_tasks(spark, source, target, monkeypatch):
@@ -63,5 +65,6 @@ def test_description_files_follow_the_newest_good_walk(spark, source, target):
     description_export(spark, second.write(f"{source}/2"), target)
 
     assert device_file(target, "changed").read_text("utf-8") == "9 = São João\n10 = first\n10 = a = b\n"
+    assert device_file(target, "emptied").read_bytes() == b""
     entries = [("changed", "10", "a = b"), ("changed", "9", "São João"), ("failing", "1", "old")]
     assert rows_of(description_import(spark, target)) == entries
