@@ -1,31 +1,49 @@
-"""Every job that plain SQL can state gives that statement's result, on usual, odd and empty tables."""
+"""Every job that plain SQL can state gives that statement's result, on usual, odd and empty tables.
+
+The usual tables are run with generated code, as in production. Every plan that a job writes or checkpoints on the way
+is searched for operators that don't scale, like the one that it returns.
+"""
 
 import re
 
 import pytest
+from pyspark.sql import DataFrame
 
 from linewatch.cli import jobs
 from linewatch.plain_sql import plain_sql, statements
 from tests.compare import assert_matches_sql
+from tests.conftest import WITH_CODE_GENERATION
 
 STATED_JOBS = [name for name in jobs() if name in statements()]
 UNSCALABLE = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
 
 
+def scalable(rows: DataFrame) -> DataFrame:
+    assert not re.search(UNSCALABLE, rows._jdf.queryExecution().sparkPlan().toString())
+    return rows
+
+
 @pytest.fixture(scope="module")
 def comparisons(request, spark, pool):
     """The selected cases, all started at once."""
+    compiling = spark.newSession()
+    for key, value in WITH_CODE_GENERATION.items():
+        compiling.conf.set(key, value)
+
+    def compare(name: str, tables: str) -> int:
+        result = jobs()[name](compiling if tables == "sample_source" else spark, folders[tables])
+        return assert_matches_sql(scalable(result), plain_sql(name), folders[tables])
 
-    def compare(name: str, folder: str) -> int:
-        result = jobs()[name](spark, folder)
-        assert not re.search(UNSCALABLE, result._jdf.queryExecution().sparkPlan().toString())
-        return assert_matches_sql(result, plain_sql(name), folder)
+    def inspected(step):
+        return lambda rows: step(scalable(rows) if rows.sparkSession is compiling else rows)
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    return {
-        (case["name"], case["tables"]): pool.submit(compare, case["name"], request.getfixturevalue(case["tables"]))
-        for case in cases
-    }
+    folders = {case["tables"]: request.getfixturevalue(case["tables"]) for case in cases}
+    frame = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "write", property(inspected(frame.write.fget)))
+        patch.setattr(frame, "checkpoint", inspected(frame.checkpoint))
+        yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in cases}
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
