@@ -13,7 +13,6 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from linewatch.llm.batches import flat, hashes, map_batches, mixed, slices, split_words
 from linewatch.llm.expressions import whole_text
