@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linewatch.llm.expressions import WORD, let, unused_name, with_fields
+from linewatch.llm.steps import staged
 from linewatch.llm.union_find import union_find, with_roots
 from linewatch.operators.keyed import join_lookup, spread, with_group_totals
-from linewatch.scratch import written
 
 SHINGLE_CHARS = 8
 MIN_PERCENT = 80
@@ -37,16 +37,16 @@ def dedup_lines(docs: DataFrame, shingle_chars: int = SHINGLE_CHARS, min_percent
     empty. Columns named like a result are replaced, and all others are kept.
     """
     lines = _lines(docs)
-    distinct = _staged(_banded(lines, shingle_chars))
-    candidates = _staged(_shared_buckets(distinct))
+    distinct = staged(_banded(lines, shingle_chars))
+    candidates = staged(_shared_buckets(distinct))
     suspects = distinct.drop("buckets").join(candidates.selectExpr("line_id", "true as is_near"), "line_id", "left")
-    occurrences = _staged(
+    occurrences = staged(
         lines.join(suspects.where("copies > 1 or is_near"), FINGERPRINT).selectExpr(
             "struct(document, line_no) as place", "line_id", "if(is_near, line, null) as line"
         )
     )
-    texts = written(occurrences.where("line is not null").select("line_id", "line").distinct())
-    profiles = written(_bitmaps(texts, shingle_chars).join(candidates, "line_id"))
+    texts = staged(occurrences.where("line is not null").select("line_id", "line").distinct())
+    profiles = staged(_bitmaps(texts, shingle_chars).join(candidates, "line_id"))
 
     def verified(pairs: DataFrame) -> DataFrame:
         return _verified(pairs, texts, shingle_chars, min_percent)
@@ -58,14 +58,7 @@ def dedup_lines(docs: DataFrame, shingle_chars: int = SHINGLE_CHARS, min_percent
 
     placed = with_roots(occurrences.select("place", "line_id"), "line_id", forest, "component")
     later = with_group_totals(placed, ["component"], F.min("place").alias("first")).where("place != first")
-    return _without(docs, _staged(later.groupBy("place.document").agg(F.collect_set("place.line_no"))))
-
-
-def _staged(rows: DataFrame) -> DataFrame:
-    """Write a step and free the disk of its shuffles, which Spark does only when it next collects its garbage."""
-    stored = written(rows)
-    rows.sparkSession.sparkContext._jvm.System.gc()
-    return stored
+    return _without(docs, staged(later.groupBy("place.document").agg(F.collect_set("place.line_no"))))
 
 
 def _document() -> Column:
@@ -172,7 +165,7 @@ def _remaining_pairs(profiles: DataFrame, min_percent: int) -> DataFrame:
     members = _members(profiles)
     components = members.groupBy("bucket", "size", "component").count().where("count < size")
     largest = components.groupBy("bucket").agg(F.max(F.struct("count", "component")).alias("main"))
-    mixed = written(
+    mixed = staged(
         join_lookup(members, largest, ["bucket"]).selectExpr(
             "* except (main, size)",
             "component != main.component as is_outside",

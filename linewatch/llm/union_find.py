@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linewatch.llm.steps import staged
 from linewatch.operators.keyed import join_lookup
-from linewatch.scratch import written
 
 
 def union_find(links: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def union_find(links: DataFrame) -> DataFrame:
     Components", 2019). Links never multiply, and no task gathers those of one node. Every pass is written to the
     shared folder, so a lost executor costs one pass at most. Links with a null end are ignored.
     """
-    links = written(_pointing_down(links.toDF("a", "b").withColumn("moved", F.lit(True))))
+    links = staged(_pointing_down(links.toDF("a", "b").withColumn("moved", F.lit(True))))
     while not links.where("moved").isEmpty():
         hooks = links.groupBy("node").agg(F.min("root").alias("parent"))
         hooked = join_lookup(links, hooks, ["node"])
@@ -24,7 +24,7 @@ def union_find(links: DataFrame) -> DataFrame:
             "coalesce(above, root) as b",
             "root != parent or above is not null as moved",
         )
-        links = written(_pointing_down(lifted))
+        links = staged(_pointing_down(lifted))
     return links.groupBy("node").agg(F.min("root").alias("root"))
 
 
