@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from linewatch.llm.batches import map_batches
 from linewatch.llm.multi_index import MultiIndex, fit_multi_index, unit
+from linewatch.llm.steps import staged
 from linewatch.llm.union_find import union_find, with_roots
 from linewatch.operators.keyed import join_lookup, spread
-from linewatch.scratch import written
 
 MIN_COSINE = 0.93
 TARGET_RECALL = 0.999
@@ -50,13 +50,13 @@ def embedding_groups(
     rows = rows.withColumn("fingerprint", F.when(_is_linkable(), prints))
     folded = rows.dropna(subset="fingerprint").groupBy("fingerprint", "label", "embedding")
     points = folded.agg(F.min("vec_id").alias("original"), F.count("*").alias("copies"))
-    points = written(points.withColumn("point", F.monotonically_increasing_id()))
+    points = staged(points.withColumn("point", F.monotonically_increasing_id()))
 
-    routes = written(_routes(points, _fit_indexes(points, min_cosine, target_recall, sample_rows)))
-    found = written(_tile_links(_tiles(points, routes, rows_per_block), min_cosine))
+    routes = staged(_routes(points, _fit_indexes(points, min_cosine, target_recall, sample_rows)))
+    found = staged(_tile_links(_tiles(points, routes, rows_per_block), min_cosine))
     totals = points.join(found.groupBy("point").agg(F.sum("links").alias("links")), "point", "left")
     totals = totals.selectExpr("fingerprint", "original", "copies - 1 + coalesce(links, 0) as n_links")
-    counted = written(join_lookup(rows.select("vec_id", "fingerprint"), totals, ["fingerprint"], "left"))
+    counted = staged(join_lookup(rows.select("vec_id", "fingerprint"), totals, ["fingerprint"], "left"))
 
     forest = union_find(found.select("original", "root").union(counted.select("vec_id", "original")).distinct())
     grouped = with_roots(counted, "vec_id", forest, "component_id")
@@ -125,7 +125,7 @@ def _tiles(points: DataFrame, routes: DataFrame, rows_per_block: int) -> DataFra
                 column -> named_struct('row', pmod(xxhash64(point), rows), 'column', column, 'is_resident', true)))"""
     )
     travellers = visits.join(points.select("point", "original", "copies", "embedding"), "point")
-    seated = travellers.join(written(grid.where("rows > 0")), place).select("*", F.inline(seats))
+    seated = travellers.join(staged(grid.where("rows > 0")), place).select("*", F.inline(seats))
     return seated.drop("rows", "columns")
 
 

@@ -13,9 +13,9 @@ from linewatch.llm.batches import flat, map_batches, mixed, slices
 from linewatch.llm.expressions import unused_name, whole_text
 from linewatch.llm.set_sketch import REGISTER, REGISTERS, joint_estimate, sketch
 from linewatch.llm.shingles import hashed_shingles, numbered_shingles
+from linewatch.llm.steps import staged
 from linewatch.llm.union_find import union_find, with_roots
 from linewatch.operators.keyed import join_lookup, spread, with_group_totals
-from linewatch.scratch import written
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
@@ -46,16 +46,16 @@ def near_duplicate_groups(
     a null component and is kept. An empty table gives no rows, and other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text())
-    sketches = written(_sketches(texts, shingle_words))
+    sketches = staged(_sketches(texts, shingle_words))
     linkable = sketches.where("n_shingles > 0 and doc_id is not null")
     folded = with_group_totals(linkable, ["fingerprint"], F.min("doc_id").alias("original"))
-    folded = written(folded.select("doc_id", "original", "weight", "registers"))
+    folded = staged(folded.select("doc_id", "original", "weight", "registers"))
     originals = folded.where("doc_id = original").drop("original")
 
     def links(placed: DataFrame) -> DataFrame:
         return _tile_links(placed.join(texts, "doc_id"), shingle_words, min_percent)
 
-    members = written(_dealt(originals.join(_clusters(originals), "doc_id"), ["cluster"], block_bytes))
+    members = staged(_dealt(originals.join(_clusters(originals), "doc_id"), ["cluster"], block_bytes))
     neighbours = F.expr("sequence(greatest(block - 1, 0), least(block + 1, blocks - 1))")
     chained = links(members.withColumns({"component": F.col("doc_id"), "partners": neighbours}))
     forest = union_find(chained.union(folded.select("doc_id", "original")))
@@ -123,7 +123,7 @@ def _unsettled(crowds: DataFrame, block_bytes: int) -> DataFrame:
     sided = join_lookup(crowds, largest, ["cluster"]).withColumn("is_main", F.expr("component = main"))
     dealt = _dealt(sided, ["cluster", "is_main"], block_bytes)
     member = ["doc_id", "cluster", "component", "block", "registers"]
-    dealt = written(dealt.withColumn("block", F.expr("if(is_main, ~block, block)")).select(*member))
+    dealt = staged(dealt.withColumn("block", F.expr("if(is_main, ~block, block)")).select(*member))
 
     banded = dealt.select("*", _bucket())
     buckets = banded.groupBy("bucket").agg(
