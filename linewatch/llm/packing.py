@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from linewatch.llm.batches import flat, from_flat, map_batches, offsets_of, slices
 from linewatch.llm.byte_bpe import SPLIT_PATTERN
-from linewatch.llm.expressions import unused_name, whole_text
+from linewatch.llm.expressions import whole_text
 from linewatch.llm.word_cache import ID, WordCache
 
 SEQUENCE_TOKENS = 2_048
@@ -69,22 +69,25 @@ def pack_pieces(
     pieces = pieces.drop("sequence_id", "offset")
     n_streams = max(1, math.ceil(n_documents / (open_bins * WAVES_PER_STREAM)))
     n_waves = max(1, math.ceil(n_documents / (open_bins * n_streams)))
-    draw, stream = F.xxhash64("doc_id", "piece", "length"), unused_name(pieces)
-    content = F.xxhash64(*(pieces[place] for place, (_, kind) in enumerate(pieces.dtypes) if "map<" not in kind))
+    given = F.col("given")
+    draw = F.xxhash64(given["doc_id"], given["piece"], given["length"])
+    wave = F.pmod(F.xxhash64(draw), F.lit(n_waves))
+    content = F.xxhash64(*(given[name] for name, kind in pieces.dtypes if "map<" not in kind))
     arrivals = (
-        pieces.withColumn(stream, F.pmod(draw, F.lit(n_streams)).cast("int"))
-        .repartitionById(n_streams, stream)
-        .sortWithinPartitions(F.pmod(F.xxhash64(draw), F.lit(n_waves)), F.desc("length"), "doc_id", "piece", content)
+        pieces.select(F.struct("*").alias("given"))
+        .withColumn("stream", F.pmod(draw, F.lit(n_streams)).cast("int"))
+        .repartitionById(n_streams, "stream")
+        .sortWithinPartitions(wave, given["length"].desc(), given["doc_id"], given["piece"], content)
     )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         bins = BestFitBins(capacity, open_bins)
         for batch in batches:
-            numbers, offsets = np.array([bins.place(length) for length in batch["length"].to_pylist()]).T
-            streams = batch[stream].to_numpy().astype(np.int64)
-            yield [*batch.columns[:-1], streams << 32 | numbers, offsets]
+            numbers, offsets = np.array([bins.place(length) for length in batch["given"].field("length").to_pylist()]).T
+            yield [batch["given"], batch["stream"].to_numpy().astype(np.int64) << 32 | numbers, offsets]
 
-    return map_batches(arrivals, pack, StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long"))
+    schema = StructType([arrivals.schema["given"]]).add("sequence_id", "long").add("offset", "long")
+    return map_batches(arrivals, pack, schema).select("given.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
