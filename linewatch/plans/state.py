@@ -19,7 +19,7 @@ from linewatch.operators import reconcile
 from linewatch.operators.captures import newest_polls, of_polls
 from linewatch.operators.keyed import union_all
 from linewatch.operators.reconcile import SessionState
-from linewatch.operators.sessions import assemble_sessions, huawei_sessions, session_polls
+from linewatch.operators.sessions import SESSION_FIELDS, assemble_sessions, huawei_sessions, session_polls
 from linewatch.plans import inputs
 from linewatch.scratch import checkpointed, folder_or_new
 from linewatch.session import side_by_side
@@ -189,6 +189,12 @@ def vendor_view(state: SessionState, vendor: str) -> DataFrame:
     return rows.select("device", "status", *VENDOR_COLUMNS[vendor], "created_at")
 
 
+def network_view(state: SessionState) -> DataFrame:
+    """Both vendors' rows of both lists, with nulls in the columns that a vendor's routers don't report."""
+    rows = union_all(*(vendor_view(state, vendor).withColumn("vendor", F.lit(vendor)) for vendor in VENDORS))
+    return rows.select(*ROUTER, "status", *SESSION_FIELDS, "created_at")
+
+
 def replay_view(state: SessionState) -> DataFrame:
     """The Huawei rows of both lists, each with the time at which its session was last seen."""
     rows = state.where(F.col("vendor") == HUAWEI).rows().withColumn("vlan", or_empty("vlan"))

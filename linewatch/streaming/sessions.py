@@ -11,7 +11,7 @@ from linewatch.network import HUAWEI, MIKROTIK, ROUTER, ROUTER_POLL, VENDORS
 from linewatch.operators.keyed import replace_snapshot, union_all
 from linewatch.operators.presence import login_presence, presence_changes
 from linewatch.operators.reconcile import SessionState, polls_due, reconcile_sessions
-from linewatch.operators.sessions import SESSION_FIELDS, is_whole_poll, session_captures
+from linewatch.operators.sessions import is_whole_poll, session_captures
 from linewatch.operators.timelines import by_poll, number_polls
 from linewatch.plans import state
 from linewatch.plans.ingest import spool_ingest
@@ -137,7 +137,7 @@ def stream_ingested_sessions(
             state.apply_polls(tables, database, change, due if is_in_order else due_since(date.min, change), VENDORS)
 
     run_streams(ingesting, table_stream(tables, ["captures"], database, apply, files_per_batch), every=every)
-    return read_state(database).rows().select(*ROUTER, "status", *SESSION_FIELDS, "created_at")
+    return state.network_view(read_state(database))
 
 
 def whole_polls(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
