@@ -28,7 +28,8 @@ def encode_texts(docs: DataFrame, ranks: str, decode: bool = False) -> DataFrame
     """Give (doc_id, n_tokens, ids) for each whole `text`, and with `decode` also what the ids decode to.
 
     `ranks` is the content of a rank file: a token in base 64 and its rank on each line. There are no special
-    tokens. Of several pairs with the least rank, the leftmost merges first.
+    tokens. Of several pairs with the least rank, the leftmost merges first. Letters and numbers are those of the
+    installed `regex` package, whose Unicode version may be newer than that of other encoders.
 
     A null or empty text has no ids, and a piece of n bytes takes n log n steps however long it is. There is one
     row for each input row, also for repeated rows and null ids, and none for an empty table. Other columns are

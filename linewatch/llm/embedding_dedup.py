@@ -16,9 +16,10 @@ from linewatch.llm.union_find import union_find, with_roots
 from linewatch.operators.keyed import join_lookup, spread
 
 MIN_COSINE = 0.93
-TARGET_RECALL = 0.999
+TARGET_RECALL = 0.99
 SAMPLE_ROWS = 32_768
-ROWS_PER_CELL = 128
+# Sending a vector to one more cell costs about as much as comparing it with this many others.
+ROWS_PER_CELL = 512
 MIN_CODEWORDS = 4
 SAMPLE_ROWS_PER_CODEWORD = 16
 ROWS_PER_BLOCK = 1_024
