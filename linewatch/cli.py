@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linewatch import plans, streaming
 from linewatch.session import build_session
-from linewatch.sources.jdbc import Connection, append_rows
+from linewatch.sources.jdbc import Connection, append_rows, upsert_rows
 
 
 @cache
@@ -48,12 +48,15 @@ def build_parser() -> argparse.ArgumentParser:
         sinks = result.add_mutually_exclusive_group()
         sinks.add_argument("--output", metavar="FOLDER", help="write it as Parquet to a new folder")
         sinks.add_argument("--append-to", nargs=2, metavar=("URL", "TABLE"), help="append it to a table over JDBC")
+        sinks.add_argument("--replace-in", nargs=2, metavar=("URL", "TABLE"), help="replace a table's rows over JDBC")
+        result.add_argument("--keys", nargs="+", default=[], help="replace only the rows that match in these columns")
     return parser
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
     job, output, append_to = jobs()[options.pop("job")], options.pop("output"), options.pop("append_to")
+    replace_in, keys = options.pop("replace_in"), options.pop("keys")
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("linewatch").setLevel(logging.INFO)
     result = job(spark or build_session(), **options)
@@ -62,6 +65,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     elif append_to:
         url, table = append_to
         append_rows(result, Connection.from_environment(url), table)
+    elif replace_in:
+        url, table = replace_in
+        upsert_rows(result, Connection.from_environment(url), table, keys)
     else:
         result.show(truncate=60)
 

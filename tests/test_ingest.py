@@ -13,7 +13,7 @@ from linewatch.plans.sessions import mikrotik_session_history
 from linewatch.plans.state import session_sync_huawei
 from linewatch.plans.traffic import traffic_summary_huawei
 from linewatch.sources.database import Database
-from linewatch.sources.jdbc import PASSWORD_VARIABLE, Connection, append_rows, scan_sql
+from linewatch.sources.jdbc import PASSWORD_VARIABLE, Connection, append_rows, scan_sql, upsert_rows
 from linewatch.sources.telemetry import Telemetry
 from linewatch.streaming.sessions import stream_ingested_sessions, stream_sessions_mikrotik
 from tests.compare import in_order, rows_of
@@ -193,6 +193,21 @@ def test_a_result_can_be_appended_to_a_database(spark, url, odd_source):
     assert rows_of(stored) == in_order(capture_health(spark, odd_source).collect() * 2)
 
 
+def test_an_upsert_replaces_the_rows_of_its_keys_or_nothing(spark, table, url):
+    connection, schema = Connection(url), "HOSTID bigint, HOST string"
+    for hosts in ([(7, None), (8, "old")], [(8, "new")]):
+        upsert_rows(table(schema, hosts), connection, "hosts", ["HOSTID"])
+    with pytest.raises(Exception, match="UNKNOWN"):
+        upsert_rows(table("HOSTID bigint, UNKNOWN int", [(7, 1)]), connection, "hosts", ["HOSTID"])
+    assert rows_of(scan_sql(spark, connection, "hosts")) == [(7, None), (8, "new")]
+
+
+def test_a_result_can_replace_a_table_in_a_database(spark, url, odd_source):
+    for _ in range(2):
+        cli.main(["capture_health", "--source", odd_source, "--replace-in", url, "health"], spark)
+    assert scan_sql(spark, Connection(url), "health").count() == capture_health(spark, odd_source).count()
+
+
 def test_a_short_copy_is_not_published(spark, url, target, monkeypatch):
     monkeypatch.setattr(ingest, "count_rows", lambda *_: 1)
     with pytest.raises(ingest.IncompleteCopy, match="metric_history"):
