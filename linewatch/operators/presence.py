@@ -19,7 +19,7 @@ from linewatch.scratch import checkpointed, written
 
 # `poll_no` is that of the last poll before the drop.
 INCIDENT = [*ROUTER, "vlan", "dropped_at", "poll_no"]
-FIRST_REACH = 16
+FIRST_REACH = 4
 REACH_GROWTH = 8
 
 

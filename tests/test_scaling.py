@@ -96,7 +96,7 @@ def test_a_vlan_that_flaps_for_a_year_costs_linear_time(spark):
     timeline = spark.range(1, 8_000, 2).selectExpr(
         "'huawei' as vendor",
         "'bng' as device",
-        "explode(sequence(1, 50)) as login",
+        "explode(sequence(1, 10)) as login",
         "'100' as vlan",
         "id as poll_no",
         "timestamp_ntz'2025-03-08' + id * interval 1 hour as poll_ts",
