@@ -5,6 +5,7 @@ import random
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linewatch.functions.columns import opaque
 from linewatch.llm.expressions import WORD, let, unused_name, with_fields
 from linewatch.llm.steps import staged
 from linewatch.llm.union_find import union_find, with_roots
@@ -26,10 +27,10 @@ FINGERPRINT = ["print1", "print2"]
 def dedup_lines(docs: DataFrame, shingle_chars: int = SHINGLE_CHARS, min_percent: int = MIN_PERCENT) -> DataFrame:
     """Keep one line of each group of similar lines in `text`, and add `n_lines` and `n_lines_removed`.
 
-    A line's set is its distinct runs of `shingle_chars` characters, or the whole of a shorter line. Lines that
-    share a MinHash band are linked if their exact Jaccard similarity is at least `min_percent`; the bands are
-    chosen for 80. Of each component of linked or equal lines, the first line of the least `doc_id` stays. No
-    bucket is capped, and equal lines are compared only once.
+    A line's set is its distinct runs of `shingle_chars` characters, or the whole of a shorter line, as 64-bit
+    hashes. Lines that share a MinHash band are linked if the Jaccard similarity of their whole sets is at least
+    `min_percent`; the bands are chosen for 80. Of each component of linked or equal lines, the first line of the
+    least `doc_id` stays. No bucket is capped, and equal lines are compared only once.
 
     Lines end at line feeds. Those without a word are neither counted nor removed, so null and empty texts stay as
     they are. A document that loses all its lines keeps its row. Rows with the same id and text are one document
@@ -38,23 +39,27 @@ def dedup_lines(docs: DataFrame, shingle_chars: int = SHINGLE_CHARS, min_percent
     """
     lines = _lines(docs)
     distinct = staged(_banded(lines, shingle_chars))
-    candidates = staged(_shared_buckets(distinct))
-    suspects = distinct.drop("buckets").join(candidates.selectExpr("line_id", "true as is_near"), "line_id", "left")
+    shared = staged(_shared_buckets(distinct))
+    candidates = shared.groupBy("line_id").agg(F.max("size").alias("size"))
+    suspects = distinct.drop("buckets").join(candidates, "line_id", "left").where("copies > 1 or size > 1")
     occurrences = staged(
-        lines.join(suspects.where("copies > 1 or is_near"), FINGERPRINT).selectExpr(
-            "struct(document, line_no) as place", "line_id", "if(is_near, line, null) as line"
+        lines.join(suspects, FINGERPRINT).selectExpr(
+            "struct(document, line_no) as place", "line_id", "size", "if(size > 1, line, null) as line"
         )
     )
-    texts = staged(occurrences.where("line is not null").select("line_id", "line").distinct())
-    profiles = staged(_bitmaps(texts, shingle_chars).join(candidates, "line_id"))
+    texts = staged(occurrences.where("size > 1").select("line_id", "size", "line").distinct())
+    # A bucket of two is simply verified. In larger ones, bitmaps first rule out most pairs.
+    couples = shared.where("size = 2").groupBy("bucket").agg(F.min("line_id"), F.max("line_id")).drop("bucket")
+    larger = shared.where("size > 2").groupBy("line_id").agg(F.expr("collect_list(struct(bucket, size)) as buckets"))
+    profiles = staged(_bitmaps(texts.where("size > 2"), shingle_chars).join(larger, "line_id"))
 
     def verified(pairs: DataFrame) -> DataFrame:
-        return _verified(pairs, texts, shingle_chars, min_percent)
+        return _verified(pairs.distinct(), texts.drop("size"), shingle_chars, min_percent)
 
     # A few links per line unite most of a crowd, whose lines then need not be compared with each other.
     forest = union_find(verified(_sampled_pairs(profiles, min_percent)))
     remaining = _remaining_pairs(with_roots(profiles, "line_id", forest, "component"), min_percent)
-    forest = union_find(forest.union(verified(remaining)))
+    forest = union_find(forest.union(verified(remaining.union(couples))))
 
     placed = with_roots(occurrences.select("place", "line_id"), "line_id", forest, "component")
     later = with_group_totals(placed, ["component"], F.min("place").alias("first")).where("place != first")
@@ -87,11 +92,14 @@ def _shingle_starts(characters: Column, shingle_chars: int) -> Column:
     return F.sequence(F.lit(1), last, F.lit(4))
 
 
+def _shingle(characters: Column, start: Column, shingle_chars: int) -> Column:
+    return F.xxhash64(F.substring(characters, start, 4 * shingle_chars))
+
+
 def _shingles(line: str, shingle_chars: int) -> Column:
     def of(characters: Column) -> Column:
         starts = _shingle_starts(characters, shingle_chars)
-        # Spark's set functions hash strings, but compare binaries pair by pair.
-        return F.transform(starts, lambda start: F.substring(characters, start, 4 * shingle_chars).cast("string"))
+        return F.transform(starts, lambda start: _shingle(characters, start, shingle_chars))
 
     return let(_characters(line), of)
 
@@ -104,7 +112,7 @@ def _banded(lines: DataFrame, shingle_chars: int) -> DataFrame:
     """
     encoded = lines.select(*FINGERPRINT, _characters("line").alias("characters"))
     shingles = encoded.withColumn("start", F.explode(_shingle_starts(F.col("characters"), shingle_chars)))
-    hashed = shingles.withColumn("hash", F.xxhash64(F.substring("characters", F.col("start"), 4 * shingle_chars)))
+    hashed = shingles.withColumn("hash", _shingle(F.col("characters"), F.col("start"), shingle_chars))
     binned = hashed.selectExpr(*FINGERPRINT, "start", f"(hash & 16777215) % {BINS} as bin", "hash >>> 32 as value")
     minima = binned.groupBy(*FINGERPRINT).agg(
         F.expr("count(*) filter (where start = 1) as copies"),
@@ -116,33 +124,32 @@ def _banded(lines: DataFrame, shingle_chars: int) -> DataFrame:
         return f"coalesce({', '.join(f'min{source}' for source in (bin, *lenders))}, least)"
 
     bands = [range(first, first + ROWS_PER_BAND) for first in range(0, BINS, ROWS_PER_BAND)]
-    buckets = F.array(*(F.expr(f"xxhash64({band[0]}, {', '.join(map(filled, band))})") for band in bands))
-    return minima.withColumn("least", F.least(*(f"min{bin}" for bin in range(BINS)))).select(
-        *FINGERPRINT, F.monotonically_increasing_id().alias("line_id"), "copies", buckets.alias("buckets")
+    buckets = [F.expr(f"xxhash64({band[0]}, {', '.join(map(filled, band))})") for band in bands]
+    return (
+        minima.withColumn("least", F.least(*(f"min{bin}" for bin in range(BINS))))
+        # All bands in one step would make a generated method that is too long for the JVM to compile.
+        .withColumn("buckets", opaque(F.array(*buckets[: BANDS // 2])))
+        .withColumn("buckets", F.concat("buckets", F.array(*buckets[BANDS // 2 :])))
+        .select(*FINGERPRINT, F.monotonically_increasing_id().alias("line_id"), "copies", "buckets")
     )
 
 
 def _shared_buckets(distinct: DataFrame) -> DataFrame:
-    """The lines that are not alone in all their buckets, each with its shared `buckets` and their sizes."""
+    """(bucket, line_id, size) for the buckets that hold more than one line."""
     members = distinct.select("line_id", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    sharing = join_lookup(members, shared, ["bucket"])
-    return sharing.groupBy("line_id").agg(F.collect_list(F.struct("bucket", "size")).alias("buckets"))
+    return join_lookup(members, shared, ["bucket"])
 
 
 def _bitmaps(texts: DataFrame, shingle_chars: int) -> DataFrame:
     """Each line's `n_shingles`, and a bitmap in which each of its distinct shingles flips one bit."""
     shingles = texts.select("line_id", F.array_distinct(_shingles("line", shingle_chars)).alias("shingles"))
-    hashed = shingles.select("line_id", F.explode_outer("shingles").alias("shingle"))
+    hashes = shingles.select("line_id", F.explode_outer("shingles").alias("hash"))
     flips = (
         F.expr(f"coalesce(bit_xor(1L << (hash >>> 58)) filter (where hash & {len(BITMAP_WORDS) - 1} = {word}), 0)")
         for word in range(len(BITMAP_WORDS))
     )
-    return (
-        hashed.withColumn("hash", F.xxhash64("shingle"))
-        .groupBy("line_id")
-        .agg(F.count("*").alias("n_shingles"), *(flip.alias(name) for flip, name in zip(flips, BITMAP_WORDS)))
-    )
+    return hashes.groupBy("line_id").agg(F.count("*"), *flips).toDF("line_id", "n_shingles", *BITMAP_WORDS)
 
 
 def _members(profiles: DataFrame) -> DataFrame:
@@ -185,7 +192,7 @@ def _remaining_pairs(profiles: DataFrame, min_percent: int) -> DataFrame:
 
 
 def _possible_pairs(left: DataFrame, right: DataFrame, condition: Column, min_percent: int) -> DataFrame:
-    """The distinct pairs within tiles that the bitmaps can't rule out. No other pair ever becomes a row.
+    """The pairs within tiles that the bitmaps can't rule out. No other pair ever becomes a row.
 
     Two bitmaps differ in no more bits than the sets differ in shingles, so this loses no link (Sandes, Teodoro
     and Melo, "Bitmap Filter: Speeding up Exact Set Similarity Joins with Bitwise Operations", 2020).
@@ -193,26 +200,31 @@ def _possible_pairs(left: DataFrame, right: DataFrame, condition: Column, min_pe
     differing = " + ".join(f"bit_count(a.{word} ^ b.{word})" for word in BITMAP_WORDS)
     is_near = F.expr(f"({differing}) * {100 + min_percent} <= (a.n_shingles + b.n_shingles) * {100 - min_percent}")
     pairs = spread(left, "tile").alias("a").join(spread(right, "tile").alias("b"), "tile").where(condition & is_near)
-    return pairs.selectExpr(
-        "least(a.line_id, b.line_id) as first",
-        "greatest(a.line_id, b.line_id) as second",
-        "a.n_shingles + b.n_shingles as sizes",
-    ).distinct()
+    return pairs.selectExpr("least(a.line_id, b.line_id) as first", "greatest(a.line_id, b.line_id) as second")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, shingle_chars: int, min_percent: int) -> DataFrame:
+    def is_similar(left: Column, right: Column) -> Column:
+        def judged(common: Column) -> Column:
+            # Repeated shingles make the first figure too large at worst, so most links need no second.
+            unions = F.size(left) + F.size(right) - common, F.size(F.array_union(left, right)).cast("long")
+            return (100 * common >= min_percent * unions[0]) | (100 * common >= min_percent * unions[1])
+
+        return let(F.size(F.array_intersect(left, right)).cast("long"), judged)
+
     for side in ("first", "second"):
         pairs = join_lookup(pairs, texts.toDF(side, f"{side}_line"), [side])
-    common = F.size(F.array_intersect(_shingles("first_line", shingle_chars), _shingles("second_line", shingle_chars)))
-    is_similar = common.cast("long") * (100 + min_percent) >= F.col("sizes") * min_percent
-    return pairs.where(is_similar).select("first", "second")
+    first, second = _shingles("first_line", shingle_chars), _shingles("second_line", shingle_chars)
+    links = pairs.where(let(first, lambda left: let(second, lambda right: is_similar(left, right))))
+    return links.select("first", "second")
 
 
 def _without(docs: DataFrame, removals: DataFrame) -> DataFrame:
     """Apply rows of (document, numbers of its lines to remove)."""
-    name = unused_name(docs)
-    removals = removals.toDF("document", "line_nos").select(F.struct("document", "line_nos").alias(name))
-    removed = F.col(name)["line_nos"]
+    key = unused_name(docs)
+    keyed = docs.withColumn(key, _document())
+    name = unused_name(keyed)
+    removed = F.col(name)
 
     def rewritten(lines: Column) -> Column:
         kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed), lambda at: lines[at])
@@ -222,5 +234,5 @@ def _without(docs: DataFrame, removals: DataFrame) -> DataFrame:
             F.coalesce(F.array_size(removed), F.lit(0)).cast("long").alias("n_lines_removed"),
         )
 
-    marked = docs.join(removals, _document() == F.col(name)["document"], "left")
+    marked = keyed.join(removals.toDF(key, name), key, "left").drop(key)
     return with_fields(marked, let(F.split(F.coalesce("text", F.lit("")), "\n"), rewritten)).drop(name)

@@ -4,16 +4,22 @@ from pyspark.sql import DataFrame
 
 from linewatch.scratch import written
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+STEP_SETTINGS = {
+    # Nothing needs a step's shuffle files once its result is written.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Steps hold mostly hashes and ids, for which Parquet would build a dictionary only to discard it.
+    "parquet.enable.dictionary": "false",
+}
 
 
 def staged(rows: DataFrame) -> DataFrame:
-    """Write a step to the shared folder, and have Spark free its shuffle files at once, as nothing needs them again."""
+    """Write a step to the shared folder, under those of the `STEP_SETTINGS` that the session leaves open."""
     settings = rows.sparkSession.conf
-    if settings.get(SHUFFLE_CLEANUP) == "true":
-        return written(rows)
-    settings.set(SHUFFLE_CLEANUP, "true")
+    unset = [key for key in STEP_SETTINGS if settings.get(key, None) is None]
+    for key in unset:
+        settings.set(key, STEP_SETTINGS[key])
     try:
         return written(rows)
     finally:
-        settings.unset(SHUFFLE_CLEANUP)
+        for key in unset:
+            settings.unset(key)
