@@ -153,7 +153,9 @@ def _bitmaps(texts: DataFrame, shingle_chars: int) -> DataFrame:
 
 
 def _members(profiles: DataFrame) -> DataFrame:
-    return profiles.select("*", F.inline("buckets")).drop("buckets")
+    """One row per line and bucket, with the line's `lesser` buckets."""
+    lesser = F.filter("buckets.bucket", lambda other: other < F.col("bucket"))
+    return profiles.select("*", F.inline("buckets")).withColumn("lesser", lesser).drop("buckets")
 
 
 def _sampled_pairs(profiles: DataFrame, min_percent: int) -> DataFrame:
@@ -164,7 +166,7 @@ def _sampled_pairs(profiles: DataFrame, min_percent: int) -> DataFrame:
 
 
 def _remaining_pairs(profiles: DataFrame, min_percent: int) -> DataFrame:
-    """Every pair of one bucket that could still join two components.
+    """Every pair of one bucket that could still join two components, from the least bucket that it shares.
 
     One of its lines lies outside the bucket's largest component. So blocks of such outsiders meet blocks of all
     the bucket's lines, each pair of blocks in a tile of its own, and a united crowd costs nothing.
@@ -187,8 +189,9 @@ def _remaining_pairs(profiles: DataFrame, min_percent: int) -> DataFrame:
         return copied.withColumn("tile", F.xxhash64("bucket", "row", "column"))
 
     is_open = F.expr("a.component != b.component and (a.line_id < b.line_id or not b.is_outside)")
+    is_first_meeting = ~F.arrays_overlap("a.lesser", "b.lesser")
     outsiders, everyone = tiled(mixed.where("is_outside"), "row", "column"), tiled(mixed, "column", "row")
-    return _possible_pairs(outsiders, everyone, is_open, min_percent)
+    return _possible_pairs(outsiders, everyone, is_open & is_first_meeting, min_percent)
 
 
 def _possible_pairs(left: DataFrame, right: DataFrame, condition: Column, min_percent: int) -> DataFrame:
