@@ -108,6 +108,7 @@ def test_a_capture_is_ingested_once_and_only_when_whole(spark, source, target):
 
 
 def test_raw_snmp_output_is_decoded_exactly_and_the_rest_reported(spark, source, target):
+    # This output is made up for the test, and partly damaged on purpose.
     lines = [
         r'.1.3.1 = STRING: " a = \"b\" \\"',
         '.1.3.1 = STRING: ""',
