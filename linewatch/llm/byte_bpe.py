@@ -2,13 +2,14 @@
 
 import base64
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from linewatch.llm.word_cache import ID, WordCache
 
 # How the public byte-level vocabularies cut a text into pieces, which are merged separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LETTER_OR_NUMBER = r"[\p{L}\p{N}]"
 LOCKSTEP_WIDTHS = (4, 8, 16, 32, 64)
 # Few enough for the trees of one lockstep run to stay in the processor's cache.
 LOCKSTEP_LEAVES = 1 << 16
@@ -28,8 +30,8 @@ def encode_texts(docs: DataFrame, ranks: str, decode: bool = False) -> DataFrame
     """Give (doc_id, n_tokens, ids) for each whole `text`, and with `decode` also what the ids decode to.
 
     `ranks` is the content of a rank file: a token in base 64 and its rank on each line. There are no special
-    tokens. Of several pairs with the least rank, the leftmost merges first. Letters and numbers are those of the
-    installed `regex` package, whose Unicode version may be newer than that of other encoders.
+    tokens. Of several pairs with the least rank, the leftmost merges first. Letters and numbers are those of
+    the Unicode version that `tiktoken` knows, so that both cut any text into the same pieces.
 
     A null or empty text has no ids, and a piece of n bytes takes n log n steps however long it is. There is one
     row for each input row, also for repeated rows and null ids, and none for an empty table. Other columns are
@@ -85,7 +87,7 @@ class RankedVocabulary:
         return from_flat(token_offsets[offsets // ID.itemsize], decoded)
 
     def _encode_words(self, words: list[str]) -> pa.Array:
-        pieces = pa.array(list(map(regex.compile(SPLIT_PATTERN).findall, words)), pa.list_(pa.large_binary()))
+        pieces = pa.array(_split(words), pa.list_(pa.large_binary()))
         offsets, data = flat(pieces.values)
         starts, lengths = offsets[:-1], np.diff(offsets)
         # A piece that is a token itself needs no merging.
@@ -119,3 +121,24 @@ class RankedVocabulary:
 @lru_cache(maxsize=1)
 def load_ranks(ranks: str) -> RankedVocabulary:
     return RankedVocabulary(ranks)
+
+
+def _split(words: list[str]) -> list[list[str]]:
+    """The pieces of each word. A character that is too new is cut like punctuation."""
+    pattern = regex.compile(SPLIT_PATTERN)
+    stand_ins = {ord(character): "!" for character in set("".join(words)) if _is_too_new(character)}
+    if not stand_ins:
+        return list(map(pattern.findall, words))
+    return [[word[slice(*piece.span())] for piece in pattern.finditer(word.translate(stand_ins))] for word in words]
+
+
+@cache
+def _is_too_new(character: str) -> bool:
+    return bool(regex.match(LETTER_OR_NUMBER, character)) and not _letter_probe().encode_ordinary(character)
+
+
+@cache
+def _letter_probe() -> tiktoken.Encoding:
+    """An encoding without merges that skips all but the letters and numbers that it knows."""
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    return tiktoken.Encoding("letters", pat_str=LETTER_OR_NUMBER, mergeable_ranks=single_bytes, special_tokens={})

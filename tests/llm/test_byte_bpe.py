@@ -1,9 +1,12 @@
 import base64
 import hashlib
+import sys
+import unicodedata
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 
 from linewatch.llm import jobs
@@ -31,6 +34,13 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(name):
     assert vocabulary.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_letters_of_recent_unicode_versions_are_cut_as_the_library_cuts_them():
+    unassigned = "".join(chr(code) for code in range(sys.maxunicode) if unicodedata.category(chr(code)) == "Cn")
+    texts = [f"a{character}'s 1{character}'ll" for character in regex.findall(r"[\p{L}\p{N}]", unassigned)]
+    ids = load_ranks(read_vocabulary(jobs.RANKS_FILE)).words.encode(pa.array(texts, pa.string()))
+    assert ids.to_pylist() == list(map(library_encoder(), texts))
+
+
 def test_both_trees_merge_the_leftmost_of_equal_pairs_first():
     pairs = {(0, 0): 1, (1, 0): 2}
     ranks = np.vectorize(lambda left, right: pairs.get((left, right), NO_RANK))
