@@ -16,13 +16,13 @@ def tile_contacts(tile: pd.DataFrame, least_shared: int) -> pd.DataFrame:
     """Per set with a partner in the tile: the partners' total `weight`, and one `partner` that it is chained to.
 
     The tile's probes meet its other rows. A pair counts in one direction only, and only if it doesn't
-    share one of its `earlier_families`, in whose tiles it has been counted already.
+    share one of its `earlier_venues`, in whose tiles it has been counted already.
     """
     probes, others = tile[tile.is_probe], tile[~tile.is_probe]
     probe_ids, other_ids = probes.set_id.to_numpy(), others.set_id.to_numpy()
     linked = (
         (_common_counts(probes.elements, others.elements) >= least_shared)
-        & (_common_counts(probes.earlier_families, others.earlier_families) == 0)
+        & (_common_counts(probes.earlier_venues, others.earlier_venues) == 0)
         & (others.is_small.to_numpy() | (other_ids > probe_ids[:, None]))
     )
     ids = np.concatenate([probe_ids, other_ids])

@@ -5,9 +5,12 @@ Theoretical Guarantees" (2018):
 
 * A small set is listed under each of its subsets of k or more elements. Grouping by subset links such
   sets to a common anchor and counts their partners by inclusion and exclusion. The work is linear.
-* A large set has too many subsets. It is compared with the sets of its families in tiles of bounded
-  size, each a matrix product that returns at most one row per set. This part's arithmetic grows with
-  the product of a family's large sets and all its sets; no exact method is known to avoid that.
+* A large set has too many subsets. It is compared with others in tiles of bounded size, each a matrix
+  product that returns at most one row per set. By the prefix filter, the rarest element that two
+  overlapping sets share is not among the k - 1 commonest of either. So a set visits only the venues of
+  its other elements. An element that is rare in a large family has a venue of its own. The others,
+  whose sets would meet again and again, share that of their family.
+  The arithmetic grows with the square of a venue's sets; no exact method is known to avoid that.
 """
 
 from math import comb
@@ -23,6 +26,10 @@ ALWAYS_SMALL = 6
 SMALL_IF_CHEAPER = 16
 # Shuffling one subset costs about as much as this many cells of a tile.
 CELLS_PER_SUBSET = 500
+# Starting a tile, however small, costs about as much as this many cells.
+CELLS_PER_TILE = 300_000
+# A cell costs once more for every so many distinct elements in its tile.
+ELEMENTS_PER_CELL = 250
 TILE_SIDE = 3_000
 
 
@@ -41,20 +48,21 @@ def overlap_contacts(
     `family` is an expression of an element's `value` that is equal for elements that tend to occur
     together. It and the two size limits only affect the cost.
     """
-    members = sets.select("set_id", "weight", F.explode("elements").alias("value"))
-    shared = members.groupBy("value").agg(F.count("*").alias("crowd")).where("crowd > 1")
-    size = F.size("elements")
-    has_few_subsets = (size <= small_if_cheaper) & (F.pow(2, size) * CELLS_PER_SUBSET <= F.col("crowd"))
+    members = sets.select("set_id", "weight", F.size("elements").alias("size"), F.explode("elements").alias("value"))
+    size = F.size("rarest_first")
+    subsets_pay = F.pow(2, size) * CELLS_PER_SUBSET <= F.array_max("rarest_first.crowd")
     encoded = checkpointed(
-        join_lookup(members, with_ids(shared, "element"), ["value"])
+        join_lookup(members, _shared_elements(members, family), ["value"])
         .groupBy("set_id", "weight")
-        .agg(
-            F.sort_array(F.collect_list("element")).alias("elements"),
-            F.sort_array(F.collect_set(F.xxhash64(family))).alias("families"),
-            F.max("crowd").alias("crowd"),
-        )
+        .agg(F.sort_array(F.collect_list(F.struct("crowd", "element", "venue"))).alias("rarest_first"))
         .where(size >= least_shared)
-        .withColumn("is_small", (size <= always_small) | has_few_subsets)
+        .select(
+            "set_id",
+            "weight",
+            F.col("rarest_first.element").alias("elements"),
+            F.sort_array(F.array_distinct(F.slice("rarest_first.venue", 1, size - least_shared + 1))).alias("venues"),
+            ((size <= always_small) | ((size <= small_if_cheaper) & subsets_pay)).alias("is_small"),
+        )
     )
     return union_all(
         _contacts_by_subset(encoded.where("is_small"), least_shared, max(always_small, small_if_cheaper)),
@@ -62,6 +70,22 @@ def overlap_contacts(
     )
 
 
+def _shared_elements(members: DataFrame, family: Column) -> DataFrame:
+    """For each `value` in several sets: their number as `crowd`, its id as `element`, and its `venue`."""
+    crowds = (
+        members.groupBy("value")
+        .agg(F.count("*").alias("crowd"), F.sum("size").alias("volume"), F.sum(1 / F.col("size")).alias("share"))
+        .where("crowd > 1")
+        .withColumn("family", F.xxhash64(family))
+    )
+    # The shares of a set's elements add up to 1, so those of a family add up to about its number of sets.
+    cost_per_set = (F.sum("share") * (1 + F.count("*") / ELEMENTS_PER_CELL)).alias("cost_per_set")
+    elements = with_ids(with_group_totals(crowds, ["family"], cost_per_set), "element")
+    cost_apart = CELLS_PER_TILE + F.pow("crowd", 2) + CELLS_PER_SUBSET * F.col("volume")
+    venue = F.when(cost_apart < F.expr("share * cost_per_set"), F.col("element")).otherwise(F.col("family"))
+    return elements.select("value", "crowd", "element", venue.alias("venue"))
+
+
 def _contacts_by_subset(small: DataFrame, k: int, largest: int) -> DataFrame:
     """Over the subsets of an overlap of at least k elements, these signed factors add up to exactly 1."""
     factors = [(-1) ** (size - k) * comb(size - 1, k - 1) if size >= k else 0 for size in range(largest + 1)]
@@ -80,16 +104,17 @@ def _contacts_by_subset(small: DataFrame, k: int, largest: int) -> DataFrame:
 
 
 def _contacts_by_tile(sets: DataFrame, k: int) -> DataFrame:
-    """A family is a grid of tiles: each large set probes one row of it, and each set is held in one column."""
-    placed = sets.select("*", F.posexplode("families").alias("place", "family")).select(
-        "family", "set_id", "weight", "is_small", "elements", F.expr("slice(families, 1, place) as earlier_families")
+    """A venue is a grid of tiles: each large set probes one row of it, and each set is held in one column."""
+    placed = sets.select("*", F.posexplode("venues").alias("place", "venue")).select(
+        "venue", "set_id", "weight", "is_small", "elements", F.expr("slice(venues, 1, place) as earlier_venues")
     )
     grid = with_group_totals(
         placed,
-        ["family"],
+        ["venue"],
+        F.count("*").alias("visitors"),
         F.ceil(F.count_if(~F.col("is_small")) / TILE_SIDE).alias("rows"),
         F.ceil(F.count("*") / TILE_SIDE).alias("columns"),
-    ).where("rows > 0")
+    ).where("rows > 0 and visitors > 1")
 
     def one_of(count: str) -> Column:
         return F.pmod(F.xxhash64("set_id"), count)
@@ -100,5 +125,5 @@ def _contacts_by_tile(sets: DataFrame, k: int) -> DataFrame:
     probes = grid.where("not is_small").select("*", one_of("rows").alias("row"), each_of("columns").alias("column"))
     held = grid.select("*", each_of("rows").alias("row"), one_of("columns").alias("column"))
     cells = union_all(probes.withColumn("is_probe", F.lit(True)), held.withColumn("is_probe", F.lit(False)))
-    tiles = spread(cells, "family", "row", "column").groupBy("family", "row", "column")
+    tiles = spread(cells, "venue", "row", "column").groupBy("venue", "row", "column")
     return tiles.applyInPandas(lambda tile: tile_contacts(tile, k), "set_id bigint, partner bigint, weight bigint")

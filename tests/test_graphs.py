@@ -86,9 +86,11 @@ def test_descendants_of_a_forest(table):
     assert rows_of(found) == [(node, expected[node]) for node in parents]
 
 
+@pytest.mark.parametrize("tile_cost", [overlaps.CELLS_PER_TILE, -1e9], ids=["dense", "sparse"])
 @pytest.mark.parametrize(("least_shared", "small"), [(3, 0), (3, 5), (3, 12), (1, 4), (2, 4)])
-def test_overlaps_are_exact_whichever_sets_count_as_small(table, monkeypatch, least_shared, small):
+def test_overlaps_are_exact_whichever_sets_count_as_small(table, monkeypatch, least_shared, small, tile_cost):
     monkeypatch.setattr(overlaps, "TILE_SIDE", 4)
+    monkeypatch.setattr(overlaps, "CELLS_PER_TILE", tile_cost)
     chance = random.Random(least_shared + small)
     sets = {n: {n % 3 * 100 + e for e in chance.sample(range(16), chance.randint(1, 9))} for n in range(60)}
     members = table("set_id int, weight bigint, element int", [(n, n % 4 + 1, e) for n in sets for e in sets[n]])
@@ -100,3 +102,17 @@ def test_overlaps_are_exact_whichever_sets_count_as_small(table, monkeypatch, le
     for n in sets:
         assert sum(row.weight for row in contacts if row.set_id == n) == sum(b % 4 + 1 for a, b in pairs if a == n)
     assert roots([(row.set_id, row.partner) for row in contacts]) == roots(pairs)
+
+
+def test_sets_of_a_sparse_family_meet_only_over_their_rare_elements(spark, monkeypatch):
+    def small_tiles_only(tile, least_shared, compare=overlaps.tile_contacts):
+        if tile.set_id.nunique() > 50:
+            raise ValueError("Sets without a rare element in common were compared.")
+        return compare(tile, least_shared)
+
+    monkeypatch.setattr(overlaps, "tile_contacts", small_tiles_only)
+    # All sets hold the same two elements, and groups of fifty a third.
+    sets = spark.range(20_000).selectExpr("id as set_id", "array(-1, -2, id div 50) as elements", "1L as weight")
+    contacts = overlaps.overlap_contacts(sets, 3, F.lit(0), always_small=0, small_if_cheaper=0)
+    partners = contacts.groupBy("set_id").agg(F.sum("weight").alias("partners"))
+    assert rows_of(partners.groupBy("partners").count()) == [(49, 20_000)]
