@@ -57,7 +57,7 @@ def hourly_trends(spark: SparkSession, source: str, target: str | None = None, l
         trends = upsert_by_key(database.read(TRENDS, days), fresh, ["itemid", "hour_start"])
         with database.change() as change:
             change.append(TREND_SAMPLES, new)
-            change.replace_days(TRENDS, trends, days)
+            change.replace(TRENDS, trends, days)
     return database.read(TRENDS).drop("day")
 
 

@@ -3,6 +3,7 @@
 They all work on the same tables and can share one `target`. A new state starts from the source's
 `stored_sessions`. The polls that were applied are published with both lists, so a rerun or a restart
 applies none twice. When a poll turns up after a newer one, its router is replayed from the start.
+Both lists are divided into buckets of routers, and a sync opens and rewrites only those with a new poll.
 """
 
 import logging
@@ -23,7 +24,7 @@ from linewatch.operators.sessions import SESSION_FIELDS, assemble_sessions, huaw
 from linewatch.plans import inputs
 from linewatch.scratch import checkpointed, folder_or_new
 from linewatch.session import side_by_side
-from linewatch.sources.database import Change, Database, Table, ensure_tables
+from linewatch.sources.database import Change, Database, Parts, Table, ensure_tables
 from linewatch.sources.exports import export_sessions_csv
 from linewatch.sources.telemetry import Telemetry
 
@@ -34,8 +35,9 @@ STATE_SCHEMA = (
     "vendor string, device string, row_id bigint, snmp_index int, login string, ip_address string, vlan string, "
     "connection_time bigint, uptime string, mtu string, created_at timestamp_ntz"
 )
-ONLINE = Table("online", STATE_SCHEMA)
-OFFLINE = Table("offline", STATE_SCHEMA)
+ROUTER_BUCKET = "concat_ws('-', vendor, pmod(xxhash64(device), 8))"
+ONLINE = Table("online", STATE_SCHEMA, bucket=ROUTER_BUCKET)
+OFFLINE = Table("offline", STATE_SCHEMA, bucket=ROUTER_BUCKET)
 PURGE_LOG = Table("purged", STATE_SCHEMA)
 BASELINE = Table("starting_state", f"{STATE_SCHEMA}, status string")
 # Logins that were taken off the roster, with the poll up to which their departures are settled. Replays honour this.
@@ -143,7 +145,8 @@ def apply_polls(tables: Telemetry, database: Database, change: Change, due: Data
     if hopeless:
         log.warning("%d late polls are left out: the source no longer has all polls of their routers.", hopeless)
     due = due.where(~is_hopeless)
-    polls, before = due.select(*ROUTER_POLL), read_state(database)
+    polls, buckets = due.select(*ROUTER_POLL), database.buckets_of(ONLINE, due)
+    before = read_state(database, buckets)
     writes, parsed, returns = [partial(change.append, APPLIED, due.where("not applied"))], [], []
     if has_replay:
         routers = due.where("start_over").select(*ROUTER).distinct()
@@ -162,25 +165,25 @@ def apply_polls(tables: Telemetry, database: Database, change: Change, due: Data
     sessions = union_all(*parsed)
     session_only = dict.fromkeys(["row_id", "snmp_index", "ip_address", "connection_time"], F.lit(None))
     departures = _departures(sessions, polls, before.online, vendors).withColumns(session_only)
-    writes.append(partial(change.replace, ONLINE, reconcile.online_list(before.online, sessions, polls)))
+    writes.append(partial(change.replace, ONLINE, reconcile.online_list(before.online, sessions, polls), buckets))
     if returns:
         roster = reconcile.offline_roster(before.offline, departures, union_all(*returns))
-        writes.append(partial(change.replace, OFFLINE, roster))
+        writes.append(partial(change.replace, OFFLINE, roster, buckets))
     else:
         added = departures if _has_lists(database) else union_all(before.offline, departures)
         writes.append(partial(change.append, OFFLINE, added))
     side_by_side(tables.spark, *writes)
 
 
-def read_state(database: Database) -> SessionState:
-    """Both lists, which are those of the start until a job has published them."""
+def read_state(database: Database, buckets: Parts = None) -> SessionState:
+    """Both lists, or some `buckets` of them. They are those of the start until a job has published them."""
     if _has_lists(database):
-        return SessionState(database.read(ONLINE), database.read(OFFLINE))
+        return SessionState(database.read(ONLINE, buckets), database.read(OFFLINE, buckets))
     return SessionState.split(database.read(BASELINE))
 
 
-def write_state(change: Change, state: SessionState) -> None:
-    change.replace_all({ONLINE: state.online, OFFLINE: state.offline})
+def write_state(change: Change, state: SessionState, buckets: Parts) -> None:
+    change.replace_all({ONLINE: state.online, OFFLINE: state.offline}, buckets)
 
 
 def vendor_view(state: SessionState, vendor: str) -> DataFrame:

@@ -11,10 +11,10 @@ from linewatch.operators.sketches import daily_rate_quantiles
 from linewatch.operators.traffic import VENDOR_METRICS, current_values, label_items, order_by_recency, traffic_summary
 from linewatch.plans import inputs
 from linewatch.scratch import checkpointed, folder_or_new
-from linewatch.sources.database import Table, ensure_tables, publish
+from linewatch.sources.database import Change, Database, Table, publish
 from linewatch.sources.telemetry import SCHEMAS, Telemetry
 
-SUMMARY = Table("traffic_summary", SCHEMAS["stored_traffic"])
+SUMMARY = Table("traffic_summary", SCHEMAS["stored_traffic"], bucket="concat_ws('-', vendor, pmod(xxhash64(host), 8))")
 DAILY_SNAPSHOTS = Table(
     "traffic_daily_snapshots",
     "vendor string, host string, subscriber string, day date, "
@@ -124,6 +124,13 @@ def approx_rate_quantiles(spark: SparkSession, source: str) -> DataFrame:
     return daily_rate_quantiles(inputs.downloads(Telemetry(spark, source)))
 
 
+def upsert_summary(database: Database, change: Change, fresh: DataFrame) -> None:
+    """Store some subscribers' rows. Only the buckets of their hosts are opened and rewritten."""
+    fresh = checkpointed(fresh)
+    buckets = database.buckets_of(SUMMARY, fresh)
+    change.replace(SUMMARY, upsert_by_key(database.read(SUMMARY, buckets), fresh, SUBSCRIBER), buckets)
+
+
 def _fresh_summary(tables: Telemetry, vendor: str, hosts: list[str] | None, zone: str, shift_hours: int) -> DataFrame:
     labels = label_items(tables.items, tables.hosts, [vendor], hosts)
     # For a few hosts it pays to cut the history first; for all, to fold it to one row per item first.
@@ -133,10 +140,12 @@ def _fresh_summary(tables: Telemetry, vendor: str, hosts: list[str] | None, zone
 
 def _store(tables: Telemetry, target: str | None, fresh: DataFrame) -> DataFrame:
     """A summary table that is missing starts from the source's `stored_traffic`."""
-    location = folder_or_new(tables.spark, target)
-    database = ensure_tables(tables.spark, location, [SUMMARY], {SUMMARY: tables.stored_traffic})
+    database = Database(tables.spark, folder_or_new(tables.spark, target))
     with database.change() as change:
-        change.replace(SUMMARY, upsert_by_key(database.read(SUMMARY), checkpointed(fresh), SUBSCRIBER))
+        if SUMMARY.name in database.tables:
+            upsert_summary(database, change, fresh)
+        else:
+            change.replace(SUMMARY, upsert_by_key(tables.stored_traffic, checkpointed(fresh), SUBSCRIBER))
     return database.read(SUMMARY)
 
 

@@ -49,7 +49,7 @@ def vlan_discovery_load(spark: SparkSession, source: str, target: str | None = N
         stored = database.read(table, corrected_days)
         rows = rows.withColumn("day", day_of("poll_ts")).select(*stored.columns)
         if corrected_days:
-            change.replace_days(table, replace_snapshot(stored, rows, corrected.select(*POLL)), corrected_days)
+            change.replace(table, replace_snapshot(stored, rows, corrected.select(*POLL)), corrected_days)
         else:
             change.append(table, rows)
 

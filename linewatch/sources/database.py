@@ -6,7 +6,7 @@ Readers follow the newest such file: they see all of a change or none of it, and
 unfinished change are never read. A database takes one writer at a time.
 
     <location>/_versions/00000007.json
-    <location>/<table>/change=00000007-<random>/[day=2025-03-08/]part-*.parquet
+    <location>/<table>/change=00000007-<random>/[day=2025-03-08/ or bucket=huawei-3/]part-*.parquet
 """
 
 import json
@@ -14,7 +14,7 @@ import uuid
 from collections import Counter
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cache, partial
 
@@ -26,15 +26,22 @@ from linewatch.sources.files import Files
 
 APPENDS_BEFORE_MERGE = 32
 MERGED = "-merged"
+# Some days or buckets of a table, or None for all of it.
+type Parts = Collection[date | str] | None
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and schema. `divided_by` names its partition columns, which start with `day`."""
+    """A table's name and schema, and the parts in which it is read and replaced, if any: days or buckets.
+
+    `divided_by` names partition columns, which start with `day`. `bucket` is instead a SQL expression with a bounded
+    number of values. A stored table keeps the expression that it was created with.
+    """
 
     name: str
     schema: str
     divided_by: tuple[str, ...] = ()
+    bucket: str | None = None
 
 
 class Database:
@@ -48,15 +55,20 @@ class Database:
         newest = max(self.files.names(self.markers), default="")
         self._follow(json.loads(self.files.read_text(f"{self.markers}/{newest}")) if newest.endswith(".json") else {})
 
-    def read(self, table: Table | str, days: Collection[date] | None = None) -> DataFrame:
-        """The rows of a table, given itself or by name; of a divided table only some `days`, if any are given."""
+    def read(self, table: Table | str, parts: Parts = None) -> DataFrame:
+        """The rows in some `parts` of a table, given itself or by name."""
         table = self.tables[table] if isinstance(table, str) else table
-        folders = self.folders[table.name]
-        return self.scan(table, folders if days is None else _of_days(folders, days))
+        return self.scan(table, _of_parts(self.folders[table.name], parts))
+
+    def buckets_of(self, table: Table, rows: DataFrame) -> Parts:
+        """The parts of a table that `rows` touch: all of it, unless it has rows in buckets."""
+        if not (self.folders.get(table.name) and (bucket := self.tables[table.name].bucket)):
+            return None
+        return [name for (name,) in rows.selectExpr(f"string({bucket})").distinct().collect()]
 
     def days(self, table: Table, since: date) -> list[date]:
         """The days of a divided table from `since` on."""
-        stored = {date.fromisoformat(_day_folder(folder).removeprefix("day=")) for folder in self.folders[table.name]}
+        stored = {date.fromisoformat(_part(folder)) for folder in self.folders[table.name]}
         return sorted(day for day in stored if day >= since)
 
     def scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
@@ -80,10 +92,7 @@ class Database:
             "last_batch": self.last_batch if batch_id is None else batch_id,
             "stream_id": stream_id or self.stream_id,
             "added": change.added,
-            "tables": {
-                name: {"schema": table.schema, "divided_by": table.divided_by, "folders": change.folders[name]}
-                for name, table in change.tables.items()
-            },
+            "tables": {name: vars(table) | {"folders": change.folders[name]} for name, table in change.tables.items()},
         }
         self.files.create_text(f"{self.markers}/{change.version:08d}.json", json.dumps(marker))
         self._follow(marker)
@@ -102,7 +111,7 @@ class Database:
         self.version: int = marker.get("version", 0)
         self.last_batch: int = marker.get("last_batch", -1)
         self.stream_id: str | None = marker.get("stream_id")
-        self.tables = {name: Table(name, e["schema"], tuple(e["divided_by"])) for name, e in entries.items()}
+        self.tables = {n: Table(n, e["schema"], tuple(e["divided_by"]), e.get("bucket")) for n, e in entries.items()}
         self.folders: dict[str, list[str]] = {name: entry["folders"] for name, entry in entries.items()}
 
 
@@ -117,26 +126,23 @@ class Change:
         self.folders = dict(database.folders)
 
     def create(self, table: Table) -> None:
-        self.tables[table.name] = table
+        self.tables[table.name] = replace(table, bucket=self.tables.get(table.name, table).bucket)
         self.folders.setdefault(table.name, [])
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        self.added[table.name] = self._write(table, rows, replacing=self.folders.get(table.name, []))
-
-    def replace_all(self, contents: Mapping[Table, DataFrame]) -> None:
-        """Replace several tables, writing them at the same time."""
-        side_by_side(self._database.spark, *(partial(self.replace, table, rows) for table, rows in contents.items()))
+    def replace(self, table: Table, rows: DataFrame, parts: Parts = None) -> None:
+        """Make `rows` the whole content of some `parts`; one without rows becomes empty."""
+        self.added[table.name] = self._write(table, rows, replacing=_of_parts(self.folders.get(table.name, []), parts))
 
-    def replace_days(self, table: Table, rows: DataFrame, days: Collection[date]) -> None:
-        """Make `rows` the whole content of `days`; a day without rows becomes empty."""
-        self.added[table.name] = self._write(table, rows, replacing=_of_days(self.folders[table.name], days))
+    def replace_all(self, contents: Mapping[Table, DataFrame], parts: Parts = None) -> None:
+        """Replace the same `parts` of several tables, writing them at the same time."""
+        side_by_side(self._database.spark, *(partial(self.replace, *content, parts) for content in contents.items()))
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows. Once a table or day has collected many appends, they are merged into one folder."""
+        """Add rows. Once a table or part has collected many appends, they are merged into one folder."""
         self.added[table.name] = self._write(table, rows, replacing=[])
         loose = [folder for folder in self.folders[table.name] if MERGED not in folder]
-        per_day = Counter(map(_day_folder, loose))
-        if due := [folder for folder in loose if per_day[_day_folder(folder)] >= APPENDS_BEFORE_MERGE]:
+        per_part = Counter(map(_part, loose))
+        if due := [folder for folder in loose if per_part[_part(folder)] >= APPENDS_BEFORE_MERGE]:
             self.merge(table, due)
 
     def merge(self, table: Table, folders: Sequence[str]) -> None:
@@ -151,11 +157,13 @@ class Change:
         self.create(table)
         folder = f"change={self.version:08d}-{uuid.uuid4().hex[:12]}{suffix}"
         path = f"{self._database.location}/{table.name}/{folder}"
-        rows = rows.selectExpr(*_casts(table.schema))
-        if table.divided_by:
-            # Rebalancing splits a large day over many tasks, where repartitioning would give it to one.
-            rows.hint("rebalance", *table.divided_by).write.partitionBy(*table.divided_by).parquet(path)
-            added = [f"{folder}/{name}" for name in self._database.files.names(path) if name.startswith("day=")]
+        rows, keys = rows.selectExpr(*_casts(table.schema)), table.divided_by
+        if bucket := self.tables[table.name].bucket:
+            rows, keys = rows.selectExpr("*", f"{bucket} as bucket"), ["bucket"]
+        if keys:
+            # Rebalancing splits a large part over many tasks, where repartitioning would give it to one.
+            rows.hint("rebalance", *keys).write.partitionBy(*keys).parquet(path)
+            added = [f"{folder}/{name}" for name in self._database.files.names(path) if name.startswith(f"{keys[0]}=")]
         else:
             rows.write.parquet(path)
             added = [folder]
@@ -208,11 +216,11 @@ def _casts(schema: str, value: str | None = None) -> list[str]:
     return [f"cast({value or name} as {kind}) as {name}" for name, kind in _column_types(schema).items()]
 
 
-def _day_folder(folder: str) -> str:
-    """The `day=` part of a folder's path; '' in a table that isn't divided."""
-    return folder.partition("/")[2]
+def _part(folder: str) -> str:
+    """The day or bucket in a folder's path; '' in a table that isn't divided."""
+    return folder.partition("/")[2].partition("=")[2]
 
 
-def _of_days(folders: Sequence[str], days: Collection[date]) -> list[str]:
-    wanted = {f"day={day.isoformat()}" for day in days}
-    return [folder for folder in folders if _day_folder(folder) in wanted]
+def _of_parts(folders: Sequence[str], parts: Parts) -> list[str]:
+    wanted = set(map(_part, folders) if parts is None else map(str, parts))
+    return [folder for folder in folders if _part(folder) in wanted]

@@ -85,7 +85,7 @@ def stream_alert_context(
         fresh = alerts.last_hour_summary(due, samples).withColumn("day", clock_day("fired_at"))
         days = _days_around(due, "fired_at", 0)
         rows = replace_snapshot(database.read(CONTEXT, days), fresh, due.select("alert_id"))
-        change.replace_days(CONTEXT, rows, days)
+        change.replace(CONTEXT, rows, days)
 
     follow_tables(tables, ["alerts", "metric_history"], database, apply, files_per_batch, every)
     return database.read(CONTEXT).drop("fired_at", "day")

@@ -72,7 +72,7 @@ def stream_optical_alarms(
         settled = alarms.where("if(since is null, cleared_at is not null, raised_at < since)")
         current = union_all(settled, low_light_alarms(readings, raise_below, clear_from))
         dated = current.withColumn("day", F.coalesce(day_of("cleared_at"), F.lit(date.max)))
-        change.replace_days(ALARMS, dated, alarm_days)
+        change.replace(ALARMS, dated, alarm_days)
         change.replace(PORTS, newest_polls(union_all(ports, arrived), ENTITY))
 
     follow_tables(tables, ["captures"], database, apply, files_per_batch, every)

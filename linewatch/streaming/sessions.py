@@ -101,7 +101,7 @@ def stream_presence_events(
         due = polls.where("is_due").select(*ROUTER, F.col("poll_ts").alias("event_ts"), day_of("poll_ts").alias("day"))
         events = presence_changes(presence).join(due, [*ROUTER, "event_ts"])
         days = days_in(due)
-        change.replace_days(EVENTS, replace_snapshot(database.read(EVENTS, days), events, due), days)
+        change.replace(EVENTS, replace_snapshot(database.read(EVENTS, days), events, due), days)
 
     follow_tables(tables, ["captures"], database, apply, files_per_batch, every)
     return database.read(EVENTS).drop("day")
@@ -191,14 +191,17 @@ def _follow_polls(
         _move_marks(database, change, recent)
         due = checkpointed(polls_to_apply(recent))
         landed_out_of_order = recent.where("is_new and landed_ts < last_landed")
-        before = read_state(database)
-        if not union_all(due.where("start_over"), landed_out_of_order).isEmpty():
+        is_in_order = union_all(due.where("start_over"), landed_out_of_order).isEmpty()
+        if not is_in_order:
             due = checkpointed(polls_to_apply(_polls_since(database, change, date.min)))
+        if due.isEmpty():
+            return
+        polls, buckets = due.drop("start_over"), database.buckets_of(ONLINE, due)
+        before = read_state(database, buckets)
+        if not is_in_order:
             before = before.reset(due.where("start_over").select(*ROUTER), start)
-        if not due.isEmpty():
-            polls = due.drop("start_over")
-            sessions = checkpointed(sessions_at(tables, polls, [vendor]))
-            write_state(change, reconcile_sessions(before, sessions, polls, vendor))
+        sessions = checkpointed(sessions_at(tables, polls, [vendor]))
+        write_state(change, reconcile_sessions(before, sessions, polls, vendor), buckets)
 
     follow_tables(tables, ["captures"], database, apply, files_per_batch, every)
     return read_state(database)

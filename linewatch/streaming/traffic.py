@@ -7,16 +7,17 @@ from linewatch.functions.columns import wide
 from linewatch.functions.times import HOUR, MINUTE, clock_day, day_of, floor_to, from_epoch
 from linewatch.network import SUBSCRIBER
 from linewatch.operators.history import SAMPLE
-from linewatch.operators.keyed import join_lookup, union_all, upsert_by_key
+from linewatch.operators.keyed import join_lookup, union_all
 from linewatch.operators.traffic import current_values, traffic_summary
 from linewatch.plans.inputs import item_labels
-from linewatch.plans.traffic import SUMMARY
+from linewatch.plans.traffic import SUMMARY, upsert_summary
 from linewatch.scratch import checkpointed, folder_or_new
 from linewatch.sources.database import Change, Table, days_in, ensure_tables
 from linewatch.sources.telemetry import SCHEMAS, Telemetry
 from linewatch.streaming.batches import follow_tables
 
-CURRENT_VALUES = Table("current_values", SCHEMAS["metric_history"])
+# Items that are discovered together get neighbouring ids and report together, so runs of ids share a bucket.
+CURRENT_VALUES = Table("current_values", SCHEMAS["metric_history"], bucket="pmod(itemid div 4096, 32)")
 COUNTED = Table("counted_samples", f"{SCHEMAS['metric_history']}, host string, day date", divided_by=("day",))
 WINDOWS = Table(
     "host_rate_windows",
@@ -36,16 +37,19 @@ def stream_traffic_summary(
 ) -> DataFrame:
     """Keep both vendors' traffic summaries current. An older sample never displaces a newer one.
 
-    The state is one row per item. Subscribers with a new sample are pivoted again from all their items.
+    The state is one row per item. Subscribers with a new sample are pivoted again from all their items, and
+    only the buckets of those items and subscribers are rewritten.
     """
     database = ensure_tables(spark, folder_or_new(spark, target), [CURRENT_VALUES, SUMMARY])
 
     def apply(batch: DataFrame, change: Change) -> None:
         labels, arrived = checkpointed(item_labels(Telemetry(spark, source))), checkpointed(current_values(batch))
-        change.replace(CURRENT_VALUES, current_values(union_all(database.read(CURRENT_VALUES), arrived)))
         touched = labels.join(arrived, "itemid", "left_semi").select(*SUBSCRIBER)
-        fresh = traffic_summary(change.written(CURRENT_VALUES), labels.join(touched, SUBSCRIBER, "left_semi"))
-        change.replace(SUMMARY, upsert_by_key(database.read(SUMMARY), checkpointed(fresh), SUBSCRIBER))
+        items = labels.join(touched, SUBSCRIBER, "left_semi")
+        buckets = database.buckets_of(CURRENT_VALUES, union_all(arrived, items))
+        values = current_values(union_all(database.read(CURRENT_VALUES, buckets), arrived))
+        change.replace(CURRENT_VALUES, values.where("itemid is not null"), buckets)
+        upsert_summary(database, change, traffic_summary(change.written(CURRENT_VALUES), items))
 
     follow_tables(Telemetry(spark, source), ["metric_history"], database, apply, files_per_batch, every)
     summary = database.read(SUMMARY)
@@ -73,7 +77,7 @@ def stream_host_rate_windows(
         additions = checkpointed(window_totals(change.written(COUNTED)))
         days = days_in(additions)
         windows = union_all(database.read(WINDOWS, days), additions).groupBy("host", "window_start", "day")
-        change.replace_days(WINDOWS, _add_up(windows), days)
+        change.replace(WINDOWS, _add_up(windows), days)
 
     follow_tables(Telemetry(spark, source), ["metric_history"], database, apply, files_per_batch, every)
     windows = database.read(WINDOWS)

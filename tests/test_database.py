@@ -10,6 +10,7 @@ from tests.compare import rows_of
 
 LEFT, RIGHT = Table("left_side", "n int"), Table("right_side", "n int")
 DAILY = Table("daily", "n int, day date", divided_by=("day",))
+BY_TENS = Table("by_tens", "n int", bucket="n div 10")
 
 
 @pytest.fixture
@@ -19,8 +20,8 @@ def numbers(table):
     return lambda *values: table("n int", [(n,) for n in values]).withColumn("day", day)
 
 
-def values(database: Database, table: Table, days=None) -> list[int]:
-    return [n for (n,) in rows_of(database.read(table, days), "n")]
+def values(database: Database, table: Table, parts=None) -> list[int]:
+    return [n for (n,) in rows_of(database.read(table, parts), "n")]
 
 
 def test_only_missing_tables_are_created(spark, target, numbers):
@@ -65,12 +66,35 @@ def test_a_second_writer_of_the_same_version_is_refused(spark, target, numbers):
 def test_days_are_replaced_one_by_one_even_by_nothing(spark, target, numbers):
     database = ensure_tables(spark, target, [DAILY], {DAILY: numbers(11, 21, 31)})
     with database.change() as change:
-        change.replace_days(DAILY, numbers(12), [date(2025, 3, 1), date(2025, 3, 2)])
+        change.replace(DAILY, numbers(12), [date(2025, 3, 1), date(2025, 3, 2)])
         change.append(DAILY, numbers(32))
     assert values(database, DAILY) == [12, 31, 32]
     assert values(database, DAILY, [date(2025, 3, 3)]) == [31, 32]
 
 
+def test_only_touched_buckets_are_replaced_also_after_compaction(spark, target, numbers):
+    ensure_tables(spark, target, [BY_TENS], {BY_TENS: numbers(11, 21, 31)})
+    compact_tables(spark, target)
+    database = Database(spark, target)
+    buckets = database.buckets_of(BY_TENS, numbers(12, 22))
+    assert values(database, BY_TENS, buckets) == [11, 21]
+    with database.change() as change:
+        change.replace(BY_TENS, numbers(12), buckets)
+    assert values(database, BY_TENS) == [12, 31]
+
+
+@pytest.mark.parametrize("first_bucket", [None, "n % 2"])
+def test_a_table_keeps_the_buckets_that_it_was_created_with(spark, target, numbers, first_bucket):
+    publish(numbers(11, 22, 31), target, Table(BY_TENS.name, BY_TENS.schema, bucket=first_bucket))
+    database = Database(spark, target)
+    buckets = database.buckets_of(BY_TENS, numbers(12))
+    with database.change() as change:
+        change.replace(BY_TENS, database.read(BY_TENS, buckets).union(numbers(12).select("n")), buckets)
+        change.append(BY_TENS, numbers(13))
+    assert values(database, BY_TENS) == [11, 12, 13, 22, 31]
+    assert database.tables[BY_TENS.name].bucket == first_bucket
+
+
 def test_many_appends_to_one_day_are_merged(spark, target, numbers, monkeypatch):
     monkeypatch.setattr("linewatch.sources.database.APPENDS_BEFORE_MERGE", 3)
     database = ensure_tables(spark, target, [DAILY], {DAILY: numbers(11, 21)})

@@ -3,6 +3,7 @@
 import random
 import shutil
 import time
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -119,6 +120,36 @@ def test_a_batch_in_order_opens_no_older_day(spark, source, target, name):
     assert assert_matches_sql(run_after_poll(49), plain_sql(name), source) > 0
 
 
+@pytest.mark.parametrize(
+    ("name", "state"),
+    [
+        ("session_sync_huawei", "online"),
+        ("session_sync_mikrotik", "offline"),
+        ("stream_sessions_huawei", "offline"),
+        ("stream_sessions_mikrotik", "online"),
+        ("stream_traffic_summary", "current_values"),
+        ("stream_traffic_summary", "traffic_summary"),
+        ("traffic_load_mikrotik", "traffic_summary"),
+    ],
+)
+def test_news_of_one_router_rewrite_one_bucket(spark, source, target, name, state):
+    def buckets_after(routers: range, hours: tuple[int, ...], **options) -> set[str]:
+        network = Network()
+        for n, at in product(routers, hours):
+            network.huawei_poll(f"h{n}", hour(at), {at: f"u{at}"})
+            network.mikrotik_poll(f"m{n}", hour(at), [f"u{at}"])
+            network.rows["metric_history"].append((n * 5_000, START_CLOCK + at, at))
+        result = jobs()[name](spark, network.write(source), target, **options)
+        assert assert_matches_sql(result, plain_sql(name), source) > 0
+        return set(Database(spark, target).folders[state])
+
+    add_file(source, "hosts", [(n, f"m{n}") for n in range(12)])
+    add_file(source, "metric_items", [(n * 5_000, n, "Interface <pppoe-u>: Bits sent") for n in range(12)])
+    before = buckets_after(range(12), (1, 2))
+    after = buckets_after(range(1), (3,), **({"hosts": ["m0"]} if name == "traffic_load_mikrotik" else {}))
+    assert len(before) > 3 and len(before - after) == len(after - before) == 1
+
+
 def test_a_target_without_its_checkpoint_is_refused(spark, source, target):
     stream_vlan_registry(spark, count_vlan(source, 1), f"{target}/whole")
     shutil.copytree(f"{target}/whole", f"{target}/copy", ignore=shutil.ignore_patterns("_checkpoint"))
