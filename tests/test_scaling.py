@@ -87,7 +87,7 @@ def test_large_sets_that_all_overlap_leave_few_contacts(spark):
 def test_a_tile_gives_the_same_counts_in_narrow_blocks(monkeypatch):
     monkeypatch.setattr(tiles, "VALUES_PER_PRODUCT", 4)
     sets = [(n, 1, False, np.arange(5 * n, 5 * n + 13), np.array([], int)) for n in range(6)]
-    columns = ["set_id", "weight", "is_small", "elements", "earlier_families", "is_probe"]
+    columns = ["set_id", "weight", "is_small", "elements", "earlier_venues", "is_probe"]
     tile = pd.DataFrame([(*row, is_probe) for row in sets for is_probe in (True, False)], columns=columns)
     assert tiles.tile_contacts(tile, 3).groupby("set_id").weight.sum().tolist() == [2, 3, 4, 4, 3, 2]
 
