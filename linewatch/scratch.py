@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,8 +38,8 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written(rows: DataFrame) -> DataFrame:
-    """Like `checkpointed`, but through a Parquet table.
+def written(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Like `checkpointed`, but through a Parquet table, whose writer takes the `options`.
 
     Readers can then prune columns, and Spark plans with the true size. Loops need the latter: a
     checkpoint inherits its plan's size estimate, which every further join would square. The folder is
@@ -46,7 +47,7 @@ def written(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "step")
-    rows.write.parquet(path)
+    rows.write.options(**options or {}).parquet(path)
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(rows.schema).parquet(path)
