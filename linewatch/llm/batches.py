@@ -60,11 +60,13 @@ def map_batches(
     return rows.mapInArrow(typed, schema)
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches to about `BYTES_PER_SLICE` of `column`, which bounds the working arrays made from them."""
+def slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int | None = None
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches to about `size` bytes of `column`, which bounds the working arrays made from them."""
     for batch in batches:
         if batch.num_rows:
-            blocks = flat(batch[column])[0][:-1] // BYTES_PER_SLICE
+            blocks = flat(batch[column])[0][:-1] // (size or BYTES_PER_SLICE)
             for start, stop in pairwise([0, *np.flatnonzero(np.diff(blocks)) + 1, batch.num_rows]):
                 yield batch[start:stop]
 

@@ -6,22 +6,32 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linewatch.llm.abuse_lexicon import learn_lexicon
 from linewatch.llm.byte_bpe import encode_texts
 from linewatch.llm.chat import rotate_perspectives
 from linewatch.llm.embedding_dedup import embedding_groups
+from linewatch.llm.hard_negatives import mine_hard_negatives
 from linewatch.llm.line_dedup import dedup_lines
+from linewatch.llm.link_counts import with_link_counts
 from linewatch.llm.near_dedup import near_duplicate_groups
 from linewatch.llm.packing import SEQUENCE_TOKENS, cut_pieces, pack_pieces
 from linewatch.llm.pii import pseudonymise
 from linewatch.llm.quality_classifier import QualityModel, fit_quality_model, score_quality
 from linewatch.llm.quality_rules import apply_rules
+from linewatch.llm.token_alignment import align_tokens, read_model
 from linewatch.llm.token_counts import count_tokens
+from linewatch.llm.toxicity import score_toxicity
 from linewatch.llm.word_cache import read_vocabulary
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 COUNTING_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 GOOD_SCORE = 0.7
+TOXIC_SCORE = 0.5
+# Which fold of documents is held out of each model's training: (the number of folds, its own number).
+QUALITY_FOLD = (4, 2)
+TOXICITY_FOLD = (5, 0)
 SECRET_VARIABLE = "LINEWATCH_PSEUDONYM_SECRET"
 TRIAL_SECRET = "for trial runs only"
 
@@ -67,7 +77,7 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     docs = _texts(spark, source)
     scored = score_quality(docs, quality_model(spark, docs, source))
     predicted = (F.col("score") >= GOOD_SCORE).cast("int")
-    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select("doc_id", _is_in_fold(*QUALITY_FOLD).alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def packed_pieces(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -89,13 +99,38 @@ def token_counts(spark: SparkSession, source: str, tokenizer_dir: str | None = N
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit.alias("over_limit"), "n_chunks")
 
 
+def hard_negatives(spark: SparkSession, source: str) -> DataFrame:
+    """Training triples for every hundredth vector, among labels of which every seventh is moved on as noise."""
+    vec_id, label = F.col("vec_id"), F.col("label").cast("long")
+    noisy = F.when(vec_id % 7 == 0, (label + 1) % 10).otherwise(label)
+    return mine_hard_negatives(read_table(spark, source, "embeddings").withColumn("label", noisy), vec_id % 100 == 0)
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's toxicity and its evidence. The labels of those that are `held_out` were not learned from."""
+    docs, is_held_out = _texts(spark, source), _is_in_fold(*TOXICITY_FOLD)
+    scored = score_toxicity(docs, learn_lexicon(docs, read_table(spark, source, "labels").where(~is_held_out)))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    evidence = ("n_clauses", "n_insults", "n_threats", "worst_clause")
+    return scored.select("doc_id", is_held_out.alias("held_out"), "score", predicted, *evidence)
+
+
+def tokenizer_alignment(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How every document's byte-level tokens line up with its SentencePiece ones, and how usual those links are."""
+    tokenizers = read_vocabulary(PACKING_TOKENIZER, tokenizer_dir), read_model(PIECE_MODEL, tokenizer_dir)
+    aligned = align_tokens(_texts(spark, source), *tokenizers)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    counted = with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source}/{name}.parquet")
 
 
 def quality_model(spark: SparkSession, docs: DataFrame, source: str) -> QualityModel:
     """A model of `docs`, fitted on three quarters of the source's labels; the rest is left for measuring it."""
-    return fit_quality_model(docs, read_table(spark, source, "labels").where(~_is_held_out()))
+    return fit_quality_model(docs, read_table(spark, source, "labels").where(~_is_in_fold(*QUALITY_FOLD)))
 
 
 def pseudonym_secret() -> str:
@@ -110,5 +145,5 @@ def _texts(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "documents").select("doc_id", "text")
 
 
-def _is_held_out() -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+def _is_in_fold(folds: int, number: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds == number

@@ -46,3 +46,25 @@ reached(doc_id, least_id) AS (
 SELECT doc_id, coalesce(size, 0) AS n_shingles, min(least_id) AS component_id, doc_id = component_id AS kept
 FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM sized) USING (doc_id) GROUP BY doc_id, size
 """
+
+HARD_NEGATIVES_SQL = """
+WITH points AS (
+    SELECT vec_id, CASE WHEN vec_id % 7 = 0 THEN (label::BIGINT + 1) % 10 ELSE label END AS label,
+        [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings WHERE label IS NOT NULL AND len([x FOR x IN embedding IF x IS NULL OR NOT isfinite(x)]) = 0
+),
+scores AS (
+    SELECT anchor.vec_id AS anchor_id, other.vec_id, anchor.label = other.label AS is_same,
+        list_inner_product(anchor.vector, other.vector)::BIGINT AS score
+    FROM points anchor JOIN points other ON anchor.vec_id != other.vec_id WHERE anchor.vec_id % 100 = 0
+),
+positives AS (
+    FROM scores WHERE is_same QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, positive.vec_id AS positive_id,
+    row_number() OVER (PARTITION BY anchor_id, positive.vec_id ORDER BY other.score DESC, other.vec_id)::INT AS rank,
+    other.vec_id AS negative_id, positive.score AS positive_score, other.score AS negative_score
+FROM positives positive JOIN scores other USING (anchor_id)
+WHERE NOT other.is_same AND 100 * other.score BETWEEN 80 * positive.score AND 100 * positive.score
+QUALIFY rank <= 5
+"""

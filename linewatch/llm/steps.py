@@ -4,22 +4,21 @@ from pyspark.sql import DataFrame
 
 from linewatch.scratch import written
 
-STEP_SETTINGS = {
-    # Nothing needs a step's shuffle files once its result is written.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # Steps hold mostly hashes and ids, for which Parquet would build a dictionary only to discard it.
-    "parquet.enable.dictionary": "false",
-}
+# Nothing needs a step's shuffle files once its result is written.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def staged(rows: DataFrame) -> DataFrame:
-    """Write a step to the shared folder, under those of the `STEP_SETTINGS` that the session leaves open."""
+def staged(rows: DataFrame, dictionaries: bool = False) -> DataFrame:
+    """Write a step to the shared folder and, unless the session says otherwise, free its shuffle files.
+
+    Most steps hold hashes and ids, for which Parquet would build `dictionaries` only to discard them.
+    """
     settings = rows.sparkSession.conf
-    unset = [key for key in STEP_SETTINGS if settings.get(key, None) is None]
-    for key in unset:
-        settings.set(key, STEP_SETTINGS[key])
+    is_open = settings.get(SHUFFLE_CLEANUP, None) is None
+    if is_open:
+        settings.set(SHUFFLE_CLEANUP, "true")
     try:
-        return written(rows)
+        return written(rows, {"parquet.enable.dictionary": str(dictionaries).lower()})
     finally:
-        for key in unset:
-            settings.unset(key)
+        if is_open:
+            settings.unset(SHUFFLE_CLEANUP)
