@@ -2,110 +2,127 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linewatch.llm.expressions import let, with_fields
+from linewatch.llm.steps import staged
 from linewatch.operators.keyed import join_lookup
-from linewatch.operators.ordered import running_total
-from linewatch.scratch import written
 
 SYSTEM = "system"
 UNKNOWN_SPEAKER = "unknown"
-TURNS_PER_PART = 1_024
+VIEW = ["conversation", "perspective"]
+ORDER = ["is_unnumbered", "turn", "speaker", "opening", "text"]
+# Ranges are cut by this much of a text, so that sampling their bounds never moves whole texts.
+OPENING_CHARS = 64
 
 
 @dataclass(frozen=True)
 class Template:
-    """How turns are written. `user` takes the speaker's name for its `%s`. The default is ChatML."""
+    """How turns are written. `user` takes the speaker's name for its `%s`. The default is ChatML.
+
+    `markup` lists the strings with which a message could pass itself off as further turns.
+    """
 
     system: str = "<|im_start|>system\n"
     assistant: str = "<|im_start|>assistant\n"
     user: str = "<|im_start|>user name=%s\n"
     end: str = "<|im_end|>"
     separator: str = "\n"
+    markup: tuple[str, ...] = ("<|im_start|>", "<|im_end|>")
 
 
-def rotate_perspectives(
-    turns: DataFrame, speaker: str = "role", template: Template = Template(), turns_per_part: int = TURNS_PER_PART
-) -> DataFrame:
-    """Render (conv_id, turn, `speaker`, text) rows once for each participant of their conversation.
+def rotate_perspectives(turns: DataFrame, speaker: str = "role", template: Template = Template()) -> DataFrame:
+    """Render each (conv_id, turn, `speaker`, text) row once for every participant of its conversation.
 
-    That participant, the `perspective`, speaks as the assistant and everyone else as a named user. The result has
-    conv_id, perspective, part, n_turns, text, loss_spans and n_loss_chars. `loss_spans` is the training mask: the
-    (start, end) of the participant's own messages and their end markers, in code points from 0, end excluded.
+    That participant, the `perspective`, has the `role` of the assistant, and everyone else is a named user. The
+    dialogue is the rendered `text` of its turns in order of `position`, from 0, and `offset` is where a turn begins in
+    it. The training mask covers the participant's own messages and their end markers: from `loss_start` to before
+    `loss_end` in the dialogue, both null on other turns. Places are in code points. `has_markup` warns of a message
+    or name that holds the template's own markup; texts are never cut or escaped.
 
-    A conversation is part 0, unless it has more than `turns_per_part` turns. It then comes in consecutive parts,
-    for every participant, whose texts add up to the whole. So no task ever holds all of a huge conversation.
+    Turns are sorted into ranges of even size, which a short summary links, so no task holds all of a huge conversation.
 
     Turns go by their number, null last, and ties by speaker and text. Repeated rows count once. A null text is
-    empty, and texts are never cut or escaped. `system` is no participant, nor is a null speaker, who is shown as
-    `unknown`; a conversation without participants is rendered once, with a null perspective. Null ids form one
-    conversation. An empty table gives no rows, and other columns are ignored.
+    empty. `system` is no participant, nor is a null speaker, who is shown as `unknown`; a conversation without
+    participants is rendered once, with a null perspective. Null ids form one conversation. An empty table gives no
+    rows, and other columns are ignored.
     """
-    message = F.struct(
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    messages = turns.select(
+        # Inside a struct, a null id joins like any other.
+        F.struct("conv_id").alias("conversation"),
         F.isnull("turn").alias("is_unnumbered"),
         "turn",
         F.col(speaker).cast("string").alias("speaker"),
-        F.coalesce("text", F.lit("")).alias("text"),
+        F.left(text, F.lit(OPENING_CHARS)).alias("opening"),
+        text.alias("text"),
+    )
+    ranges = messages.distinct().repartitionByRange("conversation", *ORDER[:-1])
+    ranged = staged(ranges.withColumn("range", F.spark_partition_id()), dictionaries=True)
+
+    is_own, written = F.col("speaker") == F.col("perspective"), F.concat_ws("\n", "speaker", "text")
+    rendered = F.concat(_header(is_own, template), "text", F.lit(template.end + template.separator))
+    in_range = Window.partitionBy(*VIEW, "range").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    placed = ranged.join(_range_starts(ranged, template), ["conversation", "range"]).withColumns(
+        {
+            "position": F.col("turns_before") + F.row_number().over(in_range) - 1,
+            "after": F.col("chars_before") + F.sum(F.length(rendered)).over(in_range),
+            "has_markup": F.exists(F.lit(list(template.markup)), lambda mark: written.contains(mark)),
+        }
     )
-    # Inside a struct, a null id joins like any other.
-    messages = turns.select(F.struct("conv_id").alias("conversation"), message.alias("message"))
-    sizes = messages.groupBy("conversation").count()
-    oversized = written(sizes.where(F.col("count") > turns_per_part).select("conversation"))
-
-    whole = _gathered(messages.join(oversized, "conversation", "left_anti").withColumn("part", F.lit(0).cast("long")))
-    speakers = F.array_distinct(F.filter("messages.speaker", lambda name: name != SYSTEM))
-    views = whole.withColumn("perspective", F.explode_outer(speakers))
-    if not oversized.isEmpty():
-        views = views.unionByName(_in_parts(messages.join(oversized, "conversation", "left_semi"), turns_per_part))
-
-    views = views.select("conversation.conv_id", "perspective", "part", "messages")
-    return with_fields(views, _rendered(F.col("messages"), F.col("perspective"), template)).drop("messages")
-
-
-def _gathered(messages: DataFrame) -> DataFrame:
-    return messages.groupBy("conversation", "part").agg(F.sort_array(F.collect_set("message")).alias("messages"))
-
-
-def _in_parts(messages: DataFrame, turns_per_part: int) -> DataFrame:
-    """Number the turns within ranges of even size, which holds even if most of them share one number."""
-    ranges = messages.distinct().repartitionByRange("conversation", "message")
-    ranged = written(ranges.withColumn("range", F.spark_partition_id()))
-    numbered = running_total(ranged, ["conversation"], "message", F.col("range"), F.lit(1), "place")
-    parts = _gathered(numbered.withColumn("part", F.expr(f"(place - 1) div {turns_per_part}")))
-    speakers = ranged.select("conversation", F.col("message.speaker").alias("perspective"))
-    return join_lookup(parts, speakers.where(F.col("perspective") != SYSTEM).distinct(), ["conversation"], "left")
-
-
-def _rendered(messages: Column, perspective: Column, template: Template) -> Column:
-    def turn(message: Column) -> Column:
-        is_own = message["speaker"] == perspective
-        header = (
-            F.when(is_own, template.assistant)
-            .when(message["speaker"] == SYSTEM, template.system)
-            .otherwise(F.format_string(template.user, F.coalesce(message["speaker"], F.lit(UNKNOWN_SPEAKER))))
-        )
-        text = F.concat(header, message["text"], F.lit(template.end + template.separator))
-        return F.struct(text.alias("text"), is_own.alias("is_own"))
-
-    def advance(mask: Column, turn: Column) -> Column:
-        after = mask["length"] + F.length(turn["text"])
-        start, end = mask["length"] + len(template.assistant), after - len(template.separator)
-        longer = F.array_append(mask["spans"], F.struct(start.alias("start"), end.alias("end")))
-        return F.struct(after.alias("length"), F.when(turn["is_own"], longer).otherwise(mask["spans"]).alias("spans"))
-
-    def dialogue(turns: Column, spans: Column) -> Column:
-        masked = F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
-        return F.struct(
-            F.size(turns).alias("n_turns"),
-            F.array_join(turns["text"], "").alias("text"),
-            spans.alias("loss_spans"),
-            masked.alias("n_loss_chars"),
-        )
-
-    no_mask = F.expr("struct(0L as length, cast(array() as array<struct<start: long, end: long>>) as spans)")
-    return let(
-        F.transform(messages, turn),
-        lambda turns: let(F.aggregate(turns, no_mask, advance)["spans"], lambda spans: dialogue(turns, spans)),
+    offset = F.col("after") - F.length(rendered)
+    return placed.select(
+        "conversation.conv_id",
+        "perspective",
+        "position",
+        "speaker",
+        F.when(is_own, "assistant").when(F.col("speaker") == SYSTEM, SYSTEM).otherwise("user").alias("role"),
+        rendered.alias("text"),
+        offset.alias("offset"),
+        F.when(is_own, offset + len(template.assistant)).alias("loss_start"),
+        F.when(is_own, F.col("after") - len(template.separator)).alias("loss_end"),
+        "has_markup",
     )
+
+
+def assemble_dialogues(rendered: DataFrame) -> DataFrame:
+    """Join rendered turns into (conv_id, perspective, n_turns, text, loss_spans, has_markup).
+
+    Each dialogue becomes one value, so this is for those that fit in a task, such as the turns below some `offset`.
+    """
+    span = F.when(F.isnotnull("loss_start"), F.expr("struct(loss_start as start, loss_end as end)"))
+    return rendered.groupBy("conv_id", "perspective").agg(
+        F.count("*").alias("n_turns"),
+        F.array_join(F.sort_array(F.collect_list(F.struct("position", "text")))["text"], "").alias("text"),
+        F.sort_array(F.collect_list(span)).alias("loss_spans"),
+        F.max("has_markup").alias("has_markup"),
+    )
+
+
+def _header(is_own: Column, template: Template) -> Column:
+    as_user = F.format_string(template.user, F.coalesce("speaker", F.lit(UNKNOWN_SPEAKER)))
+    return F.when(is_own, template.assistant).when(F.col("speaker") == SYSTEM, template.system).otherwise(as_user)
+
+
+def _range_starts(ranged: DataFrame, template: Template) -> DataFrame:
+    """For each range of a conversation and each perspective, the `turns_before` and `chars_before` it.
+
+    A range is as long as it is for an onlooker, plus what the participant's own headers add or save.
+    """
+    as_other = F.length(_header(F.lit(False), template))
+    by_speaker = ranged.groupBy("conversation", "range", F.col("speaker").alias("perspective")).agg(
+        F.count("*").alias("turns"),
+        F.sum(as_other + F.length("text") + len(template.end + template.separator)).alias("chars"),
+        F.sum(len(template.assistant) - as_other).alias("own_chars"),
+    )
+    by_speaker = staged(by_speaker, dictionaries=True)
+    totals = by_speaker.groupBy("conversation", "range").agg(*(F.sum(name).alias(name) for name in ("turns", "chars")))
+    participants = by_speaker.where(F.col("perspective") != SYSTEM).select(*VIEW).distinct()
+    views = join_lookup(totals, participants, ["conversation"], "left")
+    views = views.join(by_speaker.drop("turns", "chars"), [*VIEW, "range"], "left").fillna(0, ["own_chars"])
+
+    def before(amount: Column) -> Column:
+        return F.sum(amount).over(Window.partitionBy(*VIEW).orderBy("range")) - amount
+
+    turns, chars = before(F.col("turns")), before(F.col("chars") + F.col("own_chars"))
+    return views.select(*VIEW, "range", turns.alias("turns_before"), chars.alias("chars_before"))
