@@ -32,17 +32,3 @@ def permute(symbols: Column, radices: Column, key: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), symbols.cast("array<long>"), one_round)
 
     return let(radices.cast("array<long>"), network)
-
-
-def permute_characters(characters: Column, key: Column) -> Column:
-    """Permute a string of ASCII digits and lower-case letters: digits stay digits, and letters stay letters."""
-
-    def zero(code: Column) -> Column:
-        return F.when(code < ord("a"), ord("0")).otherwise(ord("a"))
-
-    def permuted(codes: Column) -> Column:
-        radices = F.transform(codes, lambda code: F.when(code < ord("a"), 10).otherwise(26))
-        symbols = permute(F.transform(codes, lambda code: code - zero(code)), radices, key)
-        return F.array_join(F.zip_with(codes, symbols, lambda code, symbol: F.char(zero(code) + symbol)), "")
-
-    return let(F.transform(F.split(characters, ""), lambda character: F.ascii(character)), permuted)

@@ -2,42 +2,31 @@
 
 import hashlib
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linewatch.llm.expressions import let, with_fields
-from linewatch.llm.feistel import permute, permute_characters
+from linewatch.llm.feistel import permute
+from linewatch.llm.pii_formats import ADDRESS, EMAIL_FORMAT, NUMBER_FORMATS, NUMBER_REACH, NUMBER_START, Format
+from linewatch.llm.pii_kinds import Kind, refilled
 
-# The years 1900 to 2099 have 17 x 4,297 days.
-FIRST_DAY = date(1900, 1, 1)
-DAY_RADICES = (17, 4297)
-# Each step of a cycle walk ends it three times in five, so this many are never all needed.
-MAX_CYCLE_STEPS = 64
+# No format has more groups of digits, at each of which another candidate could begin.
+MAX_STARTS_IN_VALUE = 9
 
 
-@dataclass(frozen=True)
-class Format:
-    """A way to write a `kind` of value. `pseudonym(value, key)` is null for a match that is not valid."""
-
-    kind: str
-    pattern: str
-    pseudonym: Callable[[Column, Column], Column]
-
-
-def pseudonymise(docs: DataFrame, secret: str, formats: Sequence[Format] | None = None) -> DataFrame:
+def pseudonymise(docs: DataFrame, secret: str, formats: Sequence[Format] = NUMBER_FORMATS) -> DataFrame:
     """Replace personal data in `text` by pseudonyms, and add `n_pseudonyms` and the sorted `pii_kinds`.
 
-    `FORMATS` covers e-mail addresses, IBANs, payment cards, phone numbers, US social security numbers, IPv4
-    addresses and dates from 1900 to 2099. A match must be valid, by its check digits, ranges or the calendar, and
-    is otherwise left alone. Its pseudonym is valid too, and has the same length, separators and letter case. With
-    one `secret`, equal values get equal pseudonyms in every document, however they are punctuated, and different
-    values get different ones. Nothing is shuffled or looked up.
+    It covers e-mail addresses in any script and the `formats` of numbers: IBANs, payment cards, phone numbers, US
+    social security numbers, IPv4 addresses and dates from 1900 to 2099. Every place where a value could begin is a
+    candidate, also inside another. Candidates are validated first, by check digits, numbering plans, ranges or the
+    calendar, and only then the leftmost of overlapping ones is chosen. So an invalid match never hides a valid one.
+    Only where a country's phone numbers vary in length does one take in bare digits that follow it.
 
-    A key derived from `secret` is part of the query plan, so guard event logs like the secret itself.
+    A pseudonym is valid too, and has the same length, separators and letter case. With one `secret`, equal values get
+    equal pseudonyms in every document, however they are punctuated, and different values get different ones. Nothing
+    is shuffled or looked up. A key derived from `secret` is part of the query plan, so guard event logs like it.
 
     A null text stays null and an empty one empty, with no pseudonyms. Time is linear in a text's length. Each row
     is rewritten alone, so repeated rows and null ids stay as they are, and an empty table stays empty. Columns
@@ -45,184 +34,93 @@ def pseudonymise(docs: DataFrame, secret: str, formats: Sequence[Format] | None
     """
     if not secret:
         raise ValueError("Pseudonyms need a secret.")
-    formats = formats or FORMATS
-    key = hashlib.sha256(secret.encode()).hexdigest()
-    text, pattern = F.col("text"), "|".join(form.pattern for form in formats)
-
-    def replacement(value: Column) -> Column:
-        chosen = F.lit(None)
-        for form in reversed(formats):
-            pseudonym = form.pseudonym(value, F.lit(f"{key}|{form.kind}"))
-            found = F.struct(F.lit(form.kind).alias("kind"), value.alias("old"), pseudonym.alias("new"))
-            chosen = F.when(value.rlike(f"^(?:{form.pattern})$"), found).otherwise(chosen)
-        return chosen
-
-    def rewritten(found: Column) -> Column:
-        pieces = F.zip_with(
-            F.split(text, pattern), found, lambda gap, item: F.concat_ws("", gap, F.coalesce(item["new"], item["old"]))
-        )
-        kinds = F.filter(found, lambda item: item["new"].isNotNull())["kind"]
-        return F.struct(
-            F.when(F.size(found) > 0, F.array_join(pieces, "")).otherwise(text).alias("text"),
-            F.size(kinds).cast("long").alias("n_pseudonyms"),
-            F.sort_array(F.array_distinct(kinds)).alias("pii_kinds"),
-        )
+    key, text = hashlib.sha256(secret.encode()).hexdigest(), F.col("text")
+    numbers = "|".join(form.pattern for form in formats)
+    formats = (EMAIL_FORMAT, *formats)
+    known_kinds = list(dict.fromkeys(form.kind for form in formats))
+    # A match uses up a whole address, but only the first character of a number. Its group is what lies ahead.
+    start = rf"(?=({ADDRESS}|{NUMBER_START}(?={numbers}).{{1,{NUMBER_REACH}}}))(?:{ADDRESS}|.)"
+
+    def rewritten(lead: Column, candidates: Column, spans: Column) -> Column:
+        def piece(span: Column, place: Column) -> Column:
+            found, old = candidates[place]["found"], F.array_join(F.slice(candidates, place + 1, span)["text"], "")
+            new = let(found, lambda bound: _pseudonym(bound, known_kinds, key))
+            rest = F.substr(old, F.length(found["value"]) + 1)
+            return F.when((span > 0) & found.isNotNull(), F.concat(new, rest)).otherwise(old)
+
+        kinds = F.array_compact(F.zip_with(spans, candidates, lambda span, one: F.when(span > 0, one["found"]["kind"])))
+        return _result(F.concat_ws("", lead, F.transform(spans, piece)), kinds)
+
+    def scanned(windows: Column, gaps: Column) -> Column:
+        matches = F.regexp_extract_all(text, F.lit(start), 0)
+        pieces = F.transform(matches, lambda match, place: F.concat(match, gaps[place + 1]))
+        found = F.zip_with(windows, pieces, lambda window, piece: _candidate(window, piece, formats))
+        candidates = let(found, _with_reach)
+        return let(candidates, lambda bound: let(_spans(bound), lambda spans: rewritten(gaps[0], bound, spans)))
+
+    def searched(windows: Column) -> Column:
+        changed = let(F.split(text, start), lambda gaps: scanned(windows, gaps))
+        return F.when(F.size(windows) > 0, changed).otherwise(_result(text, F.array().cast("array<string>")))
 
     # Every format has a digit or an at sign, and looking for those is far cheaper than the whole pattern.
-    matches = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(pattern), 0)).otherwise(F.array())
-    return with_fields(docs, let(F.transform(matches, replacement), rewritten))
-
-
-def _bare(value: Column) -> Column:
-    return F.lower(F.regexp_replace(value, "[^A-Za-z0-9]", ""))
-
-
-def _refilled(value: Column, change: Callable[[Column], Column]) -> Column:
-    """Apply `change` to the `_bare` value, and restore the separators and letter case around its result."""
-
-    def restored(characters: Column) -> Column:
-        def cell(old: Column, place: Column) -> Column:
-            new = F.substring(characters, place + 1, 1)
-            return F.regexp_replace(old, F.lit("[A-Za-z0-9]"), F.when(old.rlike("[A-Z]"), F.upper(new)).otherwise(new))
-
-        return F.when(characters.isNotNull(), F.array_join(F.transform(F.split(value, "(?<=[A-Za-z0-9])"), cell), ""))
-
-    return let(let(_bare(value), change), restored)
-
-
-def _permuted_after(characters: Column, kept: Column, key: Column) -> Column:
-    return F.concat(F.left(characters, kept), permute_characters(F.substr(characters, kept + 1), key))
-
-
-def _email(value: Column, key: Column) -> Column:
-    """All ASCII letters and digits change, but for the top-level domain."""
-    top_level = F.substring_index(value, ".", -1)
-    name = F.left(value, F.length(value) - F.length(top_level))
-    return F.concat(_refilled(name, lambda bare: permute_characters(bare, key)), top_level)
-
-
-def _luhn_digit(payload: Column) -> Column:
-    def weighted(digit: Column, place: Column) -> Column:
-        return F.when(place % 2 == 0, F.translate(digit, "0123456789", "0246813579")).otherwise(digit).cast("int")
-
-    total = F.aggregate(F.transform(F.split(F.reverse(payload), ""), weighted), F.lit(0), lambda sum, term: sum + term)
-    return F.pmod(-total, 10).cast("string")
-
-
-def _card(value: Column, key: Column) -> Column:
-    """The first digit, which names the card network, stays."""
+    return with_fields(docs, let(F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(start), 1)), searched))
 
-    def change(digits: Column) -> Column:
-        payload = F.left(digits, F.length(digits) - 1)
-        pseudonym = let(_permuted_after(payload, F.lit(1), key), lambda new: F.concat(new, _luhn_digit(new)))
-        return F.when(digits.endswith(_luhn_digit(payload)), pseudonym)
 
-    return _refilled(value, change)
+def _result(text: Column, kinds: Column) -> Column:
+    listed = F.sort_array(F.array_distinct(kinds))
+    return F.struct(text.alias("text"), F.size(kinds).cast("long").alias("n_pseudonyms"), listed.alias("pii_kinds"))
 
 
-def _iban_of(country: Column, account: Column) -> Column:
-    def fold(rest: Column, character: Column) -> Column:
-        return F.concat(rest.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+def _candidate(window: Column, text: Column, formats: Sequence[Format]) -> Column:
+    """The `text` from one start to the next, and what is `found` there: a valid value, or null."""
 
-    rest = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), fold)
-    return F.concat(country, F.lpad((98 - rest).cast("string"), 2, "0"), account)
+    def attempt(form: Format) -> Column:
+        def checked(value: Column) -> Column:
+            described = F.lit(form.kind.name).alias("kind"), F.lit(form.tentative).alias("tentative")
+            return F.when((value != "") & form.kind.is_valid(value), F.struct(value.alias("value"), *described))
 
+        return let(F.regexp_extract(window, rf"\A{form.pattern}", 0), checked)
 
-def _iban(value: Column, key: Column) -> Column:
-    """The country stays."""
+    return F.struct(text.alias("text"), F.coalesce(*map(attempt, formats)).alias("found"))
 
-    def change(bare: Column) -> Column:
-        country, account = F.left(bare, F.lit(2)), F.substr(bare, F.lit(5))
-        pseudonym = let(permute_characters(account, key), lambda new: _iban_of(country, new))
-        return F.when(bare == _iban_of(country, account), pseudonym)
 
-    return _refilled(value, change)
+def _with_reach(candidates: Column) -> Column:
+    """Add to each candidate its `reach`: how many starts lie in its value. Tentative values give way here."""
 
+    def measured(own: Column, place: Column) -> Column:
+        def begins_inside(count: Column) -> Column:
+            before = F.array_join(F.slice(candidates, place + 1, count)["text"], "")
+            return F.length(own["found"]["value"]) > F.length(before)
 
-def _phone(value: Column, key: Column) -> Column:
-    """The calling code stays, up to its second digit."""
-    kept = F.length(F.regexp_extract(value, r"^\+([17]|\d\d)", 1))
-    return _refilled(value, lambda digits: _permuted_after(digits, kept, key))
+        def settled(inside: Column) -> Column:
+            has_rival = F.exists(F.slice(candidates, place + 2, inside), lambda other: ~other["found"]["tentative"])
+            stays = ~(own["found"]["tentative"] & has_rival).eqNullSafe(True)
+            reach = F.when(stays, inside + 1).otherwise(1)
+            return F.struct(own["text"].alias("text"), F.when(stays, own["found"]).alias("found"), reach.alias("reach"))
 
+        return let(F.size(F.filter(F.lit(list(range(1, MAX_STARTS_IN_VALUE))), begins_inside)), settled)
 
-def _social_security(value: Column, key: Column) -> Column:
-    """Areas run from 1 to 899 without 666, groups from 1 to 99 and serials from 1 to 9,999."""
-    area, group, serial = (F.split(value, "-")[place].cast("int") for place in range(3))
-    is_valid = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
-    symbols = F.array(area - 1 - (area > 666).cast("int"), group - 1, serial - 1)
+    return F.transform(candidates, measured)
 
-    def spelled(new: Column) -> Column:
-        return F.format_string("%03d-%02d-%04d", new[0] + 1 + (new[0] >= 665).cast("int"), new[1] + 1, new[2] + 1)
 
-    return F.when(is_valid, let(permute(symbols, F.lit([898, 99, 9999]), key), spelled))
+def _spans(candidates: Column) -> Column:
+    """Each candidate's reach, or 0 if it lies within that of an earlier one that is chosen.
 
-
-def _ipv4(value: Column, key: Column) -> Column:
-    """Each octet keeps its number of digits."""
-
-    def by_width(octets: Column, one: int, two: int, three: int) -> Column:
-        return F.transform(octets, lambda octet: F.when(octet < 10, one).when(octet < 100, two).otherwise(three))
-
-    def pseudonym(octets: Column) -> Column:
-        least = by_width(octets, 0, 10, 100)
-        symbols = permute(F.zip_with(octets, least, lambda a, b: a - b), by_width(octets, 10, 90, 156), key)
-        new = F.zip_with(symbols, least, lambda a, b: a + b)
-        is_valid = (F.array_max(octets) <= 255) & (F.array_join(octets.cast("array<string>"), ".") == value)
-        return F.when(is_valid, F.array_join(new.cast("array<string>"), "."))
-
-    return let(F.split(value, r"\.").cast("array<int>"), pseudonym)
-
-
-def _read_day(value: Column, layout: str) -> Column:
-    parts = [F.substring(value, layout.index(part) + 1, len(part)) for part in ("yyyy", "mm", "dd")]
-    return F.concat_ws("-", *parts).try_cast("date")
-
-
-def _written_day(day: Column, layout: str) -> Column:
-    template = layout.replace("yyyy", "$1").replace("mm", "$2").replace("dd", "$3")
-    return F.regexp_replace(day.cast("string"), r"(\d+)-(\d+)-(\d+)", template)
-
-
-def _permuted_day(day: Column, key: Column) -> Column:
-    number, radix = F.datediff(day, F.lit(FIRST_DAY)), DAY_RADICES[1]
-    symbols = permute(F.array(F.floor(number / radix), number % radix), F.lit(list(DAY_RADICES)), key)
-    return let(symbols, lambda new: F.date_add(F.lit(FIRST_DAY), (new[0] * radix + new[1]).cast("int")))
-
-
-def _date(layout: str, value: Column, key: Column) -> Column:
-    def pseudonym(day: Column) -> Column:
-        return F.when(day.isNotNull(), _written_day(_permuted_day(day, key), layout))
-
-    return let(_read_day(value, layout), pseudonym)
-
-
-def _slashed_date(value: Column, key: Column) -> Column:
-    """Month first where that is a date. Otherwise day first, permuted again until that is still its only reading."""
-
-    def step(day: Column, number: Column) -> Column:
-        return F.when((number > 1) & (F.dayofmonth(day) > 12), day).otherwise(_permuted_day(day, key))
-
-    def day_first(day: Column) -> Column:
-        walked = F.aggregate(F.sequence(F.lit(1), F.lit(MAX_CYCLE_STEPS)), day, step)
-        return F.when(day.isNotNull(), _written_day(walked, "dd/mm/yyyy"))
-
-    return F.coalesce(_date("mm/dd/yyyy", value, key), let(_read_day(value, "dd/mm/yyyy"), day_first))
+    The reaches are written as a string of digits, so that one regular expression chooses from left to right.
+    """
+    reaches = F.array_join(candidates["reach"].cast("array<string>"), "")
+    choice = F.lit("|".join(f"{count}.{{{count - 1}}}" for count in range(1, MAX_STARTS_IN_VALUE + 1)))
+    chosen = F.transform(F.regexp_extract_all(reaches, choice, 0), lambda run: F.regexp_replace(run, r"\B.", "0"))
+    return F.split(F.array_join(chosen, ""), "").cast("array<int>")
 
 
-def _alone(*patterns: str) -> str:
-    """Match only what is no part of a longer word or dotted number. A time may follow a date after a T."""
-    return rf"(?<!\w|\d\.)(?:{'|'.join(patterns)})(?:(?=T\d\d:)|(?!\w|\.\d))"
+def _pseudonym(found: Column, kinds: Sequence[Kind], key: str) -> Column:
+    value = found["value"]
 
+    def by_kind(step: Callable[[Kind], Column]) -> Column:
+        return F.coalesce(*(F.when(found["kind"] == kind.name, step(kind)) for kind in kinds))
 
-FORMATS = (
-    Format("email", r"(?<![\p{L}\w.%+-])[\p{L}\w.%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
-    Format("iban", _alone(r"[A-Z]{2}\d\d[A-Z\d]{11,30}", r"[A-Z]{2}\d\d(?: [A-Z\d]{4}){2,7} [A-Z\d]{0,3}\d"), _iban),
-    Format("card", _alone(r"4\d{12}", r"\d{14,19}", r"\d{4}(?:[ -]\d{4}){3}", r"\d{4}[ -]\d{6}[ -]\d{4,5}"), _card),
-    Format("phone", _alone(r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"), _phone),
-    Format("phone", _alone(r"\+[1-9](?:[ ()-]{0,2}\d){7,14}"), _phone),
-    Format("social_security", _alone(r"\d{3}-\d\d-\d{4}"), _social_security),
-    Format("ipv4", _alone(r"\d{1,3}(?:\.\d{1,3}){3}"), _ipv4),
-    Format("date", _alone(r"(?:19|20)\d\d-\d\d-\d\d"), partial(_date, "yyyy-mm-dd")),
-    Format("date", _alone(r"\d\d\.\d\d\.(?:19|20)\d\d"), partial(_date, "dd.mm.yyyy")),
-    Format("date", _alone(r"\d\d/\d\d/(?:19|20)\d\d"), _slashed_date),
-)
+    own_key = F.concat(F.lit(f"{key}|"), found["kind"])
+    symbols = let(by_kind(lambda kind: kind.parts(value)), lambda old: permute(old["symbols"], old["radices"], own_key))
+    characters = let(symbols, lambda new: by_kind(lambda kind: kind.spelled(value, new)))
+    return let(characters, lambda new: refilled(value, new))

@@ -1,14 +1,18 @@
 """All personal data and secrets here are made up for the tests."""
 
+import hashlib
 import re
+import string
 from datetime import date, datetime, timedelta
 from ipaddress import ip_address
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
+from linewatch.llm import jobs
 from linewatch.llm.feistel import permute
-from linewatch.llm.pii import DAY_RADICES, FIRST_DAY, pseudonymise
+from linewatch.llm.pii import pseudonymise
 from tests.compare import rows_of
 from tests.llm.corpus import DOCUMENTS, plan_of, with_clashes
 
@@ -29,10 +33,28 @@ VALID = {
     "31.12.1999": "date",
     "12/31/1999": "date",
     "31/12/1999": "date",
+    "4111 1111 1111 1111": "card",
+    "4242 4242 4242 4242": "card",
+    "1111 1111 1111 1117": "card",
+    "BE68 5390 0754 7034": "iban",
+    "MT84 MALT 0110 0001 2345 MTLC AST0 01S": "iban",
+    "+1 212 555 0142": "phone",
+    "(212) 555 0142": "phone",
+    "3/7/1985": "date",
+    "1985/03/07": "date",
+    "1985-03-07": "date",
 }
+# Each value after and before years and other numbers, of which some complete a check digit, and beside each other.
+NEIGHBOURS = [(str(number), value, str(number)) for value in VALID for number in (1234, *range(2020, 2030))]
+NEIGHBOURS += [(first, second) for first in VALID for second in VALID]
+# A German number has no fixed length, so only a value of another shape can mark its end.
+VALID["+49 30 901820"] = "phone"
+NEIGHBOURS += [("+49 30 901820", value) for value in ("1985-03-07", "192.0.2.33", "4111 1111 1111 1111")]
+FOREIGN = ["иван.петров@example.org", "Иван.Петров@example.org", "zoë.İß@bücher.example", "用户@example.org"]
 INVALID = [
     *("4111111111111112", "DE88370400440532013000", "666-05-1120", "192.0.2.256", "192.0.2.01", "1.2.3.4.5"),
     *("2023-02-29", "13/13/2020", "1899-01-01", "a@b", "x4111111111111111", "version 4.0, page 12", ""),
+    *("000-000-0000", "0000 0000 0000 0000", "+1 212 555"),
 ]
 DAYS = [f"{date(2024, 1, 1) + timedelta(days):%d/%m/%Y}" for days in range(366)]
 LONG = "no data here " * 30_000 + "192.0.2.33, 4111111111111111 4111111111111111."
@@ -40,7 +62,7 @@ LONG = "no data here " * 30_000 + "192.0.2.33, 4111111111111111 4111111111111111
 
 @pytest.fixture(scope="module")
 def rewritten(spark) -> dict:
-    texts = [(text, text) for text in [*VALID, *INVALID, *DAYS, LONG, None]]
+    texts = [(text, text) for text in [*VALID, *INVALID, *DAYS, *FOREIGN, *map(" ".join, NEIGHBOURS), LONG, None]]
     result = pseudonymise(spark.createDataFrame(texts, "given string, text string").coalesce(2), "made-up secret")
     assert not re.search("Exchange|Python|Arrow", plan_of(result))
     return {row.given: row for row in result.collect()}
@@ -69,7 +91,7 @@ def test_pseudonyms_are_valid_themselves(rewritten):
         if kind == "iban":
             assert int("".join(str(int(symbol, 36)) for symbol in (new[4:] + new[:4]).replace(" ", ""))) % 97 == 1
     ip_address(rewritten["192.0.2.33"].text)
-    assert FIRST_DAY + timedelta(DAY_RADICES[0] * DAY_RADICES[1]) == date(2100, 1, 1)
+    assert re.fullmatch(r"([2-9]\d\d\.){2}\d{4}", rewritten["212.555.0142"].text)
 
 
 def test_equal_values_stay_linked_however_they_are_written(rewritten):
@@ -82,6 +104,72 @@ def test_equal_values_stay_linked_however_they_are_written(rewritten):
     assert rewritten[LONG].text == re.sub(r"\d[\d.]+\d", lambda match: new[match[0]], LONG)
 
 
+def test_a_value_gets_the_same_pseudonym_whatever_stands_beside_it(rewritten):
+    def one_by_one(parts: tuple) -> str:
+        return " ".join(rewritten[part].text if part in VALID else part for part in parts)
+
+    assert not [parts for parts in NEIGHBOURS if rewritten[" ".join(parts)].text != one_by_one(parts)]
+    day = date.fromisoformat(rewritten["1985-03-07"].text)
+    assert rewritten["3/7/1985"].text == f"{day.month}/{day.day}/{day.year}"
+
+
+def test_letters_of_any_script_change_within_their_script(rewritten):
+    small, capitalised, latin, chinese = (rewritten[address].text for address in FOREIGN)
+    assert re.fullmatch(r"[\u0430-\u047f]{4}\.[\u0430-\u047f]{6}@[a-z]{7}\.org", small) and "иван" not in small
+    assert capitalised.lower() == small and capitalised.split("@")[0].istitle()
+    assert len(latin) == len(FOREIGN[2]) and re.fullmatch(r"[\u4e00-\u9fff]{2}(?<!用户)@.*", chinese)
+
+
+def feistel_in_python(symbols: list[int], radices: list[int], kind: str) -> list[int]:
+    key = hashlib.sha256(jobs.pseudonym_secret().encode()).hexdigest()
+    for number in range(1, 11):
+        fields = [key, kind, number, *radices, *symbols[1 - number % 2 :: 2]]
+        seed = xxhash.xxh64_intdigest(hashlib.sha256("|".join(map(str, fields)).encode()).hexdigest().encode(), 42)
+        for place in range(number % 2, len(symbols), 2):
+            shift = int.from_bytes(xxhash.xxh64_digest(place.to_bytes(4, "little"), seed), signed=True)
+            symbols[place] = (symbols[place] + shift) % radices[place]
+    return symbols
+
+
+def pseudonym_in_python(match: re.Match) -> str:
+    def moved(old, alphabets: list) -> list:
+        symbols = [among.index(one) for one, among in zip(old, alphabets)]
+        new = feistel_in_python(symbols, list(map(len, alphabets)), match.lastgroup)
+        return [among[symbol] for symbol, among in zip(new, alphabets)]
+
+    def checked(payload: list[int]) -> list[int]:
+        return [*payload, -sum(sum(divmod(digit << 1 - n % 2, 10)) for n, digit in enumerate(payload[::-1])) % 10]
+
+    value, numbers = match[0], digits(match[0])
+    if match.lastgroup == "ipv4":
+        octets = value.split(".")
+        ranges = [[range(10), range(10, 100), range(100, 256)][len(octet) - 1] for octet in octets]
+        return ".".join(map(str, moved(map(int, octets), ranges)))
+    if match.lastgroup == "card":
+        is_valid = checked(numbers[:-1]) == numbers
+        new = checked([numbers[0], *moved(numbers[1:-1], [range(10)] * 14)]) if is_valid else numbers
+    elif match.lastgroup == "phone":
+        starts = [range(2) if digit < 2 else range(2, 10) for digit in numbers[1:]]
+        new = [1, *moved(numbers[1:], [starts[n] if n in (0, 3) else range(10) for n in range(10)])]
+    else:
+        name = [one for one in value.rpartition(".")[0] if one.isalnum()]
+        alphabets = (string.digits, string.ascii_lowercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ", "ªµºß")
+        small = [one.lower() for one in name]
+        new = moved(small, [next(among for among in alphabets if one in among) for one in small])
+        new = [after.upper() if before.isupper() else after for before, after in zip(name, new)]
+    return re.sub(r"[^\W_]", lambda old: str(new.pop(0)) if new else old[0], value)
+
+
+def test_the_job_equals_a_plain_scanner_and_network(spark, sample_source):
+    scanner = re.compile(
+        r"(?<![\w.%+-])(?P<email>[\w.%+-]+@[\w.-]+\.[A-Za-z]+)|\b(?P<card>\d{16})\b"
+        r"|(?P<phone>\+1 \(\d{3}\) \d{3}-\d{4})|\b(?P<ipv4>\d+(?:\.\d+){3})"
+    )
+    docs = rows_of(jobs.read_table(spark, sample_source, "documents"), "doc_id", "text")
+    expected = [(doc_id, scanner.sub(pseudonym_in_python, text)) for doc_id, text in docs]
+    assert rows_of(jobs.pii_pseudonyms(spark, sample_source), "doc_id", "text") == expected != docs
+
+
 @pytest.mark.parametrize("text", [*INVALID, None])
 def test_anything_else_is_left_alone(rewritten, text):
     assert tuple(rewritten[text]) == (text, text, 0, [])
