@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linewatch.llm.batches import map_batches
+from linewatch.llm.batches import map_batches, offsets_of
 from linewatch.llm.multi_index import MultiIndex, fit_multi_index, unit
 from linewatch.llm.steps import staged
 from linewatch.llm.union_find import union_find, with_roots
@@ -25,6 +26,20 @@ SAMPLE_ROWS_PER_CODEWORD = 16
 ROWS_PER_BLOCK = 1_024
 
 
+class CentredIndex(NamedTuple):
+    """An index of vectors less the mean of their label, so that a label in a region of its own still fills the grid.
+
+    `labels` has the hashes of those that the sample shows often enough. All others share the last of the `means`.
+    """
+
+    labels: pa.Array
+    means: np.ndarray
+    index: MultiIndex | None = None
+
+    def centres(self, labels: np.ndarray) -> np.ndarray:
+        return self.means[pc.index_in(labels, self.labels).fill_null(-1).to_numpy()]
+
+
 def embedding_groups(
     embeddings: DataFrame,
     min_cosine: float = MIN_COSINE,
@@ -80,18 +95,29 @@ def _by_length(embeddings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield rows, unit(pc.list_flatten(embeddings.take(rows)).to_numpy().astype(float).reshape(-1, length))
 
 
-def _fit_indexes(points: DataFrame, min_cosine: float, recall: float, sample_rows: int) -> dict[int, MultiIndex]:
-    """An index for each length of vector in the sample."""
-    largest = points.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+def _fit_indexes(points: DataFrame, min_cosine: float, recall: float, sample_rows: int) -> dict[int, CentredIndex]:
+    """An index for each length of vector in the sample. A hash threshold draws that where the vectors lie."""
+    largest, total = points.groupBy("label").count().agg(F.max("count"), F.sum("count")).fillna(1).first()
     codewords = min(math.ceil(math.sqrt(largest / ROWS_PER_CELL)), sample_rows // SAMPLE_ROWS_PER_CODEWORD)
-    sample = points.orderBy("fingerprint").limit(sample_rows).select("embedding").toArrow()
-    return {
-        vectors.shape[1]: fit_multi_index(vectors, max(codewords, MIN_CODEWORDS), min_cosine, recall)
-        for _, vectors in _by_length(sample["embedding"])
-    }
+    drawn = points.where(F.pmod(F.xxhash64("fingerprint"), F.lit(total)) < sample_rows)
+    sample = drawn.orderBy("fingerprint").limit(sample_rows).select(_label_hash(), "embedding").toArrow()
+    indexes = {}
+    for rows, vectors in _by_length(sample["embedding"]):
+        labels = sample["label_hash"].to_numpy()[rows]
+        distinct, counts = np.unique(labels, return_counts=True)
+        frequent = distinct[counts >= SAMPLE_ROWS_PER_CODEWORD]
+        means = [*(vectors[labels == label].mean(axis=0) for label in frequent), vectors.mean(axis=0)]
+        centred = CentredIndex(pa.array(frequent), np.array(means))
+        index = fit_multi_index(vectors, centred.centres(labels), max(codewords, MIN_CODEWORDS), min_cosine, recall)
+        indexes[vectors.shape[1]] = centred._replace(index=index)
+    return indexes
+
 
+def _label_hash() -> Column:
+    return F.xxhash64("label").alias("label_hash")
 
-def _routes(points: DataFrame, indexes: dict[int, MultiIndex]) -> DataFrame:
+
+def _routes(points: DataFrame, indexes: dict[int, CentredIndex]) -> DataFrame:
     """Each point's `cells`, home first. Of two homes only the lesser visits the greater, so no pair meets twice.
 
     A length too rare for the sample gets a single cell, which misses no pair.
@@ -100,13 +126,17 @@ def _routes(points: DataFrame, indexes: dict[int, MultiIndex]) -> DataFrame:
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
             for rows, vectors in _by_length(batch["embedding"]):
-                index = indexes.get(vectors.shape[1])
-                visits = index.visits(vectors) if index else [[0]] * len(rows)
-                onward = [[cell for cell in cells if cell >= cells[0]] for cells in visits]
-                yield [*batch.drop_columns("embedding").take(rows).columns, onward]
-
-    described = points.select("point", "label", F.size("embedding").alias("length"), "embedding")
-    schema = described.drop("embedding").withColumn("cells", F.lit(None).cast("array<long>")).schema
+                owners, cells = np.arange(len(rows)), np.zeros(len(rows), np.int64)
+                if centred := indexes.get(vectors.shape[1]):
+                    centres = centred.centres(batch["label_hash"].to_numpy()[rows])
+                    owners, cells = centred.index.visits(vectors - centres)
+                is_onward = cells >= cells[np.searchsorted(owners, owners)]
+                onward = pa.LargeListArray.from_arrays(offsets_of(np.bincount(owners[is_onward])), cells[is_onward])
+                yield [*batch.drop_columns(inputs).take(rows).columns, onward]
+
+    inputs = ["label_hash", "embedding"]
+    described = points.select("point", "label", F.size("embedding").alias("length"), _label_hash(), "embedding")
+    schema = described.drop(*inputs).withColumn("cells", F.lit(None).cast("array<long>")).schema
     return map_batches(described, route, schema)
 
 

@@ -1,6 +1,5 @@
 """The inverted multi-index (Babenko and Lempitsky, 2012), set up to find unit vectors within a given cosine."""
 
-import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -21,49 +20,60 @@ class MultiIndex:
     codebooks: tuple[np.ndarray, np.ndarray]
     slack: float = 0.0
 
-    def visits(self, vectors: np.ndarray) -> Iterator[list[int]]:
-        """For each vector the cells to search, from its home outwards."""
-        width = len(self.codebooks[1])
-        for step in _steps(vectors):
-            distances = np.stack(self.distances(step), axis=1)
+    def visits(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(row, cell) for every cell to search, by row and from each row's home outwards."""
+        width, found = len(self.codebooks[1]), []
+        for rows in _steps(np.arange(len(vectors))):
+            distances = np.stack(self.distances(vectors[rows]))
             orders = distances.argsort(axis=2, kind="stable")
-            for (rows, columns), ascending in zip(orders, np.take_along_axis(distances, orders, axis=2)):
-                yield [int(rows[i] * width + columns[j]) for i, j in multi_sequence(*ascending.tolist(), self.slack)]
+            row, i, j = multi_sequence(*np.take_along_axis(distances, orders, axis=2), self.slack)
+            found.append([rows[row], orders[0, row, i] * width + orders[1, row, j]])
+        return tuple(np.concatenate(found, axis=1))
 
     def distances(self, vectors: np.ndarray) -> list[np.ndarray]:
         return [_distances(half, codebook) for half, codebook in zip(_halves(vectors), self.codebooks)]
 
 
-def fit_multi_index(sample: np.ndarray, codewords: int, min_cosine: float, recall: float) -> MultiIndex:
+def fit_multi_index(
+    sample: np.ndarray, centres: np.ndarray, codewords: int, min_cosine: float, recall: float
+) -> MultiIndex:
     """Learn the codebooks by k-means, and the least slack that finds `recall` of the pairs right at `min_cosine`.
 
     Such pairs are made by turning sampled vectors towards a random mix of the data and noise, so the sample needs
-    no duplicates. Nearer pairs are found more often.
+    no duplicates. Nearer pairs are found more often. The index is one of vectors less their `centres`, which changes no
+    distance between vectors with the same centre.
     """
-    index = MultiIndex(tuple(_kmeans(half, codewords) for half in _halves(sample)))
+    index = MultiIndex(tuple(_kmeans(half, codewords) for half in _halves(sample - centres)))
     random, needed = np.random.default_rng(0), []
     for rows in _steps(random.integers(len(sample), size=(CALIBRATION_PAIRS, 2))):
-        vectors, aside = sample[rows[:, 0]], sample[rows[:, 1]]
-        aside = aside + 0.1 * unit(random.normal(size=aside.shape))
+        vectors, centre, aside = sample[rows[:, 0]], centres[rows[:, 0]], sample[rows[:, 1]] - centres[rows[:, 1]]
+        aside = unit(aside) + 0.1 * unit(random.normal(size=aside.shape))
         aside = unit(aside - vectors * (aside * vectors).sum(axis=1, keepdims=True))
         neighbours = min_cosine * vectors + np.sqrt(1 - min_cosine**2) * aside
         detours = [
             own[np.arange(len(own)), theirs.argmin(axis=1)] - own.min(axis=1)
-            for own, theirs in zip(index.distances(vectors), index.distances(neighbours))
+            for own, theirs in zip(index.distances(vectors - centre), index.distances(neighbours - centre))
         ]
         needed.append(sum(detours))
     return replace(index, slack=float(np.quantile(np.concatenate(needed), recall)))
 
 
-def multi_sequence(first: list[float], second: list[float], slack: float) -> Iterator[tuple[int, int]]:
-    """The index pairs of two ascending lists in order of their sum, until it exceeds the least sum by `slack`."""
-    queue = [(0.0, 0, 0)]
-    while queue and queue[0][0] <= slack:
-        _, i, j = heapq.heappop(queue)
-        yield i, j
-        for row, column in [(i, j + 1), (i + 1, 0)] if j == 0 else [(i, j + 1)]:
-            if row < len(first) and column < len(second):
-                heapq.heappush(queue, ((first[row] - first[0]) + (second[column] - second[0]), row, column))
+def multi_sequence(first: np.ndarray, second: np.ndarray, slack: float) -> np.ndarray:
+    """(row, i, j) for the ascending rows of two matrices: index pairs by their sum, up to `slack` above the least.
+
+    All rows advance together. Each keeps for every i the next j, and takes the least sum on that frontier.
+    """
+    first, second = first - first[:, :1], np.pad(second - second[:, :1], ((0, 0), (0, 1)), constant_values=np.inf)
+    frontier, rows, found = np.zeros(first.shape, np.int64), np.arange(len(first)), []
+    while len(rows):
+        begun = len(found) + 1
+        sums = first[rows, :begun] + second[rows[:, None], frontier[rows, :begun]]
+        is_near = sums.min(axis=1) <= slack
+        rows, i = rows[is_near], sums.argmin(axis=1)[is_near]
+        found.append([rows, i, frontier[rows, i]])
+        frontier[rows, i] += 1
+    found = np.concatenate(found, axis=1)
+    return found[:, np.argsort(found[0], kind="stable")]
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:

@@ -3,7 +3,7 @@ from itertools import product
 
 import numpy as np
 
-from linewatch.llm import embedding_dedup
+from linewatch.llm import embedding_dedup, jobs
 from linewatch.llm.embedding_dedup import embedding_groups
 from linewatch.llm.multi_index import fit_multi_index, multi_sequence, unit
 from tests.compare import in_order, rows_of
@@ -22,15 +22,32 @@ def test_cells_are_visited_in_order_of_distance_up_to_the_slack():
     first, second = np.sort(np.random.default_rng(0).random((2, 12))).tolist()
     cells = sorted(product(range(12), repeat=2), key=lambda cell: first[cell[0]] + second[cell[1]])
     near = [(i, j) for i, j in cells if first[i] + second[j] <= first[0] + second[0] + 0.7]
-    assert list(multi_sequence(first, second, 0.7)) == near != cells
+    _, rows, columns = multi_sequence(np.array([first]), np.array([second]), 0.7)
+    assert list(zip(rows, columns)) == near != cells
 
 
 def test_the_index_reaches_its_target_recall_at_the_threshold_in_a_small_part_of_the_grid():
     vectors, neighbours = pairs_at(0.93, 3_000)
-    index = fit_multi_index(unit(np.random.default_rng(2).normal(size=(4_000, 64))), 32, 0.93, recall=0.95)
-    visits = list(index.visits(vectors))
-    assert np.mean([theirs[0] in own for own, theirs in zip(visits, index.visits(neighbours))]) >= 0.93
-    assert np.mean([len(cells) for cells in visits]) < 0.05 * 32**2
+    sample = unit(np.random.default_rng(2).normal(size=(4_000, 64)))
+    index = fit_multi_index(sample, 0 * sample, 32, 0.93, recall=0.95)
+    visited, (rows, cells) = set(zip(*index.visits(vectors))), index.visits(neighbours)
+    homes = cells[np.searchsorted(rows, range(3_000))]
+    assert np.mean([home in visited for home in enumerate(homes)]) >= 0.93
+    assert len(visited) / 3_000 < 0.05 * 32**2
+
+
+def test_the_job_finds_the_links_of_labels_in_regions_of_their_own(spark, tmp_path):
+    random = np.random.default_rng(4)
+    labels = np.tile(np.arange(1_500) % 5, 2)
+    originals = unit(random.normal(size=(5, 64))[labels[:1_500]] + 0.7 * random.normal(size=(1_500, 64)))
+    vectors = np.concatenate([originals, unit(originals + 0.045 * random.normal(size=originals.shape))])
+    table = spark.createDataFrame(list(zip(range(3_000), vectors.tolist(), labels.tolist())), EMBEDDINGS)
+    table.coalesce(2).write.parquet(f"{tmp_path}/embeddings.parquet")
+    expected = ((vectors @ vectors.T >= 0.93) & (labels[:, None] == labels)).sum(axis=1) - 1
+
+    links = np.array(rows_of(jobs.embedding_duplicates(spark, str(tmp_path)), "vec_id", "n_links"))[:, 1]
+
+    assert (links <= expected).all() and links.sum() >= 0.97 * expected.sum() > 1_500
 
 
 def test_recall_against_comparing_all_pairs_with_a_crowd_in_many_tiles(spark, monkeypatch):
