@@ -1,15 +1,15 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the `documents` and `labels` tables. All but
-the last return the columns that they were given. Null ids and texts, repeated rows, further columns and empty tables
-are treated as the operator of each stage states.
+the last return the columns that they were given, also further ones with the names of an operator's results. Every
+stage works on whole texts of any length, and leaves an empty table empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewatch.llm import jobs
-from linewatch.llm.expressions import keeping_columns
+from linewatch.llm.expressions import WORD, keeping_columns
 from linewatch.llm.line_dedup import dedup_lines
 from linewatch.llm.near_dedup import drop_near_duplicates
 from linewatch.llm.packing import cut_pieces, pack_pieces
@@ -18,30 +18,57 @@ from linewatch.llm.quality_classifier import score_quality
 from linewatch.llm.word_cache import read_vocabulary
 from linewatch.scratch import written
 
+# A document that loses this share of its characters as repeated lines is a near copy, of which only scraps would stay.
+MAX_LOST_PERCENT = 80
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier rejects."""
+    """Drop the documents that the classifier rejects, and those that are null or have no word.
+
+    A score right on the threshold is enough. Repeated rows and rows with a null id are judged one by one.
+    """
     model = jobs.quality_model(spark, docs, sf_dir)
-    return keeping_columns(docs, lambda rows: score_quality(rows, model).where(F.col("score") >= jobs.GOOD_SCORE))
+    is_good = F.col("text").rlike(WORD) & (F.col("score") >= jobs.GOOD_SCORE)
+    return keeping_columns(docs, lambda rows: score_quality(rows, model).where(is_good))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one line of each group of similar lines, and drop the documents that lose all of theirs."""
-    return keeping_columns(docs, lambda rows: dedup_lines(rows).where("n_lines_removed < n_lines or n_lines = 0"))
+    """Keep one line of each group of similar lines, and drop the documents that lose `MAX_LOST_PERCENT` or more.
+
+    Of tied lines, the first in the least id stays; null ids come last. Null and empty texts stay as they are, and
+    repeated rows all get the result of one.
+    """
+
+    def without_repeats(rows: DataFrame) -> DataFrame:
+        shortened = dedup_lines(rows.withColumn("chars_before", F.length("text").cast("long")))
+        loses_little = f"100 * (chars_before - length(text)) < {MAX_LOST_PERCENT} * chars_before"
+        return shortened.where(f"n_lines_removed = 0 or (n_lines_removed < n_lines and {loses_little})")
+
+    return keeping_columns(docs, without_repeats)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of documents with 80 percent of their five-word shingles in common."""
-    return drop_near_duplicates(docs)
+    """Keep the least id of each group of documents with 80 percent of their five-word shingles in common.
+
+    Of rows that repeat both id and text, one stays. Null and empty texts, and rows with a null id, join no group.
+    """
+    return drop_near_duplicates(docs).dropDuplicates(["doc_id", "text"])
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms of the same format in the place of personal data."""
+    """Put pseudonyms of the same format in the place of personal data.
+
+    Every row stays, also repeated ones and those with a null id. Null and empty texts are left as they are.
+    """
     return keeping_columns(docs, lambda rows: pseudonymise(rows, jobs.pseudonym_secret()))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its token ids, their checksum, and their place in a training sequence."""
+    """One row per piece of a document: its token ids, their checksum, and their place in a training sequence.
+
+    Every row is packed, also repeated ones and those with a null id. A null or empty text is just the end token.
+    Pieces of equal length are placed in order of id.
+    """
     pieces = cut_pieces(docs, read_vocabulary(jobs.PACKING_TOKENIZER))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), docs.count())
 

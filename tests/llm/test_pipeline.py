@@ -8,6 +8,7 @@ import corpus_pipeline
 from linewatch.llm import jobs
 from linewatch.llm.word_cache import read_vocabulary
 from linewatch.scratch import written
+from tests.compare import rows_of
 from tests.llm.corpus import prose, with_clashes
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -19,14 +20,15 @@ TEXTS = {n: prose(n, 80) if n % 2 else prose(n, 80).upper().replace(" ", "?? ")
     102: prose(1, 80),
     103: prose(3, 80).replace(" the ", "\nthe "),
     104: f"{prose(104, 3_000)} {CARD}",
+    105: f"{prose(5, 80)}\n{prose(106, 6)}",
     None: prose(105, 80),
 }
 
 
-def write_source(table, source: str, texts: dict) -> str:
-    docs = table(SCHEMA, [(doc_id, text, None, "web", text and len(text)) for doc_id, text in texts.items()])
+def write_source(table, source: str, texts: list[tuple]) -> str:
+    docs = table(SCHEMA, [(doc_id, text, None, "web", len(text or "")) for doc_id, text in texts])
     with_clashes(docs, "score", "n_lines", "kept", "given").coalesce(2).write.parquet(f"{source}/documents.parquet")
-    labels = [(n, n % 2) for n in range(60) if n in texts]
+    labels = [(n, n % 2) for n in range(60) if n in dict(texts)]
     table("doc_id bigint, quality int", labels).write.parquet(f"{source}/labels.parquet")
     return source
 
@@ -45,13 +47,13 @@ def outputs(monkeypatch) -> list:
 
 
 def test_every_stage_takes_effect(spark, table, source, outputs):
-    corpus_pipeline.run(spark, write_source(table, source, TEXTS | {999: None}))
+    corpus_pipeline.run(spark, write_source(table, source, [*TEXTS.items(), (1, TEXTS[1]), (998, ""), (999, None)]))
     *documents, pieces = outputs
     assert all(docs.dtypes == jobs.read_table(spark, source, "documents").dtypes for docs in documents)
-    good, lined, single, private = ({r.doc_id: r for r in docs.collect() if r.doc_id != 999} for docs in documents)
+    good, lined, single, private = ({r.doc_id: r for r in docs.collect()} for docs in documents)
 
     assert good.keys() == TEXTS.keys() - set(range(0, 60, 2))
-    assert good.keys() - lined.keys() == {102}
+    assert good.keys() - lined.keys() == {102, 105}
     assert (lined[100].text, lined[101].text, lined[101].n_chars) == (TEXTS[100], prose(101, 80), len(prose(101, 80)))
     assert lined.keys() - single.keys() == {103}
     assert [doc_id for doc_id in single if private[doc_id] != single[doc_id]] == [104]
@@ -60,8 +62,24 @@ def test_every_stage_takes_effect(spark, table, source, outputs):
     ids = b"".join(row.ids for row in pieces.where("doc_id = 104").orderBy("piece").collect())
     tokenizer = Tokenizer.from_str(read_vocabulary(jobs.PACKING_TOKENIZER))
     assert tokenizer.decode(np.frombuffer(ids, "<u4")[:-1].tolist()) == private[104].text
-    assert {row.doc_id for row in pieces.collect()} - {999} == private.keys()
+    assert {row.doc_id for row in pieces.collect()} == private.keys()
+    assert [stage.where("doc_id = 1").count() for stage in outputs] == [2, 2, 1, 1, 1]
+
+
+@pytest.mark.parametrize(
+    ("name", "ids"),
+    [
+        ("line_dedup", [None, 1, 2, 3, 3, 5]),
+        ("near_dedup", [None, 1, 2, 3, 5]),
+        ("pii", [None, 1, 2, 3, 3, 4, 5]),
+        ("packing", [None, 1, 2, 3, 3, 4, 5, 5]),
+    ],
+)
+def test_a_later_stage_alone_on_null_empty_repeated_tied_and_long_rows(spark, table, source, name, ids):
+    texts = [(None, "no id"), (1, None), (2, ""), (3, TEXTS[1]), (3, TEXTS[1]), (4, TEXTS[1]), (5, " the" * 4_000)]
+    docs = jobs.read_table(spark, write_source(table, source, texts), "documents")
+    assert rows_of(dict(corpus_pipeline.STAGES)[name](spark, docs, source), "doc_id") == [(doc_id,) for doc_id in ids]
 
 
 def test_no_documents_give_no_sequences(spark, table, source):
-    assert corpus_pipeline.run(spark, write_source(table, source, {})).collect() == []
+    assert corpus_pipeline.run(spark, write_source(table, source, [])).collect() == []
