@@ -12,6 +12,7 @@ from linewatch.plans.interfaces import capture_health
 from linewatch.plans.sessions import mikrotik_session_history
 from linewatch.plans.state import session_sync_huawei
 from linewatch.plans.traffic import traffic_summary_huawei
+from linewatch.sources import jdbc
 from linewatch.sources.database import Database
 from linewatch.sources.jdbc import PASSWORD_VARIABLE, Connection, append_rows, scan_sql, upsert_rows
 from linewatch.sources.telemetry import Telemetry
@@ -174,6 +175,22 @@ def test_a_query_is_read_in_parallel_ranges(spark, url):
     assert rows_of(rows) == sorted(HISTORY[:-1])
 
 
+def test_outliers_and_bursts_are_read_in_even_parts(spark, table, url):
+    clocks = [None, -(2**63), 0, 2**63 - 1, *range(START_CLOCK, START_CLOCK + 600), *range(10**9, 2 * 10**9, 5 * 10**6)]
+    append_rows(table("CLOCK bigint", zip(clocks)), Connection(url), "uneven")
+    rows = scan_sql(spark, Connection(url), "uneven", "clock", partitions=4)
+    sizes = [size for _, size in rows.selectExpr("spark_partition_id() as part").groupBy("part").count().collect()]
+    assert len(sizes) == 4 and max(sizes) - min(sizes) < 30
+    assert rows_of(rows) == in_order(zip(clocks))
+
+
+@pytest.mark.parametrize("condition", ["itemid = 1", "itemid < 0"])
+def test_a_column_of_one_value_or_none_is_read_whole(spark, url, condition):
+    query = f"select * from history_uint where {condition}"
+    split, whole = (scan_sql(spark, Connection(url), query, split_by) for split_by in ("itemid", None))
+    assert rows_of(split) == rows_of(whole)
+
+
 def test_the_extract_is_a_whole_copy_that_other_jobs_can_read(spark, url, target, stop_before_publishing):
     stop_before_publishing(lambda: ingest.history_database_extract(spark, url, target))
     for _ in range(2):
@@ -203,6 +220,36 @@ def test_an_upsert_replaces_the_rows_of_its_keys_or_nothing(spark, table, url):
     assert rows_of(scan_sql(spark, connection, "hosts")) == [(7, None), (8, "new")]
 
 
+def test_an_upsert_by_text_keys_survives_a_task_that_loads_twice(spark, table, url, monkeypatch):
+    def append_and_retry(rows, *place) -> None:
+        append_rows(rows, *place)
+        if next(retries, False):
+            append_rows(rows.limit(1), *place)
+
+    monkeypatch.setattr(jdbc, "append_rows", append_and_retry)
+    connection, schema, logins = Connection(url), "login string, rate bigint", [(f"u{n}", n) for n in range(40)]
+    retries = iter([True, True])
+    upsert_rows(table(schema, logins).repartition(4), connection, "rates", ["login"])
+    retries = iter([True] * jdbc.LOAD_ATTEMPTS)
+    with pytest.raises(jdbc.IncompleteCopy):
+        upsert_rows(table(schema, [("u1", 99)]), connection, "rates", ["login"])
+    assert rows_of(scan_sql(spark, connection, "rates")) == sorted(logins)
+    indexes = "select 1 as n from sys.sysconglomerates where conglomeratename like 'KEYS%'"
+    assert jdbc.count_rows(spark, connection, indexes) == 1
+
+
+def test_rows_that_are_staged_after_the_count_roll_the_swap_back(spark, table, url, monkeypatch):
+    def load_and_straggle(parts, connection, staging, *rest, load=jdbc._load_exactly) -> int:
+        total = load(parts, connection, staging, *rest)
+        append_rows(parts, connection, staging)
+        return total
+
+    monkeypatch.setattr(jdbc, "_load_exactly", load_and_straggle)
+    with pytest.raises(jdbc.IncompleteCopy):
+        upsert_rows(table("HOSTID bigint, HOST string", [(7, "new")]), Connection(url), "hosts", ["HOSTID"])
+    assert rows_of(scan_sql(spark, Connection(url), "hosts")) == [(7, "bng")]
+
+
 def test_a_result_can_replace_a_table_in_a_database(spark, url, odd_source):
     for _ in range(2):
         cli.main(["capture_health", "--source", odd_source, "--replace-in", url, "health"], spark)
