@@ -97,7 +97,8 @@ def state_readings(varbinds: DataFrame) -> DataFrame:
     """Each walk's last answer per peer. Its `state` is null unless it is an INTEGER from 1 to 6, bare or named."""
     code = null_if_empty(F.regexp_extract("value", r"\A(?:[a-z]+\((?=.\))|(?=.\z))([1-6])\)?\z", 1)).cast("int")
     state = F.when(F.col("value_type") == "INTEGER", F.try_element_at(F.lit(list(PEER_STATES)), code))
-    return last_answers(varbinds).select(*WALKED_PEER, "poll_ts", state.alias("state"))
+    is_bare = F.length("value") == 1
+    return last_answers(varbinds).select(*WALKED_PEER, "poll_ts", state.alias("state"), is_bare.alias("is_bare"))
 
 
 def peer_states(peers: DataFrame, captures: DataFrame, readings: DataFrame) -> DataFrame:

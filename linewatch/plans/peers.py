@@ -57,9 +57,10 @@ def peer_as_outages(spark: SparkSession, source: str) -> DataFrame:
     """When the network lost its last BGP session to a neighbouring AS, across all routers, and for how long.
 
     A session keeps the state of its newest reading, so failed and missed walks neither start nor end an outage.
+    Only a bare number is a reading here, not one printed with its name.
     """
     tables = Telemetry(spark, source)
-    return as_outages(tables.peers, _readings(tables))
+    return as_outages(tables.peers, _readings(tables).where("is_bare"))
 
 
 def _readings(tables: Telemetry) -> DataFrame:

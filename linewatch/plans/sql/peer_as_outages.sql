@@ -1,6 +1,6 @@
 WITH readings AS (
     SELECT DISTINCT asn, device, peer_ip, poll_ts, state FROM peer_readings JOIN bgp_peers USING (device, peer_ip)
-    WHERE state IS NOT NULL AND asn IS NOT NULL
+    WHERE state IS NOT NULL AND is_bare AND asn IS NOT NULL
 ),
 states AS (
     SELECT asn, instant, device, peer_ip, arg_max(state, poll_ts) AS state
