@@ -3,12 +3,22 @@
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from linewatch.plans.session_store import read_online, read_state
 from linewatch.sources.database import Database
+from linewatch.streaming.traffic import read_summary
+
+# Tables that a target may keep as a log, or not yet apart from its starting state.
+RESOLVED_ON_READING = {
+    "online": read_online,
+    "offline": lambda database: read_state(database).offline,
+    "traffic_summary": read_summary,
+}
 
 
 def read_table(spark: SparkSession, target: str, table: str) -> DataFrame:
     """The current rows of one of a target's tables."""
-    return Database(spark, target).read(table)
+    database = Database(spark, target)
+    return database.read(table) if table in database.tables else RESOLVED_ON_READING[table](database)
 
 
 def compact_tables(spark: SparkSession, target: str) -> DataFrame:

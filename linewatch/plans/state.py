@@ -2,11 +2,10 @@
 
 They all work on the same tables and can share one `target`. A new state starts from the source's
 `stored_sessions`. The polls that were applied are published with both lists, so a rerun or a restart
-applies none twice. When a poll turns up after a newer one, its router is replayed from the start.
-Both lists are divided into buckets of routers, and a sync opens and rewrites only those with a new poll.
+applies none twice. A poll that turns up after a newer one takes its place between its stored neighbours,
+whether or not the source still has those.
 """
 
-import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -14,35 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewatch.functions.text import or_empty
-from linewatch.functions.times import from_epoch
-from linewatch.network import HUAWEI, MIKROTIK, ROUTER, ROUTER_LOGIN, ROUTER_POLL, VENDORS
-from linewatch.operators import reconcile
+from linewatch.network import HUAWEI, MIKROTIK, ROUTER, VENDORS
+from linewatch.operators import reconcile, roster
 from linewatch.operators.captures import newest_polls, of_polls
-from linewatch.operators.keyed import union_all
+from linewatch.operators.keyed import join_lookup, union_all
 from linewatch.operators.reconcile import SessionState
-from linewatch.operators.sessions import SESSION_FIELDS, assemble_sessions, huawei_sessions, session_polls
+from linewatch.operators.sessions import SESSION_FIELDS, session_polls
 from linewatch.plans import inputs
+from linewatch.plans import session_store as store
+from linewatch.plans.session_store import ONLINE, ROSTER, STATE_SCHEMA, Advance, read_state
 from linewatch.scratch import checkpointed, folder_or_new
 from linewatch.session import side_by_side
-from linewatch.sources.database import Change, Database, Parts, Table, ensure_tables
+from linewatch.sources.database import Change, Database, Table
 from linewatch.sources.exports import export_sessions_csv
 from linewatch.sources.telemetry import Telemetry
 
-log = logging.getLogger(__name__)
-
-# `row_id` orders a router's rows: it is the id of an imported row or a session's place in its poll.
-STATE_SCHEMA = (
-    "vendor string, device string, row_id bigint, snmp_index int, login string, ip_address string, vlan string, "
-    "connection_time bigint, uptime string, mtu string, created_at timestamp_ntz"
-)
-ROUTER_BUCKET = "concat_ws('-', vendor, pmod(xxhash64(device), 8))"
-ONLINE = Table("online", STATE_SCHEMA, bucket=ROUTER_BUCKET)
-OFFLINE = Table("offline", STATE_SCHEMA, bucket=ROUTER_BUCKET)
 PURGE_LOG = Table("purged", STATE_SCHEMA)
-BASELINE = Table("starting_state", f"{STATE_SCHEMA}, status string")
-# Logins that were taken off the roster, with the poll up to which their departures are settled. Replays honour this.
-RETURNED = Table("returned_logins", "vendor string, device string, login string, poll_ts timestamp_ntz")
-APPLIED = Table("applied_polls", "vendor string, device string, poll_ts timestamp_ntz")
 CSV = "sessions_csv"
 
 VENDOR_COLUMNS = {
@@ -67,14 +53,18 @@ def session_sync_mikrotik(spark: SparkSession, source: str, target: str | None =
 def roster_purge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Move every roster row whose login is online again to the purge log; return all rows, flagged."""
     database = open_state(Telemetry(spark, source), target)
-    state = read_state(database)
+    log = store.read_log(database)
+    state = SessionState(store.read_online(database), roster.open_departures(log))
     flagged = checkpointed(reconcile.purge_reconnected(state))
-    returned = flagged.where("purged").join(newest_polls(database.read(APPLIED), ROUTER), ROUTER, "left")
-    returned = returned.withColumn("poll_ts", F.coalesce("poll_ts", from_epoch(F.lit(0))))
-    contents = {OFFLINE: flagged.where("not purged"), RETURNED: _with_returns(database, returned)}
+    # The returns keep a late poll from bringing a purged login back.
+    returned = join_lookup(flagged.where("purged"), database.read(store.APPLIED_SPANS), ROUTER)
+    returns = roster.last_returns(union_all(log, roster.return_entries(returned, "last_poll")))
     with database.change() as change:
-        change.replace_all(contents if _has_lists(database) else contents | {ONLINE: state.online})
-        change.append(PURGE_LOG, flagged.where("purged"))
+        side_by_side(
+            spark,
+            partial(change.replace, ROSTER.table, union_all(flagged.where("not purged"), returns)),
+            partial(change.append, PURGE_LOG, flagged.where("purged")),
+        )
     return flagged.selectExpr("row_id", *ROUTER, "login", "vlan", "created_at as offline_start", "purged")
 
 
@@ -85,36 +75,32 @@ def reconcile_newest_poll(spark: SparkSession, source: str, target: str | None =
     """
     tables = Telemetry(spark, source)
     database = open_state(tables, target)
-    due = reconcile.polls_due(newest_polls(session_polls(tables.captures), ROUTER), database.read(APPLIED))
-    polls = checkpointed(due.where("not applied and not is_late").select(*ROUTER_POLL))
-    before, sessions = read_state(database), _sessions(tables, polls, VENDORS)
-    departures = checkpointed(_departures(sessions, polls, before.online))
-    contents = {
-        ONLINE: reconcile.online_list(before.online, sessions, polls),
-        OFFLINE: reconcile.offline_roster(before.offline, departures, sessions),
-        RETURNED: _with_returns(database, sessions),
-    }
+    due = store.polls_due(database, newest_polls(session_polls(tables.captures), ROUTER)).where("after_ts is null")
+    before, advance = read_state(database), Advance(tables, database, due, VENDORS)
+    departures = checkpointed(advance.roster_entries(purging=[]))
+    entries = union_all(departures, roster.return_entries(advance.sessions, "poll_ts"))
     with database.change() as change:
-        change.replace_all(contents)
-        change.append(APPLIED, polls)
-    return reconcile.change_counts(before, departures, read_state(database)).join(polls, ROUTER, "left_semi")
+        side_by_side(spark, *advance.writes(change, entries), *store.poll_records(database, change, due))
+    return reconcile.change_counts(before, departures, read_state(database)).join(due, ROUTER, "left_semi")
 
 
 def session_replay_huawei(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Rebuild the Huawei online list and purged roster from all polls, replacing whatever Huawei state there is."""
     tables = Telemetry(spark, source)
     database = open_state(tables, target)
-    is_other_vendor = F.col("vendor") != HUAWEI
     polls = checkpointed(session_polls(tables.captures, [HUAWEI]))
     sessions = _sessions(tables, polls, [HUAWEI])
-    state = reconcile.reconcile_sessions(read_state(database).where(is_other_vendor), sessions, polls, HUAWEI)
+    due, online = roster.place_after(polls, roster.beginning()), store.read_online(database)
     contents = {
-        ONLINE: state.online,
-        OFFLINE: state.offline,
-        BASELINE: database.read(BASELINE).where(is_other_vendor),
-        APPLIED: union_all(database.read(APPLIED).where(is_other_vendor), polls),
-        RETURNED: _with_returns(database, sessions),
+        ONLINE: (online, reconcile.online_list(online.limit(0), sessions, polls)),
+        ROSTER.table: (store.read_log(database), roster.log_entries(due, sessions, sessions.limit(0), [HUAWEI])),
+        store.BASELINE: (database.read(store.BASELINE), online.limit(0)),
+        store.SIGHTINGS: (database.read(store.SIGHTINGS), store.as_sightings(sessions)),
+        store.APPLIED: (database.read(store.APPLIED), store.dated(polls)),
+        store.APPLIED_SPANS: (database.read(store.APPLIED_SPANS), store.poll_spans(polls)),
     }
+    is_other_vendor = F.col("vendor") != HUAWEI
+    contents = {table: union_all(old.where(is_other_vendor), new) for table, (old, new) in contents.items()}
     with database.change() as change:
         change.replace_all(contents)
     return replay_view(read_state(database))
@@ -127,65 +113,29 @@ def offline_aging(spark: SparkSession, source: str) -> DataFrame:
     sessions = _sessions(tables, polls, VENDORS)
     # Only the MikroTik sync takes returned logins off the roster.
     returns = sessions.where(F.col("vendor") == MIKROTIK)
-    roster = reconcile.offline_roster(stored.offline, _departures(sessions, polls, stored.online), returns)
-    state = SessionState(reconcile.online_list(stored.online, sessions, polls), roster)
+    offline = reconcile.offline_roster(stored.offline, _departures(sessions, polls, stored.online), returns)
+    state = SessionState(reconcile.online_list(stored.online, sessions, polls), offline)
     return reconcile.roster_ages(state, tables.captures.agg(F.max("poll_ts")).scalar())
 
 
 def open_state(tables: Telemetry, target: str | None) -> Database:
     """The state at `target`. A new one records the source's `stored_sessions` as its start."""
-    location = folder_or_new(tables.spark, target)
-    return ensure_tables(tables.spark, location, [BASELINE, APPLIED, RETURNED], {BASELINE: tables.stored_sessions})
+    return store.open_store(folder_or_new(tables.spark, target), tables.spark, tables.stored_sessions)
 
 
 def apply_polls(tables: Telemetry, database: Database, change: Change, due: DataFrame, vendors: Sequence[str]) -> None:
-    """Write both lists as they are after the vendors' `reconcile.polls_due`, and the CSV of Huawei routers."""
-    is_hopeless = F.expr("is_late and not start_over")
-    has_replay, hopeless = due.agg(F.max("start_over"), F.count_if(is_hopeless)).first()
-    if hopeless:
-        log.warning("%d late polls are left out: the source no longer has all polls of their routers.", hopeless)
-    due = due.where(~is_hopeless)
-    polls, buckets = due.select(*ROUTER_POLL), database.buckets_of(ONLINE, due)
-    before = read_state(database, buckets)
-    writes, parsed, returns = [partial(change.append, APPLIED, due.where("not applied"))], [], []
-    if has_replay:
-        routers = due.where("start_over").select(*ROUTER).distinct()
-        before = before.reset(routers, SessionState.split(database.read(BASELINE)))
-        returns.append(database.read(RETURNED).join(routers, ROUTER, "left_semi"))
-    if HUAWEI in vendors:
-        own = polls.where(F.col("vendor") == HUAWEI)
-        assembled = checkpointed(assemble_sessions(of_polls(tables.during(own).varbinds, own)))
-        parsed.append(huawei_sessions(assembled))
-        newest = newest_polls(own)
-        writes.append(partial(export_sessions_csv, of_polls(assembled, newest), newest, f"{database.location}/{CSV}"))
-    if MIKROTIK in vendors:
-        parsed.append(_sessions(tables, polls.where(F.col("vendor") == MIKROTIK), [MIKROTIK]))
-        returns.append(parsed[-1])
-
-    sessions = union_all(*parsed)
+    """Write the state as it is after the vendors' `polls_due`, and the CSV of Huawei routers with a newer poll."""
+    advance = Advance(tables, database, due, vendors)
     session_only = dict.fromkeys(["row_id", "snmp_index", "ip_address", "connection_time"], F.lit(None))
-    departures = _departures(sessions, polls, before.online, vendors).withColumns(session_only)
-    writes.append(partial(change.replace, ONLINE, reconcile.online_list(before.online, sessions, polls), buckets))
-    if returns:
-        roster = reconcile.offline_roster(before.offline, departures, union_all(*returns))
-        writes.append(partial(change.replace, OFFLINE, roster, buckets))
-    else:
-        added = departures if _has_lists(database) else union_all(before.offline, departures)
-        writes.append(partial(change.append, OFFLINE, added))
+    entries = advance.roster_entries(purging=[MIKROTIK]).withColumns(session_only)
+    writes = [*advance.writes(change, entries), *store.poll_records(database, change, due)]
+    if HUAWEI in vendors:
+        newest = newest_polls(advance.in_order.where(F.col("vendor") == HUAWEI))
+        current = of_polls(advance.assembled, newest)
+        writes.append(partial(export_sessions_csv, current, newest, f"{database.location}/{CSV}"))
     side_by_side(tables.spark, *writes)
 
 
-def read_state(database: Database, buckets: Parts = None) -> SessionState:
-    """Both lists, or some `buckets` of them. They are those of the start until a job has published them."""
-    if _has_lists(database):
-        return SessionState(database.read(ONLINE, buckets), database.read(OFFLINE, buckets))
-    return SessionState.split(database.read(BASELINE))
-
-
-def write_state(change: Change, state: SessionState, buckets: Parts) -> None:
-    change.replace_all({ONLINE: state.online, OFFLINE: state.offline}, buckets)
-
-
 def vendor_view(state: SessionState, vendor: str) -> DataFrame:
     """One vendor's rows of both lists, with the columns that its routers report."""
     rows = state.where(F.col("vendor") == vendor).rows()
@@ -206,34 +156,23 @@ def replay_view(state: SessionState) -> DataFrame:
 
 def _sync(tables: Telemetry, target: str | None, vendor: str) -> DataFrame:
     database = open_state(tables, target)
-    applied = database.read(APPLIED).where(F.col("vendor") == vendor)
-    due = checkpointed(reconcile.polls_due(session_polls(tables.captures, [vendor]), applied))
-    if not (_has_lists(database) and due.isEmpty()):
+    due = store.polls_due(database, session_polls(tables.captures, [vendor]))
+    if ONLINE.name not in database.tables or not due.isEmpty():
         with database.change() as change:
             apply_polls(tables, database, change, due, [vendor])
     return vendor_view(read_state(database), vendor)
 
 
-def _has_lists(database: Database) -> bool:
-    return ONLINE.name in database.tables
-
-
-def _with_returns(database: Database, sightings: DataFrame) -> DataFrame:
-    return newest_polls(union_all(database.read(RETURNED), sightings.select(*ROUTER_LOGIN, "poll_ts")), ROUTER_LOGIN)
-
-
 def _sessions(tables: Telemetry, polls: DataFrame, vendors: Sequence[str]) -> DataFrame:
     """Parsed once, as the online list, the departures and the purge all read them."""
     return checkpointed(inputs.sessions_at(tables, polls, vendors))
 
 
-def _departures(
-    sessions: DataFrame, polls: DataFrame, online: DataFrame, vendors: Sequence[str] = VENDORS
-) -> DataFrame:
+def _departures(sessions: DataFrame, polls: DataFrame, online: DataFrame) -> DataFrame:
     """The departures of the vendors, each by its own rule."""
 
     def of_vendor(vendor: str) -> DataFrame:
         own_rows = (rows.where(F.col("vendor") == vendor) for rows in (sessions, polls, online))
         return reconcile.DEPARTURE_RULES[vendor](*own_rows)
 
-    return union_all(*map(of_vendor, vendors))
+    return union_all(*map(of_vendor, VENDORS))

@@ -153,6 +153,10 @@ class Change:
         """The rows that this change last gave to a table, as read back."""
         return self._database.scan(table, self.added[table.name])
 
+    def days(self, table: Table) -> list[date]:
+        """The days of the rows that this change last gave to a divided table."""
+        return sorted(date.fromisoformat(_part(folder)) for folder in self.added[table.name])
+
     def _write(self, table: Table, rows: DataFrame, replacing: Sequence[str], suffix: str = "") -> list[str]:
         self.create(table)
         folder = f"change={self.version:08d}-{uuid.uuid4().hex[:12]}{suffix}"

@@ -37,6 +37,7 @@ SCHEMAS = {
     "bgp_peers": "device string, peer_ip string, asn bigint",
     "whois_lines": "lookup_key string, line_no int, line string",
     "alerts": "alert_id bigint, alert_ts timestamp_ntz, message string, title string, chat_id string",
+    "gateway_replies": "alert_id bigint, attempt int, attempt_ts timestamp_ntz, status_code int, body string",
 }
 SCHEMAS |= {"bgp_captures": SCHEMAS["captures"], "bgp_varbinds": SCHEMAS["varbinds"]}
 # The tables of command output, each with the table that lists its captures.
@@ -64,11 +65,18 @@ class Telemetry:
     peers = _table("bgp_peers")
     whois_lines = _table("whois_lines")
     alerts = _table("alerts")
-
-    def __init__(self, spark: SparkSession, folder: str, poll_days: Collection[date] | None = None):
+    replies = _table("gateway_replies")
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        poll_days: Collection[date] | None = None,
+        skipped_files: Collection[int] = (),
+    ):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self._poll_days = poll_days
+        self._poll_days, self._skipped_files = poll_days, list(skipped_files)
         self._listed: dict[str, DataFrame] = {}
 
     def during(self, polls: DataFrame) -> "Telemetry":
@@ -76,11 +84,15 @@ class Telemetry:
         return Telemetry(self.spark, self.folder, days_in(polls.select(day_of("poll_ts").alias("day"))))
 
     def read(self, name: str) -> DataFrame:
-        if name in OUTPUT_TABLES:
-            self.read(OUTPUT_TABLES[name])
-        if name not in self._listed:
-            self._listed[name] = self._open(name).drop("day")
-        return self._listed[name]
+        if self._skipped_files:
+            return self.with_files(name).where(~F.col("file").isin(self._skipped_files)).drop("file")
+        return self._list(name).drop("day")
+
+    def with_files(self, name: str) -> DataFrame:
+        """A table with a `file` number for each row, which changes with the file. A filter on it skips whole files."""
+        rows = self._list(name)
+        file = F.xxhash64(*(f"_metadata.file_{field}" for field in ("path", "size", "modification_time")))
+        return rows.withColumn("file", file if len(rows._jdf.inputFiles()) else F.lit(0).cast("long")).drop("day")
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Follow a table, oldest files first; `arrived` gives the rows of a batch.
@@ -91,11 +103,16 @@ class Telemetry:
             reader = file_stream(self.spark, "added map<string, array<string>>", files_per_batch)
             versions = reader.json(literal_path(self._published.markers))
             return versions.select(F.explode(F.col("added")[name]).alias("folder"))
+        return self.stream_files(name, files_per_batch)
+
+    def stream_files(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        """Follow the rows in a table's files. Those of a published table may come early, and again after a rewrite."""
         if not self.has(name):
             raise FileNotFoundError(f"{self.folder} has no table {name} to follow.")
+        path = name if name in self._published.tables else f"{name}.parquet"
         # File streams take a single file only when it is named by a pattern.
         reader = file_stream(self.spark, SCHEMAS[name], files_per_batch)
-        return reader.parquet(f"{literal_path(self.folder)}/{{{name}.parquet}}")
+        return reader.parquet(f"{literal_path(self.folder)}/{{{path}}}")
 
     def arrived(self, name: str, batch: DataFrame) -> DataFrame:
         """The rows that a batch of a table's `stream` brought."""
@@ -131,6 +148,13 @@ class Telemetry:
     def _published(self) -> Database:
         return Database(self.spark, self.folder)
 
+    def _list(self, name: str) -> DataFrame:
+        if name in OUTPUT_TABLES:
+            self._list(OUTPUT_TABLES[name])
+        if name not in self._listed:
+            self._listed[name] = self._open(name)
+        return self._listed[name]
+
     def _open(self, name: str) -> DataFrame:
         days = self._poll_days if name in ("captures", *OUTPUT_TABLES) else None
         if name in self._published.tables:

@@ -23,12 +23,14 @@ class ForeignCheckpoint(RuntimeError):
 class BatchStream:
     """A stream whose batches go to `apply`. What that writes is published together with the batch's id.
 
-    After a stop Spark offers the last batch again; it is skipped if its change was published.
+    After a stop Spark offers the last batch again; it is skipped if its change was published. If the `rows`
+    are an aggregation, a batch holds its updated groups, and `apply` must read all of them for the state to be saved.
     """
 
     rows: DataFrame
     database: Database
     apply: Callable[[DataFrame, Change], None]
+    is_aggregated: bool = False
 
     @contextmanager
     def running(self, every: str | None) -> Iterator[StreamingQuery]:
@@ -44,11 +46,13 @@ class BatchStream:
                 if batch_id > database.last_batch:
                     with database.change(batch_id, self._checkpoint_id()) as change:
                         self.apply(batch, change)
+                elif self.is_aggregated:
+                    batch.write.format("noop").mode("append").save()
             except Exception as failure:
                 failures.append(failure)
                 raise
 
-        writer = self.rows.writeStream.foreachBatch(apply_once)
+        writer = self.rows.writeStream.outputMode("update" if self.is_aggregated else "append").foreachBatch(apply_once)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         query = writer.option("checkpointLocation", self._checkpoint).start()
         try:

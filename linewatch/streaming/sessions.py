@@ -1,6 +1,7 @@
 """Session state and presence events, kept current from the stream of captures."""
 
 from datetime import date, timedelta
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -8,17 +9,20 @@ from pyspark.sql import functions as F
 
 from linewatch.functions.times import day_of
 from linewatch.network import HUAWEI, MIKROTIK, ROUTER, ROUTER_POLL, VENDORS
-from linewatch.operators.keyed import replace_snapshot, union_all
+from linewatch.operators.keyed import matching, replace_snapshot, union_all
 from linewatch.operators.presence import login_presence, presence_changes
-from linewatch.operators.reconcile import SessionState, polls_due, reconcile_sessions
+from linewatch.operators.reconcile import SessionState
+from linewatch.operators.roster import place_after, place_polls
 from linewatch.operators.sessions import is_whole_poll, session_captures
 from linewatch.operators.timelines import by_poll, number_polls
 from linewatch.plans import state
 from linewatch.plans.ingest import spool_ingest
 from linewatch.plans.inputs import sessions_at
-from linewatch.plans.state import OFFLINE, ONLINE, STATE_SCHEMA, read_state, replay_view, vendor_view, write_state
+from linewatch.plans.session_store import Advance, open_store, polls_due, read_state, rebuild_rosters
+from linewatch.plans.state import replay_view, vendor_view
 from linewatch.scratch import checkpointed, folder_or_new
-from linewatch.sources.database import Change, Database, Table, days_in, empty_table, ensure_tables
+from linewatch.session import side_by_side
+from linewatch.sources.database import Change, Database, Table, days_in, ensure_tables
 from linewatch.sources.telemetry import Telemetry
 from linewatch.streaming.batches import follow_tables, run_streams, table_stream
 
@@ -50,9 +54,7 @@ def stream_sessions_huawei(
 
     A poll that lands after a newer one of its router is ignored.
     """
-    nobody = empty_table(spark, STATE_SCHEMA)
-    tables = Telemetry(spark, source)
-    return replay_view(_follow_polls(tables, HUAWEI, SessionState(nobody, nobody), target, files_per_batch, every))
+    return replay_view(_follow_polls(Telemetry(spark, source), HUAWEI, None, target, files_per_batch, every))
 
 
 def stream_sessions_mikrotik(
@@ -67,7 +69,7 @@ def stream_sessions_mikrotik(
     A poll that lands after a newer one of its router is ignored.
     """
     tables = Telemetry(spark, source)
-    start = SessionState.split(tables.stored_sessions).where(F.col("vendor") == MIKROTIK)
+    start = tables.stored_sessions.where(F.col("vendor") == MIKROTIK)
     return vendor_view(_follow_polls(tables, MIKROTIK, start, target, files_per_batch, every), MIKROTIK)
 
 
@@ -87,9 +89,9 @@ def stream_presence_events(
     database = ensure_tables(spark, folder_or_new(spark, target), [ARRIVALS, MARKS, EVENTS])
 
     def apply(batch: DataFrame, change: Change) -> None:
-        if not (first_day := _record(session_captures(batch), change)):
+        if not (polled_days := _record(session_captures(batch), change)):
             return
-        recent = _with_previous_polls(database, change, first_day)
+        recent = _with_previous_polls(database, change, polled_days[0])
         _move_marks(database, change, recent)
         polls = checkpointed(
             number_polls(recent, ROUTER)
@@ -119,22 +121,17 @@ def stream_ingested_sessions(
     """Follow raw router files, through ingest, into both vendors' online lists and offline rosters.
 
     One stream ingests each delivery into `ingest_target`, and another follows the captures published there. The
-    lists end as the two sync jobs would leave them: a late poll is never ignored, but replays its router.
+    lists end as the two sync jobs would leave them: a late poll is never ignored, but takes its place.
     `start_from` is a folder with the `stored_sessions` that a new state starts from.
     """
     ingesting = spool_ingest(spool, Database(spark, ingest_target), files_per_batch)
     location = state.open_state(Telemetry(spark, start_from or ingest_target), target).location
     tables, database = Telemetry(spark, ingest_target), ensure_tables(spark, location, [ARRIVALS])
 
-    def due_since(first_day: date, change: Change) -> DataFrame:
-        polls = _polls_since(database, change, first_day)
-        return checkpointed(polls_due(polls.select(*ROUTER_POLL), polls.where("not is_new").select(*ROUTER_POLL)))
-
     def apply(batch: DataFrame, change: Change) -> None:
-        if first_day := _record(session_captures(batch), change):
-            due = due_since(first_day, change)
-            is_in_order = due.where("start_over").isEmpty()
-            state.apply_polls(tables, database, change, due if is_in_order else due_since(date.min, change), VENDORS)
+        if days := _record(session_captures(batch), change):
+            completed = whole_polls(database.read(ARRIVALS, days), change.written(ARRIVALS)).where("is_new")
+            state.apply_polls(tables, database, change, polls_due(database, completed), VENDORS)
 
     run_streams(ingesting, table_stream(tables, ["captures"], database, apply, files_per_batch), every=every)
     return state.network_view(read_state(database))
@@ -151,66 +148,59 @@ def whole_polls(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
     return polls.where("is_whole").drop("is_whole")
 
 
-def polls_to_apply(polls: DataFrame) -> DataFrame:
-    """Of `whole_polls`, the new ones that no later poll has overtaken.
-
-    Those normally follow all that was applied. But a batch may end between polls that landed together,
-    or files may be listed out of order. A router whose applied polls turn out wrong that way is marked
-    `start_over`, and all of its polls that count are returned.
-    """
+def with_overtaking(polls: DataFrame) -> DataFrame:
+    """Add to `whole_polls` whether each `counts`, as no later one has overtaken it, and whether it `was_applied`."""
     this_and_later = Window.partitionBy(*ROUTER).orderBy(F.desc("poll_ts"))
-    judged = polls.select(
-        "*",
-        F.min("landed_ts").over(this_and_later).alias("earliest"),
-        F.min(F.when(~F.col("is_new"), F.col("landed_ts"))).over(this_and_later).alias("earliest_before"),
-    ).selectExpr("*", "landed_ts = earliest as counts", "not is_new and landed_ts = earliest_before as was_applied")
-    rewrites_past = F.expr("earliest_before is not null and counts != was_applied")
-    return (
-        judged.withColumn("start_over", F.max(rewrites_past).over(Window.partitionBy(*ROUTER)))
-        .where("counts and (is_new or start_over)")
-        .select(*ROUTER_POLL, "start_over")
+    landed, landed_before = F.col("landed_ts"), F.when(~F.col("is_new"), F.col("landed_ts"))
+    return polls.withColumns(
+        {
+            "counts": landed == F.min(landed).over(this_and_later),
+            "was_applied": ~F.col("is_new") & (landed == F.min(landed_before).over(this_and_later)),
+        }
     )
 
 
 def _follow_polls(
     tables: Telemetry,
     vendor: str,
-    start: SessionState,
+    start: DataFrame | None,
     target: str | None,
     files_per_batch: int | None,
     every: str | None,
 ) -> SessionState:
-    location = folder_or_new(tables.spark, target)
-    initial_rows = {ONLINE: start.online, OFFLINE: start.offline}
-    database = ensure_tables(tables.spark, location, [ONLINE, OFFLINE, ARRIVALS, MARKS], initial_rows)
+    """Apply the polls that count, which normally follow all applied ones.
+
+    But a batch may end between polls that landed together, and the rest is then late. If files are even listed out of
+    order, an applied poll may turn out to be overtaken.
+    """
+    spark = tables.spark
+    database = ensure_tables(spark, open_store(folder_or_new(spark, target), spark, start).location, [ARRIVALS, MARKS])
 
     def apply(batch: DataFrame, change: Change) -> None:
-        if not (first_day := _record(session_captures(batch, [vendor]), change)):
-            return
-        recent = checkpointed(_polls_since(database, change, first_day).join(database.read(MARKS), ROUTER, "left"))
-        _move_marks(database, change, recent)
-        due = checkpointed(polls_to_apply(recent))
-        landed_out_of_order = recent.where("is_new and landed_ts < last_landed")
-        is_in_order = union_all(due.where("start_over"), landed_out_of_order).isEmpty()
-        if not is_in_order:
-            due = checkpointed(polls_to_apply(_polls_since(database, change, date.min)))
-        if due.isEmpty():
+        if not (days := _record(session_captures(batch, [vendor]), change)):
             return
-        polls, buckets = due.drop("start_over"), database.buckets_of(ONLINE, due)
-        before = read_state(database, buckets)
+        polls = with_overtaking(_polls_since(database, change, days[0]))
+        polls = checkpointed(polls.join(database.read(MARKS), ROUTER, "left"))
+        due = place_after(polls.where("is_new and counts"), F.col("last_poll"))
+        is_in_order = polls.where("is_new and (landed_ts < last_landed or counts and poll_ts < last_poll)").isEmpty()
         if not is_in_order:
-            before = before.reset(due.where("start_over").select(*ROUTER), start)
-        sessions = checkpointed(sessions_at(tables, polls, [vendor]))
-        write_state(change, reconcile_sessions(before, sessions, polls, vendor), buckets)
+            polls = checkpointed(with_overtaking(_polls_since(database, change, date.min)))
+            due = checkpointed(place_polls(polls.where("counts"), polls.where("was_applied")))
+        advance = Advance(tables, database, due, [vendor])
+        writes = advance.writes(change, advance.roster_entries(purging=[vendor]))
+        side_by_side(spark, *writes, partial(_move_marks, database, change, polls))
+        overtaken = polls.where("was_applied and not counts")
+        if not (is_in_order or overtaken.isEmpty()):
+            rebuild_rosters(database, change, matching(polls.where("counts"), overtaken, ROUTER))
 
     follow_tables(tables, ["captures"], database, apply, files_per_batch, every)
     return read_state(database)
 
 
-def _record(captures: DataFrame, change: Change) -> date | None:
-    """Add session captures to the arrivals, and give the earliest day polled, if there are any."""
+def _record(captures: DataFrame, change: Change) -> list[date]:
+    """Add session captures to the arrivals, and give the days polled, in order."""
     change.append(ARRIVALS, captures.withColumn("day", day_of("poll_ts")))
-    return min(days_in(change.written(ARRIVALS)), default=None)
+    return change.days(ARRIVALS)
 
 
 def _polls_since(database: Database, change: Change, first_day: date) -> DataFrame:

@@ -7,17 +7,20 @@ from linewatch.functions.columns import wide
 from linewatch.functions.times import HOUR, MINUTE, clock_day, day_of, floor_to, from_epoch
 from linewatch.network import SUBSCRIBER
 from linewatch.operators.history import SAMPLE
-from linewatch.operators.keyed import join_lookup, union_all
-from linewatch.operators.traffic import current_values, traffic_summary
+from linewatch.operators.keyed import join_lookup, last_per_key, matching, union_all
+from linewatch.operators.traffic import current_values, label_items, traffic_summary
 from linewatch.plans.inputs import item_labels
-from linewatch.plans.traffic import SUMMARY, upsert_summary
 from linewatch.scratch import checkpointed, folder_or_new
-from linewatch.sources.database import Change, Table, days_in, ensure_tables
+from linewatch.sources.database import Change, Database, Table, days_in, ensure_tables
+from linewatch.sources.logs import Log
 from linewatch.sources.telemetry import SCHEMAS, Telemetry
-from linewatch.streaming.batches import follow_tables
+from linewatch.streaming.batches import BatchStream, follow_tables, run_streams
 
-# Items that are discovered together get neighbouring ids and report together, so runs of ids share a bucket.
-CURRENT_VALUES = Table("current_values", SCHEMAS["metric_history"], bucket="pmod(itemid div 4096, 32)")
+CURRENT_VALUES = Log(Table("current_values", SCHEMAS["metric_history"]), current_values)
+SUMMARY_UPSERTS = Log(
+    Table("traffic_summary_upserts", f"{SCHEMAS['stored_traffic']}, version bigint"),
+    lambda upserts: last_per_key(upserts, SUBSCRIBER, "version"),
+)
 COUNTED = Table("counted_samples", f"{SCHEMAS['metric_history']}, host string, day date", divided_by=("day",))
 WINDOWS = Table(
     "host_rate_windows",
@@ -37,23 +40,23 @@ def stream_traffic_summary(
 ) -> DataFrame:
     """Keep both vendors' traffic summaries current. An older sample never displaces a newer one.
 
-    The state is one row per item. Subscribers with a new sample are pivoted again from all their items, and
-    only the buckets of those items and subscribers are rewritten.
+    Spark's state store holds one row per item, and a batch brings only the items whose value it changed. Their
+    subscribers are pivoted again from all their items, and upserted by appending a newer version of their rows.
     """
-    database = ensure_tables(spark, folder_or_new(spark, target), [CURRENT_VALUES, SUMMARY])
+    database = ensure_tables(spark, folder_or_new(spark, target), [CURRENT_VALUES.table, SUMMARY_UPSERTS.table])
 
     def apply(batch: DataFrame, change: Change) -> None:
-        labels, arrived = checkpointed(item_labels(Telemetry(spark, source))), checkpointed(current_values(batch))
-        touched = labels.join(arrived, "itemid", "left_semi").select(*SUBSCRIBER)
-        items = labels.join(touched, SUBSCRIBER, "left_semi")
-        buckets = database.buckets_of(CURRENT_VALUES, union_all(arrived, items))
-        values = current_values(union_all(database.read(CURRENT_VALUES, buckets), arrived))
-        change.replace(CURRENT_VALUES, values.where("itemid is not null"), buckets)
-        upsert_summary(database, change, traffic_summary(change.written(CURRENT_VALUES), items))
+        CURRENT_VALUES.append(database, change, batch)
+        tables, changed = Telemetry(spark, source), change.written(CURRENT_VALUES.table)
+        touched = label_items(tables.items.join(changed, "itemid", "left_semi"), tables.hosts)
+        items = matching(item_labels(tables), touched, SUBSCRIBER)
+        values = union_all(database.read(CURRENT_VALUES.table).join(items, "itemid", "left_semi"), changed)
+        fresh = traffic_summary(current_values(values), items)
+        SUMMARY_UPSERTS.append(database, change, fresh.withColumn("version", F.lit(change.version)))
 
-    follow_tables(Telemetry(spark, source), ["metric_history"], database, apply, files_per_batch, every)
-    summary = database.read(SUMMARY)
-    return summary.select(*SUBSCRIBER, *(name for name in summary.columns if name not in SUBSCRIBER))
+    samples = Telemetry(spark, source).stream_files("metric_history", files_per_batch)
+    run_streams(BatchStream(changed_values(samples), database, apply, is_aggregated=True), every=every)
+    return read_summary(database)
 
 
 def stream_host_rate_windows(
@@ -84,6 +87,22 @@ def stream_host_rate_windows(
     return windows.selectExpr("host", "window_start", "samples", "double(total_bps) / samples as mean_bps", "peak_bps")
 
 
+def changed_values(samples: DataFrame) -> DataFrame:
+    """`current_values` of a stream, updated only where a sample wins. Late and repeated ones give no row.
+
+    Each sample carries the time of its batch, by which the earlier of two equal ones wins.
+    """
+    stamped = samples.where("itemid is not null").withColumn("batch_time", F.unix_micros(F.current_timestamp()))
+    newest = F.max(F.struct("clock", "value", (-F.col("batch_time")).alias("seniority")))
+    items = stamped.groupBy("itemid").agg(newest.alias("newest"), F.max("batch_time").alias("touched"))
+    return items.where("newest.seniority = -touched").select("itemid", "newest.clock", "newest.value")
+
+
+def read_summary(database: Database) -> DataFrame:
+    """The summary that `stream_traffic_summary` keeps in a target."""
+    return SUMMARY_UPSERTS.compacted(database.read(SUMMARY_UPSERTS.table)).drop("version")
+
+
 def window_totals(samples: DataFrame) -> DataFrame:
     """What (host, clock, value) samples add to each window. They are summed per slide before they fan out."""
     parts = samples.withColumns({"samples": F.lit(1), "total_bps": wide("value"), "peak_bps": F.col("value")})

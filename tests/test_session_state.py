@@ -113,7 +113,7 @@ def test_a_late_poll_takes_its_place(spark, source, target, job, since):
     assert rows_of(result, "status", "login", "created_at") == [("offline", "bia", since), ("online", "ana", hour(3))]
 
 
-def test_a_replay_brings_no_purged_row_back(spark, source, target):
+def test_a_late_poll_brings_no_purged_row_back(spark, source, target):
     network = both_vendors({1: {1: "ana"}, 3: {}, 4: {2: "ana"}})
     network.rows["stored_sessions"] = [(1, HUAWEI, "h", "offline", None, "ana", None, "", None, None, None, hour(0))]
     state.session_sync_huawei(spark, network.write(source), target)
@@ -122,11 +122,10 @@ def test_a_replay_brings_no_purged_row_back(spark, source, target):
     assert rows_of(result, "status", "login", "created_at") == [("offline", "ana", hour(4))]
 
 
-def test_a_router_whose_polls_have_aged_out_is_not_replayed(spark, source, target, caplog):
+def test_a_late_poll_takes_its_place_among_polls_that_have_aged_out(spark, source, target):
     state.session_sync_mikrotik(spark, both_vendors({1: {1: "ana"}, 3: {}}).write(f"{source}/old"), target)
     result = state.session_sync_mikrotik(spark, both_vendors({2: {}, 4: {1: "bia"}}).write(f"{source}/new"), target)
-    assert rows_of(result, "login", "created_at") == [("ana", hour(3)), ("bia", hour(4))]
-    assert "1 late polls are left out" in caplog.text
+    assert rows_of(result, "login", "created_at") == [("ana", hour(2)), ("bia", hour(4))]
 
 
 def test_a_poll_with_one_failed_walk_changes_nothing(spark, source, target):
@@ -150,7 +149,7 @@ def test_both_syncs_and_the_purge_share_one_state(spark, five_polls, target):
 
     database = Database(spark, target)
     roster = [("h", "caio"), ("h", "caio"), ("h", "davi"), ("m", "bia"), ("m", "caio"), ("m", "davi")]
-    assert rows_of(database.read(state.OFFLINE), "device", "login") == roster
+    assert rows_of(state.read_state(database).offline, "device", "login") == roster
     assert rows_of(database.read(state.PURGE_LOG), "device", "login") == [("h", "ana")]
     assert rows_of(database.read(state.ONLINE)) == online
 

@@ -124,11 +124,9 @@ def test_a_batch_in_order_opens_no_older_day(spark, source, target, name):
     ("name", "state"),
     [
         ("session_sync_huawei", "online"),
-        ("session_sync_mikrotik", "offline"),
-        ("stream_sessions_huawei", "offline"),
+        ("session_sync_mikrotik", "online"),
+        ("stream_sessions_huawei", "online"),
         ("stream_sessions_mikrotik", "online"),
-        ("stream_traffic_summary", "current_values"),
-        ("stream_traffic_summary", "traffic_summary"),
         ("traffic_load_mikrotik", "traffic_summary"),
     ],
 )
