@@ -3,12 +3,14 @@
 import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linewatch.functions.columns import or_zero
+from linewatch.operators.keyed import join_lookup, union_all
 
 POLL_DOCUMENT_SCHEMA = "device string, poll_ts timestamp_ntz, entries bigint, document string"
+ENTRIES_PER_SECTION = 1_000_000
 
 # Each kind of document's macros, in order, with the columns that fill them.
 VLAN_MACROS = {"{#SNMPINDEXVLA}": "snmp_index_vla", "{#IFALIAS}": "if_alias", "{#VLAN}": "vlan"}
@@ -38,14 +40,52 @@ def discovery_json(
     sorted and rendered in a task of its own, so the owner's task only joins finished text.
     """
     keys = owners.columns
-    entry = F.struct(*(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(m) for m, name in macros.items()))
-    fragments = _joined(rows.withColumns({"fragment": F.to_json(entry), "entries": F.lit(1)}), [*keys, *parts], order)
+    fragments = rows.withColumns({"fragment": _entry(macros), "entries": F.lit(1)})
+    fragments = _joined(fragments, [*keys, *parts], order)
     listed = owners.join(_joined(fragments, keys, parts) if parts else fragments, keys, "left")
-    opening, closing = (f"{{{json.dumps(envelope)}:[", "]}") if envelope else ("[", "]")
+    opening, closing = _brackets(envelope)
     document = F.concat_ws("", F.lit(opening), "fragment", F.lit(closing))
     return listed.select(*keys, or_zero("entries"), document.alias("document"))
 
 
+def document_lines(
+    rows: DataFrame,
+    devices: DataFrame,
+    macros: Mapping[str, str],
+    envelope: str | None = None,
+    entries_per_section: int = ENTRIES_PER_SECTION,
+) -> DataFrame:
+    """Each device's document of all its polls' rows, as (device, section, poll_ts, line_no, line) in that order.
+
+    The lines add up to what `discovery_json` gives, but no value ever holds more than one entry. A section is a run of
+    whole polls with about `entries_per_section` entries, which a task can write by itself.
+    """
+    polls = rows.groupBy("device", "poll_ts").agg(F.count("*").alias("entries"), F.min("line_no").alias("first_line"))
+    before = F.sum("entries").over(Window.partitionBy("device").orderBy("poll_ts")) - F.col("entries")
+    polls = polls.withColumn("before", before).withColumn("section", F.floor(F.col("before") / entries_per_section))
+    comma = F.when(F.expr("before > 0 or line_no > first_line"), ",").otherwise("")
+    entries = join_lookup(rows, polls, ["device", "poll_ts"]).withColumn("line", F.concat(comma, _entry(macros)))
+
+    def bracket(text: str, section: Column, year: str) -> Column:
+        time = F.expr(f"timestamp_ntz '{year}-01-01'")
+        return F.struct(section.alias("section"), time.alias("poll_ts"), F.lit(text).alias("line"))
+
+    opening, closing = _brackets(envelope)
+    last = union_all(devices, polls).groupBy("device").agg(F.max("section").alias("section"))
+    ends = F.array(bracket(opening, F.lit(0).cast("long"), "0001"), bracket(closing, or_zero("section"), "9999"))
+    lines = union_all(entries, last.select("device", F.inline(ends)))
+    return lines.select("device", "section", "poll_ts", "line_no", "line")
+
+
+def _entry(macros: Mapping[str, str]) -> Column:
+    values = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(macro) for macro, name in macros.items())
+    return F.to_json(F.struct(*values))
+
+
+def _brackets(envelope: str | None) -> tuple[str, str]:
+    return (f"{{{json.dumps(envelope)}:[", "]}") if envelope else ("[", "]")
+
+
 def _joined(fragments: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct(*order, "fragment")))["fragment"]
     joined = F.array_join(in_order, ",").alias("fragment")

@@ -1,6 +1,7 @@
 """Jobs on the VLANs of Huawei routers: discovery, session counters and their checks."""
 
 import json
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,14 +10,16 @@ from linewatch.functions.times import day_of
 from linewatch.network import POLL, Kind, Oid
 from linewatch.operators import vlans
 from linewatch.operators.captures import good_lines, good_polls, good_varbinds, lines_of, of_polls, with_poll_in_force
-from linewatch.operators.discovery import VLAN_MACROS, discovery_json
+from linewatch.operators.discovery import VLAN_MACROS, discovery_json, document_lines
 from linewatch.operators.interfaces import description_entries
 from linewatch.operators.keyed import replace_snapshot, union_all
 from linewatch.operators.sessions import HUAWEI_WALKS, assemble_sessions, online_sessions
 from linewatch.operators.snmp import snmp_varbinds
 from linewatch.plans.inputs import newest_lines
 from linewatch.scratch import checkpointed, folder_or_new
-from linewatch.sources.database import Change, Database, Table, days_in, ensure_tables, publish
+from linewatch.session import side_by_side
+from linewatch.sources.database import Change, Database, Table, ensure_tables
+from linewatch.sources.exports import export_documents
 from linewatch.sources.telemetry import Telemetry
 
 DISCOVERED = Table(
@@ -29,50 +32,47 @@ WALK_DOCUMENTS = Table(
     "device string, poll_ts timestamp_ntz, ok boolean, file_ts timestamp_ntz, document string, day date",
     divided_by=("day",),
 )
-DEVICE_DOCUMENTS = Table("vlan_device_documents", "device string, entries bigint, document string")
+# Every version of each router's descriptions file, also an empty one, and the entries of each.
+FILE_VERSIONS = Table("description_files", "device string, poll_ts timestamp_ntz")
+DESCRIPTIONS = Table(
+    "description_versions",
+    "device string, poll_ts timestamp_ntz, if_index string, description string, day date",
+    divided_by=("day",),
+)
+DEVICE_DOCUMENTS = "vlan_documents"
 FAILED_WALK_DOCUMENT = json.dumps({"data": [], "error": "The VLAN walk did not succeed."})
 
 
 def vlan_discovery_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Append the monitored VLANs of each new walk, with their descriptions, and publish a document per walk.
 
-    A failed walk appends nothing and gets a document with an error. A walk that has a document is done, unless
-    the descriptions file in force at its time lands after it: its rows and its document are then corrected.
+    A failed walk appends nothing and gets a document with an error. The target keeps every version of the
+    descriptions, and a walk takes the newest at or before its time. So captures may leave the source once they are
+    loaded: no stored alias changes, and new walks get the last known descriptions. A file that lands after walks that
+    it applies to corrects their rows and documents.
     """
-    tables = Telemetry(spark, source)
-    database = ensure_tables(spark, folder_or_new(spark, target), [DISCOVERED, WALK_DOCUMENTS])
-    walks = checkpointed(_walks_due(tables.captures, database.read(WALK_DOCUMENTS)))
-    good, corrected = walks.where("ok").select(*POLL, "file_ts"), walks.where("is_stored")
-    corrected_days = days_in(corrected)
-
-    def store(change: Change, table: Table, rows: DataFrame) -> None:
-        stored = database.read(table, corrected_days)
-        rows = rows.withColumn("day", day_of("poll_ts")).select(*stored.columns)
-        if corrected_days:
-            change.replace(table, replace_snapshot(stored, rows, corrected.select(*POLL)), corrected_days)
-        else:
-            change.append(table, rows)
-
-    files = good.selectExpr("device", "file_ts as poll_ts").dropna()
-    days = tables.during(union_all(good, files))
-    file_lines = good_lines(of_polls(days.captures, files), days.lines, Kind.DESCRIPTION_FILE)
-    descriptions = description_entries(file_lines, POLL)
-    walked = vlans.vlan_indexes(snmp_varbinds(lines_of(days.lines, Kind.SNMP_WALK, Oid.VLAN_SESSIONS)))
-    found = vlans.describe_vlans(vlans.monitored_vlans(walked, tables.allow_list), good, descriptions)
+    tables, location = Telemetry(spark, source), folder_or_new(spark, target)
+    database = ensure_tables(spark, location, [DISCOVERED, WALK_DOCUMENTS, FILE_VERSIONS, DESCRIPTIONS])
+    known = database.read(FILE_VERSIONS)
+    files = good_polls(tables.captures, Kind.DESCRIPTION_FILE).join(known, POLL, "left_anti")
+    due = _walks_due(tables.captures, database.read(WALK_DOCUMENTS), union_all(known, files))
     with database.change() as change:
-        store(change, DISCOVERED, found)
-        documents = discovery_json(change.written(DISCOVERED), good.select(*POLL), ["line_no"], VLAN_MACROS, "data")
-        store(change, WALK_DOCUMENTS, walks.join(documents, POLL, "left").fillna({"document": FAILED_WALK_DOCUMENT}))
+        walks, _ = side_by_side(spark, partial(checkpointed, due), partial(_store_files, tables, change, files))
+        _store_walks(tables, database, change, walks)
     return database.read(DISCOVERED).drop("day")
 
 
 def vlan_discovery_documents(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Bring the discovery table up to date, and publish all its rows as one JSON document per router."""
+    """Bring the discovery table up to date, and write all its rows as one JSON document per router.
+
+    The files, in the target's folder `vlan_documents`, are written entry by entry and may have any size. The result
+    shows each document as one value, which must fit in a task, but only if that column is used.
+    """
     location = folder_or_new(spark, target)
     stored = vlan_discovery_load(spark, source, location)
-    devices = Database(spark, location).read(WALK_DOCUMENTS).where("ok").select("device").distinct()
-    documents = discovery_json(stored, devices, ["line_no"], VLAN_MACROS, "data", parts=["poll_ts"])
-    return publish(documents, location, DEVICE_DOCUMENTS)
+    devices = Database(spark, location).read(WALK_DOCUMENTS).where("ok").select("device")
+    export_documents(document_lines(stored, devices, VLAN_MACROS, "data"), f"{location}/{DEVICE_DOCUMENTS}")
+    return discovery_json(stored, devices.distinct(), ["line_no"], VLAN_MACROS, "data", parts=["poll_ts"])
 
 
 def vlan_session_totals(spark: SparkSession, source: str) -> DataFrame:
@@ -102,11 +102,45 @@ def allow_list_coverage(spark: SparkSession, source: str) -> DataFrame:
     return vlans.list_coverage(vlans.vlan_indexes(snmp_varbinds(lines)), tables.allow_list, polls)
 
 
-def _walks_due(captures: DataFrame, documents: DataFrame) -> DataFrame:
-    """The VLAN walks without a document, or whose document was made with another file than that of `file_ts`."""
+def _walks_due(captures: DataFrame, documents: DataFrame, files: DataFrame) -> DataFrame:
+    """The new VLAN walks, and the stored ones for which a newer file is now in force, with that file's `file_ts`."""
     walks = captures.where((F.col("kind") == Kind.SNMP_WALK) & (F.col("target") == Oid.VLAN_SESSIONS))
-    outcomes = walks.selectExpr(*POLL, "ok is true as ok").distinct()
-    described = with_poll_in_force(outcomes, good_polls(captures, Kind.DESCRIPTION_FILE), "file_ts")
-    stored = documents.selectExpr(*POLL, "file_ts as stored_file_ts", "true as is_stored")
-    due = described.join(stored, POLL, "left").where("is_stored is null or (ok and not file_ts <=> stored_file_ts)")
-    return due.select(*POLL, "ok", "file_ts", "is_stored", day_of("poll_ts").alias("day"))
+    new = walks.selectExpr(*POLL, "ok is true as ok", "false as is_stored").join(documents, POLL, "left_anti")
+    stored = documents.where("ok").selectExpr(*POLL, "ok", "true as is_stored", "file_ts as stored_file_ts")
+    described = with_poll_in_force(union_all(new.distinct(), stored), files, "file_ts")
+    due = described.where("not is_stored or coalesce(file_ts > stored_file_ts, file_ts is not null)")
+    return due.select(*POLL, "ok", "file_ts", "is_stored")
+
+
+def _store_files(tables: Telemetry, change: Change, files: DataFrame) -> None:
+    change.append(FILE_VERSIONS, files)
+    files = change.written(FILE_VERSIONS)
+    days = tables.during(files)
+    entries = description_entries(good_lines(of_polls(days.captures, files), days.lines, Kind.DESCRIPTION_FILE), POLL)
+    change.append(DESCRIPTIONS, entries.withColumn("day", day_of("poll_ts")))
+
+
+def _store_walks(tables: Telemetry, database: Database, change: Change, walks: DataFrame) -> None:
+    """New walks are read from the source. Corrected ones are described again from their stored rows."""
+    good, corrected = walks.where("ok"), walks.where("is_stored").select(*POLL)
+    corrected_days, file_days = good.agg(
+        F.collect_set(F.when(F.col("is_stored"), day_of("poll_ts"))), F.collect_set(day_of("file_ts"))
+    ).first()
+
+    def store(table: Table, rows: DataFrame) -> None:
+        stored = database.read(table, corrected_days)
+        rows = rows.withColumn("day", day_of("poll_ts")).select(*stored.columns)
+        if corrected_days:
+            change.replace(table, replace_snapshot(stored, rows, corrected), corrected_days)
+        else:
+            change.append(table, rows)
+
+    lines = lines_of(tables.during(good.where("not is_stored")).lines, Kind.SNMP_WALK, Oid.VLAN_SESSIONS)
+    walked = vlans.monitored_vlans(vlans.vlan_indexes(snmp_varbinds(lines)), tables.allow_list)
+    if corrected_days:
+        stored = database.read(DISCOVERED, corrected_days).selectExpr(*POLL, "line_no", "snmp_index_vla as vlan_index")
+        walked = replace_snapshot(walked, of_polls(stored, corrected), corrected)
+    descriptions = union_all(database.read(DESCRIPTIONS, file_days), change.written(DESCRIPTIONS)).drop("day")
+    store(DISCOVERED, vlans.describe_vlans(walked, good.select(*POLL, "file_ts"), descriptions))
+    documents = discovery_json(change.written(DISCOVERED), good.select(*POLL), ["line_no"], VLAN_MACROS, "data")
+    store(WALK_DOCUMENTS, walks.join(documents, POLL, "left").fillna({"document": FAILED_WALK_DOCUMENT}))

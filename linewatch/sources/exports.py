@@ -54,6 +54,16 @@ def read_descriptions(spark: SparkSession, folder: str) -> DataFrame:
     return description_entries(lines, ["device"])
 
 
+def export_documents(lines: DataFrame, folder: str) -> None:
+    """Replace each device's JSON document by its `document_lines`, which are streamed to disk and never joined.
+
+    A document of one section is one file. A longer one may be several, which make it up in the order of their names.
+    """
+    ranges = _encoded(checkpointed(lines)).repartitionByRange("device", "section")
+    in_order = ranges.sortWithinPartitions("device", "section", "poll_ts", "line_no")
+    _replacing(in_order.select("device", "line")).text(folder)
+
+
 def _empty_the_others(rows: DataFrame, devices: DataFrame, folder: str, extension: str) -> None:
     """Give each device without rows a file of zero bytes, which is how the CSV writer stores a single null."""
     without_rows = devices.select("device").join(rows.select("device").distinct(), "device", "left_anti")

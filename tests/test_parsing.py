@@ -1,6 +1,7 @@
 """Router output with results worked out by hand. The output is made up for the tests."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -151,5 +152,6 @@ def test_vlan_discovery_appends_each_walk_once(spark, source, target, stop_befor
         ("h", hour(2), {"data": [], "error": "The VLAN walk did not succeed."}),
         ("h", hour(3), {"data": [unnamed, described]}),
     ]
-    per_device = [("bare", {"data": []}), ("h", {"data": [described, unnamed, described]})]
-    assert documents(spark, target, vlans.DEVICE_DOCUMENTS, "device") == per_device
+    files = Path(target, vlans.DEVICE_DOCUMENTS).glob("*/part-*")
+    per_device = [("device=bare", {"data": []}), ("device=h", {"data": [described, unnamed, described]})]
+    assert [(file.parent.name, json.loads(file.read_text())) for file in sorted(files)] == per_device
