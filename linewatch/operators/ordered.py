@@ -39,13 +39,19 @@ def number_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def as_of_join(
-    probes: DataFrame, facts: DataFrame, keys: Sequence[str], probe_time: str, fact_time: str, forward: bool = False
+    probes: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    probe_time: str,
+    fact_time: str,
+    forward: bool = False,
+    block_s: int = DAY,
 ) -> DataFrame:
     """Give every probe the columns of its key's newest fact at or before its time; nulls if there is none.
 
     With `forward` it is the earliest fact at or after that time. Probes and facts are first folded to one
     row per key and instant, so the work is linear however many of them share a key. Facts of one instant
-    tie in favour of the least other columns.
+    tie in favour of the least other columns. A task holds `block_s` seconds of a key's instants at a time.
     """
 
     def place(time: str) -> Column:
@@ -62,7 +68,7 @@ def as_of_join(
         .agg(F.min("_fact").alias("_fact"), F.max("_asked").alias("_asked"))
     )
     placed_fact = F.when(F.isnotnull("_fact"), F.struct("_place", "_fact"))
-    answers = running_max(instants, keys, "_place", floor_to("_place", DAY * MICROS), placed_fact, "_nearest")
+    answers = running_max(instants, keys, "_place", floor_to("_place", block_s * MICROS), placed_fact, "_nearest")
     answers = answers.where("_asked").select(*keys, "_place", "_nearest._fact.*")
     return join_lookup(placed_probes, answers, [*keys, "_place"], "left").drop("_place")
 

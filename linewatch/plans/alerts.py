@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linewatch.operators import alerts
+from linewatch.operators import alerts, gateway
 from linewatch.operators.alerts import DEFAULT_BASE_URL, DEFAULT_DESTINATION, LOOKBACK_S
 from linewatch.operators.sessions import session_polls
 from linewatch.plans import inputs
@@ -84,6 +84,17 @@ def alert_subscriber_state(spark: SparkSession, source: str) -> DataFrame:
     return alerts.subscriber_states(tables.alerts, labels, inputs.presence(tables), polls)
 
 
+def gateway_outages(spark: SparkSession, source: str, least_alerts: int = 3, least_span_s: int = 600) -> DataFrame:
+    """When the chat gateway delivered nothing, and how many alerts of each chat were delayed or never arrived.
+
+    Only status 200 is a success. An outage is a stretch between two successes, or before the first or after the last,
+    in which `least_alerts` alerts fail over `least_span_s` seconds. A failure at the instant of a success is in none.
+    """
+    tables = Telemetry(spark, source)
+    failures = gateway.outage_failures(tables.replies, least_alerts, least_span_s)
+    return gateway.losses_per_chat(failures, tables.replies, tables.alerts)
+
+
 def send_queued(database: Database, send: Sender, connections: int) -> None:
     """Try once to send every chart message that is queued or has failed, and record the outcomes."""
     due = _with_status(database).where(F.col("status").isin("queued", "failed"))

@@ -58,6 +58,7 @@ class _OddNetwork(Network):
             self.rows[table] += self.some(self.rows[table], len(self.rows[table]) // 5)
             chance.shuffle(self.rows[table])
         self._peer_walks()
+        self._gateway_replies()
 
     def one_in(self, count: int) -> bool:
         return self.chance.randrange(count) == 0
@@ -233,6 +234,14 @@ class _OddNetwork(Network):
         self.rows["bgp_varbinds"] += sorted(answered_again) * 2
         self.rows["bgp_captures"] += self.some(self.rows["bgp_captures"], 30)
 
+    def _gateway_replies(self) -> None:
+        replies = []
+        for alert_id, at in sorted({row[:2] for row in self.rows["alerts"]} | {(0, hour(30.25)), (-1, hour(99))}):
+            for attempt in range(1, self.chance.randint(1, 4)):
+                status = 200 if self.one_in(40) else self.pick([None, 202, 500])
+                replies.append((alert_id, attempt, at + timedelta(seconds=300 * attempt), status, None))
+        self.rows["gateway_replies"] = replies + self.some(replies, 60)
+
     def _alerts(self) -> None:
         messages = ["Item ID: {}"] * 8 + [
             "Item ID: x\nItem ID:\n\t0{} Item ID: 1", "item id: {}", "Item ID: {}" + "0" * 20
