@@ -40,7 +40,7 @@ def stream_traffic_summary(
 ) -> DataFrame:
     """Keep both vendors' traffic summaries current. An older sample never displaces a newer one.
 
-    Spark's state store holds one row per item, and a batch brings only the items whose value it changed. Their
+    Spark's state store holds one row per item, and a batch brings only the items that it has samples of. Their
     subscribers are pivoted again from all their items, and upserted by appending a newer version of their rows.
     """
     database = ensure_tables(spark, folder_or_new(spark, target), [CURRENT_VALUES.table, SUMMARY_UPSERTS.table])
@@ -55,7 +55,8 @@ def stream_traffic_summary(
         SUMMARY_UPSERTS.append(database, change, fresh.withColumn("version", F.lit(change.version)))
 
     samples = Telemetry(spark, source).stream_files("metric_history", files_per_batch)
-    run_streams(BatchStream(changed_values(samples), database, apply, is_aggregated=True), every=every)
+    updates = current_values(samples.where("itemid is not null"))
+    run_streams(BatchStream(updates, database, apply, is_aggregated=True), every=every)
     return read_summary(database)
 
 
@@ -87,17 +88,6 @@ def stream_host_rate_windows(
     return windows.selectExpr("host", "window_start", "samples", "double(total_bps) / samples as mean_bps", "peak_bps")
 
 
-def changed_values(samples: DataFrame) -> DataFrame:
-    """`current_values` of a stream, updated only where a sample wins. Late and repeated ones give no row.
-
-    Each sample carries the time of its batch, by which the earlier of two equal ones wins.
-    """
-    stamped = samples.where("itemid is not null").withColumn("batch_time", F.unix_micros(F.current_timestamp()))
-    newest = F.max(F.struct("clock", "value", (-F.col("batch_time")).alias("seniority")))
-    items = stamped.groupBy("itemid").agg(newest.alias("newest"), F.max("batch_time").alias("touched"))
-    return items.where("newest.seniority = -touched").select("itemid", "newest.clock", "newest.value")
-
-
 def read_summary(database: Database) -> DataFrame:
     """The summary that `stream_traffic_summary` keeps in a target."""
     return SUMMARY_UPSERTS.compacted(database.read(SUMMARY_UPSERTS.table)).drop("version")
