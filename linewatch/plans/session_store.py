@@ -21,6 +21,7 @@ from linewatch.operators.sessions import assemble_sessions, huawei_sessions, pol
 from linewatch.scratch import checkpointed
 from linewatch.sources.database import Change, Database, Parts, Table, days_in, ensure_tables
 from linewatch.sources.file_spans import FILE_SPANS, narrowed
+from linewatch.sources.jdbc import Connection, upsert_rows
 from linewatch.sources.logs import Log
 from linewatch.sources.telemetry import Telemetry
 
@@ -42,6 +43,7 @@ APPLIED_SPANS = Table(
     "applied_spans", "vendor string, device string, first_poll timestamp_ntz, last_poll timestamp_ntz"
 )
 SOURCE_TABLES = {HUAWEI: ["varbinds"], MIKROTIK: ["captures", "capture_lines"]}
+MIRROR_TABLE = "session_lists"
 
 type Writes = list[Callable[[], None]]
 
@@ -98,8 +100,7 @@ def open_store(location: str, spark: SparkSession, start: DataFrame | None) -> D
 
 def read_state(database: Database) -> SessionState:
     """Both lists as of one version. Each is that of the start until a job has changed it."""
-    online = read_online(database)
-    return SessionState(online, roster.open_departures(read_log(database)).select(*online.columns))
+    return _resolved(read_online(database), read_log(database))
 
 
 def read_online(database: Database, buckets: Parts = None) -> DataFrame:
@@ -141,7 +142,7 @@ def poll_records(database: Database, change: Change, polls: DataFrame) -> Writes
 def rebuild_rosters(database: Database, change: Change, polls: DataFrame) -> None:
     """Start the purged rosters of some routers over, from the stored sessions of just these of their polls."""
     routers, start = polls.select(*ROUTER), _start(database)
-    log, sightings = (database.scan(table, change.folders[table.name]) for table in (ROSTER.table, SIGHTINGS))
+    log, sightings = _as_changed(database, change, ROSTER.table, SIGHTINGS)
     sessions = matching(_as_sessions(sightings), polls, ROUTER_POLL)
     online = start.online.withColumn("poll_ts", roster.beginning())
     entries = union_all(
@@ -151,6 +152,15 @@ def rebuild_rosters(database: Database, change: Change, polls: DataFrame) -> Non
     change.replace(ROSTER.table, replace_snapshot(log, entries, routers))
 
 
+def mirror_lists(database: Database, change: Change, routers: DataFrame, url: str) -> None:
+    """Replace some routers' rows of both lists in a relational database's `MIRROR_TABLE`, in one transaction.
+
+    This comes before the change is published, so a run that stops in between is repeated and sends them again.
+    """
+    online, log = (matching(rows, routers, ROUTER) for rows in _as_changed(database, change, ONLINE, ROSTER.table))
+    upsert_rows(_resolved(online, log).rows(), Connection.from_environment(url), MIRROR_TABLE, ROUTER)
+
+
 def as_sightings(sessions: DataFrame) -> DataFrame:
     return _with_hour(sessions).withColumnRenamed("poll_ts", "created_at")
 
@@ -163,6 +173,14 @@ def poll_spans(polls: DataFrame) -> DataFrame:
     return polls.groupBy(*ROUTER).agg(F.min("poll_ts").alias("first_poll"), F.max("poll_ts").alias("last_poll"))
 
 
+def _resolved(online: DataFrame, log: DataFrame) -> SessionState:
+    return SessionState(online, roster.open_departures(log).select(*online.columns))
+
+
+def _as_changed(database: Database, change: Change, *tables: Table) -> list[DataFrame]:
+    return [database.scan(table, change.folders[table.name]) for table in tables]
+
+
 def _start(database: Database) -> SessionState:
     return SessionState.split(database.read(BASELINE))
 

@@ -3,7 +3,8 @@
 They all work on the same tables and can share one `target`. A new state starts from the source's
 `stored_sessions`. The polls that were applied are published with both lists, so a rerun or a restart
 applies none twice. A poll that turns up after a newer one takes its place between its stored neighbours,
-whether or not the source still has those.
+whether or not the source still has those. A sync with a JDBC address as `mirror` also keeps the polled
+routers' rows of both lists in that database, in the table `session_lists`.
 """
 
 from collections.abc import Sequence
@@ -37,17 +38,21 @@ VENDOR_COLUMNS = {
 }
 
 
-def session_sync_huawei(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def session_sync_huawei(
+    spark: SparkSession, source: str, target: str | None = None, mirror: str | None = None
+) -> DataFrame:
     """Apply new Huawei polls: replace the online list, append departures and export the sessions as CSV.
 
     The roster only grows here; `roster_purge` takes returned logins off it.
     """
-    return _sync(Telemetry(spark, source), target, HUAWEI)
+    return _sync(Telemetry(spark, source), target, HUAWEI, mirror)
 
 
-def session_sync_mikrotik(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def session_sync_mikrotik(
+    spark: SparkSession, source: str, target: str | None = None, mirror: str | None = None
+) -> DataFrame:
     """Apply new MikroTik polls: replace the online list, and update the roster with who left and came back."""
-    return _sync(Telemetry(spark, source), target, MIKROTIK)
+    return _sync(Telemetry(spark, source), target, MIKROTIK, mirror)
 
 
 def roster_purge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -154,12 +159,14 @@ def replay_view(state: SessionState) -> DataFrame:
     return rows.selectExpr("device", "status", "snmp_index", "login", "vlan", "created_at as last_seen")
 
 
-def _sync(tables: Telemetry, target: str | None, vendor: str) -> DataFrame:
+def _sync(tables: Telemetry, target: str | None, vendor: str, mirror: str | None) -> DataFrame:
     database = open_state(tables, target)
     due = store.polls_due(database, session_polls(tables.captures, [vendor]))
     if ONLINE.name not in database.tables or not due.isEmpty():
         with database.change() as change:
             apply_polls(tables, database, change, due, [vendor])
+            if mirror:
+                store.mirror_lists(database, change, due, mirror)
     return vendor_view(read_state(database), vendor)
 
 

@@ -18,7 +18,7 @@ from linewatch.operators.timelines import by_poll, number_polls
 from linewatch.plans import state
 from linewatch.plans.ingest import spool_ingest
 from linewatch.plans.inputs import sessions_at
-from linewatch.plans.session_store import Advance, open_store, polls_due, read_state, rebuild_rosters
+from linewatch.plans.session_store import Advance, mirror_lists, open_store, polls_due, read_state, rebuild_rosters
 from linewatch.plans.state import replay_view, vendor_view
 from linewatch.scratch import checkpointed, folder_or_new
 from linewatch.session import side_by_side
@@ -49,12 +49,13 @@ def stream_sessions_huawei(
     target: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    mirror: str | None = None,
 ) -> DataFrame:
     """Keep the Huawei online list and purged roster current, applying a poll once its four walks are in.
 
-    A poll that lands after a newer one of its router is ignored.
+    A poll that lands after a newer one of its router is ignored. `mirror` is a JDBC address, as for the syncs.
     """
-    return replay_view(_follow_polls(Telemetry(spark, source), HUAWEI, None, target, files_per_batch, every))
+    return replay_view(_follow_polls(Telemetry(spark, source), HUAWEI, None, target, files_per_batch, every, mirror))
 
 
 def stream_sessions_mikrotik(
@@ -63,14 +64,15 @@ def stream_sessions_mikrotik(
     target: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    mirror: str | None = None,
 ) -> DataFrame:
     """Keep the MikroTik online list and roster current, starting from the source's `stored_sessions`.
 
-    A poll that lands after a newer one of its router is ignored.
+    A poll that lands after a newer one of its router is ignored. `mirror` is a JDBC address, as for the syncs.
     """
     tables = Telemetry(spark, source)
     start = tables.stored_sessions.where(F.col("vendor") == MIKROTIK)
-    return vendor_view(_follow_polls(tables, MIKROTIK, start, target, files_per_batch, every), MIKROTIK)
+    return vendor_view(_follow_polls(tables, MIKROTIK, start, target, files_per_batch, every, mirror), MIKROTIK)
 
 
 def stream_presence_events(
@@ -167,6 +169,7 @@ def _follow_polls(
     target: str | None,
     files_per_batch: int | None,
     every: str | None,
+    mirror: str | None,
 ) -> SessionState:
     """Apply the polls that count, which normally follow all applied ones.
 
@@ -181,17 +184,24 @@ def _follow_polls(
             return
         polls = with_overtaking(_polls_since(database, change, days[0]))
         polls = checkpointed(polls.join(database.read(MARKS), ROUTER, "left"))
-        due = place_after(polls.where("is_new and counts"), F.col("last_poll"))
-        is_in_order = polls.where("is_new and (landed_ts < last_landed or counts and poll_ts < last_poll)").isEmpty()
-        if not is_in_order:
+        is_due = F.expr("is_new and counts")
+        is_out_of_order = F.expr("is_new and (landed_ts < last_landed or counts and poll_ts < last_poll)")
+        n_due, n_out_of_order = polls.agg(F.count_if(is_due), F.count_if(is_out_of_order)).first()
+        move_marks = partial(_move_marks, database, change, polls)
+        if not n_due:
+            move_marks()
+            return
+        due = place_after(polls.where(is_due), F.col("last_poll"))
+        if n_out_of_order:
             polls = checkpointed(with_overtaking(_polls_since(database, change, date.min)))
             due = checkpointed(place_polls(polls.where("counts"), polls.where("was_applied")))
         advance = Advance(tables, database, due, [vendor])
-        writes = advance.writes(change, advance.roster_entries(purging=[vendor]))
-        side_by_side(spark, *writes, partial(_move_marks, database, change, polls))
+        side_by_side(spark, move_marks, *advance.writes(change, advance.roster_entries(purging=[vendor])))
         overtaken = polls.where("was_applied and not counts")
-        if not (is_in_order or overtaken.isEmpty()):
+        if n_out_of_order and not overtaken.isEmpty():
             rebuild_rosters(database, change, matching(polls.where("counts"), overtaken, ROUTER))
+        if mirror:
+            mirror_lists(database, change, due, mirror)
 
     follow_tables(tables, ["captures"], database, apply, files_per_batch, every)
     return read_state(database)

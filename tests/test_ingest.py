@@ -256,6 +256,18 @@ def test_a_result_can_replace_a_table_in_a_database(spark, url, odd_source):
     assert scan_sql(spark, Connection(url), "health").count() == capture_health(spark, odd_source).count()
 
 
+@pytest.mark.parametrize("job", [session_sync_huawei, stream_sessions_mikrotik])
+def test_both_lists_are_mirrored_at_each_poll(spark, url, source, target, job):
+    for hours, routers in ((1, {"r1": {1: "ana", 2: "bia"}, "r2": {1: "caio"}}), (2, {"r1": {1: "ana"}})):
+        network = Network()
+        for device, logins in routers.items():
+            network.huawei_poll(device, hour(hours), logins)
+            network.mikrotik_poll(device, hour(hours), logins.values())
+        job(spark, network.write(source), target, mirror=url)
+    mirrored = rows_of(scan_sql(spark, Connection(url), "session_lists"), "device", "login", "status")
+    assert mirrored == [("r1", "ana", "online"), ("r1", "bia", "offline"), ("r2", "caio", "online")]
+
+
 def test_a_short_copy_is_not_published(spark, url, target, monkeypatch):
     monkeypatch.setattr(ingest, "count_rows", lambda *_: 1)
     with pytest.raises(ingest.IncompleteCopy, match="metric_history"):
