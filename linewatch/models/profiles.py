@@ -1,5 +1,7 @@
 """Clusters of subscribers by the time of day at which they download."""
 
+import logging
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +10,8 @@ from linewatch.functions.columns import wide
 from linewatch.functions.times import DAY
 from linewatch.network import SUBSCRIBER
 
+log = logging.getLogger(__name__)
+
 SLOTS = 8
 CENTRES_SCHEMA = "cluster int, centre array<double>, subscribers bigint"
 SEEDING_SUBSCRIBERS = 1_024
@@ -42,7 +46,8 @@ def learn_centres(profiles: DataFrame, clusters: int, restarts: int) -> DataFram
         moved = dict(means.select("cluster", "centre").collect())
         before, centres = centres, [moved.get(cluster, centre) for cluster, centre in enumerate(centres)]
         if np.allclose(before, centres, rtol=0, atol=SETTLED_SHIFT):
-            break
+            return means
+    log.warning("The cluster centres were still moving after %d passes.", MAX_PASSES)
     return means
 
 
