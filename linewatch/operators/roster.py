@@ -33,7 +33,7 @@ def beginning() -> Column:
 def place_polls(available: DataFrame, applied: DataFrame) -> DataFrame:
     """The available polls that aren't applied yet, between the nearest applied ones: `before_ts` and `after_ts`.
 
-    `after_ts` is null unless the poll is late.
+    `after_ts` is null unless the poll is late. One that `is_newest` of all its router's polls makes the online list.
     """
     both = union_all(available.select(*ROUTER_POLL), applied.selectExpr(*ROUTER_POLL, "poll_ts as applied_ts"))
     polls = both.repartition(*ROUTER).groupBy(*ROUTER_POLL).agg(F.max("applied_ts").alias("applied_ts"))
@@ -41,14 +41,24 @@ def place_polls(available: DataFrame, applied: DataFrame) -> DataFrame:
     neighbours = {
         "before_ts": F.coalesce(F.max("applied_ts").over(router.orderBy("poll_ts")), beginning()),
         "after_ts": F.min("applied_ts").over(router.orderBy(F.desc("poll_ts"))),
+        "is_newest": is_newest(),
     }
     return polls.withColumns(neighbours).where("applied_ts is null").drop("applied_ts")
 
 
 def place_after(polls: DataFrame, newest_applied: Column) -> DataFrame:
-    """Like `place_polls`, for polls that are known to follow all applied ones."""
+    """Like `place_polls`, for polls with a column `is_newest` that are known to follow all applied ones."""
     before, after = F.coalesce(newest_applied, beginning()), F.lit(None).cast("timestamp_ntz")
-    return polls.select(*ROUTER_POLL, before.alias("before_ts"), after.alias("after_ts"))
+    return polls.select(*ROUTER_POLL, before.alias("before_ts"), after.alias("after_ts"), "is_newest")
+
+
+def place_all(polls: DataFrame) -> DataFrame:
+    """Like `place_polls`, for routers that start from the beginning."""
+    return place_after(polls.withColumn("is_newest", is_newest()), beginning())
+
+
+def is_newest() -> Column:
+    return F.col("poll_ts") == F.max("poll_ts").over(Window.partitionBy(*ROUTER))
 
 
 def log_entries(due: DataFrame, sessions: DataFrame, neighbours: DataFrame, purging: Sequence[str]) -> DataFrame:

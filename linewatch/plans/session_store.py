@@ -16,7 +16,7 @@ from linewatch.network import HUAWEI, MIKROTIK, ROUTER, ROUTER_POLL, VENDORS
 from linewatch.operators import roster
 from linewatch.operators.captures import of_polls
 from linewatch.operators.keyed import join_lookup, matching, replace_snapshot, union_all
-from linewatch.operators.reconcile import SessionState, online_list
+from linewatch.operators.reconcile import SessionState
 from linewatch.operators.sessions import assemble_sessions, huawei_sessions, polled_sessions
 from linewatch.scratch import checkpointed
 from linewatch.sources.database import Change, Database, Parts, Table, days_in, ensure_tables
@@ -53,7 +53,7 @@ class Advance:
 
     def __init__(self, tables: Telemetry, database: Database, due: DataFrame, vendors: Sequence[str]):
         self._database, self._due = database, due
-        self.in_order = due.where("after_ts is null")
+        self.newest = due.where("is_newest")
         names = [name for vendor in vendors for name in SOURCE_TABLES[vendor]]
         source, self._file_spans = narrowed(tables, names, due, database)
         parsed = []
@@ -64,13 +64,12 @@ class Advance:
         if MIKROTIK in vendors:
             parsed.append(checkpointed(polled_sessions(source.captures, source.lines, MIKROTIK, due)))
         self.sessions = union_all(*parsed)
-        self._buckets = database.buckets_of(ONLINE, self.in_order)
+        self._buckets = database.buckets_of(ONLINE, self.newest)
         self._online = read_online(database, self._buckets)
 
     def roster_entries(self, purging: Sequence[str]) -> DataFrame:
         """Polls in order are compared with the online list, and late ones with the stored polls on either side."""
-        newest = self.in_order.selectExpr(*ROUTER, "before_ts as poll_ts").distinct()
-        neighbours = [join_lookup(self._online, newest, ROUTER)]
+        neighbours = [join_lookup(self._online, self.newest.selectExpr(*ROUTER, "before_ts as poll_ts"), ROUTER)]
         if ONLINE.name in self._database.tables:
             late = self._due.where("after_ts is not null")
             neighbours += _stored_sessions(self._database, _both_ends(late, "before_ts", "after_ts"))
@@ -81,7 +80,8 @@ class Advance:
         database = self._database
         if ROSTER.table.name not in database.tables:
             entries = union_all(read_log(database), entries)
-        online = online_list(self._online, self.sessions, self.in_order.select(*ROUTER_POLL))
+        current = self.sessions.join(self.newest, ROUTER_POLL, "left_semi").withColumnRenamed("poll_ts", "created_at")
+        online = replace_snapshot(self._online, current.distinct(), self.newest.select(*ROUTER))
         return [
             partial(ROSTER.append, database, change, entries),
             partial(change.replace, ONLINE, online, self._buckets),
@@ -147,7 +147,7 @@ def rebuild_rosters(database: Database, change: Change, polls: DataFrame) -> Non
     online = start.online.withColumn("poll_ts", roster.beginning())
     entries = union_all(
         roster.starting_entries(matching(start.offline, routers, ROUTER)),
-        roster.log_entries(roster.place_after(polls, roster.beginning()), sessions, online, VENDORS),
+        roster.log_entries(roster.place_all(polls), sessions, online, VENDORS),
     )
     change.replace(ROSTER.table, replace_snapshot(log, entries, routers))
 

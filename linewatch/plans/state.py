@@ -80,7 +80,7 @@ def reconcile_newest_poll(spark: SparkSession, source: str, target: str | None =
     """
     tables = Telemetry(spark, source)
     database = open_state(tables, target)
-    due = store.polls_due(database, newest_polls(session_polls(tables.captures), ROUTER)).where("after_ts is null")
+    due = store.polls_due(database, newest_polls(session_polls(tables.captures), ROUTER)).where("is_newest")
     before, advance = read_state(database), Advance(tables, database, due, VENDORS)
     departures = checkpointed(advance.roster_entries(purging=[]))
     entries = union_all(departures, roster.return_entries(advance.sessions, "poll_ts"))
@@ -95,7 +95,7 @@ def session_replay_huawei(spark: SparkSession, source: str, target: str | None =
     database = open_state(tables, target)
     polls = checkpointed(session_polls(tables.captures, [HUAWEI]))
     sessions = _sessions(tables, polls, [HUAWEI])
-    due, online = roster.place_after(polls, roster.beginning()), store.read_online(database)
+    due, online = roster.place_all(polls), store.read_online(database)
     contents = {
         ONLINE: (online, reconcile.online_list(online.limit(0), sessions, polls)),
         ROSTER.table: (store.read_log(database), roster.log_entries(due, sessions, sessions.limit(0), [HUAWEI])),
@@ -135,7 +135,7 @@ def apply_polls(tables: Telemetry, database: Database, change: Change, due: Data
     entries = advance.roster_entries(purging=[MIKROTIK]).withColumns(session_only)
     writes = [*advance.writes(change, entries), *store.poll_records(database, change, due)]
     if HUAWEI in vendors:
-        newest = newest_polls(advance.in_order.where(F.col("vendor") == HUAWEI))
+        newest = advance.newest.where(F.col("vendor") == HUAWEI)
         current = of_polls(advance.assembled, newest)
         writes.append(partial(export_sessions_csv, current, newest, f"{database.location}/{CSV}"))
     side_by_side(tables.spark, *writes)

@@ -123,9 +123,8 @@ def _store_files(tables: Telemetry, change: Change, files: DataFrame) -> None:
 def _store_walks(tables: Telemetry, database: Database, change: Change, walks: DataFrame) -> None:
     """New walks are read from the source. Corrected ones are described again from their stored rows."""
     good, corrected = walks.where("ok"), walks.where("is_stored").select(*POLL)
-    corrected_days, file_days = good.agg(
-        F.collect_set(F.when(F.col("is_stored"), day_of("poll_ts"))), F.collect_set(day_of("file_ts"))
-    ).first()
+    days = (F.collect_set(F.when(F.col("is_stored") == is_stored, day_of("poll_ts"))) for is_stored in (False, True))
+    new_days, corrected_days, file_days = good.agg(*days, F.collect_set(day_of("file_ts"))).first()
 
     def store(table: Table, rows: DataFrame) -> None:
         stored = database.read(table, corrected_days)
@@ -135,7 +134,7 @@ def _store_walks(tables: Telemetry, database: Database, change: Change, walks: D
         else:
             change.append(table, rows)
 
-    lines = lines_of(tables.during(good.where("not is_stored")).lines, Kind.SNMP_WALK, Oid.VLAN_SESSIONS)
+    lines = lines_of(Telemetry(tables.spark, tables.folder, new_days).lines, Kind.SNMP_WALK, Oid.VLAN_SESSIONS)
     walked = vlans.monitored_vlans(vlans.vlan_indexes(snmp_varbinds(lines)), tables.allow_list)
     if corrected_days:
         stored = database.read(DISCOVERED, corrected_days).selectExpr(*POLL, "line_no", "snmp_index_vla as vlan_index")

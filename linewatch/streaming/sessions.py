@@ -7,12 +7,12 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linewatch.functions.times import day_of
+from linewatch.functions.times import day_of, epoch_seconds
 from linewatch.network import HUAWEI, MIKROTIK, ROUTER, ROUTER_POLL, VENDORS
 from linewatch.operators.keyed import matching, replace_snapshot, union_all
 from linewatch.operators.presence import login_presence, presence_changes
 from linewatch.operators.reconcile import SessionState
-from linewatch.operators.roster import place_after, place_polls
+from linewatch.operators.roster import is_newest, place_after, place_polls
 from linewatch.operators.sessions import is_whole_poll, session_captures
 from linewatch.operators.timelines import by_poll, number_polls
 from linewatch.plans import state
@@ -26,9 +26,11 @@ from linewatch.sources.database import Change, Database, Table, days_in, ensure_
 from linewatch.sources.telemetry import Telemetry
 from linewatch.streaming.batches import follow_tables, run_streams, table_stream
 
+# `clock` is the poll's time as a number, by which Parquet can skip rows.
 ARRIVALS = Table(
     "arrivals",
-    "vendor string, device string, poll_ts timestamp_ntz, target string, landed_ts timestamp_ntz, day date",
+    "vendor string, device string, poll_ts timestamp_ntz, target string, landed_ts timestamp_ntz, "
+    "clock bigint, day date",
     divided_by=("day",),
 )
 # What a batch needs to know of the days that it doesn't open: the span of each router's good polls.
@@ -132,7 +134,7 @@ def stream_ingested_sessions(
 
     def apply(batch: DataFrame, change: Change) -> None:
         if days := _record(session_captures(batch), change):
-            completed = whole_polls(database.read(ARRIVALS, days), change.written(ARRIVALS)).where("is_new")
+            completed = _polls_from_batch_on(database, change, days).where("is_new")
             state.apply_polls(tables, database, change, polls_due(database, completed), VENDORS)
 
     run_streams(ingesting, table_stream(tables, ["captures"], database, apply, files_per_batch), every=every)
@@ -182,8 +184,8 @@ def _follow_polls(
     def apply(batch: DataFrame, change: Change) -> None:
         if not (days := _record(session_captures(batch, [vendor]), change)):
             return
-        polls = with_overtaking(_polls_since(database, change, days[0]))
-        polls = checkpointed(polls.join(database.read(MARKS), ROUTER, "left"))
+        polls = with_overtaking(_polls_from_batch_on(database, change, database.days(ARRIVALS, days[0])))
+        polls = checkpointed(polls.withColumn("is_newest", is_newest()).join(database.read(MARKS), ROUTER, "left"))
         is_due = F.expr("is_new and counts")
         is_out_of_order = F.expr("is_new and (landed_ts < last_landed or counts and poll_ts < last_poll)")
         n_due, n_out_of_order = polls.agg(F.count_if(is_due), F.count_if(is_out_of_order)).first()
@@ -209,10 +211,17 @@ def _follow_polls(
 
 def _record(captures: DataFrame, change: Change) -> list[date]:
     """Add session captures to the arrivals, and give the days polled, in order."""
-    change.append(ARRIVALS, captures.withColumn("day", day_of("poll_ts")))
+    change.append(ARRIVALS, captures.withColumns({"clock": epoch_seconds("poll_ts"), "day": day_of("poll_ts")}))
     return change.days(ARRIVALS)
 
 
+def _polls_from_batch_on(database: Database, change: Change, days: list[date]) -> DataFrame:
+    """The `whole_polls` of this batch's routers on some days, without those before the batch's earliest poll."""
+    arrived = change.written(ARRIVALS)
+    earliest = arrived.agg(F.min("clock")).scalar()
+    return whole_polls(database.read(ARRIVALS, days).where(F.col("clock") >= earliest), arrived)
+
+
 def _polls_since(database: Database, change: Change, first_day: date) -> DataFrame:
     """The `whole_polls` of this batch's routers from a day on. Earlier days are not opened."""
     return whole_polls(database.read(ARRIVALS, database.days(ARRIVALS, first_day)), change.written(ARRIVALS))
