@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from linewatch.functions.columns import opaque
 from linewatch.llm.batches import ship_library
-from linewatch.llm.prefix_index import PrefixIndex
+from linewatch.llm.prefix_index import MAX_SCORE, PrefixIndex
 from linewatch.llm.steps import staged
 from linewatch.operators.keyed import spread, top_per_key
 
@@ -21,8 +21,8 @@ POSITIVES = 5
 NEGATIVES = 5
 MIN_PERCENT = 80
 MAX_PERCENT = 100
-# Inner products of vectors up to this squared length fit in 64 bits.
-MAX_SCORE = 2**62
+# Up to here, floating point still tells whether a 64-bit inner product has overflowed.
+MAX_COMPONENT = 2**50
 # A tile holds this many components of candidates, and as many of anchors.
 VALUES_PER_BLOCK = 1 << 21
 MIN_ROWS_PER_BLOCK = 2_048
@@ -59,9 +59,10 @@ def mine_hard_negatives(
     Both searches are exact threshold joins of a block of anchors with a block of candidates. A tile emits only the
     best rows of each window. Of many equal candidates, only those with an id small enough to win a tie are indexed.
 
-    A row takes no part if its id, label or vector is null, if a component is null or not finite, or if it is too long
-    for its scores to fit in 64 bits. Shorter vectors, and empty ones, are padded with zeros. Rows that repeat an id
-    count one by one, but are not each other's positives. An empty table gives no rows. Other columns are ignored.
+    A row takes no part if its id, label or vector is null, or if a component is null, not finite or scaled to over
+    50 bits. A pair whose score needs more than 62 bits is left out. Shorter vectors, and empty ones, are padded with
+    zeros. Rows that repeat an id count one by one, but are not each other's positives. An empty table gives no rows,
+    and other columns are ignored.
     """
     points = staged(_points(embeddings, is_anchor, scale))
     grid = _grid(points, values_per_block)
@@ -92,7 +93,7 @@ def _points(embeddings: DataFrame, is_anchor: Column, scale: int) -> DataFrame:
 
     def quantised(component: Column) -> Column:
         scaled = component.cast("double") * scale
-        return F.when(F.abs(scaled) < math.isqrt(MAX_SCORE), F.floor(scaled).cast("int"))
+        return F.when(F.abs(scaled) < MAX_COMPONENT, F.floor(scaled))
 
     rows = embeddings.select(
         F.col("vec_id").cast("long"),
@@ -100,8 +101,7 @@ def _points(embeddings: DataFrame, is_anchor: Column, scale: int) -> DataFrame:
         is_anchor.alias("is_anchor"),
         opaque(F.transform("embedding", quantised)).alias("vector"),
     )
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, value: total + F.pow(value, 2))
-    usable = rows.dropna(subset=["vec_id", "label"]).where(squared_length < float(MAX_SCORE))
+    usable = rows.dropna(subset=["vec_id", "label"]).where(F.forall("vector", F.isnotnull))
     anchor = F.when(F.col("is_anchor"), F.monotonically_increasing_id())
     return usable.select("vec_id", "label", "vector", anchor.alias("anchor"))
 

@@ -6,6 +6,7 @@ DIMENSIONS_PER_LIST = 32
 VALUES_PER_STEP = 1 << 21
 # Bounds are floating-point numbers, so they get this share of a pair's greatest possible score as a margin.
 MARGIN = 1e-9
+MAX_SCORE = 2**62
 
 
 class PrefixIndex:
@@ -38,14 +39,16 @@ class PrefixIndex:
         return bounds >= thresholds - MARGIN * remaining[0] * self.lengths.max()
 
     def join(self, probes: np.ndarray, thresholds: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, ...]:
-        """(row, probe, exact score) for each `allowed` pair that scores at least its probe's threshold."""
+        """(row, probe, exact score) for each `allowed` pair that scores from its probe's threshold to `MAX_SCORE`."""
         rows, numbers = np.nonzero(self.candidates(probes, thresholds) & allowed)
-        scores = np.zeros(len(rows), np.int64)
+        scores, fits = np.zeros(len(rows), np.int64), np.zeros(len(rows), bool)
         step = max(1, VALUES_PER_STEP // probes.shape[1])
         for start in range(0, len(rows), step):
             pairs = slice(start, start + step)
-            scores[pairs] = np.einsum("ij,ij->i", self.vectors[rows[pairs]], probes[numbers[pairs]])
-        reached = scores >= thresholds[numbers]
+            left, right = self.vectors[rows[pairs]], probes[numbers[pairs]]
+            scores[pairs] = np.einsum("ij,ij->i", left, right)
+            fits[pairs] = np.abs(np.einsum("ij,ij->i", left, right, dtype=float)) <= MAX_SCORE
+        reached = fits & (scores >= thresholds[numbers])
         return rows[reached], numbers[reached], scores[reached]
 
 

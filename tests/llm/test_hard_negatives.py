@@ -59,7 +59,8 @@ def test_odd_rows(spark):
     usable = [(0, [large, 1.0], 0), (0, [large, 1.0], 0), (1, [large], 0), (2, [large, -1 / 256, 5.0], 1)]
     usable += [(2, [large, -1 / 256, 5.0], 1), (3, [large, 1 / 256], 1), (10, [], 0), (11, [0.0, 0.0], 1)]
     unusable = [(None, [1.0], 0), (20, None, 0), (30, [1.0], None), (40, [1.0, None], 1), (50, [math.nan], 1)]
-    unusable += [(60, [math.inf], 0), (70, [1e300], 1), (80, [large] * 4, 1)]
+    usable += [(12, [large, -1.0, 1e11], 1), (13, [2.0**26 + large], 1)]
+    unusable += [(60, [math.inf], 0), (70, [1e300], 1)]
     table = with_clashes(spark.createDataFrame(usable + unusable, EMBEDDINGS), "anchor", "vector", "place", "rank")
     assert rows_of(mine_hard_negatives(table, F.col("vec_id") % 10 == 0)) == by_brute_force(usable, 10) != []
 
