@@ -1,4 +1,5 @@
 import zlib
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +58,29 @@ def test_without_both_labels_the_score_is_constant(table, rows, labels, scores):
     assert [score for (score,) in rows_of(scored, "score")] == scores
 
 
+def test_vectors_and_pooling_equal_going_word_by_word(table):
+    def unit(vector: np.ndarray) -> np.ndarray:
+        return vector / (np.linalg.norm(vector) or 1)
+
+    texts = [text_of(1), text_of(2), "lone", f"{text_of(1)} 42"]
+    slots = [np.array([word_vectors._slots(pa.array([word]))[0] for word in text.split()])[:, :, 0].T for text in texts]
+    indexes, contexts = np.zeros((2, word_vectors.SLOTS, word_vectors.DIMENSIONS))
+    for index, places in zip(indexes, word_vectors._index_places().T):
+        index[places] = word_vectors.INDEX_SIGNS
+    for earlier, later in (pair for halves in slots for half in halves for pair in pairwise(half)):
+        contexts[earlier] += indexes[later]
+        contexts[later] += indexes[earlier]
+    vectors = np.array([unit(unit(context) + unit(index)) for context, index in zip(contexts, indexes)])
+    assert np.allclose(word_vectors.learn_word_vectors(table(DOCUMENTS, enumerate(texts))), vectors, atol=1e-6)
+
+    def pooled(half: np.ndarray) -> list[float]:
+        mean = vectors[half].mean(axis=0)
+        return [*mean, np.linalg.norm(mean), sum(vectors[a] @ vectors[b] for a, b in pairwise(half)) / len(half)]
+
+    expected = [pooled(words) + pooled(shapes) for words, shapes in slots]
+    assert np.allclose(word_vectors.pool(pa.array(texts), vectors), expected)
+
+
 def test_pooling_in_steps_equals_pooling_at_once(monkeypatch):
     vectors = np.random.default_rng(0).normal(size=(word_vectors.SLOTS, word_vectors.DIMENSIONS))
     texts = pa.array([prose(0, 100), " ", prose(1, 7)])

@@ -1,7 +1,8 @@
 import re
+from collections import Counter
 
 from linewatch.llm import jobs
-from linewatch.llm.quality_rules import Rule, apply_rules
+from linewatch.llm.quality_rules import RULES, STOP_WORDS, Rule, apply_rules
 from linewatch.llm.statements import QUALITY_COUNTS_SQL
 from tests.compare import assert_matches_sql, rows_of
 from tests.llm.corpus import DOCUMENTS, awkward_text, plan_of, prose, with_clashes, words
@@ -11,6 +12,35 @@ def counts(spark, source: str):
     return jobs.quality_rules(spark, source).drop("kept", "failed_rules")
 
 
+def judged_in_python(text: str) -> tuple:
+    found = re.findall(r"\S+", text, re.ASCII)
+    lines = [line for line in text.split("\n") if re.search(r"\S", line, re.ASCII)]
+    windows = list(zip(found, found[1:], found[2:]))
+    times = Counter(windows)
+    repeated = {start + step for start, window in enumerate(windows) if times[window] > 1 for step in range(3)}
+    stop_words = {*STOP_WORDS, *map(str.capitalize, STOP_WORDS)}
+    count = {
+        "n_words": len(found),
+        "word_chars": sum(map(len, found)),
+        "n_symbols": sum(map(text.count, "#*$%&|<>")),
+        "n_dup_lines": len(lines) - len(set(lines)),
+        "n_repeat_words": len(repeated),
+        "n_stop_words": sum(word in stop_words for word in found),
+        "n_exclamations": text.count("!"),
+        "n_lines": len(lines),
+        "n_bullet_lines": sum(bool(re.match(r"\s*[-*•‣◦▪]\s", line, re.ASCII)) for line in lines),
+        "n_ellipsis_lines": sum(line.rstrip(" \t\r").endswith(("...", "…")) for line in lines),
+    }
+    broken = [r.name for r in RULES if count[r.per] and not r.low <= count[r.count] / count[r.per] <= r.high]
+    base_failed = len(found) < 50 or 2 * len(repeated) > len(found)
+    return *list(count.values())[:5], base_failed, not (base_failed or broken), broken
+
+
+def test_the_job_equals_plain_python(spark, sample_source):
+    docs = rows_of(jobs.read_table(spark, sample_source, "documents"), "doc_id", "text")
+    assert rows_of(jobs.quality_rules(spark, sample_source)) == [(n, *judged_in_python(text)) for n, text in docs]
+
+
 def test_counts_match_their_statement(spark, sample_source):
     assert assert_matches_sql(counts(spark, sample_source), QUALITY_COUNTS_SQL, sample_source) > 0
 
