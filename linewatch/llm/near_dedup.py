@@ -9,8 +9,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linewatch.llm.batches import flat, map_batches, mixed, slices
+from linewatch.llm.batches import flat, map_batches, mixed, offsets_of, slices
 from linewatch.llm.expressions import unused_name, whole_text
+from linewatch.llm.loners import loners
 from linewatch.llm.set_sketch import REGISTER, REGISTERS, joint_estimate, sketch
 from linewatch.llm.shingles import hashed_shingles, numbered_shingles
 from linewatch.llm.steps import staged
@@ -25,7 +26,9 @@ BANDS = REGISTERS // ROWS_PER_BAND
 MAX_EVIDENCE_AGAINST = 14
 # A block's size counts a fixed amount for each document beside its text, which bounds their number too.
 BLOCK_BYTES = 8 << 20
-BYTES_PER_ROW = 2_048
+BYTES_PER_ROW = 8_192
+ROWS_PER_SMALL_BLOCK = 64
+BRANCHES = 16
 
 
 def near_duplicate_groups(
@@ -38,8 +41,8 @@ def near_duplicate_groups(
 
     Equal sets are folded first. Documents joined by shared bands form a cluster, whose texts are compared in tiles
     of one or two blocks. A tile emits no pairs, only the components it found. A large cluster is first compared
-    along a chain of its blocks, which unites most of a crowd, and then wherever a bucket still holds two components.
-    So no bucket is capped and no task holds a whole crowd.
+    along a tree of small blocks, which unites most of a crowd, and then wherever a bucket still holds two components
+    that are not both loners. So no bucket is capped and no task holds a whole crowd.
 
     Texts of any length are compared whole. One that is null or has no word has no shingles and no links. Rows that
     share an id are one document, linked through any of its texts. A row with a null id is linked with nothing, has
@@ -49,20 +52,28 @@ def near_duplicate_groups(
     sketches = staged(_sketches(texts, shingle_words))
     linkable = sketches.where("n_shingles > 0 and doc_id is not null")
     folded = with_group_totals(linkable, ["fingerprint"], F.min("doc_id").alias("original"))
-    folded = staged(folded.select("doc_id", "original", "weight", "registers"))
+    folded = staged(folded.select("doc_id", "original", "fingerprint", "weight", "registers"))
     originals = folded.where("doc_id = original").drop("original")
 
     def links(placed: DataFrame) -> DataFrame:
         return _tile_links(placed.join(texts, "doc_id"), shingle_words, min_percent)
 
-    members = staged(_dealt(originals.join(_clusters(originals), "doc_id"), ["cluster"], block_bytes))
-    neighbours = F.expr("sequence(greatest(block - 1, 0), least(block + 1, blocks - 1))")
-    chained = links(members.withColumns({"component": F.col("doc_id"), "partners": neighbours}))
-    forest = union_find(chained.union(folded.select("doc_id", "original")))
+    members = staged(_dealt(originals.join(_clusters(originals), "doc_id"), block_bytes))
+    children = f"filter(sequence({BRANCHES} * block + 1, {BRANCHES} * (block + 1)), child -> child < blocks)"
+    relatives = F.expr(f"array_union(array(block, (block - 1) div {BRANCHES}), {children})")
+    along_tree = links(members.withColumns({"component": F.col("doc_id"), "partners": relatives}))
+    forest = union_find(along_tree.union(folded.select("doc_id", "original")))
     crowds = members.where("blocks > 2").drop("block", "blocks")
     if not crowds.isEmpty():
-        unsettled = _unsettled(with_roots(crowds, "doc_id", forest, "component"), block_bytes)
-        forest = union_find(forest.union(links(unsettled)))
+        crowds = with_roots(crowds, "doc_id", forest, "component")
+        sided = _sided(crowds.withColumn("party", F.col("component")), block_bytes)
+        if not sided.where("block > 0").isEmpty():
+            shingles = _shingles(texts.join(sided, "doc_id", "left_semi"), shingle_words)
+            apart = staged(loners(shingles, min_percent)).withColumn("is_loner", F.lit(True))
+            party = F.when(F.isnull("is_loner"), F.col("component"))
+            sided = _sided(crowds.join(apart, "fingerprint", "left").withColumn("party", party), block_bytes)
+        if not sided.isEmpty():
+            forest = union_find(forest.union(links(_unsettled(sided))))
 
     grouped = with_roots(sketches.select("doc_id", "n_shingles"), "doc_id", forest, "component_id")
     return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
@@ -85,7 +96,7 @@ def _sketches(texts: DataFrame, shingle_words: int) -> DataFrame:
                 batch["doc_id"],
                 pc.binary_length(batch["text"]).to_numpy() + np.int64(BYTES_PER_ROW),
                 [len(shingles) for shingles in sets],
-                [xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets],
+                _fingerprints(sets),
                 [sketch(shingles).tobytes() for shingles in sets],
             ]
 
@@ -93,6 +104,20 @@ def _sketches(texts: DataFrame, shingle_words: int) -> DataFrame:
     return map_batches(texts, summarise, schema)
 
 
+def _fingerprints(sets: list[np.ndarray]) -> list[bytes]:
+    return [xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets]
+
+
+def _shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in slices(batches):
+            sets = hashed_shingles(batch["text"], shingle_words)
+            yield [_fingerprints(sets), [len(hashes) for hashes in sets], [hashes.view(np.int64) for hashes in sets]]
+
+    sets = map_batches(texts, listed, "fingerprint binary, n_shingles long, shingles array<long>")
+    return sets.select("fingerprint", "n_shingles", F.explode("shingles"))
+
+
 def _bucket() -> Column:
     size = ROWS_PER_BAND * REGISTER.itemsize
     buckets = ", ".join(f"xxhash64({band}, substring(registers, {band * size + 1}, {size}))" for band in range(BANDS))
@@ -107,25 +132,40 @@ def _clusters(originals: DataFrame) -> DataFrame:
     return forest.selectExpr("explode(array(node, root)) as doc_id", "root as cluster").distinct()
 
 
-def _dealt(members: DataFrame, keys: list[str], block_bytes: int) -> DataFrame:
-    """Add the number of `blocks` that each group needs, and each member's `block`."""
-    counted = with_group_totals(members, keys, F.ceil(F.sum("weight") / block_bytes).alias("blocks"))
+def _dealt(members: DataFrame, block_bytes: int) -> DataFrame:
+    """Add the number of small `blocks` that each cluster needs, and each member's `block`."""
+    needed = F.greatest(F.sum("weight") / block_bytes, F.count("*") / ROWS_PER_SMALL_BLOCK)
+    counted = with_group_totals(members, ["cluster"], F.ceil(needed).alias("blocks"))
     return counted.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
 
 
-def _unsettled(crowds: DataFrame, block_bytes: int) -> DataFrame:
-    """The members that share a bucket with another component, each with the `partners`, blocks, that it must meet.
+def _sided(crowds: DataFrame, block_bytes: int) -> DataFrame:
+    """The members of clusters that hold several parties, in new blocks. Those of one `party` need not meet.
 
-    A cluster's largest component gets blocks of its own, with negative numbers, and these never meet each other.
+    A cluster's largest party gets blocks of its own, with negative numbers. All outsiders are copied to each of these,
+    so the fewer they are, the smaller such a block can be.
     """
-    sizes = crowds.groupBy("cluster", "component").agg(F.sum("weight").alias("size"))
-    largest = sizes.groupBy("cluster").agg(F.max(F.struct("size", "component"))["component"].alias("main"))
-    sided = join_lookup(crowds, largest, ["cluster"]).withColumn("is_main", F.expr("component = main"))
-    dealt = _dealt(sided, ["cluster", "is_main"], block_bytes)
-    member = ["doc_id", "cluster", "component", "block", "registers"]
-    dealt = staged(dealt.withColumn("block", F.expr("if(is_main, ~block, block)")).select(*member))
-
-    banded = dealt.select("*", _bucket())
+    parties = crowds.groupBy("cluster", "party").agg(F.count("*").alias("size"), F.sum("weight").alias("weight"))
+    clusters = parties.groupBy("cluster").agg(
+        F.max(F.struct("size", "weight", "party")).alias("main"),
+        F.sum("size").alias("size"),
+        F.sum("weight").alias("weight"),
+    )
+    main_rows = f"greatest(size - main.size, {ROWS_PER_SMALL_BLOCK})"
+    grids = clusters.where("size > main.size").selectExpr(
+        "cluster",
+        "main.party as main",
+        f"ceil(greatest(main.weight / {block_bytes}, main.size / {main_rows})) as main_blocks",
+        f"ceil((weight - main.weight) / {block_bytes}) as other_blocks",
+    )
+    block = "if(party <=> main, ~pmod(xxhash64(doc_id), main_blocks), pmod(xxhash64(doc_id), other_blocks)) as block"
+    sided = join_lookup(crowds, grids, ["cluster"])
+    return staged(sided.selectExpr("doc_id", "cluster", "component", block, "registers"))
+
+
+def _unsettled(sided: DataFrame) -> DataFrame:
+    """The members that share a bucket with another component, each with the `partners`, blocks, that it must meet."""
+    banded = sided.select("*", _bucket())
     buckets = banded.groupBy("bucket").agg(
         F.expr("collect_set(block) filter (where block < 0) as main_blocks"),
         F.expr("collect_set(block) filter (where block >= 0) as other_blocks"),
@@ -133,7 +173,7 @@ def _unsettled(crowds: DataFrame, block_bytes: int) -> DataFrame:
     )
     met = F.expr("if(block < 0, other_blocks, concat(main_blocks, other_blocks))")
     mixed_rows = join_lookup(banded, buckets.where("is_mixed"), ["bucket"])
-    return mixed_rows.groupBy(*member).agg(F.array_distinct(F.flatten(F.collect_list(met))).alias("partners"))
+    return mixed_rows.groupBy(*sided.columns).agg(F.array_distinct(F.flatten(F.collect_list(met))).alias("partners"))
 
 
 def _tile_links(members: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
@@ -153,7 +193,10 @@ def _tile_links(members: DataFrame, shingle_words: int, min_percent: int) -> Dat
 
 
 def _united(tile: pa.Table, is_one_block: bool, shingle_words: int, min_percent: int) -> np.ndarray:
-    """Each row's component after all links in the tile. The likeliest go first, and united rows aren't compared."""
+    """Each row's component after all links in the tile. The likeliest go first, and united rows aren't compared.
+
+    Only shingles that several rows hold are looked at, and their number alone rules out most pairs of a template.
+    """
     components, blocks = tile["component"].to_numpy().copy(), tile["block"].to_numpy()
     registers = np.frombuffer(flat(tile["registers"].combine_chunks())[1], REGISTER).reshape(-1, REGISTERS)
     bands = np.zeros((len(registers), BANDS), np.uint64)
@@ -161,12 +204,16 @@ def _united(tile: pa.Table, is_one_block: bool, shingle_words: int, min_percent:
         bands = mixed(bands + registers[:, row::ROWS_PER_BAND])
     sets = numbered_shingles(tile["text"].combine_chunks(), shingle_words)
     sizes = np.array([len(shingles) for shingles in sets])
-    is_own = np.zeros(max(shingles.max(initial=0) for shingles in sets) + 1, bool)
+    holders = np.bincount(np.concatenate(sets))
+    shared = [shingles[holders[shingles] > 1] for shingles in sets]
+    n_shared, is_own = np.array([len(shingles) for shingles in shared]), np.zeros(len(holders), bool)
+
+    def is_enough(common: np.ndarray, row: int, others: np.ndarray | slice) -> np.ndarray:
+        return 100 * common >= min_percent * (sizes[row] + sizes[others] - common)
 
-    for row in np.flatnonzero(sizes):
+    for row in np.flatnonzero(n_shared):
         is_open = (components[:row] != components[row]) & (is_one_block | (blocks[:row] != blocks[row]))
-        can_fit = 100 * np.minimum(sizes[:row], sizes[row]) >= min_percent * np.maximum(sizes[:row], sizes[row])
-        others = np.flatnonzero(is_open & can_fit)
+        others = np.flatnonzero(is_open & is_enough(np.minimum(n_shared[:row], n_shared[row]), row, slice(row)))
         others = others[(bands[others] == bands[row]).any(axis=1)]
         if not len(others):
             continue
@@ -174,14 +221,15 @@ def _united(tile: pa.Table, is_one_block: bool, shingle_words: int, min_percent:
             registers[row], sizes[row], registers[others], sizes[others], min_percent / 100
         )
         order = np.argsort(-likeliest)
-        others = others[order[against[order] <= MAX_EVIDENCE_AGAINST]]
-        is_own[sets[row]] = True
+        others, at_once = others[order[against[order] <= MAX_EVIDENCE_AGAINST]], 1
+        is_own[shared[row]] = True
         while len(others):
-            other, others = others[0], others[1:]
-            common = np.count_nonzero(is_own[sets[other]])
-            if 100 * common >= min_percent * (sizes[row] + sizes[other] - common):
-                low, high = sorted((components[row], components[other]))
-                components[components == high] = low
-                others = others[components[others] != low]
-        is_own[sets[row]] = False
+            some, others, at_once = others[:at_once], others[at_once:], 8 * at_once
+            hits = offsets_of(is_own[np.concatenate([shared[other] for other in some])])
+            linked = some[is_enough(np.diff(hits[offsets_of(n_shared[some])]), row, some)]
+            if len(linked):
+                united = components[[row, *linked]]
+                components[np.isin(components, united)] = united.min()
+                others = others[components[others] != united.min()]
+        is_own[shared[row]] = False
     return components

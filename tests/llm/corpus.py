@@ -40,6 +40,13 @@ def family(seed: int, length: int, count: int) -> list[str]:
     return [" ".join(member) for member in members]
 
 
+def template_crowd(seed: int, length: int, count: int) -> list[str]:
+    """Texts that share their first 82 percent, so that they are about 0.7 alike, and near copies of a few of them."""
+    common = words(seed, length * 82 // 100)
+    members = [common + words(seed + 1 + n, length - len(common)) for n in range(count)]
+    return [" ".join(member) for member in members + [member[length // 6 :] for member in members[::10]]]
+
+
 def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
     """Add columns named like results or working columns, and one whose name needs quoting."""
     return rows.withColumns({name: F.lit("own") for name in (*names, "_work0", "odd.name")})

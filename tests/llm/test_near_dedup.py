@@ -2,11 +2,12 @@ import numpy as np
 import pytest
 
 from linewatch.llm import jobs
+from linewatch.llm.loners import loners
 from linewatch.llm.near_dedup import MAX_EVIDENCE_AGAINST, drop_near_duplicates, near_duplicate_groups
 from linewatch.llm.set_sketch import joint_estimate, merge, sketch
 from linewatch.llm.statements import NEAR_DUPLICATES_SQL
 from tests.compare import assert_matches_sql, in_order, rows_of
-from tests.llm.corpus import DOCUMENTS, components, family, is_similar, with_clashes, words
+from tests.llm.corpus import DOCUMENTS, components, family, is_similar, template_crowd, with_clashes, words
 
 
 def elements(seed: int, count: int) -> np.ndarray:
@@ -42,6 +43,20 @@ def test_a_crowd_in_many_blocks_gives_the_components_of_comparing_all_pairs(tabl
     assert 20 < len(set(least.values())) < 150
 
 
+def test_a_template_of_four_word_shingles_keeps_its_links(table):
+    texts = dict(enumerate(template_crowd(0, 100, 200)))
+    least = components({n: set(zip(*(t.split()[k:] for k in range(4)))) for n, t in texts.items()}, is_similar)
+    groups = near_duplicate_groups(table(DOCUMENTS, texts.items()).coalesce(2), 4, block_bytes=200_000)
+    assert rows_of(groups, "doc_id", "component_id") == sorted(least.items())
+    assert len(set(least.values())) == 200
+
+
+def test_sets_that_could_just_be_linked_are_no_loners(table):
+    own = {1: 10, 2: 10, 3: 11}
+    rows = [(n, 80 + own[n], shingle) for n in own for shingle in [*range(80), *range(100 * n, 100 * n + own[n])]]
+    assert rows_of(loners(table("id int, size int, shingle int", rows), 80)) == [(3,)]
+
+
 def test_odd_rows_and_similarities_on_the_threshold(table):
     first, second, long = words(0, 104), words(1, 104), words(2, 50_000)
     cases = [
