@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linewatch.functions.columns import opaque
 from linewatch.llm.expressions import WORD, let, unused_name, with_fields
+from linewatch.llm.loners import loners
 from linewatch.llm.steps import staged
 from linewatch.llm.union_find import union_find, with_roots
 from linewatch.operators.keyed import join_lookup, spread, with_group_totals
@@ -18,9 +19,11 @@ BANDS = 10
 ROWS_PER_BAND = 4
 BINS = BANDS * ROWS_PER_BAND
 BORROWING_TRIES = 6
-BITMAP_WORDS = [f"bits{word}" for word in range(32)]
+BITMAP_WORDS = 32
+# A bitmap rules out little unless it has two bits for each shingle, so a longer line gets several.
+SHINGLES_PER_BITMAP = BITMAP_WORDS * 32
 CROWDED_BUCKET = 16
-LINES_PER_BLOCK = 512
+LINES_PER_BLOCK = 256
 FINGERPRINT = ["print1", "print2"]
 
 
@@ -54,12 +57,17 @@ def dedup_lines(docs: DataFrame, shingle_chars: int = SHINGLE_CHARS, min_percent
     profiles = staged(_bitmaps(texts.where("size > 2"), shingle_chars).join(larger, "line_id"))
 
     def verified(pairs: DataFrame) -> DataFrame:
-        return _verified(pairs.distinct(), texts.drop("size"), shingle_chars, min_percent)
+        return _verified(spread(pairs, "first", "second").distinct(), texts.drop("size"), shingle_chars, min_percent)
 
     # A few links per line unite most of a crowd, whose lines then need not be compared with each other.
     forest = union_find(verified(_sampled_pairs(profiles, min_percent)))
-    remaining = _remaining_pairs(with_roots(profiles, "line_id", forest, "component"), min_percent)
-    forest = union_find(forest.union(verified(remaining.union(couples))))
+    members = _members(with_roots(profiles, "line_id", forest, "component"))
+    mixed = _sided(members.withColumn("party", F.col("component")))
+    if not mixed.where("rows > 1").isEmpty():
+        involved = _distinct_shingles(texts.join(mixed, "line_id", "left_semi"), shingle_chars)
+        apart = staged(loners(involved, min_percent)).withColumn("party", F.lit(-1))
+        mixed = _sided(members.join(apart, "line_id", "left").withColumn("party", F.coalesce("party", "component")))
+    forest = union_find(forest.union(verified(_remaining_pairs(mixed, min_percent).union(couples))))
 
     placed = with_roots(occurrences.select("place", "line_id"), "line_id", forest, "component")
     later = with_group_totals(placed, ["component"], F.min("place").alias("first")).where("place != first")
@@ -141,15 +149,27 @@ def _shared_buckets(distinct: DataFrame) -> DataFrame:
     return join_lookup(members, shared, ["bucket"])
 
 
+def _distinct_shingles(texts: DataFrame, shingle_chars: int) -> DataFrame:
+    sets = texts.select("line_id", F.array_distinct(_shingles("line", shingle_chars)).alias("shingles"))
+    sized = sets.select("line_id", F.size("shingles").alias("n_shingles"), "shingles")
+    return sized.select("line_id", "n_shingles", F.explode_outer("shingles").alias("hash"))
+
+
 def _bitmaps(texts: DataFrame, shingle_chars: int) -> DataFrame:
-    """Each line's `n_shingles`, and a bitmap in which each of its distinct shingles flips one bit."""
-    shingles = texts.select("line_id", F.array_distinct(_shingles("line", shingle_chars)).alias("shingles"))
-    hashes = shingles.select("line_id", F.explode_outer("shingles").alias("hash"))
+    """Each line's `n_shingles`, and a `bitmap` in which each of its distinct shingles flips one bit.
+
+    A long line's shingles are dealt to a power of 2 of `finer` bitmaps, of which `bitmap` is the sum.
+    """
+    n_parts = f"if(n_shingles <= {SHINGLES_PER_BITMAP}, 1, 1 << ceil(log2(n_shingles / {SHINGLES_PER_BITMAP})))"
+    hashes = _distinct_shingles(texts, shingle_chars).withColumn("part", F.expr(f"(hash >>> 8) & ({n_parts} - 1)"))
     flips = (
-        F.expr(f"coalesce(bit_xor(1L << (hash >>> 58)) filter (where hash & {len(BITMAP_WORDS) - 1} = {word}), 0)")
-        for word in range(len(BITMAP_WORDS))
+        f"coalesce(bit_xor(1L << (hash >>> 58)) filter (where hash & {BITMAP_WORDS - 1} = {word}), 0)"
+        for word in range(BITMAP_WORDS)
     )
-    return hashes.groupBy("line_id").agg(F.count("*"), *flips).toDF("line_id", "n_shingles", *BITMAP_WORDS)
+    parts = hashes.groupBy("line_id", "n_shingles", "part").agg(F.array(*map(F.expr, flips)).alias("words"))
+    lines = parts.groupBy("line_id", "n_shingles").agg(F.expr("sort_array(collect_list((part, words))).words as finer"))
+    total = "aggregate(slice(finer, 2, size(finer)), finer[0], (sum, words) -> zip_with(sum, words, (a, b) -> a ^ b))"
+    return lines.selectExpr("line_id", "n_shingles", f"{total} as bitmap", "if(size(finer) > 1, finer, null) as finer")
 
 
 def _members(profiles: DataFrame) -> DataFrame:
@@ -165,23 +185,28 @@ def _sampled_pairs(profiles: DataFrame, min_percent: int) -> DataFrame:
     return _possible_pairs(dealt, dealt, F.expr("a.line_id < b.line_id"), min_percent)
 
 
-def _remaining_pairs(profiles: DataFrame, min_percent: int) -> DataFrame:
-    """Every pair of one bucket that could still join two components, from the least bucket that it shares.
+def _sided(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold several parties. The lines of one `party` need not meet each other.
 
-    One of its lines lies outside the bucket's largest component. So blocks of such outsiders meet blocks of all
-    the bucket's lines, each pair of blocks in a tile of its own, and a united crowd costs nothing.
+    A line `is_outside` unless it is of the bucket's largest party. The bucket's tiles have `rows` and `columns`.
     """
-    members = _members(profiles)
-    components = members.groupBy("bucket", "size", "component").count().where("count < size")
-    largest = components.groupBy("bucket").agg(F.max(F.struct("count", "component")).alias("main"))
-    mixed = staged(
-        join_lookup(members, largest, ["bucket"]).selectExpr(
-            "* except (main, size)",
-            "component != main.component as is_outside",
-            f"ceil((size - main.count) / {LINES_PER_BLOCK}) as rows",
-            f"ceil(size / {LINES_PER_BLOCK}) as columns",
-        )
+    parties = members.groupBy("bucket", "size", "party").count().where("count < size")
+    largest = parties.groupBy("bucket").agg(F.max(F.struct("count", "party")).alias("main"))
+    sided = join_lookup(members, largest, ["bucket"]).selectExpr(
+        "* except (main, size, party)",
+        "party != main.party as is_outside",
+        f"ceil((size - main.count) / {LINES_PER_BLOCK}) as rows",
+        f"ceil(size / {LINES_PER_BLOCK}) as columns",
     )
+    return staged(sided)
+
+
+def _remaining_pairs(mixed: DataFrame, min_percent: int) -> DataFrame:
+    """Every pair of one bucket that could still join two components, from the least bucket that it shares.
+
+    One of its lines lies outside the bucket's largest party. So blocks of such outsiders meet blocks of all the
+    bucket's lines, each pair of blocks in a tile of its own. A united crowd costs nothing, nor does one of loners.
+    """
 
     def tiled(lines: DataFrame, own: str, other: str) -> DataFrame:
         placed = lines.withColumn(own, F.pmod(F.xxhash64("line_id"), f"{own}s"))
@@ -200,9 +225,23 @@ def _possible_pairs(left: DataFrame, right: DataFrame, condition: Column, min_pe
     Two bitmaps differ in no more bits than the sets differ in shingles, so this loses no link (Sandes, Teodoro
     and Melo, "Bitmap Filter: Speeding up Exact Set Similarity Joins with Bitwise Operations", 2020).
     """
-    differing = " + ".join(f"bit_count(a.{word} ^ b.{word})" for word in BITMAP_WORDS)
-    is_near = F.expr(f"({differing}) * {100 + min_percent} <= (a.n_shingles + b.n_shingles) * {100 - min_percent}")
-    pairs = spread(left, "tile").alias("a").join(spread(right, "tile").alias("b"), "tile").where(condition & is_near)
+
+    def allows(differing: str) -> Column:
+        sizes = "(bigint(a.n_shingles) + b.n_shingles)"
+        return F.expr(f"bigint({differing}) * {100 + min_percent} <= {sizes} * {100 - min_percent}")
+
+    def folded(side: str) -> str:
+        return f"{side}.finer[part][word] ^ coalesce(get({side}.finer, part + {parts})[word], 0)"
+
+    # Where one line has twice as many finer bitmaps as the other, its second half is added to its first.
+    parts = "least(size(a.finer), size(b.finer))"
+    by_word = f"transform(sequence(0, {BITMAP_WORDS - 1}), word -> bit_count({folded('a')} ^ {folded('b')}))"
+    finely = f"aggregate(flatten(transform(sequence(0, {parts} - 1), part -> {by_word})), 0, (sum, bits) -> sum + bits)"
+    is_comparable = "size(a.finer) between 2 and 2 * size(b.finer) and size(b.finer) between 2 and 2 * size(a.finer)"
+    roughly = " + ".join(f"bit_count(a.bitmap[{word}] ^ b.bitmap[{word}])" for word in range(BITMAP_WORDS))
+    pairs = spread(left, "tile").alias("a").join(spread(right, "tile").alias("b"), "tile")
+    pairs = pairs.where(condition & allows(roughly))
+    pairs = pairs.withColumn("is_near", opaque(allows(f"if({is_comparable}, {finely}, 0)"))).where("is_near")
     return pairs.selectExpr("least(a.line_id, b.line_id) as first", "greatest(a.line_id, b.line_id) as second")
 
 

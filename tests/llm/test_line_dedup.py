@@ -1,10 +1,10 @@
 import random
 
-from linewatch.llm import line_dedup
+from linewatch.llm import jobs, line_dedup
 from linewatch.llm.line_dedup import dedup_lines
 from linewatch.llm.union_find import union_find
 from tests.compare import in_order, rows_of
-from tests.llm.corpus import DOCUMENTS, components, family, is_similar, prose, with_clashes
+from tests.llm.corpus import DOCUMENTS, components, family, is_similar, prose, template_crowd, with_clashes
 
 
 def test_union_find_joins_a_long_chain_a_star_and_a_cycle(table):
@@ -20,7 +20,7 @@ def test_crowded_buckets_give_the_components_of_comparing_all_pairs(table, monke
     lines = family(0, 30, 150) + family(1, 60, 20) * 2 + [prose(seed, 20) for seed in range(2, 22)]
     random.Random(0).shuffle(lines)
     docs = [range(first, first + 3) for first in range(0, len(lines), 3)]
-    sets = {n: {line[at : at + 8] for at in range(len(line) - 7)} for n, line in enumerate(lines)}
+    sets = dict(enumerate(map(character_set, lines)))
     first = components(sets, is_similar)
 
     result = dedup_lines(table(DOCUMENTS, enumerate("\n".join(lines[n] for n in doc) for doc in docs)).coalesce(2))
@@ -30,6 +30,29 @@ def test_crowded_buckets_give_the_components_of_comparing_all_pairs(table, monke
     assert 30 < len(set(first.values())) < 150
 
 
+def character_set(line: str) -> set[str]:
+    return {line[at : at + 8] for at in range(len(line) - 7)}
+
+
+def test_a_template_of_long_lines_keeps_its_links_and_verifies_few_other_pairs(table, monkeypatch):
+    monkeypatch.setattr(line_dedup, "LINES_PER_BLOCK", 4)
+    verify, verified = line_dedup._verified, []
+    monkeypatch.setattr(line_dedup, "_verified", lambda pairs, *rest: verified.append(pairs) or verify(pairs, *rest))
+    # Around 4,096 shingles, some of these lines have four bitmaps and others eight.
+    lines = template_crowd(0, 630, 80)
+    first = components(dict(enumerate(map(character_set, lines))), is_similar)
+    result = dedup_lines(table(DOCUMENTS, enumerate(lines)).coalesce(2))
+    assert rows_of(result.where("text = ''"), "doc_id") == [(n,) for n in first if first[n] != n] != []
+    assert sum(pairs.count() for pairs in verified) < len(lines)
+
+
+def test_the_job_finds_nearly_all_pairs_right_at_the_threshold(spark, table, tmp_path):
+    lines = [prose(seed, 40)[:107] for seed in range(500)]
+    pairs = [(line, line[:87]) for line in lines if is_similar(character_set(line), character_set(line[:87]))]
+    table(DOCUMENTS, enumerate(map("\n".join, pairs))).coalesce(2).write.parquet(f"{tmp_path}/documents.parquet")
+    assert jobs.fuzzy_line_dedup(spark, str(tmp_path)).where("n_lines_removed = 1").count() >= 0.98 * len(pairs) > 400
+
+
 def test_odd_rows_and_similarities_on_the_threshold(table):
     # These lines have 100, 80 and 79 shingles, of characters that take four bytes each.
     first, second = ("".join(map(chr, range(start, start + 107))) for start in (0x1F300, 0x1F400))
