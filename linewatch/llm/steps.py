@@ -1,6 +1,11 @@
-"""Cutting a long job into steps that need disk one at a time."""
+"""Cutting a long job into steps that need disk and memory one at a time."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import cache, partial
+
+from py4j.java_gateway import JavaGateway
+from py4j.protocol import Py4JError
+from pyspark.sql import DataFrame, SparkSession
 
 from linewatch.scratch import written
 
@@ -18,7 +23,34 @@ def staged(rows: DataFrame, dictionaries: bool = False) -> DataFrame:
     if is_open:
         settings.set(SHUFFLE_CLEANUP, "true")
     try:
-        return written(rows, {"parquet.enable.dictionary": str(dictionaries).lower()})
+        result = written(rows, {"parquet.enable.dictionary": str(dictionaries).lower()})
     finally:
         if is_open:
             settings.unset(SHUFFLE_CLEANUP)
+    release_freed_memory(rows.sparkSession)
+    return result
+
+
+def release_freed_memory(spark: SparkSession) -> bool:
+    """Have the application's JVM hand back native memory that it has freed, and tell whether this JVM can.
+
+    Planning many steps keeps its just-in-time compiler busy, and the C library holds on to that compiler's scratch
+    space: hundreds of megabytes beside the heap, which count against a container's limit.
+    """
+    try:
+        _trim_command(spark.sparkContext._gateway)()
+    except Py4JError:
+        return False
+    return True
+
+
+@cache
+def _trim_command(gateway: JavaGateway) -> Callable[[], str]:
+    """The call goes through the interface, as Py4J can't reach a class that its module doesn't export."""
+    jvm = gateway.jvm
+    methods = jvm.java.lang.Class.forName("javax.management.MBeanServer").getDeclaredMethods()
+    invoke = next(method for method in methods if method.getName() == "invoke")
+    arguments = gateway.new_array(jvm.java.lang.Object, 4)
+    arguments[0] = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    arguments[1] = "systemTrimNativeHeap"
+    return partial(invoke.invoke, jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer(), arguments)
