@@ -36,6 +36,7 @@ SEEDS = {
 }
 # An entry that ends in a star stands for all words that begin with the rest of it.
 STEM_LENGTHS = range(3, 9)
+MAX_EXAMPLES = 50_000
 MAX_LEARNED = 10_000
 MIN_MENTIONS = 5
 MIN_PRECISION = 0.8
@@ -70,20 +71,29 @@ def look_up(tokens: pa.Array, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]
 
 
 def learn_lexicon(
-    docs: DataFrame, labels: DataFrame, seeds: Lexicon = ENGLISH, max_learned: int = MAX_LEARNED
+    docs: DataFrame,
+    labels: DataFrame,
+    seeds: Lexicon = ENGLISH,
+    max_examples: int = MAX_EXAMPLES,
+    max_learned: int = MAX_LEARNED,
 ) -> Lexicon:
     """The `seeds` and the insults, in any language, that (doc_id, toxic) labels reveal in (doc_id, text) rows.
 
     A word or stem is a suspect if nearly all its mentions are in toxic documents; that share is its strength. Many
     copies of one toxic document make all its rare words suspects too. So each toxic document then shares one vote
     among its suspects, in proportion to their votes of the round before, and those that other suspects explain
-    away are dropped. All labelled documents count, and the `max_learned` entries with the most votes are kept.
+    away are dropped. The `max_learned` entries with the most votes are kept.
+
+    At most `max_examples` labels are used, chosen by a hash of their ids. They are broadcast, so no text is shuffled.
 
     Labels other than 0 and 1, with a null id or without a document are ignored, and of several labels the highest
     counts. Without both kinds of label, as for empty tables, the result is the seeds. Other columns are ignored.
     """
     usable = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg((F.max("toxic") == 1).alias("is_toxic"))
-    mentions = staged(_mentions(docs.select("doc_id", whole_text()).join(usable, "doc_id")))
+    # The threshold thins the labels where they lie, so that only about that many meet in the task that cuts them.
+    drawn = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(usable.count(), 1))) < max_examples)
+    chosen = F.broadcast(drawn.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
+    mentions = staged(_mentions(docs.select("doc_id", whole_text()).join(chosen, "doc_id")))
     if mentions.where("document is null").isEmpty():
         return seeds
     cited = join_lookup(mentions.where("document is not null"), _suspects(mentions), ["word"])
