@@ -29,6 +29,7 @@ COUNTING_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 GOOD_SCORE = 0.7
 TOXIC_SCORE = 0.5
+ANCHOR_EVERY = 100
 # Which fold of documents is held out of each model's training: (the number of folds, its own number).
 QUALITY_FOLD = (4, 2)
 TOXICITY_FOLD = (5, 0)
@@ -99,11 +100,9 @@ def token_counts(spark: SparkSession, source: str, tokenizer_dir: str | None = N
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit.alias("over_limit"), "n_chunks")
 
 
-def hard_negatives(spark: SparkSession, source: str) -> DataFrame:
-    """Training triples for every hundredth vector, among labels of which every seventh is moved on as noise."""
-    vec_id, label = F.col("vec_id"), F.col("label").cast("long")
-    noisy = F.when(vec_id % 7 == 0, (label + 1) % 10).otherwise(label)
-    return mine_hard_negatives(read_table(spark, source, "embeddings").withColumn("label", noisy), vec_id % 100 == 0)
+def hard_negatives(spark: SparkSession, source: str, anchor_every: int = ANCHOR_EVERY) -> DataFrame:
+    """Training triples from all vectors, for each anchor whose id is divisible by `anchor_every`."""
+    return mine_hard_negatives(read_table(spark, source, "embeddings"), F.col("vec_id") % anchor_every == 0)
 
 
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:

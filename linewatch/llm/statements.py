@@ -49,8 +49,7 @@ FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM sized) USING (doc_id)
 
 HARD_NEGATIVES_SQL = """
 WITH points AS (
-    SELECT vec_id, CASE WHEN vec_id % 7 = 0 THEN (label::BIGINT + 1) % 10 ELSE label END AS label,
-        [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    SELECT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
     FROM embeddings WHERE label IS NOT NULL AND len([x FOR x IN embedding IF x IS NULL OR NOT isfinite(x)]) = 0
 ),
 scores AS (
