@@ -133,9 +133,9 @@ class Change:
         """Make `rows` the whole content of some `parts`; one without rows becomes empty."""
         self.added[table.name] = self._write(table, rows, replacing=_of_parts(self.folders.get(table.name, []), parts))
 
-    def replace_all(self, contents: Mapping[Table, DataFrame], parts: Parts = None) -> None:
-        """Replace the same `parts` of several tables, writing them at the same time."""
-        side_by_side(self._database.spark, *(partial(self.replace, *content, parts) for content in contents.items()))
+    def replace_all(self, contents: Mapping[Table, DataFrame]) -> None:
+        """Replace several tables, writing them at the same time."""
+        side_by_side(self._database.spark, *(partial(self.replace, *content) for content in contents.items()))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows. Once a table or part has collected many appends, they are merged into one folder."""

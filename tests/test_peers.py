@@ -89,3 +89,11 @@ def test_an_as_is_lost_only_with_its_last_session(spark, source):
         (64512, hour(23), hour(26), 10_800, 2, 2),
         (64512, hour(31), None, None, 3, 3),
     ]
+
+
+def test_a_state_printed_with_its_name_starts_no_outage(spark, source):
+    network = Network()
+    network.rows["bgp_peers"] = [("h", "192.0.2.1", 64512)]
+    for hours, state in enumerate(["6", "idle(1)", "1", "established(6)"]):
+        network.peer_walk("h", hour(hours), Oid.BGP_PEER_STATE, {"192.0.2.1": state})
+    assert rows_of(peers.peer_as_outages(spark, network.write(source)), "lost_at", "restored_at") == [(hour(2), None)]
