@@ -220,7 +220,7 @@ def _remaining_pairs(mixed: DataFrame, min_percent: int) -> DataFrame:
 
 
 def _possible_pairs(left: DataFrame, right: DataFrame, condition: Column, min_percent: int) -> DataFrame:
-    """The pairs within tiles that the bitmaps can't rule out. No other pair ever becomes a row.
+    """The pairs within tiles that the bitmaps can't rule out. No other pair leaves its task.
 
     Two bitmaps differ in no more bits than the sets differ in shingles, so this loses no link (Sandes, Teodoro
     and Melo, "Bitmap Filter: Speeding up Exact Set Similarity Joins with Bitwise Operations", 2020).
