@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from linewatch.functions.times import HOUR, epoch_seconds, floor_to
 from linewatch.operators.keyed import union_all
 from linewatch.sources.database import Database, Table
-from linewatch.sources.telemetry import Telemetry
+from linewatch.sources.telemetry import Telemetry, is_in_files
 
-# `day` is a day for which the file was listed. A job reads the rows of its own days, one per file as in that listing.
+# A span is that of the whole file, on whichever `day` the file was listed. A job reads the rows of its own days.
 FILE_SPANS = Table(
     "file_spans", "file bigint, first_poll timestamp_ntz, last_poll timestamp_ntz, day date", divided_by=("day",)
 )
@@ -35,7 +35,7 @@ def narrowed(
     ]
     source = Telemetry(tables.spark, tables.folder, days, needless)
     rows = union_all(*(source.with_files(name).select("file", "poll_ts") for name in names))
-    spans = rows.where(~F.col("file").isin([span.file for span in known])).groupBy("file").agg(*_span())
+    spans = rows.where(~is_in_files([span.file for span in known])).groupBy("file").agg(*_span()).dropna()
     return source, spans.withColumn("day", F.explode(F.lit(days)))
 
 

@@ -8,7 +8,7 @@ from collections.abc import Collection
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -44,6 +44,11 @@ SCHEMAS |= {"bgp_captures": SCHEMAS["captures"], "bgp_varbinds": SCHEMAS["varbin
 OUTPUT_TABLES = {"capture_lines": "captures", "varbinds": "captures", "bgp_varbinds": "bgp_captures"}
 
 
+def is_in_files(files: Collection[int]) -> Column:
+    """A filter on `Telemetry.with_files` that skips whole files. It is one text, as the list may be long."""
+    return F.expr(f"file in ({', '.join(f'{file}L' for file in files)})" if files else "false")
+
+
 def _table(name: str) -> property:
     return property(lambda self: self.read(name), doc=f"The `{name}` table.")
 
@@ -84,12 +89,14 @@ class Telemetry:
         return Telemetry(self.spark, self.folder, days_in(polls.select(day_of("poll_ts").alias("day"))))
 
     def read(self, name: str) -> DataFrame:
-        if self._skipped_files:
-            return self.with_files(name).where(~F.col("file").isin(self._skipped_files)).drop("file")
-        return self._list(name).drop("day")
+        listed, days = self._list(name), self._days_of(name)
+        rows = self.with_files(name).where(~is_in_files(self._skipped_files)) if self._skipped_files else listed
+        if days is not None and "day" not in listed.columns:
+            rows = rows.where(day_of("poll_ts").isin(list(days)))
+        return rows.drop("file", "day")
 
     def with_files(self, name: str) -> DataFrame:
-        """A table with a `file` number for each row, which changes with the file. A filter on it skips whole files."""
+        """All rows of a table's listed files, of whatever day, with a `file` number that changes with the file."""
         rows = self._list(name)
         file = F.xxhash64(*(f"_metadata.file_{field}" for field in ("path", "size", "modification_time")))
         return rows.withColumn("file", file if len(rows._jdf.inputFiles()) else F.lit(0).cast("long")).drop("day")
@@ -155,14 +162,15 @@ class Telemetry:
             self._listed[name] = self._open(name)
         return self._listed[name]
 
+    def _days_of(self, name: str) -> Collection[date] | None:
+        return self._poll_days if name in ("captures", *OUTPUT_TABLES) else None
+
     def _open(self, name: str) -> DataFrame:
-        days = self._poll_days if name in ("captures", *OUTPUT_TABLES) else None
+        days = self._days_of(name)
         if name in self._published.tables:
             return self._published.read(name, days)
         rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
-        if days is None:
-            return rows
-        return rows.where((F.col("day") if "day" in rows.columns else day_of("poll_ts")).isin(list(days)))
+        return rows if days is None or "day" not in rows.columns else rows.where(F.col("day").isin(list(days)))
 
     def _read_if_present(self, name: str) -> DataFrame:
         return self.read(name) if self.has(name) else empty_table(self.spark, SCHEMAS[name])
