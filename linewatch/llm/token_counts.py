@@ -2,9 +2,10 @@
 
 import json
 import zlib
+from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache, reduce
-from itertools import batched, chain
+from functools import lru_cache
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +17,15 @@ from tokenizers import Tokenizer
 from linewatch.llm.batches import flat, from_flat, map_batches, offsets_of, slices
 from linewatch.llm.expressions import whole_text
 from linewatch.llm.word_cache import ID, WordCache
-from linewatch.operators.keyed import spread
+from linewatch.operators.keyed import spread, union_all
 from linewatch.scratch import written
 
 CHUNK_CHARS = 16_384
 OVERLAP_CHARS = 128
 WIDENING = 8
 WORDS_PER_CALL = 512
+# A chunk's two seams, and how far it overlaps its neighbour from each of them on: by 0 at the ends of a text.
+CUTS = ("start", "next_start", "head_chars", "tail_chars")
 
 # `start` is the offset, in characters of its word, of a token that begins a piece, and -1 for any other token.
 TOKEN = np.dtype([("id", ID), ("start", "<i4")])
@@ -43,8 +46,9 @@ def count_tokens(
     Texts are encoded with offsets, in chunks that overlap; those of a long text are spread over tasks. Two chunks
     are spliced where both see the same piece of the pre-tokenizer, with the same ids, clear of both cut ends.
     That boundary is stable: the pre-tokenizer scans forward without memory and merges stay inside pieces, so from
-    there on the later chunk agrees with the whole text. A text with a seam that has no such boundary is encoded
-    again with wider overlaps, up to a single chunk. A tokenizer for which this argument fails is refused.
+    there on the later chunk agrees with the whole text. A tokenizer for which this argument fails is refused.
+    Where a seam has no such boundary, only its two chunks are encoded again, with a wider overlap. Once that would
+    be longer than a chunk or reach the text's end, they become one.
 
     A null or empty text has no tokens. There is one row for each input row, also for repeated rows and null ids,
     and none for an empty table. Other columns are ignored.
@@ -56,42 +60,47 @@ def count_tokens(
     is_long = F.length("text") > chunk_chars + overlap_chars
     sized = ("doc_id", F.octet_length("text").cast("long").alias("n_bytes"))
 
-    only_chunks = texts.where(~is_long).selectExpr("doc_id as key", "0L as start", "true as is_last", "text")
-    counts = [
-        _encoded(only_chunks, tokenizer, overlap_chars).selectExpr(
-            "key as doc_id", "n_bytes", "n_tokens", "1L as n_chunks"
-        )
-    ]
-    pending = written(texts.where(is_long).select(*sized, "text", F.monotonically_increasing_id().alias("key")))
+    uncut = (f"0L as {name}" for name in CUTS)
+    only_chunks = _encoded(texts.where(~is_long).selectExpr("doc_id as key", *uncut, "text"), tokenizer)
+    counts = [only_chunks.selectExpr("key as doc_id", "n_bytes", "n_tokens", "1L as n_chunks")]
+    long_texts = written(texts.where(is_long).select(*sized, "text", F.monotonically_increasing_id().alias("key")))
+    pending, sound = long_texts.withColumns(dict.fromkeys(["failed", "failures"], F.array().cast("array<long>"))), []
     while True:
         chunks = spread(_chunks(pending, chunk_chars, overlap_chars), "key", "start")
-        totals = written(_spliced(_encoded(chunks, tokenizer, overlap_chars)))
-        counts.append(pending.join(totals.where("is_aligned"), "key").select(*counts[0].columns))
-        failed = totals.where("not is_aligned")
-        if failed.isEmpty():
-            return reduce(DataFrame.unionByName, counts)
-        pending = written(pending.join(failed, "key", "left_semi"))
-        overlap_chars *= WIDENING
-        chunk_chars = max(chunk_chars, overlap_chars)
+        encoded = written(union_all(_encoded(chunks, tokenizer), *sound))
+        totals = written(_spliced(encoded))
+        counts.append(long_texts.join(totals.where("size(failed) = 0"), "key").select(*counts[0].columns))
+        unaligned = totals.where("size(failed) > 0").select("key", "failed")
+        if unaligned.isEmpty():
+            return union_all(*counts)
+        pending = pending.drop("failed").join(unaligned, "key")
+        pending = written(pending.withColumn("failures", F.concat("failures", "failed")))
+        sound = [_clear_of_failed_seams(encoded, unaligned)]
 
 
 def _chunks(texts: DataFrame, chunk_chars: int, overlap_chars: int) -> DataFrame:
-    """Cut in Python, where a slice doesn't cost a scan of all the text before it."""
+    """All chunks of a text or, if seams have just `failed`, those beside them. `failures` lists every failure so far.
+
+    They are cut in Python, where a slice doesn't cost a scan of all the text before it.
+    """
+
+    def of_text(key: int, text: str, failed: list[int], failures: list[int]) -> Iterator[tuple]:
+        times, failed = Counter(failures), set(failed)
+        overlaps = ((seam, overlap_chars * WIDENING ** times[seam]) for seam in range(0, len(text), chunk_chars)[1:])
+        seams = [(seam, overlap) for seam, overlap in overlaps if overlap <= chunk_chars and seam + overlap < len(text)]
+        for (start, head_chars), (next_start, tail_chars) in pairwise([(0, 0), *seams, (len(text), 0)]):
+            if not failed or not failed.isdisjoint(range(start, next_start + 1, chunk_chars)):
+                yield key, start, next_start, head_chars, tail_chars, text[start : next_start + tail_chars]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        width = chunk_chars + overlap_chars
         for batch in slices(batches):
-            chunks = [
-                (key, start, start + width >= len(text), text[start : start + width])
-                for key, text in zip(batch["key"].to_pylist(), batch["text"].to_pylist())
-                for start in range(0, max(1, len(text) - overlap_chars), chunk_chars)
-            ]
-            yield list(zip(*chunks))
+            yield list(zip(*(chunk for row in batch.to_pylist() for chunk in of_text(**row))))
 
-    return map_batches(texts.select("key", "text"), cut, "key long, start long, is_last boolean, text string")
+    schema = f"key long, {', '.join(f'{name} long' for name in CUTS)}, text string"
+    return map_batches(texts.select("key", "text", "failed", "failures"), cut, schema)
 
 
-def _encoded(chunks: DataFrame, tokenizer: str, overlap_chars: int) -> DataFrame:
+def _encoded(chunks: DataFrame, tokenizer: str) -> DataFrame:
     """Count each chunk's tokens, and map the boundaries in its overlaps to the tokens that splicing there drops."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -99,16 +108,15 @@ def _encoded(chunks: DataFrame, tokenizer: str, overlap_chars: int) -> DataFrame
         for batch in slices(batches):
             words, tokens, first_words = encoder.words.encode_by_word(batch["text"])
             n_tokens = np.diff(flat(tokens)[0][first_words]) // TOKEN.itemsize
-            starts, is_last = batch["start"].to_numpy(), batch["is_last"].to_numpy(zero_copy_only=False)
-            next_starts = starts + pc.utf8_length(batch["text"]).to_numpy() - overlap_chars
+            starts, next_starts, head_chars, tail_chars = (batch[name].to_numpy() for name in CUTS)
             heads, tails = [None] * len(batch), [None] * len(batch)
-            for row in np.flatnonzero((starts > 0) | ~is_last):
+            for row in np.flatnonzero(head_chars + tail_chars):
                 own = slice(first_words[row], first_words[row + 1])
                 placed = _placed(words[own], tokens[own], starts[row])
-                if starts[row] > 0:
-                    heads[row] = encoder.boundaries(*placed, starts[row], overlap_chars)
-                if not is_last[row]:
-                    found = encoder.boundaries(*placed, next_starts[row], overlap_chars)
+                if head_chars[row]:
+                    heads[row] = encoder.boundaries(*placed, starts[row], head_chars[row])
+                if tail_chars[row]:
+                    found = encoder.boundaries(*placed, next_starts[row], tail_chars[row])
                     tails[row] = {piece: n_tokens[row] - earlier for piece, earlier in found.items()}
             yield [batch["key"], starts, next_starts, pc.binary_length(batch["text"]), n_tokens, heads, tails]
 
@@ -117,8 +125,19 @@ def _encoded(chunks: DataFrame, tokenizer: str, overlap_chars: int) -> DataFrame
     return map_batches(chunks, encode, schema)
 
 
+def _clear_of_failed_seams(encoded: DataFrame, unaligned: DataFrame) -> DataFrame:
+    """The encoded chunks of unaligned texts that can be used again."""
+    chunks = encoded.join(unaligned, "key", "left_semi")
+    for end in ("start", "next_start"):
+        chunks = chunks.join(unaligned.select("key", F.explode("failed").alias(end)), ["key", end], "left_anti")
+    return chunks
+
+
 def _spliced(encoded: DataFrame) -> DataFrame:
-    """Bring the two sides of each seam together, and add up a text's tokens less those counted twice."""
+    """Bring the two sides of each seam together, and add up a text's tokens less those counted twice.
+
+    `failed` lists the seams without a common boundary, at most one number for each chunk of the text.
+    """
     sides = encoded.selectExpr(
         "key",
         """stack(2, start, n_tokens, head, null, if(tail is null, start, next_start), 0L, null, tail)
@@ -132,7 +151,7 @@ def _spliced(encoded: DataFrame) -> DataFrame:
     return seams.groupBy("key").agg(
         F.sum(F.col("n_tokens") - twice).alias("n_tokens"),
         F.count("*").alias("n_chunks"),
-        F.bool_and(twice.isNotNull()).alias("is_aligned"),
+        F.collect_list(F.when(twice.isNull(), F.col("seam"))).alias("failed"),
     )
 
 

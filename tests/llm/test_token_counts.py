@@ -3,7 +3,7 @@ import json
 import pytest
 from tokenizers import Tokenizer
 
-from linewatch.llm import jobs
+from linewatch.llm import jobs, token_counts
 from linewatch.llm.token_counts import count_tokens
 from linewatch.llm.word_cache import read_vocabulary
 from tests.compare import in_order, rows_of
@@ -27,8 +27,26 @@ def test_spliced_chunks_count_like_whole_texts(table, name):
 
     assert [row[:3] for row in counted] == counted_at_once(read_vocabulary(name), rows)
     chunks = {doc_id: n_chunks for doc_id, _, _, n_chunks in counted}
-    # Prose aligns at once, a word longer than the overlap after one widening, and a single word never.
-    assert chunks[0] > 30 and 1 < chunks[1] < 10 and chunks[2] == 1
+    # Prose aligns at once, a word longer than a chunk costs only the seams in it, and a single word never aligns.
+    uncut = [len(range(0, len(text) - 64, 97)) - chunks[n] for n, text in enumerate(texts[:2])]
+    assert uncut[0] == 0 and 1 <= uncut[1] <= 3 and chunks[2] == 1
+
+
+def test_only_the_chunks_beside_a_failed_seam_are_encoded_again(table, monkeypatch):
+    def recording(chunks, tokenizer, encode=token_counts._encoded):
+        passes.append(rows_of(chunks, *token_counts.CUTS))
+        return encode(chunks, tokenizer)
+
+    passes, text, tokenizer = [], prose(4, 3_000)[:10_000], read_vocabulary(jobs.COUNTING_TOKENIZER)
+    # One word covers the overlap at 2,000, and a longer one also the widened overlap at 6,000.
+    text = text[:1_950] + "x" * 200 + text[2_150:5_950] + "y" * 700 + text[6_650:]
+    monkeypatch.setattr(token_counts, "_encoded", recording)
+    counted = count_tokens(table(DOCUMENTS, [(1, text)]), tokenizer, chunk_chars=1_000, overlap_chars=64)
+
+    assert rows_of(counted) == [(*row, 9) for row in counted_at_once(tokenizer, [(1, text)])]
+    _, first, second, third = passes
+    assert len(first) == 10 and third == [(5_000, 7_000, 64, 64)]
+    assert second == [(n, n + 1_000, *((64, 512) if n % 2_000 else (512, 64))) for n in (1_000, 2_000, 5_000, 6_000)]
 
 
 def test_an_empty_table_gives_no_rows(table):
