@@ -11,6 +11,7 @@ from linewatch.functions.columns import newest_known
 from linewatch.functions.text import number_if
 from linewatch.functions.times import DAY, exact_seconds_between
 from linewatch.network import POLL, Oid
+from linewatch.operators.captures import first_lines
 from linewatch.operators.keyed import join_lookup, union_all
 from linewatch.operators.ordered import LINES_PER_BLOCK, running_total
 from linewatch.operators.snmp import last_answers
@@ -23,6 +24,8 @@ ENTITY = ["device", "ent_index"]
 PHYSICAL_PORT = "40GE|100GE|XG|Gi|25GE"
 POWER_TYPES = ("STRING", "INTEGER", "Counter32", "Counter64", "Gauge32")
 NO_LIGHT_DBM = -40
+# Walks that are known to have no more lines than this are paired inside one row per poll.
+SHORT_WALK_LINES = 256
 
 
 def power_readings(varbinds: DataFrame) -> DataFrame:
@@ -82,6 +85,34 @@ def inventory_by_position(answers: DataFrame, pattern: str = PHYSICAL_PORT) -> D
     )
 
 
+def inventory_of_first_lines(answers: DataFrame, line_limit: int | None, pattern: str = PHYSICAL_PORT) -> DataFrame:
+    """The `inventory_by_position` of each walk's first lines. A small limit bounds a poll, so one shuffle is enough."""
+    answers = first_lines(answers, line_limit)
+    if line_limit is None or line_limit > SHORT_WALK_LINES:
+        return inventory_by_position(answers, pattern)
+
+    def listed(target: str) -> Column:
+        return F.sort_array(F.collect_set(F.when(F.col("target") == target, F.struct("line_no", "index", "text"))))
+
+    usable = answers.where((F.col("target") == Oid.IF_ALIAS) | F.col("text").rlike(pattern))
+    polls = usable.groupBy(*POLL).agg(*map(listed, INVENTORY_WALKS)).toDF(*POLL, "ports", "aliases", "modules")
+    in_port_order = F.expr("flatten(transform(ports, port -> filter(aliases, alias -> alias.index = port.index)))")
+    paired = F.arrays_zip("ports", in_port_order.alias("aliases"), "modules")
+    return (
+        polls.select(*POLL, F.posexplode(paired).alias("place", "nth"))
+        .selectExpr(
+            *POLL,
+            "place + 1 as ordinal",
+            "nth.aliases.index as if_index",
+            "nth.ports.text as if_name",
+            "nth.aliases.text as if_alias",
+            "nth.modules.index as ent_index",
+            "nth.modules.text as ent_name",
+        )
+        .dropna()
+    )
+
+
 def inventory_by_name(answers: DataFrame, pattern: str = PHYSICAL_PORT) -> DataFrame:
     """Each physical port with the alias of its index and the first entity of its name."""
 

@@ -6,15 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linewatch.network import Kind, Oid
 from linewatch.operators import optical
-from linewatch.operators.captures import (
-    cut_captures,
-    first_lines,
-    good_polls,
-    good_varbinds,
-    lines_of,
-    newest_polls,
-    of_polls,
-)
+from linewatch.operators.captures import cut_captures, good_polls, good_varbinds, lines_of, newest_polls, of_polls
 from linewatch.operators.discovery import POLL_DOCUMENT_SCHEMA, PORT_MACROS, discovery_json
 from linewatch.operators.optical import INVENTORY_WALKS, PHYSICAL_PORT
 from linewatch.operators.snmp import snmp_varbinds, text_answers
@@ -49,8 +41,8 @@ def optical_port_discovery(
     `optical_ports_by_name` lists every port and doesn't depend on the order of the walks.
     """
     tables = Telemetry(spark, source)
-    polls = _inventory_polls(tables)
-    ports = checkpointed(optical.inventory_by_position(_answers(first_lines(tables.lines, line_limit), polls), pattern))
+    polls = checkpointed(_inventory_polls(tables))
+    ports = checkpointed(optical.inventory_of_first_lines(_answers(tables.lines, polls), line_limit, pattern))
     cut = of_polls(cut_captures(lines_of(tables.lines, Kind.SNMP_WALK, *INVENTORY_WALKS), line_limit), polls)
     with Database(spark, folder_or_new(spark, target)).change() as change:
         change.replace_all({PORT_DOCUMENTS: discovery_json(ports, polls, ["ordinal"], PORT_MACROS), CUT_WALKS: cut})
@@ -72,7 +64,7 @@ def port_pairing_audit(
     tables = Telemetry(spark, source)
     polls = checkpointed(newest_polls(_inventory_polls(tables)))
     answers = checkpointed(_answers(tables.during(polls).lines, polls))
-    by_position = optical.inventory_by_position(first_lines(answers, line_limit), pattern)
+    by_position = optical.inventory_of_first_lines(answers, line_limit, pattern)
     return optical.pairing_faults(optical.inventory_by_name(answers, pattern), by_position)
 
 

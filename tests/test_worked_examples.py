@@ -229,6 +229,21 @@ def test_a_trend_needs_twelve_readings_with_light(spark, source):
     assert_same_rows(trends.collect(), [("h", "1", 12, -10.55, -2.4, -11.1)])
 
 
+@pytest.mark.parametrize("limit", [80, None])
+def test_aliases_follow_the_order_of_ports_with_and_without_a_line_limit(spark, source, limit):
+    network = Network()
+    network.walk("h", hour(1), Oid.IF_NAME, [(3, "Gi3"), (9, "Vlanif9"), (2, "Gi2"), (1, "Gi1"), (3, "Gi3b")])
+    network.walk("h", hour(1), Oid.IF_ALIAS, [(1, "one"), (3, ""), (9, "nine"), (3, "three")])
+    network.walk("h", hour(1), Oid.ENTITY_NAME, [(50, "Fan"), (53, "XG3"), (51, "XG1"), (52, "XG2")])
+    network.rows["capture_lines"] *= 2
+    found = optical.optical_port_discovery(spark, network.write(source), line_limit=limit)
+    assert rows_of(found.drop("device", "poll_ts")) == [
+        (1, "3", "Gi3", "", "53", "XG3"),
+        (2, "3", "Gi2", "three", "51", "XG1"),
+        (3, "1", "Gi1", "one", "52", "XG2"),
+    ]
+
+
 @pytest.mark.parametrize(("limit", "ports", "lines_cut"), [(80, 80, [120] * 3), (None, 200, [])])
 def test_discovery_stops_at_its_line_limit_and_says_so(spark, source, target, monkeypatch, limit, ports, lines_cut):
     monkeypatch.setattr("linewatch.operators.optical.LINES_PER_BLOCK", 32)
