@@ -1,6 +1,7 @@
 """Jobs on the VLANs of Huawei routers: discovery, session counters and their checks."""
 
 import json
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from linewatch.operators.snmp import snmp_varbinds
 from linewatch.plans.inputs import newest_lines
 from linewatch.scratch import checkpointed, folder_or_new
 from linewatch.session import side_by_side
-from linewatch.sources.database import Change, Database, Table, ensure_tables
+from linewatch.sources.database import Change, Database, Table, days_in, ensure_tables
 from linewatch.sources.exports import export_documents
 from linewatch.sources.telemetry import Telemetry
 
@@ -55,7 +56,8 @@ def vlan_discovery_load(spark: SparkSession, source: str, target: str | None = N
     database = ensure_tables(spark, location, [DISCOVERED, WALK_DOCUMENTS, FILE_VERSIONS, DESCRIPTIONS])
     known = database.read(FILE_VERSIONS)
     files = good_polls(tables.captures, Kind.DESCRIPTION_FILE).join(known, POLL, "left_anti")
-    due = _walks_due(tables.captures, database.read(WALK_DOCUMENTS), union_all(known, files))
+    given = tables.captures.where((F.col("kind") == Kind.SNMP_WALK) & (F.col("target") == Oid.VLAN_SESSIONS))
+    due = _walks_due(given, _documents_at_stake(database, given, files), union_all(known, files))
     with database.change() as change:
         walks, _ = side_by_side(spark, partial(checkpointed, due), partial(_store_files, tables, change, files))
         _store_walks(tables, database, change, walks)
@@ -102,9 +104,16 @@ def allow_list_coverage(spark: SparkSession, source: str) -> DataFrame:
     return vlans.list_coverage(vlans.vlan_indexes(snmp_varbinds(lines)), tables.allow_list, polls)
 
 
-def _walks_due(captures: DataFrame, documents: DataFrame, files: DataFrame) -> DataFrame:
+def _documents_at_stake(database: Database, walks: DataFrame, new_files: DataFrame) -> DataFrame:
+    """The stored documents of the days of `walks`, and of those that `new_files` may correct. Others stay unopened."""
+    if not database.folders[WALK_DOCUMENTS.name]:
+        return database.read(WALK_DOCUMENTS)
+    walk_days, file_days = (days_in(polls.withColumn("day", day_of("poll_ts"))) for polls in (walks, new_files))
+    return database.read(WALK_DOCUMENTS, [*walk_days, *database.days(WALK_DOCUMENTS, min(file_days, default=date.max))])
+
+
+def _walks_due(walks: DataFrame, documents: DataFrame, files: DataFrame) -> DataFrame:
     """The new VLAN walks, and the stored ones for which a newer file is now in force, with that file's `file_ts`."""
-    walks = captures.where((F.col("kind") == Kind.SNMP_WALK) & (F.col("target") == Oid.VLAN_SESSIONS))
     new = walks.selectExpr(*POLL, "ok is true as ok", "false as is_stored").join(documents, POLL, "left_anti")
     stored = documents.where("ok").selectExpr(*POLL, "ok", "true as is_stored", "file_ts as stored_file_ts")
     described = with_poll_in_force(union_all(new.distinct(), stored), files, "file_ts")
