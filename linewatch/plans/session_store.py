@@ -20,7 +20,7 @@ from linewatch.operators.reconcile import SessionState
 from linewatch.operators.sessions import assemble_sessions, huawei_sessions, polled_sessions
 from linewatch.scratch import checkpointed
 from linewatch.sources.database import Change, Database, Parts, Table, days_in, ensure_tables
-from linewatch.sources.file_spans import FILE_SPANS, narrowed
+from linewatch.sources.file_spans import FILE_SPANS, SETTLED_FILES, narrowed
 from linewatch.sources.jdbc import Connection, upsert_rows
 from linewatch.sources.logs import Log
 from linewatch.sources.telemetry import Telemetry
@@ -52,7 +52,7 @@ class Advance:
     """Some vendors' `due` polls, as `roster.place_polls` gives them, parsed once for all tables that they change."""
 
     def __init__(self, tables: Telemetry, database: Database, due: DataFrame, vendors: Sequence[str]):
-        self._database, self._due = database, due
+        self._database, self._due, self._has_repeats = database, due, MIKROTIK in vendors
         self.newest = due.where("is_newest")
         names = [name for vendor in vendors for name in SOURCE_TABLES[vendor]]
         source, self._file_spans = narrowed(tables, names, due, database)
@@ -81,7 +81,8 @@ class Advance:
         if ROSTER.table.name not in database.tables:
             entries = union_all(read_log(database), entries)
         current = self.sessions.join(self.newest, ROUTER_POLL, "left_semi").withColumnRenamed("poll_ts", "created_at")
-        online = replace_snapshot(self._online, current.distinct(), self.newest.select(*ROUTER))
+        current = current.distinct() if self._has_repeats else current
+        online = replace_snapshot(self._online, current, self.newest.select(*ROUTER))
         return [
             partial(ROSTER.append, database, change, entries),
             partial(change.replace, ONLINE, online, self._buckets),
@@ -92,7 +93,7 @@ class Advance:
 
 def open_store(location: str, spark: SparkSession, start: DataFrame | None) -> Database:
     """The state at `location`. A new one records `start`, rows of both lists with their `status`."""
-    tables = [BASELINE, SIGHTINGS, APPLIED, APPLIED_SPANS, FILE_SPANS]
+    tables = [BASELINE, SIGHTINGS, APPLIED, APPLIED_SPANS, FILE_SPANS, SETTLED_FILES]
     if "offline" in Database(spark, location).tables:
         raise ValueError(f"{location} has no roster log. Start a new target from its lists, as stored_sessions.")
     return ensure_tables(spark, location, tables, None if start is None else {BASELINE: start})

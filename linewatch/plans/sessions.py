@@ -41,7 +41,8 @@ def session_csv_export(spark: SparkSession, source: str, target: str | None = No
     """Write each Huawei router's current sessions as CSV, and return the files as read back."""
     tables, folder = Telemetry(spark, source), folder_or_new(spark, target)
     newest = checkpointed(newest_polls(session_polls(tables.captures, [HUAWEI])))
-    export_sessions_csv(assemble_sessions(of_polls(tables.during(newest).varbinds, newest)), newest, folder)
+    sessions = checkpointed(assemble_sessions(of_polls(tables.during(newest).varbinds, newest)))
+    export_sessions_csv(sessions, newest, folder)
     return read_sessions_csv(spark, folder)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from linewatch.functions.text import or_empty
 from linewatch.network import HUAWEI, MIKROTIK, ROUTER, VENDORS
 from linewatch.operators import reconcile, roster
-from linewatch.operators.captures import newest_polls, of_polls
+from linewatch.operators.captures import newest_polls
 from linewatch.operators.keyed import join_lookup, union_all
 from linewatch.operators.reconcile import SessionState
 from linewatch.operators.sessions import SESSION_FIELDS, session_polls
@@ -27,6 +27,7 @@ from linewatch.scratch import checkpointed, folder_or_new
 from linewatch.session import side_by_side
 from linewatch.sources.database import Change, Database, Table
 from linewatch.sources.exports import export_sessions_csv
+from linewatch.sources.file_spans import SETTLED_FILES, unsettled_captures
 from linewatch.sources.telemetry import Telemetry
 
 PURGE_LOG = Table("purged", STATE_SCHEMA)
@@ -103,6 +104,7 @@ def session_replay_huawei(spark: SparkSession, source: str, target: str | None =
         store.SIGHTINGS: (database.read(store.SIGHTINGS), store.as_sightings(sessions)),
         store.APPLIED: (database.read(store.APPLIED), store.dated(polls)),
         store.APPLIED_SPANS: (database.read(store.APPLIED_SPANS), store.poll_spans(polls)),
+        SETTLED_FILES: (database.read(SETTLED_FILES), polls.limit(0)),
     }
     is_other_vendor = F.col("vendor") != HUAWEI
     contents = {table: union_all(old.where(is_other_vendor), new) for table, (old, new) in contents.items()}
@@ -136,8 +138,7 @@ def apply_polls(tables: Telemetry, database: Database, change: Change, due: Data
     writes = [*advance.writes(change, entries), *store.poll_records(database, change, due)]
     if HUAWEI in vendors:
         newest = advance.newest.where(F.col("vendor") == HUAWEI)
-        current = of_polls(advance.assembled, newest)
-        writes.append(partial(export_sessions_csv, current, newest, f"{database.location}/{CSV}"))
+        writes.append(partial(export_sessions_csv, advance.assembled, newest, f"{database.location}/{CSV}"))
     side_by_side(tables.spark, *writes)
 
 
@@ -161,10 +162,12 @@ def replay_view(state: SessionState) -> DataFrame:
 
 def _sync(tables: Telemetry, target: str | None, vendor: str, mirror: str | None) -> DataFrame:
     database = open_state(tables, target)
-    due = store.polls_due(database, session_polls(tables.captures, [vendor]))
+    captures, settled = unsettled_captures(tables, vendor, database)
+    due = store.polls_due(database, session_polls(captures, [vendor]))
     if ONLINE.name not in database.tables or not due.isEmpty():
         with database.change() as change:
-            apply_polls(tables, database, change, due, [vendor])
+            applying = partial(apply_polls, tables, database, change, due, [vendor])
+            side_by_side(tables.spark, applying, partial(change.replace, SETTLED_FILES, settled))
             if mirror:
                 store.mirror_lists(database, change, due, mirror)
     return vendor_view(read_state(database), vendor)

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from linewatch.functions.text import or_empty
+from linewatch.network import POLL
 from linewatch.operators.interfaces import description_entries
-from linewatch.operators.keyed import spread, with_group_totals
+from linewatch.operators.keyed import join_lookup, spread, union_all
 from linewatch.scratch import checkpointed
 
 CSV_FIELDS = ["snmp_index", "login", "ip_address", "vlan", "connection_time"]
@@ -23,13 +24,18 @@ CSV_DIALECT = {
 }
 
 
-def export_sessions_csv(sessions: DataFrame, devices: DataFrame, folder: str) -> None:
-    """Replace the headerless CSV of each of `devices` by its `sessions`. A large device gets several files."""
-    records = checkpointed(sessions.select("device", *CSV_FIELDS))
-    sized = with_group_totals(records, ["device"], F.ceil(F.count("*") / RECORDS_PER_FILE).alias("files"))
+def export_sessions_csv(sessions: DataFrame, polls: DataFrame, folder: str) -> None:
+    """Replace each device's headerless CSV by the sessions of its one poll in `polls`. A large one gets several files.
+
+    The `sessions` may be those of other polls too. They are read twice, to count and to write them.
+    """
+    traces = union_all(sessions.selectExpr(*POLL, "true as is_session"), polls.selectExpr(*POLL, "true as is_wanted"))
+    files = F.ceil(F.count("is_session") / RECORDS_PER_FILE).alias("files")
+    sizes = checkpointed(traces.groupBy(*POLL).agg(files, F.max("is_wanted").alias("is_wanted")).where("is_wanted"))
+    sized = join_lookup(sessions, sizes, POLL)
     dealt = spread(_encoded(sized).withColumn("file", F.pmod(F.xxhash64(*CSV_FIELDS), "files")), "device", "file")
     _replacing(dealt.select("device", *CSV_FIELDS)).options(**CSV_DIALECT).csv(folder)
-    _empty_the_others(records, devices, folder, "csv")
+    _leave_empty(sizes.where("files = 0"), folder, "csv")
 
 
 def read_sessions_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +49,7 @@ def export_descriptions(descriptions: DataFrame, devices: DataFrame, folder: str
     """Replace the `index = text` file of each of `devices` by its `file_line`s, in `line_no` order."""
     lines = spread(_encoded(descriptions), "device").sortWithinPartitions("device", "line_no")
     _replacing(lines.select("device", "file_line")).text(folder)
-    _empty_the_others(descriptions, devices, folder, "txt")
+    _leave_empty(devices.join(descriptions.select("device").distinct(), "device", "left_anti"), folder, "txt")
 
 
 def read_descriptions(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,10 +70,9 @@ def export_documents(lines: DataFrame, folder: str) -> None:
     _replacing(in_order.select("device", "line")).text(folder)
 
 
-def _empty_the_others(rows: DataFrame, devices: DataFrame, folder: str, extension: str) -> None:
-    """Give each device without rows a file of zero bytes, which is how the CSV writer stores a single null."""
-    without_rows = devices.select("device").join(rows.select("device").distinct(), "device", "left_anti")
-    nothing = _encoded(without_rows).withColumn("nothing", F.lit(None).cast("string"))
+def _leave_empty(devices: DataFrame, folder: str, extension: str) -> None:
+    """Give each device a file of zero bytes, which is how the CSV writer stores a single null."""
+    nothing = _encoded(devices.select("device")).withColumn("nothing", F.lit(None).cast("string"))
     _replacing(nothing).option("extension", extension).csv(folder)
 
 

@@ -5,9 +5,12 @@ files so far. A job therefore notes each file's first and last poll in its targe
 that it hasn't met, or that has changed since, is always read.
 """
 
+from bisect import bisect_right
 from collections.abc import Sequence
+from datetime import datetime
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from linewatch.functions.times import HOUR, epoch_seconds, floor_to
@@ -19,6 +22,10 @@ from linewatch.sources.telemetry import Telemetry, is_in_files
 FILE_SPANS = Table(
     "file_spans", "file bigint, first_poll timestamp_ntz, last_poll timestamp_ntz, day date", divided_by=("day",)
 )
+# The files of captures whose good polls a vendor's sync has all applied. Those that leave the source are forgotten.
+SETTLED_FILES = Table(
+    "settled_files", "vendor string, file bigint, path string, first_poll timestamp_ntz, last_poll timestamp_ntz"
+)
 
 
 def narrowed(
@@ -28,16 +35,36 @@ def narrowed(
     hours = polls.groupBy(floor_to(epoch_seconds("poll_ts"), HOUR)).agg(*_span()).collect()
     days = sorted({hour.first_poll.date() for hour in hours})
     known = database.read(FILE_SPANS, days).collect()
-    needless = [
-        span.file
-        for span in known
-        if not any(span.first_poll <= hour.last_poll and hour.first_poll <= span.last_poll for hour in hours)
-    ]
-    source = Telemetry(tables.spark, tables.folder, days, needless)
+    source = Telemetry(tables.spark, tables.folder, days, _files_apart(known, hours))
     rows = union_all(*(source.with_files(name).select("file", "poll_ts") for name in names))
     spans = rows.where(~is_in_files([span.file for span in known])).groupBy("file").agg(*_span()).dropna()
     return source, spans.withColumn("day", F.explode(F.lit(days)))
 
 
+def unsettled_captures(tables: Telemetry, vendor: str, database: Database) -> tuple[DataFrame, DataFrame]:
+    """The captures among which a sync may find new polls, and the `SETTLED_FILES` once it has applied those.
+
+    The walks of one poll may lie in several files, so a settled file is read again if a new one overlaps it in time.
+    """
+    stored, captures = database.read(SETTLED_FILES), tables.with_files("captures")
+    listed, is_own = set(captures.inputFiles()), F.col("vendor") == vendor
+    settled = [span for span in stored.where(is_own).collect() if span.path in listed]
+    unread = captures.where(~is_in_files([span.file for span in settled])).select("file", "poll_ts")
+    spans = unread.withColumn("path", F.input_file_name()).groupBy("file", "path").agg(*_span()).dropna()
+    new = spans.collect() if settled else []
+    rewritten = {span.path for span in new}
+    remaining = stored.where(~is_own | is_in_files([span.file for span in settled if span.path not in rewritten]))
+    unsettled = captures.where(~is_in_files(_files_apart(settled, new))).drop("file")
+    return unsettled, union_all(remaining, spans.withColumn("vendor", F.lit(vendor)))
+
+
+def _files_apart(spans: Sequence[Row], wanted: Sequence[Row]) -> list[int]:
+    """The files whose span overlaps none of the `wanted` ones: all that start in time have ended before it."""
+    wanted = sorted(wanted, key=lambda span: span.first_poll)
+    starts = [span.first_poll for span in wanted]
+    reached = list(accumulate((span.last_poll for span in wanted), max, initial=datetime.min))
+    return [span.file for span in spans if reached[bisect_right(starts, span.last_poll)] < span.first_poll]
+
+
 def _span() -> tuple[Column, Column]:
     return F.min("poll_ts").alias("first_poll"), F.max("poll_ts").alias("last_poll")
