@@ -23,7 +23,7 @@ from linewatch.llm.word_cache import ID, WordCache
 
 SPACE_MARK = "▁"
 # The frames of a slice take about 80 times its size.
-BYTES_PER_SLICE = 1 << 20
+BYTES_PER_SLICE = 1 << 18
 # What follows an id in `groups`: within a side, between the sides, after a group, and after a text's last group.
 SEPARATORS = (",", "|", ";", "")
 ALIGNED = (
@@ -75,6 +75,8 @@ def align_tokens(docs: DataFrame, byte_level: str, piece_model: bytes) -> DataFr
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in slices(batches, size=BYTES_PER_SLICE):
             yield [batch["doc_id"], *_aligned(batch["text"], _byte_level_side(byte_level), _piece_side(piece_model))]
+        # The worker goes on to other steps, whose numpy arrays can't reuse what Arrow has freed.
+        pa.default_memory_pool().release_unused()
 
     is_usable = (F.col("text") != "") & F.is_valid_utf8(F.col("text").cast("string"))
     spaced = F.when(is_usable, F.concat(F.lit(" "), whole_text())).otherwise("")
