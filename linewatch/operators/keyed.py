@@ -10,6 +10,8 @@ from linewatch.functions.columns import opaque
 from linewatch.scratch import checkpointed
 
 ROWS_PER_SHARE = 500
+# Rows take some thirty times more room in a sort or a hash table than in a Parquet file.
+FILE_BYTES_PER_TASK = 4 << 20
 
 
 def union_all(*tables: DataFrame) -> DataFrame:
@@ -89,10 +91,32 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def spread_by_size(rows: DataFrame, *keys: str, bytes_per_task: int | None = None) -> DataFrame:
+    """Shuffle by `keys` into a number of partitions that grows with the files from which the rows derive.
+
+    A sort or grouping by those keys then holds as many rows per task at any size. Spark's own shuffles never exceed
+    the session's number of partitions, and merge them by compressed size. Only small inputs are left to that.
+    """
+    spark = rows.sparkSession
+    tasks = _file_bytes(rows) // (bytes_per_task or FILE_BYTES_PER_TASK)
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if tasks < min(usual, spark.sparkContext.defaultParallelism):
+        return rows.repartition(*keys)
+    return rows.repartition(max(tasks, usual), *keys)
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """Add whole-group aggregates to every row, without bringing a group into one task as a window would."""
     return join_lookup(rows, rows.groupBy(*keys).agg(*totals), keys)
 
 
+def _file_bytes(rows: DataFrame) -> int:
+    """The size of the tables that `rows` scan. Spark's estimate of the rows themselves multiplies at every join."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation"]
+    # A table that the plan reads several times counts once.
+    return sum({scan.relation().sizeInBytes() for scan in scans})
+
+
 def _without_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.withColumn(keys[-1], opaque(F.col(keys[-1])))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from linewatch.functions.columns import floor_mean, newest_known, wide
 from linewatch.functions.times import DAY, HOUR, MICROS, clock_day, epoch_micros, floor_to, from_epoch
 from linewatch.network import SUBSCRIBER
-from linewatch.operators.keyed import top_per_key
+from linewatch.operators.keyed import spread_by_size, top_per_key
 from linewatch.operators.quantiles import exact_percentile
 from linewatch.operators.traffic import label_samples
 from linewatch.scratch import checkpointed
@@ -26,9 +26,16 @@ USAGE_WINDOWS = {
 
 
 def rate_series(history: DataFrame, labels: DataFrame, directions: tuple[str, ...] = DIRECTIONS) -> DataFrame:
-    """One row per subscriber and clock, with the greatest value among its items of each direction."""
-    greatest = [F.max(F.when(F.col("metric") == name, F.col("value"))).alias(name) for name in directions]
-    return label_samples(history, labels, *directions).groupBy(*SUBSCRIBER, "clock").agg(*greatest)
+    """One row per subscriber and clock, with the greatest value among its items of each direction.
+
+    Samples stream past a hash table of the labels, unsorted. Few share a subscriber and a clock, so they are
+    grouped only after the shuffle, where a task has a bounded share of them.
+    """
+    values = {name: F.when(F.col("metric") == name, F.col("value")) for name in directions}
+    labelled = label_samples(history, labels.hint("shuffle_hash"), *directions)
+    samples = labelled.withColumns({"day": floor_to("clock", DAY), **values})
+    greatest = [F.max(name).alias(name) for name in directions]
+    return spread_by_size(samples, *SUBSCRIBER, "day").groupBy(*SUBSCRIBER, "day", "clock").agg(*greatest).drop("day")
 
 
 def download_series(history: DataFrame, labels: DataFrame) -> DataFrame:
