@@ -150,7 +150,8 @@ def monthly_p95(rates: DataFrame) -> DataFrame:
 def busy_hours(downloads: DataFrame) -> DataFrame:
     """Each host's hour of greatest load per day. Subscribers are averaged first, so each weighs the same."""
     loads = (
-        downloads.groupBy(*SUBSCRIBER, floor_to("clock", HOUR).alias("hour"))
+        spread_by_size(downloads.withColumn("hour", floor_to("clock", HOUR)), "host", "hour")
+        .groupBy(*SUBSCRIBER, "hour")
         .agg(floor_mean("download_bps").alias("rate"))
         .groupBy("host", "hour")
         .agg(F.sum(wide("rate")).alias("load"), F.count("*").alias("subscribers"))

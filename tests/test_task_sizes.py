@@ -15,6 +15,7 @@ SUBSCRIBER_DAY = "vendor, host, subscriber, day"
 GROWING_SHUFFLES = {
     "approx_rate_quantiles": {SUBSCRIBER_DAY},
     "top_talkers": {SUBSCRIBER_DAY},
+    "host_busy_hour": {SUBSCRIBER_DAY, "host, hour"},
 }
 
 
