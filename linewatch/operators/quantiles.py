@@ -7,35 +7,40 @@ from operator import and_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linewatch.operators.keyed import spread_by_size
+
 BANDS_PER_E_FOLD = 32
+UNBANDED_ROWS = 50_000
 
 
 def exact_percentile(rows: DataFrame, keys: Sequence[str], value: str, percent: int) -> DataFrame:
     """Per key, its row count `n` and the non-negative `value` at position ceil(percent * n / 100).
 
-    Rows with a null are left out. A key's distinct values are spread over logarithmic bands, each of
+    Rows with a null are left out. A key's values are spread over logarithmic bands, each of
     which spans 3% of their size. The at most 1,400 band counts tell which band holds the position, and
-    only that one is ordered by value.
+    only the distinct values of that one are ordered. A key with up to `UNBANDED_ROWS` rows has a single
+    band, as it would otherwise shuffle a count for nearly every value. The few other keys are broadcast.
     """
-    counts = (
-        rows.where(reduce(and_, map(F.isnotnull, [*keys, value])))
-        .groupBy(*keys, value)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("band", F.zeroifnull(F.floor(F.log1p(value) * BANDS_PER_E_FOLD)))
-        .repartition(*keys, "band")
-    )
+    # No reader's filters get past the generator, so all of them share the shuffles behind `rows`.
+    fenced = rows.select(F.inline(F.array(F.struct(*keys, value))))
+    known = fenced.where(reduce(and_, map(F.isnotnull, [*keys, value])))
+    large = known.groupBy(*keys).agg((F.count("*") > UNBANDED_ROWS).alias("is_large")).where("is_large")
+    band = F.zeroifnull(F.when(F.col("is_large"), F.floor(F.log1p(value) * BANDS_PER_E_FOLD))).alias("band")
+    banded = spread_by_size(known.join(F.broadcast(large), [*keys], "left").select(*keys, value, band), *keys, "band")
     group = Window.partitionBy(*keys)
-    # Both readers of `counts` use all of its columns, so they share one shuffle.
+    # Both readers of `banded` use all of its columns, so they share one shuffle.
+    band_counts = banded.groupBy(*keys, "band").agg(F.count_if(F.col(value) >= 0).alias("in_band"))
     chosen = (
-        counts.groupBy(*keys, "band")
-        .agg(F.sum(F.when(F.col(value) >= 0, F.col("copies"))).alias("in_band"))
+        spread_by_size(band_counts, *keys)
         .withColumns({"n": F.sum("in_band").over(group), "through": F.sum("in_band").over(group.orderBy("band"))})
         .withColumn("position", F.expr(f"({percent:d} * n + 99) div 100 - (through - in_band)"))
         .where("position between 1 and in_band")
         .select(*keys, "band", "n", "position")
     )
     return (
-        counts.join(chosen, [*keys, "band"])
+        banded.join(chosen.hint("shuffle_hash"), [*keys, "band"])
+        .groupBy(*keys, "band", "n", "position", value)
+        .agg(F.count("*").alias("copies"))
         .withColumn("through", F.sum("copies").over(Window.partitionBy(*keys, "band").orderBy(value)))
         .where("position between through - copies + 1 and through")
         .select(*keys, "n", value)

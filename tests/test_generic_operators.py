@@ -107,3 +107,9 @@ def test_exact_percentile_picks_the_nearest_rank(table, percent):
     rows = table("key int, value bigint", [(key, value) for key, values in groups.items() for value in values])
     expected = [(key, len(v), sorted(v)[math.ceil(percent * len(v) / 100) - 1]) for key, v in groups.items()]
     assert rows_of(exact_percentile(rows, ["key"], "value", percent)) == expected
+
+
+@pytest.mark.parametrize("percent", [1, 95, 100])
+def test_exact_percentile_is_the_same_for_keys_that_are_cut_into_bands(table, monkeypatch, percent):
+    monkeypatch.setattr("linewatch.operators.quantiles.UNBANDED_ROWS", 20)
+    test_exact_percentile_picks_the_nearest_rank(table, percent)

@@ -16,6 +16,7 @@ GROWING_SHUFFLES = {
     "approx_rate_quantiles": {SUBSCRIBER_DAY},
     "top_talkers": {SUBSCRIBER_DAY},
     "host_busy_hour": {SUBSCRIBER_DAY, "host, hour"},
+    "percentile_billing": {SUBSCRIBER_DAY, "vendor, host, subscriber, month, direction, band"},
 }
 
 
