@@ -188,24 +188,31 @@ def hourly_vlan_load(downloads: DataFrame, presence: DataFrame, polls: DataFrame
             "valid_to",
             F.explode(F.sequence(floor_to(start, HOUR * MICROS), expiry, F.lit(HOUR * MICROS))).alias("poll_hour"),
         )
+        .withColumn("poll_hour", F.expr(f"poll_hour div {MICROS}"))
     )
     is_in_force = [
         F.col("vendor") == F.col("poll_vendor"),
         F.col("host") == F.col("device"),
-        F.col("hour") * MICROS == F.col("poll_hour"),
+        F.col("hour") == F.col("poll_hour"),
         (F.col("clock") * MICROS).between(start, expiry),
     ]
     vlans = presence.selectExpr("vendor", "device as host", "login as subscriber", "poll_ts", "vlan")
-    return (
-        downloads.withColumn("hour", floor_to("clock", HOUR))
+    host_hour = ["vendor", "host", "hour"]
+    per_poll = (
+        spread_by_size(downloads.withColumn("hour", floor_to("clock", HOUR)), *host_hour)
         .join(in_force, is_in_force, "left")
         .groupBy(*SUBSCRIBER, "poll_ts", "hour")
         .agg(F.count("*").alias("readings"), F.sum(F.col("download_bps").cast("double")).alias("total"))
-        .join(vlans, [*SUBSCRIBER, "poll_ts"], "left")
+    )
+    sighting = [*SUBSCRIBER, "poll_ts"]
+    placed = spread_by_size(per_poll, *sighting).join(spread_by_size(vlans, *sighting), sighting, "left")
+    return (
+        spread_by_size(placed, *host_hour)
         .groupBy(*SUBSCRIBER, "vlan", "hour")
         .agg(F.sum("readings").alias("readings"), (F.sum("total") / F.sum("readings")).alias("rate"))
-        .groupBy("vendor", "host", "vlan", from_epoch("hour").alias("hour_start"))
+        .groupBy(*host_hour, "vlan")
         .agg(F.sum("readings").alias("readings"), F.count("*").alias("subscribers"), F.sum("rate").alias("load_bps"))
+        .select("vendor", "host", "vlan", from_epoch("hour").alias("hour_start"), "readings", "subscribers", "load_bps")
     )
 
 
