@@ -15,6 +15,7 @@ SUBSCRIBER_DAY = "vendor, host, subscriber, day"
 GROWING_SHUFFLES = {
     "approx_rate_quantiles": {SUBSCRIBER_DAY},
     "top_talkers": {SUBSCRIBER_DAY},
+    "traffic_profile_clusters": {SUBSCRIBER_DAY},
     "host_busy_hour": {SUBSCRIBER_DAY, "host, hour"},
     "percentile_billing": {SUBSCRIBER_DAY, "vendor, host, subscriber, month, direction, band"},
     "traffic_per_vlan": {SUBSCRIBER_DAY, "vendor, host, hour", "vendor, host, subscriber, poll_ts"},
