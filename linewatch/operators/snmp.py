@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linewatch.functions.columns import opaque
 from linewatch.functions.text import (
     after_first,
     after_last,
@@ -16,12 +17,13 @@ from linewatch.network import POLL, Kind
 from linewatch.operators.captures import good_lines
 from linewatch.operators.keyed import last_per_key
 from linewatch.operators.ordered import LINES_PER_BLOCK, running_max
+from linewatch.scratch import written
 
 # A numeric OID, ' = ', and then either a bare pair of quotes or a type tag with its colon.
 WALK_LINE = r'\A(?:\.|iso\.)?\d++(?:\.\d++)*+ = \s*+(?:""\s*+\z|[A-Za-z0-9-]++:)'
 EMPTY_STRING = '""'
 # The parts of raw output that is decoded without loss.
-RAW_ANSWER = r"(?s)\A\.(\d++(?:\.\d++)*+) = (Hex-STRING|[A-Za-z0-9]++)(: (.*))?\z"
+ANSWER_HEAD = r"\A\.(\d++(?:\.\d++)*+ = (?:Hex-STRING|[A-Za-z0-9]++))(?:: |\z)"
 QUOTED = r'"(?:[^"\\]++|\\["\\])*+"'
 HEX_OPENING = r"\A[.\d]++ = Hex-STRING: "
 HEX_PAIRS = r"(?:[0-9A-Fa-f]{2}(?: ++|\z))++"
@@ -46,27 +48,31 @@ def decoded_answers(lines: DataFrame) -> DataFrame:
 
     A STRING loses its quotes and escapes. A Hex-STRING, which may run over several lines, becomes the STRING that
     it spells in UTF-8. A type without a colon has a null value. Text that fits none of this has a null `oid`.
+    A capture's lines must be numbered without gaps or repeats. Only those of Hex-STRINGs are shuffled.
     """
     line, capture = F.col("line"), [*POLL, "target"]
-    opening = F.when(~matches(line, HEX_PAIRS), F.struct("line_no", line.rlike(HEX_OPENING).alias("is_hex")))
-    placed = running_max(lines, capture, "line_no", F.floor(F.col("line_no") / LINES_PER_BLOCK), opening, "opening")
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
-    answers = placed.groupBy(*capture, F.expr("if(opening.is_hex, opening.line_no, line_no) as first_line")).agg(
-        F.array_join(in_order, " ").alias("text")
+    is_hex = _opens_hex(line) | (~line.startswith(".") & matches(line, HEX_PAIRS))
+    answers = (
+        lines.where(~is_hex)
+        .select(*capture, "line_no", line.alias("text"))
+        .unionByName(_unwrapped(lines.where(is_hex), capture))
+        .withColumn("head", opaque(F.regexp_extract("text", ANSWER_HEAD, 1)))
+        .withColumn("rest", opaque(F.when(F.col("head") != "", F.substr("text", F.length("head") + 2)).otherwise("")))
     )
-    oid, tag, colon, printed = (F.regexp_extract("text", RAW_ANSWER, group) for group in range(1, 5))
+    oid, tag = F.substring_index("head", " ", 1), F.substring_index("head", " ", -1)
+    is_bare, printed = F.col("rest") == "", F.substr("rest", F.lit(3))
     unquoted = F.regexp_replace(F.substr(printed, F.lit(2), F.length(printed) - 2), r"\\(.)", "$1")
     spelled = F.try_validate_utf8(F.unhex(F.replace(printed, F.lit(" "))).cast("string"))
     value = (
-        F.when(colon == "", None)
+        F.when(is_bare, None)
         .when(tag == "STRING", F.when(matches(printed, QUOTED), unquoted))
         .when(tag == "Hex-STRING", F.when(matches(printed, HEX_PAIRS), spelled))
         .otherwise(printed)
     )
     return answers.select(
         *capture,
-        F.col("first_line").alias("line_no"),
-        F.when((colon == "") | value.isNotNull(), null_if_empty(oid)).alias("oid"),
+        "line_no",
+        F.when(is_bare | value.isNotNull(), null_if_empty(oid)).alias("oid"),
         F.replace(tag, F.lit("Hex-")).alias("value_type"),
         value.alias("value"),
         "text",
@@ -98,3 +104,19 @@ def text_answers(varbinds: DataFrame) -> DataFrame:
     """STRING answers below their target, with the last arc as `index` and the unquoted value as `text`."""
     strings = varbinds.where(inside_target() & (F.col("value_type") == "STRING"))
     return strings.select(*POLL, "target", "line_no", last_arc().alias("index"), strip_quotes("value").alias("text"))
+
+
+def _opens_hex(line: Column) -> Column:
+    return line.contains("Hex-") & line.rlike(HEX_OPENING)
+
+
+def _unwrapped(hex_lines: DataFrame, capture: list[str]) -> DataFrame:
+    """Join each Hex-STRING's first line with the lines of hex pairs right after it. Other such lines stay single."""
+    lines, opens = written(hex_lines.select(*capture, "line_no", "line")), _opens_hex(F.col("line"))
+    successors = lines.select(*capture, (F.col("line_no") + 1).alias("line_no"), F.lit(True).alias("follows_hex"))
+    linked = lines.join(successors, [*capture, "line_no"], "left")
+    opening = F.when(opens | F.isnull("follows_hex"), F.struct("line_no", opens.alias("is_hex")))
+    placed = running_max(linked, capture, "line_no", F.floor(F.col("line_no") / LINES_PER_BLOCK), opening, "opening")
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
+    answers = placed.groupBy(*capture, F.expr("if(opening.is_hex, opening.line_no, line_no) as first_line"))
+    return answers.agg(F.array_join(in_order, " ").alias("text")).withColumnRenamed("first_line", "line_no")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from linewatch.network import CAPTURE
 from linewatch.operators.ordered import running_total
+from linewatch.scratch import written
 from linewatch.sources.files import file_stream, literal_path
 from linewatch.sources.telemetry import SCHEMAS
 
@@ -47,7 +48,7 @@ def read_labelled_lines(spark: SparkSession, spool: str, labels: DataFrame) -> D
         .select(
             *CAPTURE,
             (F.col("position") - F.col("first_line") + 1).cast("int").alias("line_no"),
-            F.regexp_replace("value", r"\r\z", "").alias("line"),
+            F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)").alias("line"),
         )
     )
 
@@ -55,13 +56,23 @@ def read_labelled_lines(spark: SparkSession, spool: str, labels: DataFrame) -> D
 def _bundle_lines(spark: SparkSession, spool: str, first_bundle: str, last_bundle: str) -> DataFrame:
     """Each line with its position in its bundle, however the files are split among tasks.
 
-    The increasing id only orders the lines of one split; splits are ordered by file and byte offset.
+    The increasing id only counts the lines of one split; splits are ordered by file and byte offset. So a table of
+    one row per split turns ids into positions, and no line is shuffled or sorted for it.
     """
     text = spark.read.schema("value string, bundle string").text(f"{spool}/text", lineSep="\n")
     lines = text.where(F.col("bundle").between(first_bundle, last_bundle)).select(
         "bundle",
         "value",
-        F.struct("_metadata.file_name", "_metadata.file_block_start").alias("split"),
+        "_metadata.file_name",
+        "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("read_order"),
     )
-    return running_total(lines, ["bundle"], "read_order", F.col("split"), F.lit(1), "position")
+    split = ["bundle", "file_name", "file_block_start"]
+    splits = written(lines.groupBy(*split).agg(F.count("*").alias("size"), F.max("read_order").alias("last_read")))
+    ends = running_total(splits, ["bundle"], "file_block_start", F.col("file_name"), F.col("size"), "last_position")
+    following = F.col("last_read") - F.col("read_order")
+    return (
+        lines.join(F.broadcast(ends), split)
+        .where(following.between(0, F.col("size") - 1))
+        .select("bundle", "value", (F.col("last_position") - following).alias("position"))
+    )

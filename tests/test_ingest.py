@@ -7,6 +7,7 @@ import pytest
 
 from linewatch import cli
 from linewatch.network import Kind, Oid
+from linewatch.operators import snmp
 from linewatch.plans import ingest
 from linewatch.plans.interfaces import capture_health
 from linewatch.plans.sessions import mikrotik_session_history
@@ -108,6 +109,19 @@ def test_a_capture_is_ingested_once_and_only_when_whole(spark, source, target):
     assert rows_of(sessions, "device", "login") == [("m1", "ana"), ("m2", "bia"), ("m2", "caio")]
 
 
+def test_only_lines_of_hex_strings_are_put_in_order_for_decoding(table, monkeypatch):
+    scan, scanned = snmp.running_max, []
+    monkeypatch.setattr(snmp, "running_max", lambda rows, *rest: scanned.append(rows) or scan(rows, *rest))
+    monkeypatch.setattr(snmp, "LINES_PER_BLOCK", 2)
+    # This output is made up for the test; its last two lines belong to no answer on purpose.
+    lines = [".1.3.1 = Hex-STRING: 61", "62", "63", ".1.3.2 = INTEGER: 7", "64", "65"]
+    schema = "device string, poll_ts timestamp_ntz, target string, line_no int, line string"
+    answers = snmp.decoded_answers(table(schema, [("h", hour(1), "1.3", *line) for line in enumerate(lines, 1)]))
+    expected = [(1, "1.3.1", "abc"), (4, "1.3.2", "7"), (5, None, None), (6, None, None)]
+    assert rows_of(answers, "line_no", "oid", "value") == expected
+    assert rows_of(scanned[0], "line_no") == [(1,), (2,), (3,), (5,), (6,)]
+
+
 def test_raw_snmp_output_is_decoded_exactly_and_the_rest_reported(spark, source, target):
     # This output is made up for the test, and partly damaged on purpose.
     lines = [
