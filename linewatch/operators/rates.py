@@ -17,7 +17,7 @@ from linewatch.network import SUBSCRIBER
 from linewatch.operators.keyed import spread_by_size, top_per_key
 from linewatch.operators.quantiles import exact_percentile
 from linewatch.operators.traffic import label_samples
-from linewatch.scratch import checkpointed
+from linewatch.scratch import checkpointed, written
 
 DIRECTIONS = ("download_bps", "upload_bps")
 USAGE_WINDOWS = {
@@ -50,7 +50,7 @@ def newest_download_clock(history: DataFrame, labels: DataFrame) -> Column:
 
 def daily_snapshots(rates: DataFrame) -> DataFrame:
     """Each subscriber's last known rates at the end of every day, from its first to the network's newest."""
-    days = checkpointed(
+    days = written(
         rates.groupBy(*SUBSCRIBER, clock_day("clock").alias("reported_on")).agg(
             *(newest_known(name, "clock").alias(name) for name in DIRECTIONS),
             F.max("clock").alias("last_clock"),
@@ -59,7 +59,7 @@ def daily_snapshots(rates: DataFrame) -> DataFrame:
     )
     calendar = Window.partitionBy(*SUBSCRIBER).orderBy("reported_on")
     final_day = days.agg(F.max("reported_on")).scalar()
-    carried = days.withColumns(
+    carried = spread_by_size(days, *SUBSCRIBER).withColumns(
         {
             **{name: F.last(name, ignorenulls=True).over(calendar) for name in DIRECTIONS},
             "next_report": F.lead("reported_on").over(calendar),

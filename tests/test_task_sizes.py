@@ -17,6 +17,7 @@ GROWING_SHUFFLES = {
     "top_talkers": {SUBSCRIBER_DAY},
     "traffic_profile_clusters": {SUBSCRIBER_DAY},
     "subscriber_rates": {SUBSCRIBER_DAY},
+    "traffic_daily_snapshots": {SUBSCRIBER_DAY},
     "host_busy_hour": {SUBSCRIBER_DAY, "host, hour"},
     "percentile_billing": {SUBSCRIBER_DAY, "vendor, host, subscriber, month, direction, band"},
     "traffic_per_vlan": {SUBSCRIBER_DAY, "vendor, host, hour", "vendor, host, subscriber, poll_ts"},
