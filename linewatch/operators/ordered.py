@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linewatch.functions.times import DAY, MICROS, day_of, epoch_micros, floor_to
-from linewatch.operators.keyed import join_lookup, union_all
+from linewatch.operators.keyed import join_lookup, spread_by_size, union_all
 
 LINES_PER_BLOCK = 4_096
 
@@ -110,4 +110,5 @@ def _scan(
         .agg(fold(value).alias("_whole"))
         .select(*keys, "_block", fold("_whole").over(earlier_blocks).alias("_earlier"))
     )
-    return blocked.withColumn("_within", fold(value).over(in_block)).join(carried, [*keys, "_block"])
+    scanned = spread_by_size(blocked, *keys, "_block").withColumn("_within", fold(value).over(in_block))
+    return scanned.join(carried, [*keys, "_block"])

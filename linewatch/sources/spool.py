@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewatch.network import CAPTURE
+from linewatch.operators.keyed import spread_by_size
 from linewatch.operators.ordered import running_total
 from linewatch.scratch import written
 from linewatch.sources.files import file_stream, literal_path
@@ -19,6 +20,7 @@ from linewatch.sources.telemetry import SCHEMAS
 
 LABEL_SCHEMA = f"{SCHEMAS['captures']}, bundle string, first_line bigint, line_count bigint"
 LINES_PER_PAGE = 256
+TEXT_BYTES_PER_TASK = 32 << 20
 
 
 def label_stream(spark: SparkSession, spool: str, files_per_batch: int | None = None) -> DataFrame:
@@ -40,9 +42,10 @@ def read_labelled_lines(spark: SparkSession, spool: str, labels: DataFrame) -> D
     first_bundle, last_bundle = labels.agg(F.min("bundle"), F.max("bundle")).first()
     last_line = F.col("first_line") + F.col("line_count") - 1
     pages = F.sequence(F.floor(F.col("first_line") / LINES_PER_PAGE), F.floor(last_line / LINES_PER_PAGE))
+    lines = _bundle_lines(spark, spool, first_bundle, last_bundle)
+    paged = lines.withColumn("page", F.floor(F.col("position") / LINES_PER_PAGE))
     return (
-        _bundle_lines(spark, spool, first_bundle, last_bundle)
-        .withColumn("page", F.floor(F.col("position") / LINES_PER_PAGE))
+        spread_by_size(paged, "bundle", "page", bytes_per_task=TEXT_BYTES_PER_TASK)
         .join(labels.where("line_count > 0").withColumn("page", F.explode(pages)), ["bundle", "page"])
         .where(F.col("position").between(F.col("first_line"), last_line))
         .select(

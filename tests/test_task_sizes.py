@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import DataFrame
 
 from linewatch.cli import jobs
-from linewatch.operators import keyed
+from linewatch.operators import keyed, ordered
+from linewatch.sources import spool
 
 TASKS = 12
 SUBSCRIBER_DAY = "vendor, host, subscriber, day"
@@ -52,6 +53,15 @@ def test_partitions_grow_with_the_files_and_not_with_joins(spark, tmp_path):
     assert counts == [10, 40]
 
 
+def test_raw_lines_are_labelled_and_numbered_in_more_tasks_for_more_text(spark, table, source, monkeypatch):
+    monkeypatch.setattr(spool, "TEXT_BYTES_PER_TASK", 100)
+    monkeypatch.setattr(keyed, "FILE_BYTES_PER_TASK", 100)
+    spark.range(10 * TASKS).selectExpr("'some text'").write.text(f"{source}/text/bundle=1")
+    labels = table(spool.LABEL_SCHEMA, [("bng", None, "listing", "", True, None, "1", 1, 10 * TASKS)])
+    numbered = ordered.number_rows(spool.read_labelled_lines(spark, source, labels), ["device"])
+    assert wide_shuffles(numbered) >= {"bundle, page", "device, _block"}
+
+
 @pytest.mark.parametrize("name", GROWING_SHUFFLES)
 def test_a_job_divides_its_work_by_the_size_of_the_history(spark, odd_source, monkeypatch, shuffles_of, name):
     history = Path(odd_source, "metric_history.parquet")
