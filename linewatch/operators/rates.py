@@ -88,9 +88,9 @@ def downloaded_volume(
     age = F.col("age")
     least_age = F.greatest(floor_to(age, DAY), *(F.when(age >= length, length) for length in windows.values()))
     in_block = Window.partitionBy(*SUBSCRIBER, "least_age").orderBy("clock")
+    aged = downloads.withColumn("age", now - F.col("clock")).withColumn("least_age", least_age)
     blocks = (
-        downloads.withColumn("age", now - F.col("clock"))
-        .withColumn("least_age", least_age)
+        spread_by_size(aged, *SUBSCRIBER, "least_age")
         .withColumn("bits", bits("download_bps", F.col("clock") - F.lag("clock").over(in_block)))
         .groupBy(*SUBSCRIBER, "least_age")
         .agg(
@@ -105,7 +105,8 @@ def downloaded_volume(
         (F.sum(F.when(F.col("least_age") < length, F.col("bits")).otherwise(0)).cast("double") / 8).alias(name)
         for name, length in windows.items()
     ]
-    return blocks.withColumn("bits", F.col("bits") + bits("first_bps", seam)).groupBy(*SUBSCRIBER).agg(*totals)
+    completed = spread_by_size(blocks, *SUBSCRIBER).withColumn("bits", F.col("bits") + bits("first_bps", seam))
+    return completed.groupBy(*SUBSCRIBER).agg(*totals)
 
 
 def heaviest_downloaders(downloads: DataFrame, count: int) -> DataFrame:

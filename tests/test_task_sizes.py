@@ -20,6 +20,7 @@ GROWING_SHUFFLES = {
     "subscriber_rates": {SUBSCRIBER_DAY},
     "traffic_daily_snapshots": {SUBSCRIBER_DAY},
     "host_busy_hour": {SUBSCRIBER_DAY, "host, hour"},
+    "usage_windows": {SUBSCRIBER_DAY, "vendor, host, subscriber, least_age", "vendor, host, subscriber"},
     "percentile_billing": {SUBSCRIBER_DAY, "vendor, host, subscriber, month, direction, band"},
     "traffic_per_vlan": {SUBSCRIBER_DAY, "vendor, host, hour", "vendor, host, subscriber, poll_ts"},
 }
