@@ -232,8 +232,9 @@ def download_spikes(downloads: DataFrame, factor: float, least_readings: int, ba
         return total.over(earlier) - F.coalesce(total.over(too_old), F.lit(0))
 
     count, total = F.col("baseline_readings"), F.col("baseline_total")
+    blocked = downloads.withColumn("block", F.explode(F.array(own_block, own_block + baseline_s)))
     return (
-        downloads.withColumn("block", F.explode(F.array(own_block, own_block + baseline_s)))
+        spread_by_size(blocked, *SUBSCRIBER, "block")
         .withColumns(
             {
                 "baseline_readings": over_baseline(F.count("*")),

@@ -22,6 +22,7 @@ GROWING_SHUFFLES = {
     "host_busy_hour": {SUBSCRIBER_DAY, "host, hour"},
     "usage_windows": {SUBSCRIBER_DAY, "vendor, host, subscriber, least_age", "vendor, host, subscriber"},
     "percentile_billing": {SUBSCRIBER_DAY, "vendor, host, subscriber, month, direction, band"},
+    "traffic_spikes": {SUBSCRIBER_DAY, "vendor, host, subscriber, block"},
     "traffic_per_vlan": {SUBSCRIBER_DAY, "vendor, host, hour", "vendor, host, subscriber, poll_ts"},
 }
 
