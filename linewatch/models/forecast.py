@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from linewatch.functions.columns import wide
 from linewatch.functions.times import DAY, HOUR, floor_to, from_epoch
 from linewatch.network import SUBSCRIBER
+from linewatch.operators.keyed import spread_by_size
 
 MODEL_SCHEMA = "vendor string, host string, subscriber string, baseline_bps double, level double, effects array<double>"
 EVALUATION_SCHEMA = "hours bigint, forecast_error double, baseline_error double"
@@ -23,7 +24,8 @@ PRIOR_WEIGHT = 0.5
 def hourly_rates(downloads: DataFrame) -> DataFrame:
     """Each subscriber's mean `rate` in the `hour` that starts at those epoch seconds."""
     mean = F.sum(wide("download_bps")).cast("double") / F.count("*")
-    return downloads.groupBy(*SUBSCRIBER, floor_to("clock", HOUR).alias("hour")).agg(mean.alias("rate"))
+    hours = spread_by_size(downloads.withColumn("hour", floor_to("clock", HOUR)), *SUBSCRIBER, "hour")
+    return hours.groupBy(*SUBSCRIBER, "hour").agg(mean.alias("rate"))
 
 
 def fit_forecast(rates: DataFrame, least_hours: int) -> DataFrame:
@@ -41,7 +43,8 @@ def fit_forecast(rates: DataFrame, least_hours: int) -> DataFrame:
             / aggregate(by_hour, {PRIOR_WEIGHT}D, (total, seen) -> total + {weight} * seen.hours))
     """
     return (
-        rates.withColumn("level", F.median(F.log1p("rate")).over(subscriber))
+        spread_by_size(rates, *SUBSCRIBER)
+        .withColumn("level", F.median(F.log1p("rate")).over(subscriber))
         .withColumn("baseline_bps", F.avg("rate").over(history))
         .groupBy(*SUBSCRIBER, "baseline_bps", "level", F.expr(f"hour % {DAY} div {HOUR}").alias("hour_of_day"))
         .agg(F.count("*").alias("hours"), F.sum(residual).alias("residuals"))

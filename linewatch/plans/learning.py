@@ -9,7 +9,7 @@ from linewatch.functions.times import DAY, day_of, floor_to
 from linewatch.models import drop_risk, forecast, profiles
 from linewatch.network import ROUTER_POLL, SUBSCRIBER
 from linewatch.plans import inputs
-from linewatch.scratch import checkpointed, folder_or_new
+from linewatch.scratch import checkpointed, folder_or_new, written
 from linewatch.sources.database import Table, publish
 from linewatch.sources.telemetry import Telemetry
 
@@ -41,7 +41,7 @@ def traffic_forecast(spark: SparkSession, source: str, target: str | None = None
     The error on that day is stored and logged beside that of a flat mean.
     """
     location = folder_or_new(spark, target)
-    rates = checkpointed(forecast.hourly_rates(inputs.downloads(Telemetry(spark, source))))
+    rates = written(forecast.hourly_rates(inputs.downloads(Telemetry(spark, source))))
     midnight = rates.agg(floor_to(F.max("hour"), DAY)).first()[0] or 0
     is_held_out = F.col("hour") >= midnight
     model = publish(forecast.fit_forecast(rates.where(~is_held_out), least_hours), location, FORECAST_MODEL)

@@ -24,6 +24,7 @@ GROWING_SHUFFLES = {
     "percentile_billing": {SUBSCRIBER_DAY, "vendor, host, subscriber, month, direction, band"},
     "traffic_spikes": {SUBSCRIBER_DAY, "vendor, host, subscriber, block"},
     "traffic_per_vlan": {SUBSCRIBER_DAY, "vendor, host, hour", "vendor, host, subscriber, poll_ts"},
+    "traffic_forecast": {SUBSCRIBER_DAY, "vendor, host, subscriber, hour"},
 }
 
 
