@@ -25,6 +25,7 @@ GROWING_SHUFFLES = {
     "traffic_spikes": {SUBSCRIBER_DAY, "vendor, host, subscriber, block"},
     "traffic_per_vlan": {SUBSCRIBER_DAY, "vendor, host, hour", "vendor, host, subscriber, poll_ts"},
     "traffic_forecast": {SUBSCRIBER_DAY, "vendor, host, subscriber, hour"},
+    "sample_gaps": {"itemid, day", "itemid"},
 }
 
 
