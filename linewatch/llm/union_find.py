@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linewatch.llm.steps import staged
-from linewatch.operators.keyed import join_lookup
+from linewatch.operators.keyed import join_lookup, union_all
 
 
 def union_find(links: DataFrame) -> DataFrame:
@@ -12,20 +12,27 @@ def union_find(links: DataFrame) -> DataFrame:
 
     Each pass hooks every node under its least neighbour, points it past that parent to halve its path, and moves
     its other links up to the parents (Liu and Tarjan, "Simple Concurrent Labeling Algorithms for Connected
-    Components", 2019). Links never multiply, and no task gathers those of one node. Every pass is written to the
+    Components", 2019). A node that no link points to is then a leaf and sits out all later passes, so a crowd
+    shrinks as it is united. Links never multiply, and no task gathers those of one node. Every pass is written to the
     shared folder, so a lost executor costs one pass at most. Links with a null end are ignored.
     """
-    links = staged(_pointing_down(links.toDF("a", "b").withColumn("moved", F.lit(True))))
-    while not links.where("moved").isEmpty():
-        hooks = links.groupBy("node").agg(F.min("root").alias("parent"))
-        hooked = join_lookup(links, hooks, ["node"])
-        lifted = join_lookup(hooked, hooks.selectExpr("node as root", "parent as above"), ["root"], "left").selectExpr(
+    passes = [staged(_pointing_down(links.toDF("a", "b").withColumn("is_leaf", F.lit(False))))]
+    while not (links := passes[-1].where("not is_leaf").drop("is_leaf")).isEmpty():
+        ends = union_all(links, links.selectExpr("root as node")).groupBy("node")
+        hooks = ends.agg(F.min("root").alias("parent"), F.max(F.isnull("root")).alias("is_inner")).dropna()
+        inner = hooks.where("is_inner").selectExpr("node as root", "parent as above")
+        lifted = join_lookup(join_lookup(links, hooks, ["node"]), inner, ["root"], "left").selectExpr(
             "if(root = parent, node, parent) as a",
             "coalesce(above, root) as b",
-            "root != parent or above is not null as moved",
+            "root = parent and not is_inner as is_leaf",
         )
-        links = staged(_pointing_down(lifted))
-    return links.groupBy("node").agg(F.min("root").alias("root"))
+        passes.append(staged(_pointing_down(lifted).distinct()))
+    # A leaf points to a root or to a leaf of a later pass, so no path is longer than the number of passes.
+    forest, depth = union_all(*passes).where("is_leaf").drop("is_leaf"), len(passes) - 1
+    while depth > 1:
+        forest = staged(with_roots(forest, "root", forest, "top").selectExpr("node", "top as root"))
+        depth = (depth + 1) // 2
+    return forest
 
 
 def with_roots(rows: DataFrame, node: str, forest: DataFrame, name: str) -> DataFrame:
@@ -35,4 +42,4 @@ def with_roots(rows: DataFrame, node: str, forest: DataFrame, name: str) -> Data
 
 
 def _pointing_down(links: DataFrame) -> DataFrame:
-    return links.where("a != b").selectExpr("greatest(a, b) as node", "least(a, b) as root", "moved")
+    return links.where("a != b").selectExpr("greatest(a, b) as node", "least(a, b) as root", "is_leaf")

@@ -2,6 +2,7 @@ import random
 
 from linewatch.llm import jobs, line_dedup
 from linewatch.llm.line_dedup import dedup_lines
+from linewatch.llm.steps import staged
 from linewatch.llm.union_find import union_find
 from tests.compare import in_order, rows_of
 from tests.llm.corpus import DOCUMENTS, components, family, is_similar, prose, template_crowd, with_clashes
@@ -15,6 +16,15 @@ def test_union_find_joins_a_long_chain_a_star_and_a_cycle(table):
     assert rows_of(forest) == [(node, root) for root, nodes in stars.items() for node in nodes]
 
 
+def test_union_find_does_not_carry_a_whole_crowd_through_every_pass(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr("linewatch.llm.union_find.staged", lambda rows: steps.append(staged(rows)) or steps[-1])
+    links = spark.range(1, 2_000, numPartitions=2).selectExpr("id", "explode(sequence(1, 5)) as draw")
+    forest = union_find(links.selectExpr("xxhash64(id)", "xxhash64(pmod(xxhash64(id, draw), id))"))
+    assert rows_of(forest.groupBy("root").count(), "count") == [(1_999,)]
+    assert min(step.count() for step in steps) < 200
+
+
 def test_crowded_buckets_give_the_components_of_comparing_all_pairs(table, monkeypatch):
     monkeypatch.setattr(line_dedup, "LINES_PER_BLOCK", 16)
     lines = family(0, 30, 150) + family(1, 60, 20) * 2 + [prose(seed, 20) for seed in range(2, 22)]
