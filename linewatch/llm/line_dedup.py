@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from linewatch.functions.columns import opaque
 from linewatch.llm.expressions import WORD, let, unused_name, with_fields
 from linewatch.llm.loners import loners
+from linewatch.llm.sieve import sieved
 from linewatch.llm.steps import staged
 from linewatch.llm.union_find import union_find, with_roots
-from linewatch.operators.keyed import join_lookup, spread, with_group_totals
+from linewatch.operators.keyed import join_lookup, spread, union_all, with_group_totals
 
 SHINGLE_CHARS = 8
 MIN_PERCENT = 80
@@ -19,12 +20,15 @@ BANDS = 10
 ROWS_PER_BAND = 4
 BINS = BANDS * ROWS_PER_BAND
 BORROWING_TRIES = 6
+SHINGLES_PER_ROW = 4
 BITMAP_WORDS = 32
 # A bitmap rules out little unless it has two bits for each shingle, so a longer line gets several.
 SHINGLES_PER_BITMAP = BITMAP_WORDS * 32
+COARSE_WORDS = 4
 CROWDED_BUCKET = 16
 LINES_PER_BLOCK = 256
 FINGERPRINT = ["print1", "print2"]
+BUCKETS = [f"bucket{band}" for band in range(BANDS)]
 
 
 def dedup_lines(docs: DataFrame, shingle_chars: int = SHINGLE_CHARS, min_percent: int = MIN_PERCENT) -> DataFrame:
@@ -43,12 +47,13 @@ def dedup_lines(docs: DataFrame, shingle_chars: int = SHINGLE_CHARS, min_percent
     lines = _lines(docs)
     distinct = staged(_banded(lines, shingle_chars))
     shared = staged(_shared_buckets(distinct))
-    candidates = shared.groupBy("line_id").agg(F.max("size").alias("size"))
-    suspects = distinct.drop("buckets").join(candidates, "line_id", "left").where("copies > 1 or size > 1")
+    named = [*FINGERPRINT, "line_id"]
+    repeated = union_all(shared.select(*named, "size"), distinct.where("copies > 1").select(*named))
+    suspects = staged(repeated.groupBy(*named).agg(F.max("size").alias("size")))
     occurrences = staged(
-        lines.join(suspects, FINGERPRINT).selectExpr(
-            "struct(document, line_no) as place", "line_id", "size", "if(size > 1, line, null) as line"
-        )
+        sieved(lines, suspects, FINGERPRINT[0])
+        .join(suspects, FINGERPRINT)
+        .selectExpr("struct(document, line_no) as place", "line_id", "size", "if(size > 1, line, null) as line")
     )
     texts = staged(occurrences.where("size > 1").select("line_id", "size", "line").distinct())
     # A bucket of two is simply verified. In larger ones, bitmaps first rule out most pairs.
@@ -63,8 +68,8 @@ def dedup_lines(docs: DataFrame, shingle_chars: int = SHINGLE_CHARS, min_percent
     forest = union_find(verified(_sampled_pairs(profiles, min_percent)))
     members = _members(with_roots(profiles, "line_id", forest, "component"))
     mixed = _sided(members.withColumn("party", F.col("component")))
-    if not mixed.where("rows > 1").isEmpty():
-        involved = _distinct_shingles(texts.join(mixed, "line_id", "left_semi"), shingle_chars)
+    if not (crowds := mixed.where("rows > 1")).isEmpty():
+        involved = _distinct_shingles(texts.join(crowds, "line_id", "left_semi"), shingle_chars)
         apart = staged(loners(involved, min_percent)).withColumn("party", F.lit(-1))
         mixed = _sided(members.join(apart, "line_id", "left").withColumn("party", F.coalesce("party", "component")))
     forest = union_find(forest.union(verified(_remaining_pairs(mixed, min_percent).union(couples))))
@@ -95,9 +100,8 @@ def _characters(line: str) -> Column:
     return F.encode(line, "UTF-32")
 
 
-def _shingle_starts(characters: Column, shingle_chars: int) -> Column:
-    last = F.greatest(F.length(characters) - 4 * shingle_chars + 1, F.lit(1))
-    return F.sequence(F.lit(1), last, F.lit(4))
+def _last_start(characters: Column, shingle_chars: int) -> Column:
+    return F.greatest(F.length(characters) - 4 * shingle_chars + 1, F.lit(1))
 
 
 def _shingle(characters: Column, start: Column, shingle_chars: int) -> Column:
@@ -106,47 +110,69 @@ def _shingle(characters: Column, start: Column, shingle_chars: int) -> Column:
 
 def _shingles(line: str, shingle_chars: int) -> Column:
     def of(characters: Column) -> Column:
-        starts = _shingle_starts(characters, shingle_chars)
+        starts = F.sequence(F.lit(1), _last_start(characters, shingle_chars), F.lit(4))
         return F.transform(starts, lambda start: _shingle(characters, start, shingle_chars))
 
     return let(_characters(line), of)
 
 
+def _minima(lines: DataFrame, shingle_chars: int) -> DataFrame:
+    """One row per distinct line: its fingerprint, its number of `copies`, and the least hash in each of its bins.
+
+    A row brings several shingles, so that their group is looked up once; a line's last shingle fills up its last row.
+    An entry has the bin in the bits above the value, so an exclusive or with a bin makes that bin's entries the least.
+    """
+    characters, slots = F.col("characters"), range(SHINGLES_PER_ROW)
+    encoded = lines.select(*FINGERPRINT, _characters("line").alias("characters"))
+    runs = encoded.withColumn("last", _last_start(characters, shingle_chars))
+    runs = runs.withColumn("start", F.explode(F.sequence(F.lit(1), "last", F.lit(4 * SHINGLES_PER_ROW))))
+    starts = [F.least(F.col("start") + 4 * slot, "last") for slot in slots]
+    hashed = runs.withColumns({f"hash{slot}": _shingle(characters, starts[slot], shingle_chars) for slot in slots})
+    binned = hashed.selectExpr(
+        *FINGERPRINT,
+        "start",
+        *(f"(coalesce((hash{n} & 16777215) % {BINS}, 0) << 32) | (hash{n} >>> 32) as entry{n}" for n in slots),
+    )
+    binned = binned.withColumn("bins", F.expr(" | ".join(f"(1L << int(entry{slot} >>> 32))" for slot in slots)))
+
+    def minimum(bin: int) -> Column:
+        entries = ", ".join(f"entry{slot} ^ {bin << 32}L" for slot in slots)
+        return F.expr(f"min(least({entries})) filter (where bins & {1 << bin}L != 0) as min{bin}")
+
+    copies = F.expr("count(*) filter (where start = 1) as copies")
+    return binned.groupBy(*FINGERPRINT).agg(copies, *map(minimum, range(BINS)))
+
+
 def _banded(lines: DataFrame, shingle_chars: int) -> DataFrame:
-    """One row per distinct line: its fingerprint, `line_id`, number of `copies`, and one of its `buckets` per band.
+    """One row per distinct line: its fingerprint, `line_id`, number of `copies`, and one of `BUCKETS` per band.
 
     This is MinHash with one permutation (Li, Owen and Zhang, 2012): a shingle is hashed once, into one bin, and each
     bin keeps its minimum. An empty bin borrows from others in a fixed random order (Shrivastava, 2017).
     """
-    encoded = lines.select(*FINGERPRINT, _characters("line").alias("characters"))
-    shingles = encoded.withColumn("start", F.explode(_shingle_starts(F.col("characters"), shingle_chars)))
-    hashed = shingles.withColumn("hash", _shingle(F.col("characters"), F.col("start"), shingle_chars))
-    binned = hashed.selectExpr(*FINGERPRINT, "start", f"(hash & 16777215) % {BINS} as bin", "hash >>> 32 as value")
-    minima = binned.groupBy(*FINGERPRINT).agg(
-        F.expr("count(*) filter (where start = 1) as copies"),
-        *(F.expr(f"min(value) filter (where bin = {bin}) as min{bin}") for bin in range(BINS)),
-    )
 
     def filled(bin: int) -> str:
         lenders = random.Random(bin).sample(range(BINS), BORROWING_TRIES)
         return f"coalesce({', '.join(f'min{source}' for source in (bin, *lenders))}, least)"
 
     bands = [range(first, first + ROWS_PER_BAND) for first in range(0, BINS, ROWS_PER_BAND)]
-    buckets = [F.expr(f"xxhash64({band[0]}, {', '.join(map(filled, band))})") for band in bands]
+    hashes = [F.expr(f"xxhash64({band[0]}, {', '.join(map(filled, band))})") for band in bands]
+    buckets = [bucket.alias(name) for bucket, name in zip(hashes, BUCKETS)]
     return (
-        minima.withColumn("least", F.least(*(f"min{bin}" for bin in range(BINS))))
+        _minima(lines, shingle_chars)
+        .withColumn("least", F.least(*(f"min{bin}" for bin in range(BINS))))
+        .select("*", *buckets[: BANDS // 2])
         # All bands in one step would make a generated method that is too long for the JVM to compile.
-        .withColumn("buckets", opaque(F.array(*buckets[: BANDS // 2])))
-        .withColumn("buckets", F.concat("buckets", F.array(*buckets[BANDS // 2 :])))
-        .select(*FINGERPRINT, F.monotonically_increasing_id().alias("line_id"), "copies", "buckets")
+        .withColumn("copies", opaque(F.col("copies")))
+        .select("*", *buckets[BANDS // 2 :])
+        .select(*FINGERPRINT, F.monotonically_increasing_id().alias("line_id"), "copies", *BUCKETS)
     )
 
 
 def _shared_buckets(distinct: DataFrame) -> DataFrame:
-    """(bucket, line_id, size) for the buckets that hold more than one line."""
-    members = distinct.select("line_id", F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    return join_lookup(members, shared, ["bucket"])
+    """The `bucket`, its `size`, and the fingerprint and `line_id` of each member, for buckets of more than one line."""
+    members = distinct.select(*FINGERPRINT, "line_id", F.explode(F.array(*BUCKETS)).alias("bucket"))
+    shared = staged(members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
+    return sieved(members, shared, "bucket").join(shared, "bucket")
 
 
 def _distinct_shingles(texts: DataFrame, shingle_chars: int) -> DataFrame:
@@ -158,7 +184,8 @@ def _distinct_shingles(texts: DataFrame, shingle_chars: int) -> DataFrame:
 def _bitmaps(texts: DataFrame, shingle_chars: int) -> DataFrame:
     """Each line's `n_shingles`, and a `bitmap` in which each of its distinct shingles flips one bit.
 
-    A long line's shingles are dealt to a power of 2 of `finer` bitmaps, of which `bitmap` is the sum.
+    A long line's shingles are dealt to a power of 2 of `finer` bitmaps, of which `bitmap` is the sum. Its words
+    are summed in turn to a few `coarse` ones.
     """
     n_parts = f"if(n_shingles <= {SHINGLES_PER_BITMAP}, 1, 1 << ceil(log2(n_shingles / {SHINGLES_PER_BITMAP})))"
     hashes = _distinct_shingles(texts, shingle_chars).withColumn("part", F.expr(f"(hash >>> 8) & ({n_parts} - 1)"))
@@ -169,7 +196,9 @@ def _bitmaps(texts: DataFrame, shingle_chars: int) -> DataFrame:
     parts = hashes.groupBy("line_id", "n_shingles", "part").agg(F.array(*map(F.expr, flips)).alias("words"))
     lines = parts.groupBy("line_id", "n_shingles").agg(F.expr("sort_array(collect_list((part, words))).words as finer"))
     total = "aggregate(slice(finer, 2, size(finer)), finer[0], (sum, words) -> zip_with(sum, words, (a, b) -> a ^ b))"
-    return lines.selectExpr("line_id", "n_shingles", f"{total} as bitmap", "if(size(finer) > 1, finer, null) as finer")
+    lines = lines.selectExpr("line_id", "n_shingles", f"{total} as bitmap", "if(size(finer) > 1, finer, null) as finer")
+    folds = {f"coarse{first}": range(first, BITMAP_WORDS, COARSE_WORDS) for first in range(COARSE_WORDS)}
+    return lines.withColumns({name: F.expr(" ^ ".join(f"bitmap[{n}]" for n in words)) for name, words in folds.items()})
 
 
 def _members(profiles: DataFrame) -> DataFrame:
@@ -238,27 +267,29 @@ def _possible_pairs(left: DataFrame, right: DataFrame, condition: Column, min_pe
     by_word = f"transform(sequence(0, {BITMAP_WORDS - 1}), word -> bit_count({folded('a')} ^ {folded('b')}))"
     finely = f"aggregate(flatten(transform(sequence(0, {parts} - 1), part -> {by_word})), 0, (sum, bits) -> sum + bits)"
     is_comparable = "size(a.finer) between 2 and 2 * size(b.finer) and size(b.finer) between 2 and 2 * size(a.finer)"
-    roughly = " + ".join(f"bit_count(a.bitmap[{word}] ^ b.bitmap[{word}])" for word in range(BITMAP_WORDS))
+    counts = [f"bit_count(a.bitmap[{word}] ^ b.bitmap[{word}])" for word in range(BITMAP_WORDS)]
+    half, roughly = " + ".join(counts[::2]), " + ".join(["half", *counts[1::2]])
+    coarsely = " + ".join(f"bit_count(a.coarse{word} ^ b.coarse{word})" for word in range(COARSE_WORDS))
     pairs = spread(left, "tile").alias("a").join(spread(right, "tile").alias("b"), "tile")
-    pairs = pairs.where(condition & allows(roughly))
+    pairs = pairs.where(allows(coarsely) & condition)
+    # All words in one step would make a generated method that is too long for the JVM to compile.
+    pairs = pairs.withColumn("half", opaque(F.expr(half))).where(allows("half"))
+    pairs = pairs.withColumn("is_possible", opaque(allows(roughly))).where("is_possible")
     pairs = pairs.withColumn("is_near", opaque(allows(f"if({is_comparable}, {finely}, 0)"))).where("is_near")
     return pairs.selectExpr("least(a.line_id, b.line_id) as first", "greatest(a.line_id, b.line_id) as second")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, shingle_chars: int, min_percent: int) -> DataFrame:
-    def is_similar(left: Column, right: Column) -> Column:
-        def judged(common: Column) -> Column:
-            # Repeated shingles make the first figure too large at worst, so most links need no second.
-            unions = F.size(left) + F.size(right) - common, F.size(F.array_union(left, right)).cast("long")
-            return (100 * common >= min_percent * unions[0]) | (100 * common >= min_percent * unions[1])
-
-        return let(F.size(F.array_intersect(left, right)).cast("long"), judged)
-
     for side in ("first", "second"):
         pairs = join_lookup(pairs, texts.toDF(side, f"{side}_line"), [side])
-    first, second = _shingles("first_line", shingle_chars), _shingles("second_line", shingle_chars)
-    links = pairs.where(let(first, lambda left: let(second, lambda right: is_similar(left, right))))
-    return links.select("first", "second")
+    # As columns of their own, the sets are compared by compiled code. Inside `let`, every hash would be boxed.
+    sets = pairs.withColumns({f"{side}_set": _shingles(f"{side}_line", shingle_chars) for side in ("first", "second")})
+    left, right, common = F.col("first_set"), F.col("second_set"), F.col("common")
+    counted = sets.withColumn("common", F.size(F.array_intersect(left, right)).cast("long"))
+    # Repeated shingles make the first figure too large at worst, so most links need no second.
+    unions = F.size(left) + F.size(right) - common, F.size(F.array_union(left, right)).cast("long")
+    is_similar = (100 * common >= min_percent * unions[0]) | (100 * common >= min_percent * unions[1])
+    return counted.withColumn("is_similar", opaque(is_similar)).where("is_similar").select("first", "second")
 
 
 def _without(docs: DataFrame, removals: DataFrame) -> DataFrame:
@@ -276,5 +307,5 @@ def _without(docs: DataFrame, removals: DataFrame) -> DataFrame:
             F.coalesce(F.array_size(removed), F.lit(0)).cast("long").alias("n_lines_removed"),
         )
 
-    marked = keyed.join(removals.toDF(key, name), key, "left").drop(key)
+    marked = keyed.join(removals.toDF(key, name).hint("shuffle_hash"), key, "left").drop(key)
     return with_fields(marked, let(F.split(F.coalesce("text", F.lit("")), "\n"), rewritten)).drop(name)

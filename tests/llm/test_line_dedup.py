@@ -1,12 +1,18 @@
 import random
+import re
+
+from pyspark.sql import functions as F
 
 from linewatch.llm import jobs, line_dedup
 from linewatch.llm.line_dedup import dedup_lines
 from linewatch.llm.steps import staged
 from linewatch.llm.union_find import union_find
 from tests.compare import in_order, rows_of
+from tests.conftest import WITH_CODE_GENERATION
 from tests.llm.corpus import DOCUMENTS, components, family, is_similar, prose, template_crowd, with_clashes
 
+LONGEST_COMPILED_METHOD = 8_000
+
 
 def test_union_find_joins_a_long_chain_a_star_and_a_cycle(table):
     chain = random.Random(0).sample(range(100), 100)
@@ -84,3 +90,27 @@ def test_odd_rows_and_similarities_on_the_threshold(table):
 
 def test_an_empty_table_stays_empty(table):
     assert dedup_lines(table(DOCUMENTS, [])).collect() == []
+
+
+def test_each_bin_gets_the_minimum_of_its_shingles_at_every_line_length(table):
+    texts = [prose(length, 100)[:length] for length in (*range(1, 30), 300)]
+    lines = line_dedup._lines(table(DOCUMENTS, enumerate(texts * 2)).coalesce(2))
+    bins = range(line_dedup.BINS)
+
+    def minimum(hashes: list[int], bin: int) -> int | None:
+        return min((hash % 2**64 >> 32 for hash in hashes if hash % 2**24 % len(bins) == bin), default=None)
+
+    shingled = lines.select("print1", line_dedup._shingles("line", 8)).distinct().collect()
+    expected = in_order((name, 2, *(minimum(hashes, bin) for bin in bins)) for name, hashes in shingled)
+    assert rows_of(line_dedup._minima(lines, 8), "print1", "copies", *(f"min{bin}" for bin in bins)) == expected
+
+
+def test_bitmaps_are_compared_by_methods_short_enough_to_be_compiled(table, settings, capsys):
+    lines = [prose(0, 40), f"{prose(0, 40)} more", prose(1, 40)]
+    profiles = line_dedup._bitmaps(table("line_id bigint, line string", enumerate(lines)), 8)
+    tile = staged(profiles.withColumn("tile", F.lit(0)))
+    settings(WITH_CODE_GENERATION | {"spark.sql.adaptive.enabled": "false"})
+    pairs = line_dedup._possible_pairs(tile, tile, F.expr("a.line_id < b.line_id"), 80)
+    pairs.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= LONGEST_COMPILED_METHOD
+    assert rows_of(pairs) == [(0, 1)]
