@@ -2,7 +2,7 @@
 
 import random
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linewatch.functions.columns import opaque
@@ -24,7 +24,6 @@ SHINGLES_PER_ROW = 4
 BITMAP_WORDS = 32
 # A bitmap rules out little unless it has two bits for each shingle, so a longer line gets several.
 SHINGLES_PER_BITMAP = BITMAP_WORDS * 32
-COARSE_WORDS = 4
 CROWDED_BUCKET = 16
 LINES_PER_BLOCK = 256
 FINGERPRINT = ["print1", "print2"]
@@ -58,15 +57,16 @@ def dedup_lines(docs: DataFrame, shingle_chars: int = SHINGLE_CHARS, min_percent
     texts = staged(occurrences.where("size > 1").select("line_id", "size", "line").distinct())
     # A bucket of two is simply verified. In larger ones, bitmaps first rule out most pairs.
     couples = shared.where("size = 2").groupBy("bucket").agg(F.min("line_id"), F.max("line_id")).drop("bucket")
-    larger = shared.where("size > 2").groupBy("line_id").agg(F.expr("collect_list(struct(bucket, size)) as buckets"))
+    larger = _bucket_lists(shared.where("size > 2"))
     profiles = staged(_bitmaps(texts.where("size > 2"), shingle_chars).join(larger, "line_id"))
 
     def verified(pairs: DataFrame) -> DataFrame:
         return _verified(spread(pairs, "first", "second").distinct(), texts.drop("size"), shingle_chars, min_percent)
 
     # A few links per line unite most of a crowd, whose lines then need not be compared with each other.
-    forest = union_find(verified(_sampled_pairs(profiles, min_percent)))
-    members = _members(with_roots(profiles, "line_id", forest, "component"))
+    forest = union_find(verified(_first_pairs(profiles, min_percent)))
+    crowded = profiles.where(F.array_max("buckets.size") > CROWDED_BUCKET)
+    members = _members(with_roots(crowded, "line_id", forest, "component")).where("is_crowded").drop("standing")
     mixed = _sided(members.withColumn("party", F.col("component")))
     if not (crowds := mixed.where("rows > 1")).isEmpty():
         involved = _distinct_shingles(texts.join(crowds, "line_id", "left_semi"), shingle_chars)
@@ -170,7 +170,7 @@ def _banded(lines: DataFrame, shingle_chars: int) -> DataFrame:
 
 def _shared_buckets(distinct: DataFrame) -> DataFrame:
     """The `bucket`, its `size`, and the fingerprint and `line_id` of each member, for buckets of more than one line."""
-    members = distinct.select(*FINGERPRINT, "line_id", F.explode(F.array(*BUCKETS)).alias("bucket"))
+    members = distinct.select(*FINGERPRINT, "line_id", "copies", F.explode(F.array(*BUCKETS)).alias("bucket"))
     shared = staged(members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
     return sieved(members, shared, "bucket").join(shared, "bucket")
 
@@ -184,8 +184,7 @@ def _distinct_shingles(texts: DataFrame, shingle_chars: int) -> DataFrame:
 def _bitmaps(texts: DataFrame, shingle_chars: int) -> DataFrame:
     """Each line's `n_shingles`, and a `bitmap` in which each of its distinct shingles flips one bit.
 
-    A long line's shingles are dealt to a power of 2 of `finer` bitmaps, of which `bitmap` is the sum. Its words
-    are summed in turn to a few `coarse` ones.
+    A long line's shingles are dealt to a power of 2 of `finer` bitmaps, of which `bitmap` is the sum.
     """
     n_parts = f"if(n_shingles <= {SHINGLES_PER_BITMAP}, 1, 1 << ceil(log2(n_shingles / {SHINGLES_PER_BITMAP})))"
     hashes = _distinct_shingles(texts, shingle_chars).withColumn("part", F.expr(f"(hash >>> 8) & ({n_parts} - 1)"))
@@ -196,22 +195,52 @@ def _bitmaps(texts: DataFrame, shingle_chars: int) -> DataFrame:
     parts = hashes.groupBy("line_id", "n_shingles", "part").agg(F.array(*map(F.expr, flips)).alias("words"))
     lines = parts.groupBy("line_id", "n_shingles").agg(F.expr("sort_array(collect_list((part, words))).words as finer"))
     total = "aggregate(slice(finer, 2, size(finer)), finer[0], (sum, words) -> zip_with(sum, words, (a, b) -> a ^ b))"
-    lines = lines.selectExpr("line_id", "n_shingles", f"{total} as bitmap", "if(size(finer) > 1, finer, null) as finer")
-    folds = {f"coarse{first}": range(first, BITMAP_WORDS, COARSE_WORDS) for first in range(COARSE_WORDS)}
-    return lines.withColumns({name: F.expr(" ^ ".join(f"bitmap[{n}]" for n in words)) for name, words in folds.items()})
+    return lines.selectExpr("line_id", "n_shingles", f"{total} as bitmap", "if(size(finer) > 1, finer, null) as finer")
+
+
+def _bucket_lists(members: DataFrame) -> DataFrame:
+    """Each line's `buckets`, and a `standing` that is higher the more typical the line is of its crowd.
+
+    A typical line agrees with the majority in every band, and is often copied unchanged.
+    """
+    return members.groupBy("line_id").agg(
+        F.expr("collect_list(struct(size, bucket)) as buckets"),
+        F.expr("struct(sum(size) as neighbours, max(copies) as copies) as standing"),
+    )
 
 
 def _members(profiles: DataFrame) -> DataFrame:
-    """One row per line and bucket, with the line's `lesser` buckets."""
-    lesser = F.filter("buckets.bucket", lambda other: other < F.col("bucket"))
-    return profiles.select("*", F.inline("buckets")).withColumn("lesser", lesser).drop("buckets")
+    """One row per line and bucket, with the line's `earlier` buckets. Larger ones come first."""
+    earlier = F.filter("buckets", lambda other: other > F.struct("size", "bucket"))["bucket"]
+    members = profiles.select("*", F.inline("buckets"))
+    return members.withColumns({"earlier": earlier, "is_crowded": F.col("size") > CROWDED_BUCKET}).drop("buckets")
+
+
+def _is_first_meeting() -> Column:
+    return ~F.arrays_overlap("a.earlier", "b.earlier")
 
 
-def _sampled_pairs(profiles: DataFrame, min_percent: int) -> DataFrame:
-    """About one random partner for each line of a crowded bucket."""
-    crowds = _members(profiles).where(F.col("size") > CROWDED_BUCKET)
-    dealt = crowds.withColumn("tile", F.expr("xxhash64(bucket, pmod(xxhash64(bucket, line_id), size))"))
-    return _possible_pairs(dealt, dealt, F.expr("a.line_id < b.line_id"), min_percent)
+def _first_pairs(profiles: DataFrame, min_percent: int) -> DataFrame:
+    """Every pair that shares only small buckets, and a few partners for each line of a crowded one.
+
+    Such a line meets the bucket's hub, its most typical line. One on a crowd's edge is seldom similar to a random
+    partner, yet to a fixed share of the crowd, so without the hub its links would grow with the crowd. A line that is
+    far from all its hubs gets about one random partner in each bucket instead.
+    """
+    members = _members(profiles)
+    share = "if(is_crowded, pmod(xxhash64(bucket, line_id), size), 0)"
+    dealt = members.withColumn("tile", F.expr(f"xxhash64(bucket, {share})"))
+    is_sampled = F.expr("a.is_crowded and b.is_crowded and a.line_id != b.line_id")
+    met = _near(dealt, dealt, is_sampled | (F.expr("a.line_id < b.line_id") & _is_first_meeting()), min_percent)
+    crowds = members.where("is_crowded").drop("earlier")
+    crowds = crowds.selectExpr("*", "1L as rows", f"ceil(size / {LINES_PER_BLOCK}) as columns")
+    most_typical = "max_by(struct(*), (standing, -n_shingles, line_id)) as hub"
+    hubs = crowds.groupBy("bucket").agg(F.expr(most_typical)).select("hub.*")
+    spokes = _near(*_tiles(hubs, crowds), F.expr("a.line_id != b.line_id"), min_percent)
+    ends = F.struct("a.line_id").alias("a"), F.struct("b.line_id").alias("b")
+    pairs = union_all(met.select(*ends, "a.is_crowded"), spokes.select(*ends, F.lit(True).alias("is_spoke")))
+    pairs = pairs.withColumn("spokes", F.count("is_spoke").over(Window.partitionBy("b.line_id")))
+    return _ends(pairs.where("is_spoke or spokes = 0 or not is_crowded"))
 
 
 def _sided(members: DataFrame) -> DataFrame:
@@ -230,26 +259,37 @@ def _sided(members: DataFrame) -> DataFrame:
     return staged(sided)
 
 
-def _remaining_pairs(mixed: DataFrame, min_percent: int) -> DataFrame:
-    """Every pair of one bucket that could still join two components, from the least bucket that it shares.
-
-    One of its lines lies outside the bucket's largest party. So blocks of such outsiders meet blocks of all the
-    bucket's lines, each pair of blocks in a tile of its own. A united crowd costs nothing, nor does one of loners.
-    """
+def _tiles(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Deal a bucket's lines to `rows` blocks on the left and `columns` on the right. Any two blocks share a `tile`."""
 
     def tiled(lines: DataFrame, own: str, other: str) -> DataFrame:
         placed = lines.withColumn(own, F.pmod(F.xxhash64("line_id"), f"{own}s"))
         copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
         return copied.withColumn("tile", F.xxhash64("bucket", "row", "column"))
 
+    return tiled(left, "row", "column"), tiled(right, "column", "row")
+
+
+def _remaining_pairs(mixed: DataFrame, min_percent: int) -> DataFrame:
+    """Every pair of a crowded bucket that could still join two components, from the first bucket that it shares.
+
+    One of its lines lies outside the bucket's largest party. So blocks of such outsiders meet blocks of all the
+    bucket's lines, each pair of blocks in a tile of its own. A united crowd costs nothing, nor does one of loners.
+    """
     is_open = F.expr("a.component != b.component and (a.line_id < b.line_id or not b.is_outside)")
-    is_first_meeting = ~F.arrays_overlap("a.lesser", "b.lesser")
-    outsiders, everyone = tiled(mixed.where("is_outside"), "row", "column"), tiled(mixed, "column", "row")
-    return _possible_pairs(outsiders, everyone, is_open & is_first_meeting, min_percent)
+    return _possible_pairs(*_tiles(mixed.where("is_outside"), mixed), is_open & _is_first_meeting(), min_percent)
 
 
 def _possible_pairs(left: DataFrame, right: DataFrame, condition: Column, min_percent: int) -> DataFrame:
-    """The pairs within tiles that the bitmaps can't rule out. No other pair leaves its task.
+    return _ends(_near(left, right, condition, min_percent))
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("least(a.line_id, b.line_id) as first", "greatest(a.line_id, b.line_id) as second")
+
+
+def _near(left: DataFrame, right: DataFrame, condition: Column, min_percent: int) -> DataFrame:
+    """The lines `a` and `b` within tiles that the bitmaps can't rule out. No other pair becomes a row.
 
     Two bitmaps differ in no more bits than the sets differ in shingles, so this loses no link (Sandes, Teodoro
     and Melo, "Bitmap Filter: Speeding up Exact Set Similarity Joins with Bitwise Operations", 2020).
@@ -267,16 +307,12 @@ def _possible_pairs(left: DataFrame, right: DataFrame, condition: Column, min_pe
     by_word = f"transform(sequence(0, {BITMAP_WORDS - 1}), word -> bit_count({folded('a')} ^ {folded('b')}))"
     finely = f"aggregate(flatten(transform(sequence(0, {parts} - 1), part -> {by_word})), 0, (sum, bits) -> sum + bits)"
     is_comparable = "size(a.finer) between 2 and 2 * size(b.finer) and size(b.finer) between 2 and 2 * size(a.finer)"
-    counts = [f"bit_count(a.bitmap[{word}] ^ b.bitmap[{word}])" for word in range(BITMAP_WORDS)]
-    half, roughly = " + ".join(counts[::2]), " + ".join(["half", *counts[1::2]])
-    coarsely = " + ".join(f"bit_count(a.coarse{word} ^ b.coarse{word})" for word in range(COARSE_WORDS))
-    pairs = spread(left, "tile").alias("a").join(spread(right, "tile").alias("b"), "tile")
-    pairs = pairs.where(allows(coarsely) & condition)
-    # All words in one step would make a generated method that is too long for the JVM to compile.
-    pairs = pairs.withColumn("half", opaque(F.expr(half))).where(allows("half"))
-    pairs = pairs.withColumn("is_possible", opaque(allows(roughly))).where("is_possible")
-    pairs = pairs.withColumn("is_near", opaque(allows(f"if({is_comparable}, {finely}, 0)"))).where("is_near")
-    return pairs.selectExpr("least(a.line_id, b.line_id) as first", "greatest(a.line_id, b.line_id) as second")
+    roughly = " + ".join(f"bit_count(a.bits{word} ^ b.bits{word})" for word in range(BITMAP_WORDS))
+    words = [f"coalesce(bitmap[{word}], 0) as bits{word}" for word in range(BITMAP_WORDS)]
+    left, right = (spread(side.selectExpr("*", *words), "tile") for side in (left, right))
+    # The lambdas keep the join out of its stage's generated method, which would be too long for the JVM to compile.
+    is_near = allows(roughly) & condition & allows(f"if({is_comparable}, {finely}, 0)")
+    return left.alias("a").join(right.alias("b"), "tile").where(is_near)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, shingle_chars: int, min_percent: int) -> DataFrame:

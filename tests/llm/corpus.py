@@ -40,6 +40,15 @@ def family(seed: int, length: int, count: int) -> list[str]:
     return [" ".join(member) for member in members]
 
 
+def edited_copies(seed: int, length: int, count: int) -> list[str]:
+    """Copies of one text of `length` words, each with up to three of them changed."""
+    chance, copies = random.Random(seed), [words(seed, length) for _ in range(count)]
+    for copy in copies:
+        for word in words(chance.getrandbits(32), chance.randint(0, 3)):
+            copy[chance.randrange(length)] = word
+    return [" ".join(copy) for copy in copies]
+
+
 def template_crowd(seed: int, length: int, count: int) -> list[str]:
     """Texts that share their first 82 percent, so that they are about 0.7 alike, and near copies of a few of them."""
     common = words(seed, length * 82 // 100)

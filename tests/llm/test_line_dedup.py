@@ -9,7 +9,17 @@ from linewatch.llm.steps import staged
 from linewatch.llm.union_find import union_find
 from tests.compare import in_order, rows_of
 from tests.conftest import WITH_CODE_GENERATION
-from tests.llm.corpus import DOCUMENTS, components, family, is_similar, prose, template_crowd, with_clashes
+from tests.llm.corpus import (
+    DOCUMENTS,
+    components,
+    edited_copies,
+    family,
+    is_similar,
+    plan_of,
+    prose,
+    template_crowd,
+    with_clashes,
+)
 
 LONGEST_COMPILED_METHOD = 8_000
 
@@ -114,3 +124,21 @@ def test_bitmaps_are_compared_by_methods_short_enough_to_be_compiled(table, sett
     pairs.explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= LONGEST_COMPILED_METHOD
     assert rows_of(pairs) == [(0, 1)]
+
+
+def test_pairs_that_the_bitmaps_rule_out_never_leave_the_join(table):
+    lines = table("line_id bigint, line string", enumerate(edited_copies(0, 60, 20)))
+    tile = staged(line_dedup._bitmaps(lines, 8).withColumn("tile", F.lit(0)))
+    plan = plan_of(line_dedup._possible_pairs(tile, tile, F.expr("a.line_id < b.line_id"), 80))
+    assert not re.search("Generate|Filter", plan[: plan.index("Join")])
+
+
+def test_a_crowd_of_edited_copies_keeps_its_links_and_verifies_few_pairs_per_line(table, monkeypatch):
+    verify, verified = line_dedup._verified, []
+    monkeypatch.setattr(line_dedup, "_verified", lambda pairs, *rest: verified.append(pairs) or verify(pairs, *rest))
+    lines = edited_copies(0, 60, 1_500)
+    first = components(dict(enumerate(map(character_set, lines))), is_similar)
+    result = dedup_lines(table(DOCUMENTS, enumerate(lines)).coalesce(2))
+    assert rows_of(result.where("text != ''"), "doc_id") == [(n,) for n in first if first[n] == n]
+    assert len(set(first.values())) > 1
+    assert sum(pairs.count() for pairs in verified) < 3 * len(lines)
