@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from linewatch.functions.columns import opaque
 from linewatch.llm.expressions import WORD, let, unused_name, with_fields
 from linewatch.llm.loners import loners
+from linewatch.llm.repeats import repeated_hashes
 from linewatch.llm.sieve import sieved
 from linewatch.llm.steps import staged
 from linewatch.llm.union_find import union_find, with_roots
@@ -25,6 +26,8 @@ BITMAP_WORDS = 32
 # A bitmap rules out little unless it has two bits for each shingle, so a longer line gets several.
 SHINGLES_PER_BITMAP = BITMAP_WORDS * 32
 CROWDED_BUCKET = 16
+# So many lines are looked at to tell which buckets are very large. All lines are counted either way.
+PILOT_LINES = 20_000
 LINES_PER_BLOCK = 256
 FINGERPRINT = ["print1", "print2"]
 BUCKETS = [f"bucket{band}" for band in range(BANDS)]
@@ -75,7 +78,8 @@ def dedup_lines(docs: DataFrame, shingle_chars: int = SHINGLE_CHARS, min_percent
     forest = union_find(forest.union(verified(_remaining_pairs(mixed, min_percent).union(couples))))
 
     placed = with_roots(occurrences.select("place", "line_id"), "line_id", forest, "component")
-    later = with_group_totals(placed, ["component"], F.min("place").alias("first")).where("place != first")
+    # With `!=`, Spark would test one reading of `placed` for nulls, and the two could not share a shuffle.
+    later = with_group_totals(placed, ["component"], F.min("place").alias("first")).where("not place <=> first")
     return _without(docs, staged(later.groupBy("place.document").agg(F.collect_set("place.line_no"))))
 
 
@@ -171,7 +175,10 @@ def _banded(lines: DataFrame, shingle_chars: int) -> DataFrame:
 def _shared_buckets(distinct: DataFrame) -> DataFrame:
     """The `bucket`, its `size`, and the fingerprint and `line_id` of each member, for buckets of more than one line."""
     members = distinct.select(*FINGERPRINT, "line_id", "copies", F.explode(F.array(*BUCKETS)).alias("bucket"))
-    shared = staged(members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
+    n_lines = distinct.count()
+    pilot = members.where(F.col(FINGERPRINT[0]) % (n_lines // PILOT_LINES + 1) == 0)
+    large = pilot.groupBy("bucket").count().where("count > 1").select("bucket")
+    shared = staged(repeated_hashes(members.select("bucket"), n_lines * BANDS, large))
     return sieved(members, shared, "bucket").join(shared, "bucket")
 
 
