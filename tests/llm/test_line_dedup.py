@@ -136,7 +136,7 @@ def test_pairs_that_the_bitmaps_rule_out_never_leave_the_join(table):
 def test_a_crowd_of_edited_copies_keeps_its_links_and_verifies_few_pairs_per_line(table, monkeypatch):
     verify, verified = line_dedup._verified, []
     monkeypatch.setattr(line_dedup, "_verified", lambda pairs, *rest: verified.append(pairs) or verify(pairs, *rest))
-    lines = edited_copies(0, 60, 1_500)
+    lines = edited_copies(0, 60, 1_500) + edited_copies(1, 60, 20)
     first = components(dict(enumerate(map(character_set, lines))), is_similar)
     result = dedup_lines(table(DOCUMENTS, enumerate(lines)).coalesce(2))
     assert rows_of(result.where("text != ''"), "doc_id") == [(n,) for n in first if first[n] == n]
