@@ -105,6 +105,15 @@ def spread_by_size(rows: DataFrame, *keys: str, bytes_per_task: int | None = Non
     return rows.repartition(max(tasks, usual), *keys)
 
 
+def spread_in_ranges(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle into equal ranges of `keys`, one for every few megabytes of the files from which the rows derive.
+
+    Before a write divided by the first key, this bounds each task's sort and still gives it few files to write.
+    The ranges cost one more pass over `rows`, which should therefore be a plain scan.
+    """
+    return rows.repartitionByRange(_file_bytes(rows) // FILE_BYTES_PER_TASK + 1, *keys)
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """Add whole-group aggregates to every row, without bringing a group into one task as a window would."""
     return join_lookup(rows, rows.groupBy(*keys).agg(*totals), keys)

@@ -138,6 +138,25 @@ def test_validation_loses_no_row_and_changes_no_summary(spark, source, target):
     assert_matches_sql(summary, plain_sql("traffic_summary_huawei"), f"{source}/raw")
 
 
+def test_validation_counts_null_fields_and_an_item_that_is_listed_twice(spark, source, target):
+    add_file(source, "hosts", [(7, "bng")])
+    add_file(source, "metric_items", [(1, 7, "CPU"), (2, 7, "Memory"), (2, 7, "Memory"), (3, None, "Fan")])
+    of_the_first = [(1, 0, None), (1, 0, 5), (1, 0, 5), (1, 9, None), (1, None, 1), (1, None, 2)]
+    add_file(source, "metric_history", [*of_the_first, (2, 0, 1), (3, 0, 1), (None, 0, 1), (None, 0, 1)])
+    for _ in range(2):
+        counts = history.history_validation(spark, source, target)
+    day = date(1970, 1, 1)
+    assert set(rows_of(counts)) == {
+        (day, "clean", 4, 2),
+        (day, "outranked", 1, 1),
+        (day, "repeat", 1, 1),
+        (day, "unknown_item", 3, 1),
+        (None, "clean", 1, 1),
+        (None, "outranked", 1, 1),
+    }
+    assert Database(spark, target).read(history.CLEAN).count() == 5
+
+
 def test_alias_versions_equal_a_rebuild_after_newer_and_late_walks(spark, source, target):
     network = odd_network(seed=5)
     network.write(source, without=["captures"])

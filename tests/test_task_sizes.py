@@ -6,10 +6,15 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from linewatch.cli import jobs
-from linewatch.operators import keyed, ordered
+from linewatch.operators import history, keyed, ordered
+from linewatch.plans.history import CLEAN, history_validation
 from linewatch.sources import spool
+from linewatch.sources.database import Database
+from linewatch.sources.telemetry import Telemetry
+from tests.network import Network
 
 TASKS = 12
 SUBSCRIBER_DAY = "vendor, host, subscriber, day"
@@ -35,6 +40,11 @@ def wide_shuffles(rows: DataFrame) -> set[str]:
     return {keys for keys, count in re.findall(r"hashpartitioning\((.*), (\d+)\)", plan) if int(count) >= TASKS}
 
 
+def history_bytes(source: str) -> int:
+    table = Path(source, "metric_history.parquet")
+    return sum(path.stat().st_size for path in (table, *table.rglob("*.parquet")) if path.is_file())
+
+
 @pytest.fixture
 def shuffles_of(spark, monkeypatch) -> Callable[[DataFrame], set[str]]:
     """The `wide_shuffles` of a job's result and of all that it wrote or checkpointed on the way."""
@@ -66,9 +76,25 @@ def test_raw_lines_are_labelled_and_numbered_in_more_tasks_for_more_text(spark,
     assert wide_shuffles(numbered) >= {"bundle, page", "device, _block"}
 
 
+def test_samples_are_judged_in_more_tasks_for_more_history_and_never_sorted(spark, odd_source, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(history, "JUDGED_BYTES_PER_TASK", history_bytes(odd_source) // TASKS, raising=False)
+    tables = Telemetry(spark, odd_source)
+    judged = history.judge_samples(tables.history, tables.items, tables.hosts)
+    assert wide_shuffles(judged) >= {"itemid, clock", "itemid, clock, value"}
+    assert "Sort [itemid" not in judged._jdf.queryExecution().executedPlan().toString()
+
+
+def test_one_items_large_day_is_written_by_many_tasks_in_few_files(spark, source, target, monkeypatch):
+    network = Network()
+    network.item("bng", "CPU", [(seconds, seconds) for seconds in (*range(5_000), 90_000, 180_000)])
+    monkeypatch.setattr(keyed, "FILE_BYTES_PER_TASK", 4_000)
+    history_validation(spark, network.write(source), target)
+    sizes = [size for _, size in Database(spark, target).read(CLEAN).groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 5_002 and max(sizes) < 1_000 and len(sizes) < 40
+
+
 @pytest.mark.parametrize("name", GROWING_SHUFFLES)
 def test_a_job_divides_its_work_by_the_size_of_the_history(spark, odd_source, monkeypatch, shuffles_of, name):
-    history = Path(odd_source, "metric_history.parquet")
-    size = sum(path.stat().st_size for path in (history, *history.rglob("*.parquet")) if path.is_file())
-    monkeypatch.setattr(keyed, "FILE_BYTES_PER_TASK", size // TASKS)
+    monkeypatch.setattr(keyed, "FILE_BYTES_PER_TASK", history_bytes(odd_source) // TASKS)
     assert shuffles_of(jobs()[name](spark, odd_source)) >= GROWING_SHUFFLES[name]
