Scan a first load of hourly_trends twice instead of five times

Symptom: Filling an empty target, hourly_trends scanned its samples five times, wrote them twice and removed copies twice.
Evidence: Over 6.2 million samples, two scans only listed days, one copied a scratch table to the target, and a 97 MB shuffle removed copies from rows that had none.
Fix: A first load goes straight to the target and is rolled up from there, without day lookups or a second distinct. Later loads still look up what is stored and make as many scans as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1054 -> 909 s, shuffle 6.40 -> 5.09 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 2.33 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 638 -> 570 MB; at 6 GB of input CPU 4170 -> 3468 s, shuffle 39.33 -> 31.95 GB, spill 0.00 -> 0.00 GB, read 20.66 -> 14.42 GB, longest task 11 -> 24 s, peak JVM execution memory of a task 638 -> 671 MB; with hot keys, at 1 GB of input CPU 1002 -> 886 s, shuffle 5.83 -> 4.65 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 2.17 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 638 -> 570 MB.

@@ -50,14 +50,19 @@ def hourly_trends(spark: SparkSession, source: str, target: str | None = None, l
         arrived = union_all(loaded, _in_hours_of(between_clocks(arrived, first, last), loaded))
     arrived = arrived.withColumn("day", clock_day("clock"))
     database = ensure_tables(spark, folder_or_new(spark, target), [TRENDS, TREND_SAMPLES])
-    new = written(arrived.distinct().join(database.read(TREND_SAMPLES, days_in(arrived)), SAMPLE, "left_anti"))
-    if days := days_in(new):
-        samples = union_all(new, _in_hours_of(database.read(TREND_SAMPLES, days), new))
-        fresh = hourly_rollup(samples).withColumn("day", day_of("hour_start"))
-        trends = upsert_by_key(database.read(TRENDS, days), fresh, ["itemid", "hour_start"])
+    # All of a first load is new, so it goes straight to the target, with no days to look up or to spare.
+    is_first = not (database.folders[TREND_SAMPLES.name] or database.folders[TRENDS.name])
+    new, days = arrived.select(*SAMPLE, "day").distinct(), None
+    if not is_first:
+        new = written(new.join(database.read(TREND_SAMPLES, days_in(arrived)), SAMPLE, "left_anti"))
+        days = days_in(new)
+    if days or (is_first and not arrived.isEmpty()):
+        counted = _in_hours_of(database.read(TREND_SAMPLES, days), new)
         with database.change() as change:
             change.append(TREND_SAMPLES, new)
-            change.replace(TRENDS, trends, days)
+            samples = union_all(change.written(TREND_SAMPLES), counted)
+            fresh = hourly_rollup(samples, is_distinct=is_first).withColumn("day", day_of("hour_start"))
+            change.replace(TRENDS, upsert_by_key(database.read(TRENDS, days), fresh, ["itemid", "hour_start"]), days)
     return database.read(TRENDS).drop("day")
 
 

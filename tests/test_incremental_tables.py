@@ -71,6 +71,37 @@ def test_a_late_load_corrects_its_hours_and_rewrites_only_their_days(spark, sour
     assert Database(spark, target).read(history.TRENDS, [date(2025, 3, 9)]).inputFiles() == untouched
 
 
+def test_a_first_load_of_trends_is_scanned_and_rid_of_copies_once(spark, metered, target, monkeypatch):
+    frame, plans = type(spark.range(0)), []
+
+    def inspected(action):
+        return lambda rows: plans.append(rows._jdf.queryExecution().optimizedPlan().toString()) or action(rows)
+
+    monkeypatch.setattr(frame, "write", property(inspected(frame.write.fget)))
+    monkeypatch.setattr(frame, "collect", inspected(frame.collect))
+    history.hourly_trends(spark, metered, target)
+    assert [(plan.count("Relation ["), plan.count("Aggregate [")) for plan in plans] == [(1, 1), (1, 1)]
+
+
+@pytest.mark.parametrize(
+    ("samples", "expected"),
+    [
+        ([], []),
+        ([(1, None, 5)], [(1, None, 1, 5, 5, 5.0, 5)]),
+        (
+            [(1, START_CLOCK, 5), (1, START_CLOCK, None), (None, START_CLOCK, 2)],
+            [(None, hour(0), 1, 2, 2, 2.0, 2), (1, hour(0), 2, 5, 5, 2.5, 5)],
+        ),
+    ],
+)
+def test_trends_count_null_fields_and_copies_in_different_folders_once(spark, source, target, samples, expected):
+    add_file(f"{source}/one", "metric_history", samples)
+    for site in "ab":
+        shutil.copytree(f"{source}/one/metric_history.parquet", f"{source}/metric_history.parquet/site={site}")
+    assert rows_of(history.hourly_trends(spark, source, target)) == expected
+    assert Database(spark, target).version == (2 if samples else 1)
+
+
 def test_trends_outlive_the_history_they_came_from(spark, source, target):
     for name, seconds in (("before", 10), ("after", 4000)):
         network = Network()
