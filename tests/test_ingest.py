@@ -154,6 +154,32 @@ def test_raw_snmp_output_is_decoded_exactly_and_the_rest_reported(spark, source,
     assert rows_of(Telemetry(spark, target).captures, "device") == [("empty",), ("h",)]
 
 
+def test_labels_are_matched_once_with_the_stored_captures(spark, source, target, monkeypatch):
+    read, plans = ingest.read_labelled_lines, []
+
+    def inspected(session, spool, labels):
+        plans.append(labels._jdf.queryExecution().optimizedPlan().toString())
+        return read(session, spool, labels)
+
+    monkeypatch.setattr(ingest, "read_labelled_lines", inspected)
+    for devices in (["h1"], ["h1", "h2"]):
+        for device in devices:
+            # This output is made up for the test; its first line is no answer on purpose.
+            deliver(source, device, 1, ["Timeout", ".1.3.1 = INTEGER: 7"], "1.3")
+        answers = ingest.varbind_file_ingest(spark, source, target)
+    assert rows_of(answers, "device", "line_no", "value") == [("h1", 1, "7"), ("h2", 1, "7")]
+    assert ["Join" in plan for plan in plans] == [False, False]
+
+
+def test_a_label_with_a_null_key_is_listed_without_lines_and_a_repeated_one_once(spark, source, target):
+    # This output is made up for the test.
+    write_text(source, "1", "a", [".1.3.1 = INTEGER: 7"])
+    for device, oid in (("h", "1.3"), ("h", "1.3"), (None, "1.3"), ("h", None)):
+        write_label(source, device, "1", 1, 1, kind=Kind.SNMP_VALUES, target=oid)
+    assert rows_of(ingest.varbind_file_ingest(spark, source, target), "device", "target") == [("h", "1.3")]
+    assert rows_of(Telemetry(spark, target).captures, "device", "target") == [(None, "1.3"), ("h", None), ("h", "1.3")]
+
+
 def test_batch_jobs_and_streams_run_on_what_was_ingested(spark, source, target):
     for hours, logins in ((1, {1: "ana", 2: "bia"}), (2, {1: "ana"})):
         deliver_polls(source, hours, logins)
